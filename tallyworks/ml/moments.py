@@ -1,0 +1,63 @@
+"""Means and covariances: all that a linear regression needs to know about its rows.
+
+Spark aggregates them in one pass. Their size depends on the number of features alone, and any number of
+penalties can then be fitted and scored without reading the rows again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Hashable, Iterable, Sequence
+from dataclasses import dataclass
+from itertools import groupby
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+@dataclass(frozen=True)
+class Moments:
+    """Row count, means and population covariances of the features and, in the last place, the label."""
+
+    count: int
+    mean: np.ndarray
+    covariance: np.ndarray
+
+
+def moments_by(rows: DataFrame, features: Sequence[str], label: str, group: Column) -> dict[Hashable, Moments]:
+    """The moments of complete rows for each of a few groups, such as folds."""
+    values = F.array(*(F.col(name).cast("double") for name in [*features, label]))
+    # One aggregate per matrix row rather than per cell keeps the generated code small enough to be compiled.
+    covariances = [F.covar_pop("value", F.col("values")[other]) for other in range(len(features) + 1)]
+    varies = F.min("value") < F.max("value")
+    matrix_rows = (
+        rows.select(group.alias("group"), values.alias("values"))
+        .select("*", F.posexplode("values").alias("position", "value"))
+        .groupBy("group", "position")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.when(varies, F.avg("value")).otherwise(F.min("value")).alias("mean"),
+            varies.alias("varies"),
+            F.array(*covariances).alias("covariances"),
+        )
+        .collect()
+    )
+    matrix_rows.sort(key=lambda row: (str(row.group), row.position))
+    return {key: _assemble(list(part)) for key, part in groupby(matrix_rows, lambda row: row.group)}
+
+
+def pool(parts: Iterable[Moments]) -> Moments:
+    """The moments of several disjoint sets of rows taken together."""
+    parts = list(parts)
+    counts = [part.count for part in parts]
+    # Working with offsets from one part keeps the variance of a constant column at exactly zero.
+    offsets = [part.mean - parts[0].mean for part in parts]
+    centre = np.average(offsets, axis=0, weights=counts)
+    spreads = [part.covariance + np.outer(gap - centre, gap - centre) for part, gap in zip(parts, offsets)]
+    return Moments(sum(counts), parts[0].mean + centre, np.average(spreads, axis=0, weights=counts))
+
+
+def _assemble(matrix_rows: list) -> Moments:
+    varies = np.array([row.varies for row in matrix_rows])
+    covariance = np.array([row.covariances for row in matrix_rows]) * np.outer(varies, varies)
+    return Moments(matrix_rows[0].row_count, np.array([row.mean for row in matrix_rows]), covariance)

@@ -1,0 +1,150 @@
+"""Choosing the penalty of a linear regression by k-fold cross-validation.
+
+MLlib's `CrossValidator` reads the data about four times per setting and fold: over a hundred passes for a
+3 x 3 grid. `score_grid` gets the same scores from one pass, because the fit and the error of a linear model
+both follow from the moments of each fold. `score_grid_by_refitting` is the general way.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.tuning import CrossValidator
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyworks.ml.moments import Moments, moments_by, pool
+from tallyworks.ml.pipelines import INTERCEPT, MAX_ITERATIONS, Penalty, fit, regression_pipeline
+
+Scores = Mapping[Penalty, float | None]
+
+
+@dataclass(frozen=True)
+class Tuning:
+    """Each setting's mean held-out RMSE, the best setting, and its pipeline refitted on all training rows."""
+
+    scores: Scores
+    best: Penalty
+    model: PipelineModel | None
+
+
+def penalty_grid(reg_params: Sequence[float], elastic_nets: Sequence[float]) -> tuple[Penalty, ...]:
+    return tuple(Penalty(float(strength), float(share)) for strength, share in product(reg_params, elastic_nets))
+
+
+def tune(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[Penalty],
+    max_iterations: int = MAX_ITERATIONS,
+) -> Tuning:
+    """Cross-validate over the `fold` column of complete training rows. A tie goes to the smaller penalty."""
+    scores = score_grid(rows, features, label, grid, max_iterations)
+    best = min(grid, key=lambda penalty: (math.inf if scores[penalty] is None else scores[penalty], penalty))
+    return Tuning(scores, best, fit(regression_pipeline(features, label, best, max_iterations), rows))
+
+
+def score_grid(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[Penalty],
+    max_iterations: int = MAX_ITERATIONS,
+) -> Scores:
+    """Per setting, the mean over folds of the RMSE on that fold when fitted on the others.
+
+    The scores are None unless at least two folds have rows.
+    """
+    folds = list(moments_by(rows, features, label, F.col("fold")).values())
+    if len(folds) < 2:
+        return dict.fromkeys(grid)
+    trials = [(pool(other for other in folds if other is not fold), fold) for fold in folds]
+
+    def score(penalty: Penalty) -> float:
+        errors = [_rmse(_slopes(seen, penalty, max_iterations), seen, unseen) for seen, unseen in trials]
+        return sum(errors) / len(errors)
+
+    return {penalty: score(penalty) for penalty in grid}
+
+
+def score_grid_by_refitting(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[Penalty],
+    folds: int,
+    parallelism: int = 2,
+) -> Scores:
+    """The scores of `score_grid` from MLlib's `CrossValidator`, for when there are thousands of features."""
+    pipeline = regression_pipeline(features, label)
+    regression = pipeline.getStages()[-1]
+    validator = CrossValidator(
+        estimator=pipeline,
+        estimatorParamMaps=[dict(zip((regression.regParam, regression.elasticNetParam), pair)) for pair in grid],
+        evaluator=RegressionEvaluator(labelCol=label),
+        numFolds=folds,
+        foldCol="fold",
+        parallelism=parallelism,
+    )
+    return dict(zip(grid, map(float, validator.fit(rows).avgMetrics)))
+
+
+def coefficient_path(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    grid: Sequence[Penalty],
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[Penalty, dict[str, float]]:
+    """The standardized coefficients of every setting, from one pass. Empty if there are no rows."""
+    path = {}
+    for moments in moments_by(rows, features, label, F.lit("all")).values():
+        sample_std = np.sqrt(np.diag(moments.covariance)[:-1] * moments.count / max(moments.count - 1, 1))
+        for penalty in grid:
+            weights = _slopes(moments, penalty, max_iterations) * sample_std
+            path[penalty] = {**dict(zip(features, weights.tolist())), INTERCEPT: float(moments.mean[-1])}
+    return path
+
+
+def _slopes(moments: Moments, penalty: Penalty, max_iterations: int) -> np.ndarray:
+    """The raw-unit coefficients that minimize MLlib's elastic net objective.
+
+    Coordinate descent on covariances (Friedman, Hastie and Tibshirani, 2010) finds which weights are
+    positive, negative or zero. Once it has, solving for the non-zero ones gives the exact minimum.
+    """
+    std = np.sqrt(np.diag(moments.covariance))
+    weights = np.zeros(len(std) - 1)
+    if std[-1] == 0:
+        return weights
+    scale = np.where(std[:-1] > 0, std[:-1], 1.0)
+    lasso = penalty.reg_param * penalty.elastic_net
+    ridge = penalty.reg_param * (1 - penalty.elastic_net) / std[-1]
+    curvature = moments.covariance[:-1, :-1] / np.outer(scale, scale) + ridge * np.eye(len(weights))
+    target = moments.covariance[:-1, -1] / scale
+
+    for _ in range(max_iterations):
+        for index in np.flatnonzero(std[:-1]):
+            own = curvature[index, index]
+            pull = target[index] - curvature[index] @ weights + own * weights[index]
+            weights[index] = np.sign(pull) * max(abs(pull) - lasso, 0) / own
+        signs, active = np.sign(weights), weights != 0
+        exact = np.zeros_like(weights)
+        exact[active] = np.linalg.pinv(curvature[np.ix_(active, active)]) @ (target - lasso * signs)[active]
+        signs_hold = lasso == 0 or np.array_equal(np.sign(exact), signs)
+        if signs_hold and np.all(np.abs(target - curvature @ exact) <= lasso + 1e-12 * std[-1]):
+            return exact / scale
+    return weights / scale
+
+
+def _rmse(slopes: np.ndarray, seen: Moments, unseen: Moments) -> float:
+    """The error on `unseen` rows of the line with these slopes through the means of the `seen` rows."""
+    residual = np.append(-slopes, 1.0)
+    bias = residual @ (unseen.mean - seen.mean)
+    return math.sqrt(max(residual @ unseen.covariance @ residual, 0.0) + bias * bias)

@@ -1,0 +1,21 @@
+"""Control over where and how often costly row-wise work, such as parsing, is done."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, however often later steps use it.
+
+    Spark copies an ordinary column's expression into each filter that mentions it.
+    It does not do so with the output of a generator, such as this one-element explode.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Share a scan among all cores if it has too few splits to occupy them. A large scan is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
