@@ -11,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyworks.sources.tables import SCHEMAS, literal_table
 
@@ -58,10 +59,9 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
 
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """The frame has the names, types and rows that DuckDB gives for the SQL over the folder's tables."""
-    actual, expected = frame.toArrow(), run_sql(sql, folder)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    expected = run_sql(sql, folder)
+    assert frame.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
+    assert_same_rows(frame, rows_of(expected))
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
