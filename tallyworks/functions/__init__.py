@@ -1 +1 @@
-"""Column expressions. Each one runs inside the JVM unless its name says otherwise."""
+"""Column expressions. They run inside the JVM, except those of `json_values` and `user_defined`."""

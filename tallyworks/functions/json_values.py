@@ -1,125 +1,91 @@
 """Reading JSON of unknown shape without losing how its values were written.
 
-Policies compare settings as exact text, but Spark's JSON functions rewrite numbers (`1.50` becomes `1.5`),
-give the same text for `5` and `"5"`, and ignore whatever follows the first value. So before `from_json` sees
-a document, one regular expression marks its scalars: the string `abc` becomes `":abc"` and the number `1.50`
-becomes `"1.50:"`. A *node* is the text that `from_json` then returns for a value, and its first character
-tells its kind. *Members* are the nodes of one object, as a map from marked keys.
+Policies compare settings as exact text. Spark's own JSON functions cannot supply that: they turn `1.50` into
+`1.5`, accept anything that trails the first value, and in the case of VARIANT refuse a repeated key. So
+documents are decoded in Python, an Arrow batch at a time, and all that is done with the values stays in Spark.
 """
 
 from __future__ import annotations
 
+import json
+import sys
+from typing import Any
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
-_NUMBER = r"(?<![0-9])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?=\s*+[,\]}])"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_MEMBERS = "map<string,string>"
-
-
-def parse_object(document: Column) -> Column:
-    """The members of a document that is exactly one valid JSON object; null for any other text."""
-    marked = F.regexp_replace(document, f"{_STRING}|{_NUMBER}", '"$2:$1"')
-    # The document is read as the first of two array elements. The second, keyed by a hash that the document
-    # cannot contain, is reached only if nothing trails the object.
-    seal = F.xxhash64(document).cast("string")
-    sealed = F.concat(F.lit("["), marked, F.lit(',{"'), seal, F.lit('":0}]'))
-    parsed = F.array(F.from_json(sealed, f"array<{_MEMBERS}>", _STRICT))
-    intact = F.filter(parsed, lambda pair: F.map_contains_key(F.get(pair, 1), seal))
-    return F.get(F.get(intact, 0), 0)
-
-
-def members_of(node: Column) -> Column:
-    """The members of an object node; null for any other kind."""
-    return F.when(node.startswith("{"), F.from_json(node, _MEMBERS))
-
-
-def elements_of(node: Column) -> Column:
-    """The nodes of an array node; null for any other kind."""
-    return F.when(node.startswith("["), F.from_json(node, "array<string>"))
-
-
-def member(members: Column, key: Column | str) -> Column:
-    """The node under a key. If the key is repeated, the last one counts."""
-    marked = F.concat(F.lit(":"), F.lit(key))
-    from_end = F.array_position(F.reverse(F.map_keys(members)), marked)
-    return F.get(F.map_values(members), (F.size(members) - from_end).cast("int"))
-
-
-def keys_of(members: Column) -> Column:
-    """The distinct keys of an object, in order of first appearance."""
-    return F.transform(F.array_distinct(F.map_keys(members)), _string_of)
-
-
-def scalar_text(node: Column) -> Column:
-    """A string unescaped, or a number or boolean as written; null for an object or array."""
-    is_container = node.startswith("{") | node.startswith("[")
-    return F.when(node.startswith(":"), _string_of(node)).when(~is_container, F.rtrim(node, F.lit(":")))
-
+# The helpers travel with the tasks that use them, so executors do not need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def any_text(node: Column) -> Column:
-    """As `scalar_text`, but an object or array gives its compact JSON."""
-    plain_numbers = F.regexp_replace(node, r'(?<!\\)"(-?[0-9][^":]*+):"', "$1")
-    plain = F.regexp_replace(plain_numbers, r'":((?:[^"\\]++|\\.)*+)"', '"$1"')
-    return F.coalesce(scalar_text(node), plain)
+_EVERY_ELEMENT = "*"
 
 
-def number_of(node: Column) -> Column:
-    """The value of a number node; null for any other kind, numeric strings included."""
-    is_number = node.endswith(":") & ~node.startswith(":")
-    return F.when(is_number, F.rtrim(node, F.lit(":")).try_cast("double"))
+def values_at(document: Column, paths: Column) -> Column:
+    """For each of an array of dotted paths, the non-null values there as an array of (path, text).
 
-
-def is_true(node: Column) -> Column:
-    """Whether a node is the JSON value true. Never null."""
-    return node.eqNullSafe("true")
-
-
-def split_path(path: Column) -> Column:
-    """Prepare a dotted path for `find`: the runs of steps before, between and after its `*` steps."""
-    runs = F.split(F.concat(F.lit("."), path), r"\.\*(?=\.|\z)")
-    return F.transform(runs, lambda run: _tail(F.split(run, r"\.")))
-
-
-def find(members: Column, runs: Column) -> Column:
-    """Every non-null value at a path, as an array of (path, node).
-
-    A step is an object key or an array index from 0, and `*` is every element of an array; the returned
-    paths have the element's index in its place. The path is a column, so it can differ from row to row.
+    A step is an object key, an array index from 0, or `*` for every element, which the returned path replaces
+    by the element's index. The result is null if the document is not exactly one valid JSON object.
     """
-    first = runs[0]
-    start = _descend(member(members, F.get(first, 0)), _tail(first))
-
-    def fan_out(hits: Column, run: Column) -> Column:
-        def in_elements(hit: Column) -> Column:
-            return F.transform(
-                F.coalesce(elements_of(hit["node"]), F.array()),
-                lambda element, index: _hit(F.concat_ws(".", hit["path"], index, run), _descend(element, run)),
-            )
 
-        return F.flatten(F.transform(hits, in_elements))
+    @F.arrow_udf("array<array<struct<path: string, text: string>>>")
+    def json_values_at(documents: pa.Array, path_lists: pa.Array) -> pa.Array:
+        steps = {key: [path.split(".") for path in json.loads(key or "[]")] for key in path_lists.unique().tolist()}
+        found = [
+            None if (decoded := decode_object(text)) is None else [_find(decoded, path) for path in steps[key]]
+            for text, key in zip(documents.tolist(), path_lists.tolist(), strict=True)
+        ]
+        return pa.array(found, pa.list_(pa.list_(pa.struct({"path": pa.string(), "text": pa.string()}))))
 
-    hits = F.aggregate(_tail(runs), F.array(_hit(F.concat_ws(".", first), start)), fan_out)
-    return F.filter(hits, lambda hit: hit["node"].isNotNull())
+    return json_values_at(document, F.to_json(paths))
 
 
-def _descend(node: Column, steps: Column) -> Column:
-    def child(parent: Column, step: Column) -> Column:
-        by_key = F.transform(F.array(members_of(parent)), lambda members: member(members, step))[0]
-        by_index = F.get(elements_of(parent), F.when(step.rlike(r"\A[0-9]+\z"), step.try_cast("int")))
-        return F.when(parent.startswith("{"), by_key).otherwise(by_index)
+def decode_object(text: str | None) -> dict[str, Any] | None:
+    """The one JSON object that the text holds, else None. If a key is repeated, the last one counts.
 
-    return F.aggregate(steps, node, child)
-
-
-def _hit(path: Column, node: Column) -> Column:
-    return F.struct(path.alias("path"), node.alias("node"))
-
-
-def _string_of(node: Column) -> Column:
-    return F.substr(node, F.lit(2))
-
-
-def _tail(items: Column) -> Column:
-    return F.slice(items, 2, F.size(items))
+    A number is kept as the bytes it was written with, which also tells it from a string.
+    """
+    try:
+        decoded = json.loads(text or "", parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
+    except (ValueError, RecursionError):
+        return None
+    return decoded if isinstance(decoded, dict) else None
+
+
+def scalar_text(value: Any) -> str | None:
+    """A decoded string as it is, or a number or boolean as written; None for anything else."""
+    if isinstance(value, str):
+        # JSON can spell half of a surrogate pair, which UTF-8 cannot hold.
+        return value if value.isascii() else value.encode(errors="replace").decode()
+    if isinstance(value, bytes):
+        return value.decode()
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return None
+
+
+def number_value(value: Any) -> float | None:
+    """A decoded number as a float; None for anything else, numeric strings included."""
+    return float(value) if isinstance(value, bytes) else None
+
+
+def _find(document: dict[str, Any], steps: list[str]) -> list[tuple[str, str]]:
+    value = document
+    for at, step in enumerate(steps):
+        if isinstance(value, dict):
+            value = value.get(step)
+        elif isinstance(value, list) and step == _EVERY_ELEMENT:
+            spelled_out = ([*steps[:at], str(index), *steps[at + 1 :]] for index in range(len(value)))
+            return [hit for path in spelled_out for hit in _find(document, path)]
+        elif isinstance(value, list) and step.isdecimal() and int(step) < len(value):
+            value = value[int(step)]
+        else:
+            return []
+    if isinstance(value, (dict, list)):
+        value = json.dumps(value, default=json.loads, separators=(",", ":"))
+    return [] if value is None else [(".".join(steps), scalar_text(value))]
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")

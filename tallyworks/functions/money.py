@@ -14,37 +14,19 @@ from pyspark.sql import functions as F
 _STEPS_PER_CENT = 10_000_000
 
 
-def to_cents(amount: Column) -> Column:
+def round_to_cents(amount: Column) -> Column:
     """The amount rounded to cents, halves away from zero."""
     tie_break = F.signum(amount) * (0.5 / _STEPS_PER_CENT)
     return F.rint(amount * 100 + tie_break) / 100 + 0.0
 
 
-def total_in_cents(amount: str) -> Column:
+def rounded_total(amount: str) -> Column:
     """The sum of a column, rounded to cents with halves away from zero; null if every amount is null."""
-    return F.expr(total_in_cents_sql(amount))
+    return F.expr(rounded_total_sql(amount))
 
 
-def total_in_cents_sql(amount: str) -> str:
-    """`total_in_cents` as SQL text."""
-    return _join_sql(*(f"SUM({part})" for part in _split_sql(amount)))
-
-
-def cents_and_steps(amount: str) -> tuple[Column, Column]:
-    """The two parts of an amount, for totals that are added up in stages."""
-    cents, steps = _split_sql(amount)
-    return F.expr(cents), F.expr(steps)
-
-
-def total_of_parts(cents: str, steps: str) -> Column:
-    """The rounded amount that sums of the two parts stand for."""
-    return F.expr(_join_sql(cents, steps))
-
-
-def _split_sql(amount: str) -> tuple[str, str]:
-    exact = f"{amount} * 100D"
-    return f"RINT({exact})", f"RINT(({exact} - RINT({exact})) * {_STEPS_PER_CENT})"
-
-
-def _join_sql(cents: str, steps: str) -> str:
-    return f"ROUND({cents} + {steps} / {_STEPS_PER_CENT}) / 100"
+def rounded_total_sql(amount: str) -> str:
+    """`rounded_total` as SQL text."""
+    cents = f"RINT({amount} * 100D)"
+    steps = f"RINT(({amount} * 100D - {cents}) * {_STEPS_PER_CENT})"
+    return f"ROUND(SUM({cents}) + SUM({steps}) / {_STEPS_PER_CENT}) / 100"

@@ -14,8 +14,8 @@ _DRAW_BITS = 48
 
 
 def is_finite(value: Column) -> Column:
-    """False for NaN and the infinities, null for null. Written as a range so that it reaches the scan."""
-    return (value > -math.inf) & (value < math.inf)
+    """False for NaN and the infinities, null for null."""
+    return F.abs(value) < math.inf
 
 
 def all_finite(names: Iterable[str]) -> Column:
@@ -24,6 +24,7 @@ def all_finite(names: Iterable[str]) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
+    """Null in place of NaN and the infinities, so that aggregates skip them."""
     return F.when(is_finite(value), value)
 
 

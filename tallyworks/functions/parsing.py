@@ -6,14 +6,15 @@ a bare year for a time, and drop the offset of a zone-less time. So each cast si
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.numbers import finite_or_null
-
 INTEGER = r"[+-]?[0-9]++"
 NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+NUMBER_OR_NAN = f"{NUMBER}|NaN"
 _LOCAL_TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]++)?)?"
 _OFFSET = r"Z|[+-](?:[01][0-9]|2[0-3])(?::?[0-5][0-9])?"
 
@@ -24,8 +25,8 @@ def whole(pattern: str) -> str:
 
 
 def parse_number(text: Column) -> Column:
-    """A finite decimal number with optional sign, point and exponent."""
-    return F.when(text.rlike(whole(NUMBER)), finite_or_null(text.try_cast("double")))
+    """A decimal number with optional sign, point and exponent."""
+    return _cast_if(text, NUMBER, T.DoubleType())
 
 
 def parse_utc_time(text: Column) -> Column:
@@ -34,18 +35,29 @@ def parse_utc_time(text: Column) -> Column:
     offset = F.rpad(F.replace(F.regexp_substr(text, F.lit(r"[+-][0-9:]++\z")), F.lit(":")), 5, "0")
     hours_minutes = F.coalesce(offset.try_cast("int"), F.lit(0))
     ahead_of_utc = F.make_dt_interval(hours=(hours_minutes / 100).cast("int"), mins=hours_minutes % 100)
-    return F.when(text.endswith("Z"), local).otherwise(local - ahead_of_utc)
+    return local - F.when(text.endswith("Z"), F.make_dt_interval()).otherwise(ahead_of_utc)
+
 
+def parse_columns(texts: DataFrame, schema: T.StructType) -> DataFrame:
+    """Give the text columns that `schema` names its types. Empty, malformed and overflowing fields become null."""
+    typed = texts.withColumns({field.name: _parse(F.col(field.name), field.dataType) for field in schema})
+    # As a step of its own, the test for overflow does not repeat the parsing.
+    doubles = {field.name: F.col(field.name) for field in schema if field.dataType == T.DoubleType()}
+    return typed.withColumns({name: F.when(F.abs(value) != math.inf, value) for name, value in doubles.items()})
 
-def parse_field(text: Column, data_type: T.DataType) -> Column:
-    """One field of a raw record as `data_type`; null if it is empty, malformed or out of range."""
+
+def _parse(text: Column, data_type: T.DataType) -> Column:
     match data_type:
         case T.StringType():
-            return F.nullif(text, F.lit(""))
+            return F.when(text != "", text)
         case T.IntegralType():
-            return F.when(text.rlike(whole(INTEGER)), text.try_cast(data_type))
+            return _cast_if(text, INTEGER, data_type)
         case T.DoubleType():
-            return F.when(text == "NaN", float("nan")).otherwise(parse_number(text))
+            return _cast_if(text, NUMBER_OR_NAN, data_type)
         case T.TimestampNTZType():
             return parse_utc_time(text)
     raise TypeError(f"cannot parse raw text as {data_type.simpleString()}")
+
+
+def _cast_if(text: Column, pattern: str, data_type: T.DataType) -> Column:
+    return F.when(text.rlike(whole(pattern)), text.try_cast(data_type.simpleString()))

@@ -14,12 +14,12 @@ def correlation_sql(left: str, right: str) -> str:
     """
     varies = f"MIN({left}) < MAX({left}) AND MIN({right}) < MAX({right})"
     ratio = f"TRY_DIVIDE(COVAR_POP({left}, {right}), STDDEV_POP({left}) * STDDEV_POP({right}))"
-    return f"CASE WHEN {varies} AND ABS({ratio}) < 2 THEN GREATEST(-1D, LEAST(1D, {ratio})) END"
+    return defined_correlation_sql(ratio, varies)
 
 
-def correlation(left: str, right: str) -> Column:
-    """The aggregate of `correlation_sql` as a column."""
-    return F.expr(correlation_sql(left, right))
+def defined_correlation_sql(ratio: str, varies: str) -> str:
+    """A computed correlation held between -1 and 1; null unless both sides vary and nothing overflowed."""
+    return f"CASE WHEN {varies} AND ABS({ratio}) < 2 THEN GREATEST(-1D, LEAST(1D, {ratio})) END"
 
 
 def rmse(label: Column, prediction: Column) -> Column:

@@ -1 +1 @@
-"""Linear regression: MLlib pipelines, one-pass tuning and per-group fits."""
+"""Linear regression. `linear` and `validation` study models in one pass; `pipelines` makes the MLlib ones to save."""

@@ -7,8 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Two features whose squared correlation is this close to 1 are collinear but for rounding.
-_COLLINEAR = 1e-12
+from tallyworks.ml.linear import COLLINEAR
 
 
 def fit_planes(
@@ -28,7 +27,7 @@ def fit_planes(
         (F.count("*") >= min_rows)
         & (F.min(x) < F.max(x))
         & (F.min(z) < F.max(z))
-        & (determinant > _COLLINEAR * var_x * var_z)
+        & (determinant > COLLINEAR * var_x * var_z)
     )
     coef_x = F.when(solvable, F.try_divide(var_z * cov_xy - cov_xz * cov_zy, determinant))
     coef_z = F.when(solvable, F.try_divide(var_x * cov_zy - cov_xz * cov_xy, determinant))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -13,24 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.stats import r2, rmse
+from tallyworks.ml.linear import INTERCEPT, MAX_ITERATIONS, NO_PENALTY, Penalty
 from tallyworks.sources.outputs import replacing
 
-MAX_ITERATIONS = 100
-INTERCEPT = "intercept"
 _RAW = "_raw_features"
 _SCALED = "_scaled_features"
 
 
-class Penalty(NamedTuple):
-    """How strongly coefficients are shrunk, and which share of that is L1 rather than L2."""
-
-    reg_param: float
-    elastic_net: float
-
-
-NO_PENALTY = Penalty(0.0, 0.0)
-
-
 def scaling_pipeline(features: Sequence[str]) -> Pipeline:
     """Gather the features, skipping incomplete rows, and scale each to mean 0 and sample deviation 1."""
     gather = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="skip")
@@ -74,12 +62,6 @@ def features_of(model: PipelineModel) -> list[str]:
     return model.stages[0].getInputCols()
 
 
-def standardized_coefficients(model: PipelineModel) -> dict[str, float]:
-    """The effect of one sample standard deviation of each feature, and the prediction at their means."""
-    regression = model.stages[-1]
-    return {**dict(zip(features_of(model), regression.coefficients.tolist())), INTERCEPT: regression.intercept}
-
-
 def raw_coefficients(model: PipelineModel) -> dict[str, float]:
     """The effect of one unit of each feature, and the prediction where all of them are 0."""
     _, scaler, regression = model.stages

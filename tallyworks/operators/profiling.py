@@ -1,4 +1,4 @@
-"""Descriptive statistics of numeric columns. Each function reads its input once."""
+"""Descriptive statistics of numeric columns. Each function aggregates its input once."""
 
 from __future__ import annotations
 
@@ -8,48 +8,54 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.numbers import all_finite, finite_or_null
-from tallyworks.functions.stats import correlation
-from tallyworks.sources.catalog import quoted
+from tallyworks.functions.numbers import finite_or_null, is_finite
+from tallyworks.functions.stats import defined_correlation_sql
+from tallyworks.operators.moments import product_sums, typical_values
 from tallyworks.sources.tables import literal_table
 
+# One bit of a bigint per column.
+_MAX_CORRELATED_COLUMNS = 63
+
 
 def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, how many values are null, not finite and finite, and the statistics of the finite ones."""
-
-    def profile(name: str) -> Column:
-        finite = finite_or_null(F.col(name).cast("double"))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            (F.count(name) - F.count(finite)).alias("non_finite_count"),
-            F.count(finite).alias("finite_count"),
-            F.avg(finite).alias("avg_value"),
-            F.stddev_samp(finite).alias("stddev_value"),
-            F.min(finite).alias("min_value"),
-            F.max(finite).alias("max_value"),
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("position", "value"))
+    profiles = (
+        values.withColumn("finite", finite_or_null(F.col("value")))
+        .groupBy("position")
+        .agg(
+            (F.count("*") - F.count("value")).alias("null_count"),
+            (F.count("value") - F.count("finite")).alias("non_finite_count"),
+            F.count("finite").alias("finite_count"),
+            F.avg("finite").alias("avg_value"),
+            F.stddev_samp("finite").alias("stddev_value"),
+            F.min("finite").alias("min_value"),
+            F.max("finite").alias("max_value"),
         )
-
-    return rows.agg(F.array(*map(profile, columns)).alias("profiles")).select(F.inline("profiles"))
+    )
+    names = literal_table(rows.sparkSession, enumerate(columns), "position int, column_name string")
+    named = names.join(profiles, "position", "left").drop("position")
+    return named.fillna(0, ["null_count", "non_finite_count", "finite_count"])
 
 
 def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two columns, each over the rows in which both are finite."""
-    pairs = list(combinations(sorted(columns), 2))
-    points = ", ".join(f"STRUCT(DOUBLE({quoted(a)}) AS x, DOUBLE({quoted(b)}) AS y)" for a, b in pairs)
-    measured = (
-        rows.select(F.posexplode(F.expr(f"ARRAY({points})")).alias("pair", "point"))
-        .select("pair", "point.*")
-        .where(all_finite(["x", "y"]))
-        .groupBy("pair")
-        .agg(F.count("*").alias("pairs"), correlation("x", "y").alias("correlation"))
-    )
-    names = literal_table(
-        rows.sparkSession,
-        [(number, *pair) for number, pair in enumerate(pairs)],
-        "pair int, column_a string, column_b string",
-    )
-    return names.join(measured, "pair", "left").fillna({"pairs": 0}).drop("pair")
+    """The Pearson correlation of every two columns, each over the rows in which both are finite.
+
+    Rows are summed up by which of their columns are finite. A pair then adds up the sums that cover it,
+    so no row is repeated per pair. The correlation is null with fewer than two rows or a constant side.
+    """
+    columns = sorted(columns)
+    if len(columns) > _MAX_CORRELATED_COLUMNS:
+        raise ValueError(f"at most {_MAX_CORRELATED_COLUMNS} columns can be correlated at once")
+    finite_bits = sum(F.when(is_finite(F.col(name)), 1 << bit).otherwise(0) for bit, name in enumerate(columns))
+    sums = product_sums(rows, columns, typical_values(rows, columns), finite_bits)
+    sides = sums.selectExpr("*", "products[position] AS squares", "POSEXPLODE(products) AS (partner, product)")
+    covered = sides.where("position <> partner AND BIT_GET(group, position) = 1 AND BIT_GET(group, partner) = 1")
+    measured = covered.groupBy(F.least("position", "partner").alias("a"), F.greatest("position", "partner").alias("b"))
+
+    pairs = [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)]
+    names = literal_table(rows.sparkSession, pairs, "a int, b int, column_a string, column_b string")
+    return names.join(measured.agg(*_pair_statistics()), ["a", "b"], "left").fillna({"pairs": 0}).drop("a", "b")
 
 
 def approximate_quantiles(
@@ -70,3 +76,13 @@ def approximate_quantiles(
     groups = rows.groupBy(*by).agg(F.count("*").alias("row_count"), F.array(*sketches).alias("sketches"))
     named = [F.col("values")[index].alias(name) for index, name in enumerate(quantiles)]
     return groups.select(*by, "row_count", F.inline("sketches")).select(*by, "column_name", "row_count", *named)
+
+
+def _pair_statistics() -> list[Column]:
+    """The count and correlation of a pair, from the sums of its first and of its second column."""
+    first, second = "FILTER (WHERE position < partner)", "FILTER (WHERE position > partner)"
+    count = f"SUM(row_count) {first}"
+    varies = " AND ".join(f"MIN(low) {side} < MAX(high) {side}" for side in (first, second))
+    spreads = " * ".join(f"SQRT(SUM(squares) {side} - POW(SUM(total) {side}, 2) / {count})" for side in (first, second))
+    ratio = f"TRY_DIVIDE(SUM(product) {first} - SUM(total) {first} * SUM(total) {second} / {count}, {spreads})"
+    return [F.expr(count).alias("pairs"), F.expr(defined_correlation_sql(ratio, varies)).alias("correlation")]

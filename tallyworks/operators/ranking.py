@@ -8,21 +8,35 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import join_on, lookup_join
 from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import literal_table
 
-LARGE_GROUP_ROWS = 50_000
-
 
 def descending_rank(value: str, within: Sequence[str]) -> Column:
     """Dense rank by a value, highest first and null last.
 
-    Each group is ranked in one task, which suits aggregated rows. For detail rows use `rank_distinct_rows`.
+    Each group is ranked in one task, which suits aggregated rows. See `rank_across_tasks` for large groups.
     """
     return F.dense_rank().over(Window.partitionBy(*within).orderBy(F.desc_nulls_last(value)))
 
 
+def rank_across_tasks(rows: DataFrame, value: str, within: Sequence[str], name: str, band_width: float) -> DataFrame:
+    """Add the `descending_rank` of a numeric column, in groups too large for one task.
+
+    Only the distinct values of a group are ranked, one band of `band_width` per task. A value's rank is its
+    rank in the band plus the number of values in the bands above, and is then joined back to the rows.
+    """
+    band = [*within, "_band"]
+    values = rows.select(*within, value).distinct().withColumn("_band", F.floor(F.col(value) / band_width))
+    from_top = Window.partitionBy(*within).orderBy(F.desc_nulls_last("_band"))
+    above = (F.sum("count").over(from_top) - F.col("count")).alias("_above")
+    offsets = values.groupBy(*band).count().select(*band, above)
+    rank = (F.col("_above") + descending_rank(value, band)).cast("int").alias(name)
+    ranks = materialize(join_on(values, offsets, band, "inner").select(*within, value, rank))
+    return lookup_join(rows, ranks, [*within, value])
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column], count: int, within: Sequence[str] = ()) -> DataFrame:
     """The first `count` rows, overall or per group, numbered from 1 in `sort_position`.
 
@@ -41,52 +55,15 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "sort_posi
     A range sort leaves each task one slice of the order to number. The slices are stored, so their
     numbers survive a lost executor, and are then shifted by the sizes of the slices before them.
     """
-    ordered = rows.orderBy(*order).withColumns(
-        {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    )
+    ordered = rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     stored = materialize(ordered)
     # One row per shuffle partition, whatever the size of the data.
     slices = sorted(stored.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)
     shifts = literal_table(
         rows.sparkSession,
-        [(number, start - first_id) for (number, first_id, _), start in zip(slices, starts)],
+        [(number, start - first_id) for (number, first_id, _), start in zip(slices, starts, strict=False)],
         "_slice int, _shift bigint",
     )
     position = (F.col("_id") + F.col("_shift")).alias(name)
     return stored.join(F.broadcast(shifts), "_slice").select(position, *rows.columns)
-
-
-def rank_distinct_rows(
-    rows: DataFrame,
-    value: str,
-    within: Sequence[str],
-    name: str,
-    large_group_rows: int = LARGE_GROUP_ROWS,
-) -> DataFrame:
-    """Drop repeated rows and give the rest their `descending_rank`, in groups of any size.
-
-    Ordinary groups lose their repeats and are ranked in one shuffle. For a large group, its distinct
-    values are numbered across many tasks and the ranks are joined back to its rows.
-    """
-    sizes = rows.groupBy(*within).agg(F.count("*").alias("_size"))
-    large_groups = materialize(sizes.where(F.col("_size") > large_group_rows))
-
-    def rank_in_place(ordinary: DataFrame) -> DataFrame:
-        return ordinary.repartition(*within).distinct().withColumn(name, descending_rank(value, within))
-
-    if large_groups.isEmpty():
-        return rank_in_place(rows)
-    sized = lookup_join(rows, large_groups, within)
-    ordinary = sized.where(F.col("_size").isNull()).drop("_size")
-    large = sized.where(F.col("_size").isNotNull()).drop("_size")
-    ranks = _rank_values(large.select(*within, value).distinct(), value, within, name)
-    return rank_in_place(ordinary).unionByName(lookup_join(large.distinct(), ranks, [*within, value]))
-
-
-def _rank_values(values: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
-    """Rank distinct values as their distance from the group's first in one numbering of all groups."""
-    numbered = number_rows(values, [*map(F.asc, within), F.desc_nulls_last(value)], "_position")
-    firsts = numbered.groupBy(*within).agg(F.min("_position").alias("_first"))
-    rank = (F.col("_position") - F.col("_first") + 1).cast("int")
-    return lookup_join(numbered, firsts, within).select(*within, value, rank.alias(name))

@@ -1,46 +1,20 @@
-"""Keyed changes: choosing among competing rows, applying them, and comparing the outcome."""
+"""Choosing among the rows that compete for a key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.operators.joins import join_on
 
-
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's row with the greatest `order` columns.
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Keep each key's row with the greatest `order` columns, null counting as least. Works on streams too.
 
     Every task reduces its own rows first, so a key that holds most of the table shuffles one row per task.
+    Named `aggregates` over all rows of the key are added as further columns.
     """
     values = [name for name in rows.columns if name not in keys]
-    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
-
-
-def upsert(target: DataFrame, changes: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Let each key's latest change replace its whole row, nulls included, or be inserted.
-
-    The target meets only the keys of the changes, so it is not shuffled while Spark finds those small.
-    """
-    untouched = join_on(target, changes.select(*keys), keys, "left_anti")
-    return untouched.unionByName(latest_per_key(changes, keys, order).select(*target.columns))
-
-
-def changed_rows(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys whose row differs between two states of a table, with both rows as structs `old` and `new`.
-
-    A struct is null where the key is absent from that state.
-    """
-    sides = [
-        state.select(*keys, F.struct(*old.columns).alias(name)) for name, state in (("old", old), ("new", new))
-    ]
-    paired = (
-        sides[0]
-        .unionByName(sides[1], allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("old", "new")))
-    )
-    return paired.where(~F.col("old").eqNullSafe(F.col("new")))
+    latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
+    per_key = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
+    return per_key.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns), *aggregates)

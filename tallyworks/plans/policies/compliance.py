@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions import json_values
+from tallyworks.functions.json_values import values_at
 from tallyworks.functions.parsing import parse_number, whole
-from tallyworks.operators.evaluation import with_column_once
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.placement import with_column_once
 from tallyworks.operators.rules import passes
 from tallyworks.operators.upsert import latest_per_key
 from tallyworks.sources.outputs import publish
@@ -37,24 +37,15 @@ def current_specs(specs: DataFrame) -> DataFrame:
     return latest_per_key(specs, ["cluster_id"], ["submitted_at", "spec_id"])
 
 
-def with_settings(specs: DataFrame) -> DataFrame:
-    """Add `settings`, the parsed config. It is null if the config is no valid JSON object."""
-    return with_column_once(specs, "settings", json_values.parse_object(F.col("config")))
-
-
 def judge(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `broken`, the (rule_id, attr_path) of each rule that a spec breaks, and its `verdict`.
+    """Add `broken`, the rules that each spec breaks, and its `verdict`.
 
     The verdict is the first that applies of `unreadable`, `no_policy`, `fail` and `pass`.
     """
-    readable = F.col("settings").isNotNull()
-    broken = F.transform(
-        F.filter("rules", _is_broken),
-        lambda rule: F.struct(rule["rule_id"].alias("rule_id"), rule["attr_path"].alias("attr_path")),
-    )
-    checked = with_column_once(_with_rules(specs, rules), "broken", F.coalesce(F.when(readable, broken), F.array()))
+    broken = F.filter("rules", lambda rule, index: _is_broken(rule, F.col("found")[index]))
+    checked = with_column_once(_with_policy(specs, rules), "broken", F.coalesce(broken, F.array()))
     verdict = (
-        F.when(~readable, UNREADABLE)
+        F.when(F.col("found").isNull(), UNREADABLE)
         .when(F.col("rules").isNull(), "no_policy")
         .when(F.size("broken") > 0, "fail")
         .otherwise("pass")
@@ -78,15 +69,14 @@ def audit(specs: DataFrame, rules: DataFrame, output_dir: str) -> Audit:
 
 def violations_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule, the number of readable specs it applies to and the number that break it."""
-    judged = judge(specs, rules).where(F.col("verdict").isin("pass", "fail"))
-    # Each spec counts once under its policy alone, with a null rule_id, and once under each rule it breaks.
-    marks = F.explode(F.array_prepend("broken.rule_id", F.lit(None).cast("bigint"))).alias("rule_id")
-    counts = judged.select("policy_name", marks).groupBy("policy_name", "rule_id").count()
-    names = rules.select("policy_name", "rule_id", "attr_path", F.lit(0).alias("count"))
+    # A checked spec counts once under its policy alone, with a null rule_id, and once under each rule it breaks.
+    marks = F.when(F.col("verdict").isin("pass", "fail"), F.array_prepend("broken.rule_id", F.lit(None).cast("bigint")))
+    marked = judge(specs, rules).select("policy_name", F.explode(marks).alias("rule_id"))
     per_rule = (
-        names.unionByName(counts, allowMissingColumns=True)
+        rules.select("policy_name", "rule_id", "attr_path")
+        .unionByName(marked.groupBy("policy_name", "rule_id").count(), allowMissingColumns=True)
         .groupBy("rule_id", "policy_name")
-        .agg(F.max("attr_path").alias("attr_path"), F.sum("count").alias("violations"))
+        .agg(F.max("attr_path").alias("attr_path"), F.coalesce(F.sum("count"), F.lit(0)).alias("violations"))
     )
     policy_total = F.when(F.col("rule_id").isNull(), F.col("violations")).otherwise(0)
     checked = F.max(policy_total).over(Window.partitionBy("policy_name")).alias("specs_checked")
@@ -96,68 +86,62 @@ def violations_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
 def effective_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """The value each readable spec ends up with under each rule for a single setting, and its `origin`."""
     single = rules.where(~F.col("attr_path").contains("*"))
-    found = _values_at_rules(specs, single).withColumn("given", json_values.any_text(F.get("found.node", 0)))
-    sources = {"given": F.col("given"), "default": F.col("rule.default_value"), "fixed": F.col("rule.fixed_value")}
+    checks = _one_row_per_rule(specs, single.select("policy_name", "attr_path", "default_value", "fixed_value"))
+    sources = {"given": F.get("found.text", 0), "default": F.col("default_value"), "fixed": F.col("fixed_value")}
     origin = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()), F.lit("absent"))
-    return found.select(
-        "spec_id", "rule.attr_path", F.coalesce(*sources.values()).alias("effective_value"), origin.alias("origin")
-    )
+    effective = F.coalesce(*sources.values())
+    return checks.select("spec_id", "attr_path", effective.alias("effective_value"), origin.alias("origin"))
 
 
 def forbidden_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Every value that a readable spec sets although its policy forbids it, with its exact path."""
-    found = _values_at_rules(specs, rules.where(F.col("rule_type") == "forbidden"))
-    return found.select("spec_id", "cluster_id", "rule.rule_id", F.inline("found")).select(
-        "spec_id",
-        "cluster_id",
-        "rule_id",
-        F.col("path").alias("found_path"),
-        json_values.any_text(F.col("node")).alias("found_value"),
-    )
+    forbidding = rules.where(F.col("rule_type") == "forbidden").select("policy_name", "attr_path", "rule_id")
+    checks = _one_row_per_rule(specs, forbidding)
+    return checks.select("spec_id", "cluster_id", "rule_id", F.inline("found").alias("found_path", "found_value"))
 
 
 def compliance_job(specs: DataFrame, rules: DataFrame, folder: str) -> UpsertJob:
-    """Keep the verdict on each cluster's latest submission from a stream of specs in any order."""
+    """Keep the verdict on each cluster's latest submission from a stream of specs in any order.
 
-    def latest_verdicts(batch: DataFrame) -> DataFrame:
-        judged = judge(current_specs(batch), rules)
+    The stream's state holds each cluster's latest spec, and a trigger judges only the clusters it heard from.
+    """
+
+    def verdicts(latest: DataFrame) -> DataFrame:
         failed_count = F.size("broken").alias("failed_count")
-        return judged.select("cluster_id", "spec_id", "submitted_at", "verdict", failed_count)
+        return judge(latest, rules).select("cluster_id", "spec_id", "submitted_at", "verdict", failed_count)
 
-    return UpsertJob(specs, folder, ["cluster_id"], prepare=latest_verdicts, combine=current_specs)
+    return UpsertJob(current_specs(specs), folder, ["cluster_id"], finish=verdicts)
 
 
-def _with_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `settings` and `rules`, the spec's policy as one array; null if there is no such policy."""
+def _with_policy(specs: DataFrame, rules: DataFrame) -> DataFrame:
+    """`_with_rules`, each rule having the operands that `passes` needs."""
     anchored = F.format_string(whole("%s"), "regex_pattern")
-    rule = F.struct(
-        *rules.drop("policy_name", "regex_pattern", "is_hidden").columns,
-        json_values.split_path(F.col("attr_path")).alias("steps"),
-        F.when(_compiles(F.col("regex_pattern")) & _compiles(anchored), anchored).alias("whole_pattern"),
-    )
-    policies = rules.select("policy_name", rule.alias("rule")).groupBy("policy_name")
-    return lookup_join(with_settings(specs), policies.agg(F.collect_list("rule").alias("rules")), ["policy_name"])
-
+    pattern = F.when(_compiles(F.col("regex_pattern")) & _compiles(anchored), anchored)
+    return _with_rules(specs, rules.withColumn("whole_pattern", pattern).drop("regex_pattern", "is_hidden"))
 
-def _compiles(pattern: Column) -> Column:
-    """Whether text is a valid regular expression. An invalid one must fail its rule and not the job."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
+def _with_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the arrays `rules`, null without a policy, and `found`, their values, null for an unreadable config."""
+    rule = F.struct(*rules.drop("policy_name").columns).alias("rule")
+    policies = rules.select("policy_name", rule).groupBy("policy_name").agg(F.collect_list("rule").alias("rules"))
+    found = values_at(F.col("config"), F.col("rules.attr_path"))
+    return with_column_once(lookup_join(specs, policies, ["policy_name"]), "found", found)
 
-def _is_broken(rule: Column) -> Column:
-    def fails(text: Column) -> Column:
-        return ~passes(rule, text, parse_number(text))
 
-    texts = F.transform(json_values.find(F.col("settings"), rule["steps"])["node"], json_values.any_text)
-    any_given_fails = F.array_max(F.transform(texts, fails))
-    return F.coalesce(any_given_fails, fails(F.coalesce(rule["default_value"], rule["fixed_value"])))
+def _one_row_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each readable spec with each rule of its policy, and the values `found` at the rule's path."""
+    checks = F.when(F.col("found").isNotNull(), F.arrays_zip("rules", "found"))
+    paired = _with_rules(specs, rules).select("spec_id", "cluster_id", F.inline(checks))
+    return paired.select("spec_id", "cluster_id", "rules.*", "found")
 
 
-def _values_at_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """One row per readable spec and `rule` of its policy, with the values `found` at the rule's path."""
+def _compiles(pattern: Column) -> Column:
+    """Whether text is a valid regular expression. An invalid one must fail its rule and not the job."""
+    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
-    def look_up(rule: Column) -> Column:
-        return F.struct(rule.alias("rule"), json_values.find(F.col("settings"), rule["steps"]).alias("found"))
 
-    readable = _with_rules(specs, rules).where(F.col("settings").isNotNull())
-    return readable.select("spec_id", "cluster_id", F.inline(F.transform("rules", look_up)))
+def _is_broken(rule: Column, found: Column) -> Column:
+    """Whether any value found, or else the rule's default, fails the rule. Null for an unreadable config."""
+    default = F.array(F.coalesce(rule["default_value"], rule["fixed_value"]))
+    texts = F.when(F.size(found) == 0, default).otherwise(found["text"])
+    return F.exists(texts, lambda text: ~passes(rule, text, parse_number(text)))

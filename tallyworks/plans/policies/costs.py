@@ -5,30 +5,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyworks.functions.json_values import member, members_of, scalar_text
+from tallyworks.functions.json_values import values_at
+from tallyworks.functions.numbers import finite_or_null
 from tallyworks.functions.parsing import parse_number
 from tallyworks.operators.joins import lookup_join
-from tallyworks.plans.policies.compliance import current_specs, with_settings
+from tallyworks.plans.policies.compliance import current_specs
 
-# The setting that holds a cluster's hourly cost in billing units.
+# The settings that hold a cluster's environment, its cost center and its hourly cost in billing units.
+ENVIRONMENT = "custom_tags.ENV"
+COST_CENTER = "custom_tags.COST_CENTER"
 COST = "dbus_per_hour"
 
 
 def cost_by_center(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Clusters, their hourly cost and how many exceed their policy's cap, by environment and cost center."""
-    settings, tags = F.col("settings"), F.col("tags")
-    nodes = with_settings(current_specs(specs)).select(
-        "policy_name", members_of(member(settings, "custom_tags")).alias("tags"), member(settings, COST).alias(COST)
-    )
-    clusters = nodes.select(
-        "policy_name",
-        scalar_text(member(tags, "ENV")).alias("env"),
-        scalar_text(member(tags, "COST_CENTER")).alias("cost_center"),
-        parse_number(scalar_text(F.col(COST))).alias("cost"),
+    found = values_at(F.col("config"), F.lit([ENVIRONMENT, COST_CENTER, COST]))
+    env, center, cost = (F.get(F.col("found")[index], 0)["text"] for index in range(3))
+    clusters = current_specs(specs).withColumn("found", found).withColumns(
+        {"env": env, "cost_center": center, "cost": finite_or_null(parse_number(cost))}
     )
     caps = rules.where(F.col("attr_path") == COST).groupBy("policy_name").agg(F.min("max_value").alias("cap"))
-    by_center = lookup_join(clusters, caps, ["policy_name"]).groupBy("env", "cost_center")
-    return by_center.agg(
+    capped = lookup_join(clusters.select("policy_name", "cluster_id", "env", "cost_center", "cost"), caps, ["policy_name"])
+    return capped.groupBy("env", "cost_center").agg(
         F.count("*").alias("clusters"),
         F.sum("cost").alias(COST),
         F.count_if(F.col("cost") > F.col("cap")).alias("over_cap"),

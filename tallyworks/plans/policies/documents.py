@@ -6,33 +6,33 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyworks.functions import json_values
+from tallyworks.functions.json_values import decode_object, number_value, scalar_text
 from tallyworks.functions.parsing import parse_number
-from tallyworks.operators.evaluation import with_column_once
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.outputs import publish
 
-
-def _texts_of(node: Column) -> Column:
-    return F.transform(json_values.elements_of(node), json_values.scalar_text)
-
-
-# For each column of a rule table, its key in a document and how to read the value.
-_FIELDS = {
-    "rule_type": ("type", json_values.scalar_text),
-    "fixed_value": ("value", json_values.scalar_text),
-    "allowed_values": ("values", _texts_of),
-    "regex_pattern": ("pattern", json_values.scalar_text),
-    "min_value": ("minValue", json_values.number_of),
-    "max_value": ("maxValue", json_values.number_of),
-    "default_value": ("defaultValue", json_values.scalar_text),
-    "is_optional": ("isOptional", json_values.is_true),
-    "is_hidden": ("hidden", json_values.is_true),
-}
+_RULE = pa.struct(
+    {
+        "attr_path": pa.string(),
+        "rule_type": pa.string(),
+        "fixed_value": pa.string(),
+        "allowed_values": pa.list_(pa.string()),
+        "regex_pattern": pa.string(),
+        "min_value": pa.float64(),
+        "max_value": pa.float64(),
+        "default_value": pa.string(),
+        "is_optional": pa.bool_(),
+        "is_hidden": pa.bool_(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -99,27 +99,36 @@ def drift(files: DataFrame, central_rules: DataFrame) -> DataFrame:
 
 def _with_rules(files: DataFrame) -> DataFrame:
     """Add `rules`, an array with a struct for each top-level key that holds an object; null if unreadable."""
-    document = F.col("document")
 
-    def entry(path: Column) -> Column:
-        return F.struct(path.alias("path"), json_values.members_of(json_values.member(document, path)).alias("body"))
+    def rule(path: str, given: dict[str, Any]) -> dict[str, Any]:
+        values = given.get("values")
+        return {
+            "attr_path": scalar_text(path),
+            "rule_type": scalar_text(given.get("type")),
+            "fixed_value": scalar_text(given.get("value")),
+            "allowed_values": list(map(scalar_text, values)) if isinstance(values, list) else None,
+            "regex_pattern": scalar_text(given.get("pattern")),
+            "min_value": number_value(given.get("minValue")),
+            "max_value": number_value(given.get("maxValue")),
+            "default_value": scalar_text(given.get("defaultValue")),
+            "is_optional": given.get("isOptional") is True,
+            "is_hidden": given.get("hidden") is True,
+        }
 
-    def nodes(entry: Column) -> Column:
-        found = (json_values.member(entry["body"], key).alias(name) for name, (key, _) in _FIELDS.items())
-        return F.struct(entry["path"].alias("attr_path"), *found)
+    def rules(document: dict[str, Any]) -> list[dict[str, Any]]:
+        return [rule(path, given) for path, given in document.items() if isinstance(given, dict)]
 
-    def rule(nodes: Column) -> Column:
-        values = (read(nodes[name]).alias(name) for name, (_, read) in _FIELDS.items())
-        return F.struct(nodes["attr_path"].alias("attr_path"), *values)
+    @F.arrow_udf(from_arrow_type(pa.list_(_RULE)))
+    def document_rules(bodies: pa.Array) -> pa.Array:
+        documents = map(decode_object, bodies.tolist())
+        return pa.array([None if document is None else rules(document) for document in documents], pa.list_(_RULE))
 
-    entries = F.filter(F.transform(json_values.keys_of(document), entry), lambda item: item["body"].isNotNull())
-    parsed = files.withColumn("document", json_values.parse_object(F.col("body")))
-    return with_column_once(parsed, "rules", F.transform(F.transform(entries, nodes), rule)).drop("document")
+    return with_column_once(files, "rules", document_rules("body"))
 
 
 def _meaning(rule: Column) -> Column:
     """A rule without what makes no difference: `is_hidden`, and the order and repeats of allowed values."""
-    fields = {name: rule[name] for name in ("attr_path", *_FIELDS) if name != "is_hidden"}
+    fields = {name: rule[name] for name in _RULE.names if name != "is_hidden"}
     fields["allowed_values"] = F.sort_array(F.array_distinct(rule["allowed_values"]))
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

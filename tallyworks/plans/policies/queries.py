@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.operators.evaluation import spread
+from tallyworks.operators.placement import spread
 from tallyworks.plans.policies import compliance, costs, documents
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
@@ -56,11 +56,11 @@ def file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "cluster_specs"))
+    return spread(load_table(spark, data_dir, "cluster_specs"), "spec_id")
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(load_table(spark, data_dir, "policy_files"))
+    return spread(load_table(spark, data_dir, "policy_files"), "file_id")
 
 
 def _rules(spark: SparkSession, data_dir: str) -> DataFrame:

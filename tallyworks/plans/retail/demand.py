@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import is_finite
 from tallyworks.ml.grouped import fit_planes
+from tallyworks.ml.linear import INTERCEPT
 from tallyworks.ml.pipelines import error_report, fit, predict, raw_coefficients, regression_pipeline
+from tallyworks.ml.validation import fit_and_test
 from tallyworks.operators.splits import split_at_random, split_by_key, training_rows
 from tallyworks.plans.retail.sales import with_hour
 from tallyworks.sources.scratch import materialize
@@ -54,12 +56,11 @@ def train_on_random_split(sales: DataFrame, seed: int = SPLIT_SEED, train_share:
 
 def evaluate_on_key_split(sales: DataFrame) -> DataFrame:
     """Fit on the items whose id ends in 0 to 7, and give the coefficients and errors for both splits."""
-    rows = split_by_key(observations(sales), "item_id")
-    plane = fit_planes(training_rows(rows), FEATURES, LABEL).first()
-    terms = {name: F.lit(plane[name]).cast("double") for name in ("intercept", "coef_price", "coef_hour")}
-    prediction = terms["intercept"] + sum(terms[f"coef_{name}"] * F.col(name) for name in FEATURES)
-    errors = error_report(rows.withColumn("prediction", prediction), LABEL, by=["split"])
-    return errors.withColumns(terms).select("split", "row_count", *terms, "rmse", "r2")
+    holdout = fit_and_test(split_by_key(observations(sales), "item_id"), FEATURES, LABEL)
+    fitted = holdout.model.coefficients() if holdout.model else {}
+    names = {INTERCEPT: INTERCEPT, **{feature: f"coef_{feature}" for feature in FEATURES}}
+    terms = [F.lit(fitted.get(term)).cast("double").alias(name) for term, name in names.items()]
+    return holdout.errors.select("split", "row_count", *terms, "rmse", "r2")
 
 
 def fit_by_country(sales: DataFrame, min_rows: int = MIN_COUNTRY_ROWS) -> DataFrame:

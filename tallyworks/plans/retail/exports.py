@@ -11,9 +11,9 @@ from tallyworks.sources.csv_files import read_daily_csv, write_daily_csv
 from tallyworks.sources.daily import DAY, in_last_days, publish_daily
 
 
-def export_sales(sales: DataFrame, csv_dir: str) -> DataFrame:
+def export_sales(sales: DataFrame, csv_dir: str, gather: bool = True) -> DataFrame:
     """Write sales as CSV day folders, in place of an earlier export, and return them as read back."""
-    write_daily_csv(with_day(sales.select(*SALE_COLUMNS)), csv_dir)
+    write_daily_csv(with_day(sales.select(*SALE_COLUMNS)), csv_dir, gather)
     return read_daily_csv(sales.sparkSession, csv_dir, SALE_SCHEMA)
 
 

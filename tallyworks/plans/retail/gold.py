@@ -7,10 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.functions.membership import is_among
 from tallyworks.plans.retail.reports import revenue_by
-from tallyworks.sources.daily import DAY, distinct_days, on_days, publish_daily, rewrite_days
+from tallyworks.sources.daily import DAY, distinct_days, rewrite_days
 from tallyworks.sources.files import Location
-from tallyworks.sources.scratch import cached
 from tallyworks.sources.versioned import VersionedTable
 
 _COLUMNS = f"{DAY} date, country string, category string, orders bigint, units bigint, revenue double"
@@ -22,7 +22,7 @@ class DailyRevenue:
     def __init__(self, silver: VersionedTable, path: str):
         self._silver = silver
         self._path = path
-        self._refreshes = Location(silver.spark, path) / "_refreshes"
+        self._progress = Location(silver.spark, path) / "_progress"
 
     def read(self) -> DataFrame:
         stored = self._silver.spark.read.schema(_COLUMNS).parquet(self._path)
@@ -31,24 +31,32 @@ class DailyRevenue:
     def refresh(self) -> None:
         """Catch up with the newest silver version, rewriting only the days that items entered or left.
 
-        Progress is recorded last and days are rebuilt whole, so an interrupted refresh can just be repeated.
+        Days are rebuilt whole and progress is recorded last, so a refresh can be repeated. One that was
+        interrupted is finished first, as it may have rewritten days that later versions have put back.
         """
-        newest = self._silver.describe().version
-        shown = max(map(int, self._refreshes.names()), default=None)
-        if shown == newest:
-            return
-        items = self._silver.read(newest)
+        for version in (self._last("started"), self._silver.describe().version):
+            shown = self._last("finished")
+            if version != shown:
+                self._record("started", version)
+                self._advance(shown, version)
+                self._record("finished", version)
+
+    def _advance(self, shown: int | None, version: int) -> None:
+        items = self._silver.read(version)
         if shown is None:
-            publish_daily(_daily_totals(items), self._path)
-        elif days := self._days_touched(shown, newest):
-            with cached(_daily_totals(items.where(on_days(days)))) as totals:
-                rewrite_days(totals, self._path, days)
-        (self._refreshes / str(newest)).create_text("")
+            rewrite_days(_daily_totals(items), self._path, stale_days=set())
+        elif days := self._days_touched(shown, version):
+            rewrite_days(_daily_totals(items.where(is_among(DAY, days))), self._path, days)
 
     def _days_touched(self, old_version: int, new_version: int) -> set[dt.date | None]:
         changes = self._silver.changes_between(old_version, new_version)
-        both_sides = changes.select(F.inline(F.array_compact(F.array("old", "new"))))
-        return distinct_days(both_sides)
+        return distinct_days(changes.select(F.inline(F.array_compact(F.array("old", "new")))))
+
+    def _last(self, event: str) -> int | None:
+        return max(map(int, (self._progress / event).names()), default=None)
+
+    def _record(self, event: str, version: int) -> None:
+        (self._progress / event / str(version)).touch()
 
 
 def _daily_totals(items: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.operators.placement import spread
 from tallyworks.operators.rules import violation_counts
 from tallyworks.plans.retail import demand, departments, exports, price_bands, raw_files, reports, silver, streams
 from tallyworks.plans.retail.end_to_end import run_retail_job
@@ -145,7 +146,7 @@ def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The earliest version of the silver table, read after all merges."""
     table = _merged_table(spark, data_dir)
-    return _labelled_version(table, table.earliest_version())
+    return _labelled_version(table, min(table.versions()))
 
 
 def silver_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that the corrections added or really changed."""
     table = _loaded_table(spark, data_dir)
     merged = silver.merge(table, _corrections(spark, data_dir))
-    return silver.item_changes(table, table.earliest_version(), merged.version)
+    return silver.item_changes(table, min(table.versions()), merged.version)
 
 
 def latest_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +215,7 @@ def revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay_table(_sales(spark, data_dir), in_any_order()) as replay:
         job = streams.revenue_job(replay.stream, scratch_path(spark, "live-revenue"))
         replay.feed(job)
-    return job.read().select("country", "category", "orders", "units", "revenue")
+    return job.read()
 
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay_table(_corrections(spark, data_dir), F.col("batch_no")) as replay:
         job = streams.corrections_job(_sales(spark, data_dir), replay.stream, scratch_path(spark, "live-items"))
         replay.feed(job)
-    return job.read().drop("last_changed_at")
+    return job.read()
 
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,7 +235,7 @@ def _corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "retail_csv_lines")
+    return spread(load_table(spark, data_dir, "retail_csv_lines"), "line_id")
 
 
 def _loaded_table(spark: SparkSession, data_dir: str) -> VersionedTable:

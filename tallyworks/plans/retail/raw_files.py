@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.delimited import is_well_quoted, split_record, unquote
-from tallyworks.functions.parsing import parse_field
-from tallyworks.operators.evaluation import with_column_once
+from tallyworks.functions.parsing import parse_columns
+from tallyworks.operators.placement import with_column_once
 from tallyworks.plans.retail.reports import highest_revenue_first, ranked_categories
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
 from tallyworks.sources.csv_files import read_raw_csv
@@ -45,7 +45,7 @@ def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """The data lines of a line table, each with its typed sale and its raw `fields`."""
     records = with_column_once(data_lines(lines), "fields", split_record(F.col("line")))
     texts = records.withColumns({name: unquote(F.get("fields", at)) for at, name in enumerate(SALE_COLUMNS)})
-    return texts.withColumns({field.name: parse_field(F.col(field.name), field.dataType) for field in SALE_SCHEMA})
+    return parse_columns(texts, SALE_SCHEMA)
 
 
 def ingest(raw_sales: DataFrame, table_dir: str) -> DataFrame:

@@ -1,16 +1,17 @@
 """Revenue reports over sales that have a `revenue` column.
 
 Rows with the same `item_id` are copies of one another. Reports on items and orders count them once;
-the others count what was recorded. Windows run over aggregated rows only.
+the others count what was recorded.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import to_cents, total_in_cents, total_in_cents_sql
-from tallyworks.operators.ranking import descending_rank, rank_distinct_rows, top_rows
+from tallyworks.functions.money import round_to_cents, rounded_total, rounded_total_sql
+from tallyworks.operators.placement import LARGE_GROUP_ROWS, split_large_groups
+from tallyworks.operators.ranking import descending_rank, rank_across_tasks, top_rows
 from tallyworks.plans.retail.sales import with_day, with_hour
 from tallyworks.sources.daily import DAY
 
@@ -22,7 +23,7 @@ CATEGORY_REVENUE_SQL = f"""
         category,
         COUNT(DISTINCT order_id) AS orders,
         SUM(quantity) AS units,
-        {total_in_cents_sql("revenue")} AS revenue
+        {rounded_total_sql("revenue")} AS revenue
     FROM {ENRICHED_VIEW}
     GROUP BY ALL
     ORDER BY revenue DESC NULLS LAST, country, category
@@ -30,10 +31,12 @@ CATEGORY_REVENUE_SQL = f"""
 
 # 2^14 registers give a standard error of 0.8% in 8 KB.
 _SKETCH_PRECISION = 14
+# A span of revenue that holds at most 10,000 different amounts in cents.
+_REVENUE_BAND = 100.0
 
 
 def units_and_revenue() -> list[Column]:
-    return [F.sum("quantity").alias("units"), total_in_cents("revenue").alias("revenue")]
+    return [F.sum("quantity").alias("units"), rounded_total("revenue").alias("revenue")]
 
 
 def revenue_by(sales: DataFrame, *groups: str) -> DataFrame:
@@ -66,7 +69,7 @@ def ranked_hours(sales: DataFrame) -> DataFrame:
 def daily_top_categories(sales: DataFrame, ranks: int = 3) -> DataFrame:
     """The categories in the first `ranks` places of each day and country. Ties share a place."""
     dated = with_day(sales.where(F.col("revenue").isNotNull() & F.col("ts").isNotNull()))
-    totals = dated.groupBy(DAY, "country", "category").agg(total_in_cents("revenue").alias("revenue"))
+    totals = dated.groupBy(DAY, "country", "category").agg(rounded_total("revenue").alias("revenue"))
     ranked = totals.withColumn("rev_rank", descending_rank("revenue", [DAY, "country"]))
     return ranked.where(F.col("rev_rank") <= ranks)
 
@@ -77,16 +80,31 @@ def daily_country_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy(DAY, country).agg(F.count("*").alias("row_count"), *units_and_revenue())
 
 
-def order_totals(sales: DataFrame) -> DataFrame:
-    """One row per order, with its size, value and time span."""
-    items = _ordered_items(sales, "category", "quantity", "revenue", "ts").distinct()
-    return items.groupBy("order_id").agg(
-        F.count("*").alias("item_count"),
-        F.count_distinct("category").alias("categories"),
-        *units_and_revenue(),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
-    )
+def order_totals(sales: DataFrame, large_order_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """One row per order, with its size, value and time span.
+
+    Sorted inside its order, an item lies next to its copies and its category, so ordinary orders need one
+    shuffle. Large orders take three, each of which shares them among many tasks.
+    """
+
+    def totals(items: DataFrame, categories: Column) -> DataFrame:
+        return items.groupBy("order_id").agg(
+            F.count("*").alias("item_count"),
+            categories.alias("categories"),
+            *units_and_revenue(),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
+
+    def is_new(column: str) -> Column:
+        in_order = Window.partitionBy("order_id").orderBy(F.asc_nulls_first("category"), "item_id")
+        return ~F.lag(column).over(in_order).eqNullSafe(F.col(column))
+
+    items = _ordered_items(sales, "category", "quantity", "revenue", "ts")
+    ordinary, large = split_large_groups(items, "order_id", large_order_rows)
+    marked = ordinary.withColumns({"new_item": is_new("item_id"), "new_category": is_new("category")})
+    report = totals(marked.where("new_item"), F.count_if("new_category"))
+    return report if large is None else report.union(totals(large.distinct(), F.count_distinct("category")))
 
 
 def top_orders(sales: DataFrame, count: int = 10) -> DataFrame:
@@ -98,10 +116,20 @@ def top_orders(sales: DataFrame, count: int = 10) -> DataFrame:
     return best.select("country", "sort_position", "order_id", "units", "revenue")
 
 
-def item_ranks_in_order(sales: DataFrame) -> DataFrame:
-    """Every item's rank by revenue within its order, however many items the order has."""
-    items = _ordered_items(sales, to_cents(F.col("revenue")).alias("revenue"))
-    return rank_distinct_rows(items, "revenue", ["order_id"], "rev_rank_in_order")
+def item_ranks_in_order(sales: DataFrame, large_order_rows: int = LARGE_GROUP_ROWS) -> DataFrame:
+    """Every item's rank by revenue within its order, however many items the order has.
+
+    Ordinary orders are ranked and lose their copies in one sort. Large ones are shared among many tasks.
+    """
+    rank = "rev_rank_in_order"
+    items = _ordered_items(sales, round_to_cents(F.col("revenue")).alias("revenue"))
+    ordinary, large = split_large_groups(items, "order_id", large_order_rows)
+    in_order = Window.partitionBy("order_id").orderBy(F.desc_nulls_last("revenue"), "item_id")
+    distinct = ordinary.withColumn("previous", F.lag("item_id").over(in_order)).where("NOT previous <=> item_id")
+    ranked = distinct.drop("previous").withColumn(rank, descending_rank("revenue", ["order_id"]))
+    if large is None:
+        return ranked
+    return ranked.unionByName(rank_across_tasks(large.distinct(), "revenue", ["order_id"], rank, _REVENUE_BAND))
 
 
 def latest_sales(sales: DataFrame, count: int = 5) -> DataFrame:

@@ -11,11 +11,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.operators.upsert import latest_per_key, upsert
+from tallyworks.operators.upsert import latest_per_key
 from tallyworks.plans.retail.sales import SALE_COLUMNS, enrich, with_day
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.daily import DAY
-from tallyworks.sources.outputs import publish
+from tallyworks.sources.outputs import publish_folders
 from tallyworks.sources.versioned import Version, VersionedTable
 
 KEY = ["item_id"]
@@ -50,20 +50,19 @@ def applicable(rows: DataFrame) -> DataFrame:
 
 def corrected_items(sales: DataFrame, corrections: DataFrame) -> DataFrame:
     """What the table would hold after all corrections, without storing anything."""
-    return upsert(enriched_items(sales), applicable(corrections), KEY, DELIVERY_ORDER)
+    rows = applicable(sales.unionByName(corrections, allowMissingColumns=True))
+    return latest_per_key(rows, KEY, DELIVERY_ORDER).select(*ENRICHED_COLUMNS)
 
 
-def merge(
-    table: VersionedTable, corrections: DataFrame, batch_no: int | None = None, strict: bool = False
-) -> Version:
+def merge(table: VersionedTable, corrections: DataFrame, batch_no: int | None = None, strict: bool = False) -> Version:
     """Apply corrections as one new version, taking each item's last.
 
     With `strict`, corrections that have `key_conflicts` are refused and the table stays as it was.
     """
     if strict and (conflict := key_conflicts(corrections).first()):
         raise ConflictingCorrections(f"{conflict.problem}: item {conflict.item_id}, batch {conflict.batch_no}")
-    winners = latest_per_key(applicable(corrections), KEY, DELIVERY_ORDER)
-    return table.merge(with_day(winners.select(*ENRICHED_COLUMNS)), batch_no)
+    changes = applicable(corrections).select(*ENRICHED_COLUMNS, *DELIVERY_ORDER)
+    return table.merge(with_day(changes), DELIVERY_ORDER, batch_no)
 
 
 def merge_batches(
@@ -78,18 +77,14 @@ def merge_batches(
     After a failure, calling this again goes on with the batch that failed. Corrections without an item_id
     cannot be applied; they are kept under `quarantine_dir`, one folder per batch.
     """
-    merged_up_to = table.describe().last_batch_no
-    if merged_up_to is not None:
-        corrections = corrections.where(F.col("batch_no") > merged_up_to)
-    keyless = F.col("item_id").isNull()
-    # One row per delivery that is waiting, whatever its size.
-    waiting = sorted(corrections.groupBy("batch_no").agg(F.bool_or(keyless)).collect())
+    merged_up_to = table.last_batch_no()
+    waiting = corrections if merged_up_to is None else corrections.where(F.col("batch_no") > merged_up_to)
+    if quarantine_dir:
+        publish_folders(waiting.where(F.col("item_id").isNull()), quarantine_dir, "batch_no")
     versions = []
-    for batch_no, has_keyless in waiting:
-        batch = corrections.where(F.col("batch_no") == batch_no)
-        if quarantine_dir and has_keyless:
-            publish(batch.where(keyless).drop("batch_no"), f"{quarantine_dir}/batch_no={batch_no}")
-        versions.append(merge(table, batch, batch_no, strict))
+    # One row per delivery that is waiting, whatever its size.
+    for (batch_no,) in sorted(waiting.select("batch_no").distinct().collect()):
+        versions.append(merge(table, waiting.where(F.col("batch_no") == batch_no), batch_no, strict))
         if after_each:
             after_each()
     return versions

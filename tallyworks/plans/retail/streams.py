@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.money import cents_and_steps, total_of_parts
 from tallyworks.operators.upsert import latest_per_key
+from tallyworks.plans.retail.reports import units_and_revenue
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
 from tallyworks.plans.retail.silver import ENRICHED_COLUMNS, KEY, applicable, enriched_items
 from tallyworks.sources.csv_files import read_raw_csv
-from tallyworks.streaming.dedupe import first_arrivals
+from tallyworks.streaming.dedupe import once_per_key
 from tallyworks.streaming.jobs import AppendJob, UpsertJob
 
 _GROUP = ["country", "category"]
-_LAST_CHANGE = ["last_changed_at", "last_update_id"]
 
 
 def ingest_job(spark: SparkSession, csv_dir: str, folder: str) -> AppendJob:
@@ -26,51 +25,28 @@ def ingest_job(spark: SparkSession, csv_dir: str, folder: str) -> AppendJob:
 def revenue_job(sales: DataFrame, folder: str) -> UpsertJob:
     """Keep exact orders, units and revenue per country and category from sales that may come twice.
 
-    A sale states two facts: that its item was sold, and that its order bought from the category. Only the
-    first arrival of a fact passes, so each trigger's totals can simply be added to the stored ones.
+    A stream cannot count distinct values. So each sale is split into two facts, that its item was sold and
+    that its order bought from the category, and each fact is counted the first time it arrives.
     """
-    item_fact = F.struct(F.lit(False).alias("is_order"), F.col("item_id").alias("id"), "quantity", "revenue")
-    order_fact = F.struct(
-        F.lit(True).alias("is_order"),
-        F.col("order_id").alias("id"),
-        F.lit(None).alias("quantity"),
-        F.lit(None).alias("revenue"),
+    facts = enrich(sales).selectExpr(
+        *_GROUP,
+        """STACK(2,
+            false, item_id, quantity, revenue,
+            true, order_id, NULL, NULL
+        ) AS (is_order, id, quantity, revenue)""",
     )
-    facts = enrich(sales).select(*_GROUP, F.inline(F.array(item_fact, order_fact)))
-    return UpsertJob(first_arrivals(facts.dropna(subset="id")), folder, _GROUP, _total_facts, _add_totals)
+    new_facts = once_per_key(facts.dropna(subset="id"), [*_GROUP, "is_order", "id"])
+    totals = new_facts.groupBy(*_GROUP).agg(F.count_if("is_order").alias("orders"), *units_and_revenue())
+    return UpsertJob(totals, folder, _GROUP)
 
 
 def corrections_job(sales: DataFrame, corrections: DataFrame, folder: str) -> UpsertJob:
     """Keep a table of enriched items in which the newest correction wins, in whatever order they arrive.
 
-    The table starts from the static `sales`. Each row remembers the correction it came from.
+    The table starts from the static `sales`. The stream's state holds the newest correction of each corrected
+    item, so a trigger costs as much as it brings, however large the table is.
     """
-    initial = enriched_items(sales).withColumns(
-        {"last_changed_at": F.lit(None).cast("timestamp_ntz"), "last_update_id": F.lit(None).cast("bigint")}
-    )
-    changes = applicable(corrections).select(*ENRICHED_COLUMNS, "changed_at", "update_id").toDF(*initial.columns)
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, KEY, _LAST_CHANGE)
-
-    return UpsertJob(changes, folder, KEY, prepare=newest, combine=newest, initial=initial)
-
-
-def _total_facts(facts: DataFrame) -> DataFrame:
-    cents, steps = cents_and_steps("revenue")
-    return _add_totals(
-        facts.select(
-            *_GROUP,
-            F.col("is_order").cast("bigint").alias("orders"),
-            F.col("quantity").alias("units"),
-            cents.alias("revenue_cents"),
-            steps.alias("revenue_steps"),
-        )
-    )
-
-
-def _add_totals(totals: DataFrame) -> DataFrame:
-    """Revenue is carried in its unrounded parts, so the way sales fall into triggers cannot move a cent."""
-    additive = ["orders", "units", "revenue_cents", "revenue_steps"]
-    added = totals.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in additive))
-    return added.withColumn("revenue", total_of_parts("revenue_cents", "revenue_steps"))
+    initial = enriched_items(sales).withColumn("last_update_id", F.lit(None).cast("bigint"))
+    newest = latest_per_key(applicable(corrections), KEY, ["changed_at", "update_id"])
+    changes = newest.select(*ENRICHED_COLUMNS, F.col("update_id").alias("last_update_id"))
+    return UpsertJob(changes, folder, KEY, initial=initial)

@@ -45,4 +45,4 @@ def synthetic_sales(spark: SparkSession, size: int, newest: dt.datetime | None)
 
 def land_synthetic_sales(spark: SparkSession, size: int, newest: dt.datetime | None, csv_dir: str) -> DataFrame:
     """Generate sales into CSV day folders, in place of earlier ones, and return them as written."""
-    return export_sales(synthetic_sales(spark, size, newest), csv_dir)
+    return export_sales(synthetic_sales(spark, size, newest), csv_dir, gather=False)

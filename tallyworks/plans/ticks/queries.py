@@ -17,9 +17,11 @@ def window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts per 10-second window and value, kept up by a stream that restarts between deliveries."""
+    """The counts per 10-second window and value, kept up by a stream that is stopped and resumed midway."""
     with replay_table(_ticks(spark, data_dir), in_any_order()) as replay:
         job = streams.counts_job(replay.stream, scratch_path(spark, "tick-counts"))
+        replay.deliver_next()
+        job.drain()
         replay.feed(job)
     return windows.in_window_order(job.read())
 

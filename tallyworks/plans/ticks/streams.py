@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timestamps import to_instant, to_utc_time
-from tallyworks.plans.ticks.windows import MOVING_WIDTH, WINDOW_WIDTH, count_per_window, moving_sums, window_counts
+from tallyworks.plans.ticks.windows import MOVING_WIDTH, WINDOW_WIDTH, moving_sums, window_counts, with_bounds
+from tallyworks.streaming.dedupe import thin_out_copies
 from tallyworks.streaming.jobs import AppendJob, UpsertJob
 
 TICKS_PER_SECOND = 5
@@ -28,9 +29,7 @@ def counts_job(ticks: DataFrame, folder: str, width: str = WINDOW_WIDTH, output_
     return UpsertJob(window_counts(ticks, width), folder, ["window_start", "value"], output_mode=output_mode)
 
 
-def moving_sum_job(
-    ticks: DataFrame, folder: str, width: str = MOVING_WIDTH, advance: str = WINDOW_WIDTH
-) -> UpsertJob:
+def moving_sum_job(ticks: DataFrame, folder: str, width: str = MOVING_WIDTH, advance: str = WINDOW_WIDTH) -> UpsertJob:
     """Keep the complete `moving_sums` in a table. No tick is too late."""
     return UpsertJob(moving_sums(ticks, width, advance), folder, ["window_start"])
 
@@ -43,36 +42,32 @@ class OnTimeCounts:
     any more, and forgets it.
     """
 
-    # Stateful steps are numbered from the sink, so the distinct ticks are the second.
-    _DISTINCT_TICKS_OPERATOR = 1
-
     def __init__(self, ticks: DataFrame, folder: str, width: str = WINDOW_WIDTH, grace_seconds: int = GRACE_SECONDS):
-        grace = f"{grace_seconds} seconds"
-        is_late = F.col("received_at") > F.col("ts") + F.expr(f"INTERVAL {grace}")
+        is_late = F.col("received_at") > F.col("ts") + F.make_dt_interval(secs=F.lit(grace_seconds))
 
         def watermarked(rows: DataFrame, clock: str) -> DataFrame:
-            return rows.select("tick_value", to_instant(F.col(clock)).alias("ts")).withWatermark("ts", grace)
+            timed = rows.select("tick_value", to_instant(F.col(clock)).alias("ts"))
+            # Spark also drops a row that is exactly on the watermark, hence the extra second.
+            return timed.withWatermark("ts", f"{grace_seconds + 1} seconds")
 
+        on_time = watermarked(thin_out_copies(ticks.where(~is_late).select("tick_value", "ts")), "ts")
         # A tick stamped far ahead of its arrival must not close the windows in between. Spark follows the
         # slowest watermark, so a second one on arrival time, whose rows go no further, holds it back.
         arrival_clock = watermarked(ticks, "received_at").where(F.col("ts").isNull())
-        on_time = watermarked(ticks.where(~is_late), "ts").union(arrival_clock)
-        # Unlike `dropDuplicates`, an aggregation collapses copies of a tick before they are shuffled.
-        distinct = on_time.groupBy(F.window("ts", width), "tick_value", F.unix_micros("ts").alias("at")).count()
+        counts = window_counts(on_time.union(arrival_clock).dropDuplicates(), width)
 
         self.late = AppendJob(ticks.where(is_late), f"{folder}/late")
-        self.closed = AppendJob(self._count(distinct), f"{folder}/closed")
+        self.closed = AppendJob(_with_utc_bounds(counts), f"{folder}/closed")
 
     def open_windows(self) -> DataFrame:
         """The counts so far of the windows not yet written, from the saved state of the stopped job."""
-        reader = self.closed.spark.read.format("statestore").option("operatorId", self._DISTINCT_TICKS_OPERATOR)
-        return self._count(reader.load(self.closed.checkpoint_path).select("key.*"))
+        state = self.closed.spark.read.format("statestore").load(self.closed.checkpoint_path)
+        return _with_utc_bounds(with_bounds(state.select("key.*", "value.count").toDF("window", "value", "cnt")))
 
     def read(self) -> DataFrame:
         """The closed windows and the open ones."""
         return self.closed.read().unionByName(self.open_windows())
 
-    @staticmethod
-    def _count(distinct_ticks: DataFrame) -> DataFrame:
-        counts = count_per_window(distinct_ticks, F.col("window"))
-        return counts.withColumns({edge: to_utc_time(F.col(edge)) for edge in ("window_start", "window_end")})
+
+def _with_utc_bounds(counts: DataFrame) -> DataFrame:
+    return counts.withColumns({edge: to_utc_time(F.col(edge)) for edge in ("window_start", "window_end")})

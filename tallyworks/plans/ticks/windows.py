@@ -20,23 +20,21 @@ def last_digit() -> Column:
 
 def window_counts(ticks: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame:
     """The number of ticks per tumbling window and value."""
-    return count_per_window(ticks, F.window("ts", width))
-
-
-def count_per_window(ticks: DataFrame, window: Column) -> DataFrame:
-    return _with_bounds(ticks.groupBy(window, last_digit().alias("value")).agg(F.count("*").alias("cnt")))
+    windows = ticks.withColumn("value", last_digit()).groupBy(F.window("ts", width), "value")
+    return with_bounds(windows.agg(F.count("*").alias("cnt")))
 
 
 def moving_sums(ticks: DataFrame, width: str = MOVING_WIDTH, advance: str = WINDOW_WIDTH) -> DataFrame:
     """The number of ticks and the sum of their values per sliding window."""
     windows = ticks.groupBy(F.window("ts", width, advance))
-    return _with_bounds(windows.agg(F.count("*").alias("cnt"), F.sum(last_digit()).alias("moving_sum")))
+    return with_bounds(windows.agg(F.count("*").alias("cnt"), F.sum(last_digit()).alias("moving_sum")))
 
 
 def in_window_order(counts: DataFrame) -> DataFrame:
     return counts.orderBy("window_start", "value")
 
 
-def _with_bounds(totals: DataFrame) -> DataFrame:
+def with_bounds(totals: DataFrame) -> DataFrame:
+    """Replace the `window` struct by `window_start` and `window_end`."""
     bounds = [F.col(f"window.{edge}").alias(f"window_{edge}") for edge in ("start", "end")]
     return totals.select(*bounds, "*").drop("window")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.operators.profiling import approximate_quantiles
 from tallyworks.operators.ranking import top_rows
-from tallyworks.plans.weblogs.requests import REQUEST_FIELDS, once_per_line, parse_lines
-from tallyworks.streaming.dedupe import first_arrivals
+from tallyworks.plans.weblogs.requests import REQUEST_FIELDS, parse_distinct_lines, parse_lines
+from tallyworks.streaming.dedupe import once_per_key
 from tallyworks.streaming.jobs import UpsertJob
 
 LATENCY_QUANTILES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
@@ -27,7 +27,7 @@ def rollup(lines: DataFrame) -> DataFrame:
     histogram, which has at most one row per 0.1 ms of duration however many requests a path takes.
     """
     duration, count = F.col("duration_seconds"), F.col("count")
-    histogram = once_per_line(parse_lines(lines), *REQUEST_FIELDS).groupBy(*REQUEST_FIELDS).count()
+    histogram = parse_distinct_lines(lines).groupBy(*REQUEST_FIELDS).count()
     outcome = Window.partitionBy(*_OUTCOME)
     reaches_p95 = 100 * F.sum(count).over(outcome.orderBy(duration)) >= 95 * F.sum(count).over(outcome)
     by_outcome = histogram.withColumn("reaches_p95", reaches_p95).groupBy(*_OUTCOME)
@@ -41,51 +41,28 @@ def rollup(lines: DataFrame) -> DataFrame:
 
 def slowest_calls(lines: DataFrame, count: int = 5) -> DataFrame:
     """The slowest requests of every method and path, with the host and time of each."""
-    details = ["host", "logged_at", "duration_seconds", "status"]
-    calls = once_per_line(parse_lines(lines).where("is_request"), *_ENDPOINT, *details)
+    calls = parse_distinct_lines(lines, "host", "logged_at").where("is_request")
     slowest = top_rows(calls, [F.desc("duration_seconds"), F.asc("line_id")], count, within=_ENDPOINT)
-    return slowest.select(*_ENDPOINT, "sort_position", "line_id", *details)
+    return slowest.select(*_ENDPOINT, "sort_position", "line_id", "host", "logged_at", "duration_seconds", "status")
 
 
 def estimated_percentiles(lines: DataFrame, quantiles: Mapping[str, float] = LATENCY_QUANTILES) -> DataFrame:
     """Latency quantiles of every method and path, each within 0.05% of its requests of the true rank."""
-    calls = once_per_line(parse_lines(lines).where("is_request"), *_ENDPOINT, "duration_seconds")
+    calls = parse_distinct_lines(lines).where("is_request")
     estimates = approximate_quantiles(calls, ["duration_seconds"], _ENDPOINT, quantiles, accuracy=2000)
     return estimates.drop("column_name").withColumnRenamed("row_count", "requests")
 
 
 def health_job(lines: DataFrame, folder: str) -> UpsertJob:
     """Keep traffic, server errors and latency per host and minute from a stream of lines that may repeat."""
-    lines_once = first_arrivals(
-        parse_lines(lines).select(
-            "line_id",
-            "host",
-            F.window("logged_at", "1 minute").start.alias("window_start"),
-            "duration_seconds",
-            "status",
-        )
-    )
-    return UpsertJob(lines_once, folder, _HOST_MINUTE, prepare=_total_lines, combine=_add_totals)
-
-
-def _total_lines(lines: DataFrame) -> DataFrame:
-    status = F.col("status")
-    return _add_totals(
-        lines.select(
-            *_HOST_MINUTE,
-            status.isNotNull().cast("int").alias("requests"),
-            status.between(500, 599).eqNullSafe(True).cast("int").alias("server_errors"),
-            status.isNull().cast("int").alias("other_lines"),
-            F.col("duration_seconds").alias("total_seconds"),
-            F.col("duration_seconds").alias("max_seconds"),
-        )
-    )
-
-
-def _add_totals(totals: DataFrame) -> DataFrame:
-    additive = ["requests", "server_errors", "other_lines", "total_seconds"]
-    return totals.groupBy(*_HOST_MINUTE).agg(
-        *(F.sum(name).alias(name) for name in additive),
-        F.try_divide(F.sum("total_seconds"), F.sum("requests")).alias("avg_seconds"),
-        F.max("max_seconds").alias("max_seconds"),
+    minute = F.window("logged_at", "1 minute").start.alias("window_start")
+    facts = parse_lines(lines).select("line_id", "host", minute, "duration_seconds", "status")
+    by_minute = once_per_key(facts, ["line_id"]).groupBy(*_HOST_MINUTE)
+    health = by_minute.agg(
+        F.count("status").alias("requests"),
+        F.count_if(F.col("status").between(500, 599)).alias("server_errors"),
+        F.count_if(F.col("status").isNull()).alias("other_lines"),
+        F.avg("duration_seconds").alias("avg_seconds"),
+        F.max("duration_seconds").alias("max_seconds"),
     )
+    return UpsertJob(health, folder, _HOST_MINUTE)

@@ -14,7 +14,7 @@ from tallyworks.streaming.replay import in_any_order, replay_table
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every log line, with its request fields if it is a request."""
-    return publish_requests(_lines(spark, data_dir), scratch_path(spark, "requests")).lines.drop("raw_line")
+    return publish_requests(_lines(spark, data_dir), scratch_path(spark, "requests")).lines()
 
 
 def log_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +37,7 @@ def health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     with replay_table(_lines(spark, data_dir), in_any_order()) as replay:
         job = latency.health_job(replay.stream, scratch_path(spark, "host-health"))
         replay.feed(job)
-    return job.read().drop("total_seconds")
+    return job.read()
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

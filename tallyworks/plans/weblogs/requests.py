@@ -11,25 +11,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.parsing import whole
-from tallyworks.operators.evaluation import with_column_once
+from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.outputs import publish
 
-REQUEST_LINE = r"Request: \S+ [^\n]* \| Duration: [0-9]+\.[0-9]{4}s \| Status: [0-9]{3}"
-REQUEST_FIELDS = ("method", "path", "duration_seconds", "status")
-_BEFORE_DURATION = " | Duration: "
+REQUEST_LINE = r"Request: (\S+) ([^\n]*) \| Duration: ([0-9]+\.[0-9]{4})s \| Status: ([0-9]{3})"
+# The groups of the pattern and their types.
+REQUEST_FIELDS = {"method": "string", "path": "string", "duration_seconds": "double", "status": "int"}
 
 
 @dataclass(frozen=True)
 class RequestTable:
     """Parsed log lines as stored, with the requests and the other lines in separate folders."""
 
-    lines: DataFrame
+    stored: DataFrame
+
+    def lines(self) -> DataFrame:
+        """Every line, with null fields if it is no request."""
+        return self.stored.drop("kind", "raw_line")
 
     def requests(self) -> DataFrame:
-        return self.lines.where("is_request").drop("is_request", "raw_line")
+        return self.stored.where(F.col("kind") == "request").drop("kind", "is_request", "raw_line")
 
     def unmatched(self) -> DataFrame:
-        return self.lines.where(~F.col("is_request")).drop("is_request", *REQUEST_FIELDS)
+        """The other lines, with their text in `raw_line`."""
+        return self.stored.where(F.col("kind") == "unmatched").drop("kind", "is_request", *REQUEST_FIELDS)
 
 
 def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
@@ -38,35 +43,28 @@ def read_log_files(spark: SparkSession, log_dir: str) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Replace `line` by `is_request` and the four fields, or for any other line by its text in `raw_line`.
-
-    The pattern is matched once. The fields of a line that matches are then cut from its two ends, which
-    leaves the path whole even if it holds spaces, bars or something that looks like a duration.
-    """
-    line, is_request = F.col("line"), F.col("is_request")
-    head = F.substring_index(line, " ", 2)
-    tail = F.substring_index(line, _BEFORE_DURATION, -1)
-    path_length = F.length(line) - F.length(head) - 1 - len(_BEFORE_DURATION) - F.length(tail)
-    fields = {
-        "method": F.substring_index(head, " ", -1),
-        "path": line.substr(F.length(head) + 2, path_length),
-        "duration_seconds": F.substring_index(tail, "s", 1).try_cast("double"),
-        "status": F.substring_index(tail, " ", -1).try_cast("int"),
+    """Replace `line` by `is_request` and the four fields, or for any other line by its text in `raw_line`."""
+    # No field can hold a line break, so one match can hand over all four. For any other line they are empty.
+    either = f"{whole(REQUEST_LINE)}|(?s:.+)"
+    fields = F.split(F.regexp_replace("line", either, "$1\n$2\n$3\n$4"), "\n")
+    is_request = (F.get("_fields", 0) != "").eqNullSafe(True)
+    typed = {
+        name: F.when(is_request, F.get("_fields", position).try_cast(data_type))
+        for position, (name, data_type) in enumerate(REQUEST_FIELDS.items())
     }
-    judged = with_column_once(lines, "is_request", line.rlike(whole(REQUEST_LINE)).eqNullSafe(True))
-    parsed = judged.withColumns({name: F.when(is_request, value) for name, value in fields.items()})
-    return parsed.withColumn("raw_line", F.when(~is_request, line)).drop("line")
+    columns = {"is_request": is_request, **typed, "raw_line": F.when(~is_request, F.col("line"))}
+    return with_column_once(lines, "_fields", fields).withColumns(columns).drop("line", "_fields")
 
 
-def once_per_line(parsed: DataFrame, *columns: str) -> DataFrame:
-    """The named columns, without the copies of a `line_id` that a collector delivered more than once."""
-    if "line_id" not in parsed.columns:
-        return parsed.select(*columns)
-    return parsed.select("line_id", *columns).distinct()
+def parse_distinct_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """`parse_lines` without the copies of a `line_id`. Of the other columns, only those to `keep` stay."""
+    if "line_id" not in lines.columns:
+        return parse_lines(lines.select(*keep, "line"))
+    return parse_lines(lines.select("line_id", *keep, "line").distinct())
 
 
 def publish_requests(lines: DataFrame, table_dir: str) -> RequestTable:
     """Parse the lines and store them, in one pass."""
-    parsed = parse_lines(once_per_line(lines, *lines.drop("line_id").columns))
+    parsed = parse_distinct_lines(lines, *lines.drop("line_id", "line").columns)
     with_kind = parsed.withColumn("kind", F.when(F.col("is_request"), "request").otherwise("unmatched"))
-    return RequestTable(publish(with_kind, table_dir, partition_by=["kind"]).drop("kind"))
+    return RequestTable(publish(with_kind, table_dir, partition_by=["kind"]))

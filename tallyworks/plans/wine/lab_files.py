@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.parsing import INTEGER, NUMBER, parse_field, whole
-from tallyworks.operators.evaluation import with_column_once
+from tallyworks.functions.parsing import INTEGER, NUMBER_OR_NAN, parse_columns, whole
+from tallyworks.operators.placement import with_column_once
 from tallyworks.operators.joins import lookup_join
 from tallyworks.plans.wine.samples import LABEL
 from tallyworks.sources.lines import data_lines, header_lines
@@ -108,18 +108,15 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _typed(records: DataFrame, positions: dict[str, Column]) -> DataFrame:
-    values = [
-        parse_field(F.get("cells", positions[field.name]), field.dataType).alias(field.name)
-        for field in lab_schema(list(positions))
-    ]
-    parsed = with_column_once(records.withColumn("cells", _cells()), "sample", F.struct(*values))
-    return parsed.select("line_id", "sample.*")
+    cells = {name: F.get("cells", position) for name, position in positions.items()}
+    typed = parse_columns(records.withColumn("cells", _cells()).withColumns(cells), lab_schema(list(positions)))
+    return with_column_once(typed, "sample", F.struct(*positions)).select("line_id", "sample.*")
 
 
 def _type_rung(cell: Column) -> Column:
     integer_rung = F.when(cell.try_cast("int").isNotNull(), 0).when(cell.try_cast("bigint").isNotNull(), 1)
     return (
         F.when(cell.rlike(whole(INTEGER)), integer_rung.otherwise(2))
-        .when(cell.rlike(whole(f"{NUMBER}|NaN")), 2)
+        .when(cell.rlike(whole(NUMBER_OR_NAN)), 2)
         .otherwise(3)
     )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.stats import r2, rmse
 from tallyworks.ml import pipelines
-from tallyworks.ml.pipelines import MAX_ITERATIONS, Penalty
-from tallyworks.ml.tuning import Tuning, coefficient_path, penalty_grid, tune
+from tallyworks.ml.linear import INTERCEPT, MAX_ITERATIONS, Penalty, fit_each
+from tallyworks.ml.validation import Holdout, Tuning, cross_validate, fit_and_test, penalty_grid
 from tallyworks.operators.splits import held_out_rows, split_at_random, split_by_key, training_rows
 from tallyworks.plans.wine.lab_files import parse_lab_files
 from tallyworks.plans.wine.samples import LABEL, measurable, measures_of, usable
@@ -29,8 +29,9 @@ SPLIT_SEED = 1234
 
 @dataclass(frozen=True)
 class Training:
-    """A tuned model, its predictions for the test rows, and a one-row summary of both."""
+    """The saved model, how it was chosen, its predictions for the test rows, and a one-row summary."""
 
+    model: PipelineModel | None
     tuning: Tuning
     test_predictions: DataFrame
     summary: DataFrame
@@ -46,33 +47,33 @@ def fit_quality(samples: DataFrame, penalty: Penalty = BASE_PENALTY) -> Pipeline
     return pipelines.fit(pipelines.regression_pipeline(measures_of(samples), LABEL, penalty), usable(samples))
 
 
-def coefficients(samples: DataFrame, penalty: Penalty = BASE_PENALTY) -> DataFrame:
-    """How far one standard deviation of each measure moves quality."""
-    model = fit_quality(samples, penalty)
-    unknown = dict.fromkeys([*measures_of(samples), pipelines.INTERCEPT])
-    terms = pipelines.standardized_coefficients(model) if model else unknown
-    return literal_table(samples.sparkSession, terms.items(), "term string, coefficient double")
+def coefficients(samples: DataFrame, grid: Sequence[Penalty], max_iterations: int = MAX_ITERATIONS) -> DataFrame:
+    """How far one standard deviation of each measure moves quality, under each setting.
 
-
-def coefficients_by_penalty(
-    samples: DataFrame, grid: Sequence[Penalty], max_iterations: int = MAX_ITERATIONS
-) -> DataFrame:
-    """`coefficients` for every setting, which shows the measures dropping out as an L1 penalty grows."""
-    path = coefficient_path(usable(samples), measures_of(samples), LABEL, grid, max_iterations)
-    rows = [(*penalty, *term) for penalty, terms in path.items() for term in terms.items()]
+    The intercept on that scale is the mean quality. Measures drop to 0 as an L1 penalty grows.
+    """
+    measures = measures_of(samples)
+    unknown = dict.fromkeys([*measures, INTERCEPT])
+    rows = [
+        (*penalty, *term)
+        for penalty, model in fit_each(usable(samples), measures, LABEL, grid, max_iterations).items()
+        for term in (model.standardized_coefficients() if model else unknown).items()
+    ]
     schema = "reg_param double, elastic_net double, term string, coefficient double"
     return literal_table(samples.sparkSession, rows, schema)
 
 
-def holdout_predictions(samples: DataFrame, penalty: Penalty = BASE_PENALTY) -> DataFrame:
-    """Split the usable samples by id, fit on the training ones, and predict for all."""
-    rows = split_by_key(usable(samples), "sample_id")
-    return pipelines.predict(fit_quality(training_rows(rows).select(*samples.columns), penalty), rows)
+def holdout_on_key_split(samples: DataFrame, penalty: Penalty = BASE_PENALTY) -> Holdout:
+    """Split the usable samples by id, fit on the training ones, and measure the errors on both parts."""
+    return fit_and_test(split_by_key(usable(samples), "sample_id"), measures_of(samples), LABEL, penalty)
 
 
-def errors_by_quality(predictions: DataFrame) -> DataFrame:
-    """For each true score, what the held-out samples were predicted to score."""
-    by_score = held_out_rows(predictions).groupBy(LABEL)
+def errors_by_quality(samples: DataFrame, penalty: Penalty = BASE_PENALTY) -> DataFrame:
+    """For each true score, what the held-out samples of the split by id were predicted to score."""
+    rows = split_by_key(usable(samples), "sample_id")
+    model = fit_each(training_rows(rows), measures_of(samples), LABEL, [penalty])[penalty]
+    prediction = model.prediction() if model else F.lit(None).cast("double")
+    by_score = held_out_rows(rows).withColumn("prediction", prediction).groupBy(LABEL)
     return by_score.agg(
         F.count("*").alias("samples"),
         F.avg("prediction").alias("avg_prediction"),
@@ -83,7 +84,7 @@ def errors_by_quality(predictions: DataFrame) -> DataFrame:
 def tune_on_key_split(samples: DataFrame, grid: Sequence[Penalty] = PENALTY_GRID, folds: int = 3) -> Tuning:
     """Cross-validate on the training samples of the split by id, and refit the best setting on them all."""
     rows = training_rows(split_by_key(usable(samples), "sample_id", folds=folds))
-    return tune(rows, measures_of(samples), LABEL, grid)
+    return cross_validate(rows, measures_of(samples), LABEL, grid)
 
 
 def score_table(spark: SparkSession, tuning: Tuning) -> DataFrame:
@@ -94,7 +95,10 @@ def score_table(spark: SparkSession, tuning: Tuning) -> DataFrame:
 
 def train_from_folder(spark: SparkSession, csv_dir: str, model_dir: str) -> Training:
     """`train` on the lab files under a folder."""
-    return train(read_line_table(spark, csv_dir), model_dir)
+    lines = read_line_table(spark, csv_dir)
+    # The split follows line_id, so that is made to depend on the lines alone and not on how they were read.
+    identity = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line")
+    return train(lines.withColumn("line_id", identity), model_dir)
 
 
 def train(
@@ -108,21 +112,22 @@ def train(
     # Tuning and testing read the samples several times, so the text is parsed once and the result stored.
     samples = materialize(usable(parse_lab_files(lines)))
     rows = split_at_random(samples, ["line_id"], seed, folds=folds)
-    tuning = tune(training_rows(rows), measures_of(samples), LABEL, grid)
-    if tuning.model:
-        pipelines.save_model(lines.sparkSession, tuning.model, model_dir)
+    tuning = cross_validate(training_rows(rows), measures_of(samples), LABEL, grid)
+    model = fit_quality(training_rows(rows).select(*samples.columns), tuning.best)
+    if model:
+        pipelines.save_model(lines.sparkSession, model, model_dir)
 
-    tested = pipelines.predict(tuning.model, held_out_rows(rows)).select("line_id", LABEL, "prediction")
-    usable_rows = F.lit(samples.count()).cast("bigint")
+    tested = pipelines.predict(model, held_out_rows(rows)).select("line_id", LABEL, "prediction")
+    train_rows = F.lit(tuning.model.fitted_on.count if tuning.model else 0).cast("bigint")
     summary = tested.agg(
-        usable_rows.alias("usable_rows"),
-        (usable_rows - F.count("*")).alias("train_rows"),
+        (train_rows + F.count("*")).alias("usable_rows"),
+        train_rows.alias("train_rows"),
         F.count("*").alias("test_rows"),
         *(F.lit(value).alias(name) for name, value in tuning.best._asdict().items()),
         rmse(F.col(LABEL), F.col("prediction")).alias("rmse"),
         r2(F.col(LABEL), F.col("prediction")).alias("r2"),
     )
-    return Training(tuning, tested, summary)
+    return Training(model, tuning, tested, summary)
 
 
 def score(model: PipelineModel | None, samples: DataFrame) -> DataFrame:

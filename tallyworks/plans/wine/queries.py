@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyworks.ml.pipelines import error_report, load_model, save_model, standardize
+from tallyworks.ml.pipelines import load_model, save_model, standardize
+from tallyworks.operators.placement import spread
 from tallyworks.operators.profiling import approximate_quantiles, correlate_columns, profile_columns
 from tallyworks.operators.splits import split_at_random
 from tallyworks.plans.wine import analysis, lab_files, model, samples
@@ -81,13 +82,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized coefficients of the base model."""
-    return model.coefficients(_samples(spark, data_dir))
+    return model.coefficients(_samples(spark, data_dir), [model.BASE_PENALTY]).select("term", "coefficient")
 
 
 def elastic_net_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardized coefficients under each setting that has an L1 penalty."""
     with_l1 = [penalty for penalty in model.PENALTY_GRID if penalty.elastic_net > 0]
-    return model.coefficients_by_penalty(_samples(spark, data_dir), with_l1)
+    return model.coefficients(_samples(spark, data_dir), with_l1)
 
 
 def cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,12 +98,12 @@ def cv_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE and R2 of the base model on its training samples and on held-out ones."""
-    return error_report(model.holdout_predictions(_samples(spark, data_dir)), LABEL, by=["split"])
+    return model.holdout_on_key_split(_samples(spark, data_dir)).errors
 
 
 def errors_by_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted against actual quality on held-out samples, for each true score."""
-    return model.errors_by_quality(model.holdout_predictions(_samples(spark, data_dir)))
+    return model.errors_by_quality(_samples(spark, data_dir))
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,7 +146,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "wine_csv_lines")
+    return spread(load_table(spark, data_dir, "wine_csv_lines"), "line_id")
 
 
 def _saved_model(spark: SparkSession, data_dir: str) -> PipelineModel | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.parsing import parse_field
+from tallyworks.functions.parsing import parse_columns
 from tallyworks.sources.daily import DAY
 from tallyworks.sources.outputs import gathered_by, replacing
 
@@ -23,10 +23,13 @@ _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 _ROWS_PER_FILE = 2_000_000
 
 
-def write_daily_csv(rows: DataFrame, path: str) -> None:
-    """Write rows that have a `ds` column as CSV day folders, in place of an earlier export."""
+def write_daily_csv(rows: DataFrame, path: str, gather: bool = True) -> None:
+    """Write rows that have a `ds` column as CSV day folders, in place of an earlier export.
+
+    Turn `gather` off to save a shuffle where each task is known to hold only a few days.
+    """
     with replacing(rows.sparkSession, path):
-        writer = gathered_by(rows, DAY).write.mode("overwrite").partitionBy(DAY)
+        writer = (gathered_by(rows, DAY) if gather else rows).write.mode("overwrite").partitionBy(DAY)
         writer.options(
             **_RFC_4180,
             lineSep="\n",
@@ -55,8 +58,7 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, streaming
     as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     reader = spark.readStream if streaming else spark.read
     fields = reader.schema(as_text).options(**_RFC_4180, recursiveFileLookup="true").csv(path)
-    typed = [parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema]
-    return fields.select(*typed, F.col("_metadata.file_path").alias("file_name"))
+    return parse_columns(fields.withColumn("file_name", F.col("_metadata.file_path")), schema)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:

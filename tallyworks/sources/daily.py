@@ -6,14 +6,15 @@ import datetime as dt
 import re
 from contextlib import suppress
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.sources.files import Location
-from tallyworks.sources.outputs import gathered_by, publish
+from tallyworks.sources.outputs import gathered_by, publish, publish_folders
 
 DAY = "ds"
 _DAY_FOLDER = DAY + r"=([0-9]{4}-[0-9]{2}-[0-9]{2})"
+# What Spark calls the folder of the rows without a date.
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -46,24 +47,15 @@ def in_last_days(spark: SparkSession, path: str, days: int) -> Column:
     return F.col(DAY) > F.date_sub(F.lit(newest).cast("date"), days)
 
 
-def on_days(days: set[dt.date | None]) -> Column:
-    """A filter for the given days that reaches the scan. None stands for the rows without a date."""
-    dated = F.col(DAY).isin(sorted(days - {None}))
-    return dated | F.col(DAY).isNull() if None in days else dated
-
-
 def distinct_days(rows: DataFrame) -> set[dt.date | None]:
     """The values of `ds`. The calendar bounds their number, however many rows there are."""
     return {row[DAY] for row in rows.select(DAY).distinct().collect()}
 
 
-def rewrite_days(rows: DataFrame, path: str, days: set[dt.date | None]) -> None:
-    """Make `rows` the content of the given days, leaving the files of every other day as they are.
-
-    The rows are read twice, so pass cached or stored ones.
-    """
-    writer = gathered_by(rows, DAY).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(DAY).parquet(path)
-    # A dynamic overwrite does not see the days that have no rows left.
-    for day in days - distinct_days(rows):
-        rows.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day or _NO_DAY}")
+def rewrite_days(rows: DataFrame, path: str, stale_days: set[dt.date | None]) -> None:
+    """Replace the days that `rows` has, and empty the `stale_days` that it lacks. No other day is touched."""
+    written = Observation()
+    folders = F.collect_set(F.coalesce(F.col(DAY).cast("string"), F.lit(_NO_DAY))).alias("days")
+    publish_folders(gathered_by(rows, DAY).observe(written, folders), path, DAY)
+    for day in {str(day or _NO_DAY) for day in stale_days}.difference(written.get["days"]):
+        rows.drop(DAY).limit(0).write.mode("overwrite").parquet(f"{path}/{DAY}={day}")

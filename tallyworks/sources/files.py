@@ -69,6 +69,11 @@ class Location:
             stream.close()
         draft.move_to(self)
 
+    def touch(self) -> None:
+        """Create an empty file unless it is there."""
+        file_system, path = self._hadoop()
+        file_system.createNewFile(path)
+
     def _hadoop(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

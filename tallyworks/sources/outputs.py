@@ -1,4 +1,8 @@
-"""Job outputs that the next run replaces."""
+"""Job outputs that the next run replaces.
+
+Spark's overwrite mode clears whatever is at a path. So that a mistyped path cannot cost anyone their data,
+outputs carry a marker file, and a folder that has content but no marker is never written to.
+"""
 
 from __future__ import annotations
 
@@ -14,15 +18,13 @@ _MARKER = "_TALLYWORKS_OUTPUT"
 
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[None]:
-    """Guard a write in Spark's overwrite mode, so that a mistyped path cannot cost anyone their data.
-
-    The path must be missing, empty, or the output of an earlier guarded write.
-    """
+    """Guard a write that overwrites the whole folder, marker included."""
     output = Location(spark, path)
-    if output.names() and not (output / _MARKER).exists():
-        raise FileExistsError(f"{path} holds files that are not an earlier output; refusing to replace them")
-    yield
-    (output / _MARKER).create_text("")
+    _refuse_foreign_files(output)
+    try:
+        yield
+    finally:
+        (output / _MARKER).touch()
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -34,9 +36,22 @@ def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Dat
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+def publish_folders(rows: DataFrame, path: str, partition_by: str) -> None:
+    """Replace those folders of a partitioned Parquet table for which there are rows, and keep all others."""
+    output = Location(rows.sparkSession, path)
+    _refuse_foreign_files(output)
+    (output / _MARKER).touch()
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+
+
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     """Bring each output folder's rows together, so that tasks do not all write a sliver into every folder.
 
     Unlike `repartition`, a rebalance lets Spark cut a very large folder into several tasks.
     """
     return rows.hint("rebalance", *columns)
+
+
+def _refuse_foreign_files(output: Location) -> None:
+    if not (output / _MARKER).exists() and output.names():
+        raise FileExistsError(f"{output.path} holds files that are not an earlier output; refusing to replace them")

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.session import is_single_machine
 from tallyworks.sources.files import Location, OwnFolder, unique_name
 
 
@@ -19,7 +20,7 @@ def scratch_root(spark: SparkSession) -> Location:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not configured:
-        if context.master.partition("[")[0] != "local":
+        if not is_single_machine(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyworks-"))
         configured = context.getCheckpointDir()
@@ -36,10 +37,10 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(scratch_root(spark), label)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
-    """Write the rows to an unused path and read them back, which fixes their content and cuts the lineage."""
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to scratch space and read them back, which fixes their content and cuts the lineage."""
     spark = rows.sparkSession
-    path = path or scratch_path(spark, "rows")
+    path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

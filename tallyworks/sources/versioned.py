@@ -1,7 +1,7 @@
 """A keyed Parquet table with upserts, history, time travel and rollback, made of plain Spark writes.
 
-    <path>/data/<unique name>/      rows, written once and never changed
-    <path>/history/<version>.json   which of those folders make up the version, and what it did
+    <path>/data/_written_in=<version>/_attempt=<unique name>/   rows, written once and never changed
+    <path>/history/<version>.json                               the folders of a version, and what it did
 
 A version is one base folder plus the changed rows of later merges, so a merge writes only as much as it
 changes, and reading is an anti join and a union. The history entry is written last: until then a version
@@ -12,25 +12,26 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import join_on
-from tallyworks.operators.upsert import changed_rows, latest_per_key, upsert
+from tallyworks.operators.upsert import latest_per_key
 from tallyworks.sources.catalog import TableName, quoted
-from tallyworks.sources.files import Location, OwnFolder, unique_name
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.files import Location, unique_name
 
-# Changes are compacted once they are spread over this many folders, which keeps reads cheap.
+# Changes are compacted once they are spread over more than this many folders, which keeps reads cheap.
 MAX_CHANGE_FOLDERS = 12
-# The base is rewritten only when the changes have grown to this share of the table.
+# The base is rewritten only when the changes have grown to this share of it.
 REWRITE_SHARE = 0.25
 
 _WRITTEN_IN = "_written_in"
+_ATTEMPT = "_attempt"
 _HISTORY_COLUMNS = (
     "version bigint, operation string, batch_no bigint, row_count bigint, rows_inserted bigint, "
     "rows_updated bigint, restored_from bigint, committed_at timestamp"
@@ -42,25 +43,37 @@ class VersionNotFound(LookupError):
 
 
 class DuplicateKeys(ValueError):
-    """A merge was given several rows for one key."""
+    """A merge was given several rows for one key and no order to choose by."""
+
+
+class Folder(NamedTuple):
+    """Stored rows, at most one per key."""
+
+    written_in: int
+    name: str
+    rows: int
 
 
 @dataclass(frozen=True)
 class Version:
-    """One history entry."""
+    """One history entry. The first folder is the base. A count is None where it was not taken."""
 
     version: int
     operation: str
-    row_count: int
-    rows_inserted: int
-    rows_updated: int
-    folders: list[str]
-    schema: str
+    schema: dict
+    folders: list[Folder]
     batch_no: int | None = None
     last_batch_no: int | None = None
+    row_count: int | None = None
+    rows_inserted: int | None = None
+    rows_updated: int | None = None
     restored_from: int | None = None
     committed_at: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names
+
 
 class VersionedTable:
     """A handle on the table stored at `path`, which has one row per value of `keys`.
@@ -78,114 +91,104 @@ class VersionedTable:
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self.name = name
         self._sort_by = list(sort_by)
         self._data = Location(spark, path) / "data"
         self._history = Location(spark, path) / "history"
+        self._versions_seen = 0
 
-    def versions(self) -> list[int]:
-        """The completed versions, ascending."""
-        return sorted(int(name.removesuffix(".json")) for name in self._history.names())
-
-    def latest(self) -> Version | None:
-        versions = self.versions()
-        return self.describe(versions[-1]) if versions else None
-
-    def earliest_version(self) -> int:
-        versions = self.versions()
-        if not versions:
-            raise VersionNotFound(f"{self._history.path} has no versions")
-        return versions[0]
+    def versions(self) -> range:
+        """The completed versions. They have no gaps, so a long history is listed only once."""
+        count = self._versions_seen or len(self._history.names())
+        while self._entry(count).exists():
+            count += 1
+        self._versions_seen = count
+        return range(count)
 
     def describe(self, version: int | None = None) -> Version:
         """The history entry of a version, the newest by default."""
-        if version is None:
-            version = max(self.versions(), default=0)
-        entry = self._entry(version)
-        if not entry.exists():
-            raise VersionNotFound(f"{self._history.path} has no version {version}")
-        return Version(**json.loads(entry.read_text()))
+        versions = self.versions()
+        if not versions:
+            raise VersionNotFound(f"{self.path} has no versions")
+        if version is not None and version not in versions:
+            raise VersionNotFound(f"{self.path} has no version {version}")
+        entry = json.loads(self._entry(versions[-1] if version is None else version).read_text())
+        return Version(**{**entry, "folders": [Folder(*folder) for folder in entry["folders"]]})
 
     def history(self) -> DataFrame:
         """One row per completed version, oldest first."""
         return self.spark.read.schema(_HISTORY_COLUMNS).json(self._history.path).orderBy("version")
 
-    def has_batch(self, batch_no: int) -> bool:
-        """Whether the current content already includes this batch of an ascending series."""
-        latest = self.latest()
-        return latest is not None and latest.last_batch_no is not None and latest.last_batch_no >= batch_no
+    def last_batch_no(self) -> int | None:
+        """The last of an ascending series of batches that the current content includes."""
+        return self.describe().last_batch_no if self.versions() else None
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, the newest by default. Later writes do not affect the result."""
         return self._rows(self.describe(version))
 
     def changes_between(self, old_version: int, new_version: int) -> DataFrame:
-        """The keys whose row differs, with structs `old` and `new`.
+        """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent.
 
-        If the versions share their base, only keys in the change folders that they do not share are compared.
+        Only the keys in folders that the two versions do not share are compared.
         """
         old, new = self.describe(old_version), self.describe(new_version)
-        states = [self._rows(old), self._rows(new)]
+        rows = self._scan({*old.folders, *new.folders}, new)
         if old.folders[0] == new.folders[0]:
-            touched = self._scan(sorted(set(old.folders) ^ set(new.folders)), new.schema).select(*self.keys)
-            states = [join_on(state, touched, self.keys, "left_semi") for state in states]
-        return changed_rows(*states, self.keys)
+            touched = self._scan(set(old.folders) ^ set(new.folders), new).select(*self.keys)
+            rows = join_on(rows, touched, self.keys, "left_semi")
+
+        def row_in(entry: Version) -> Column:
+            age = F.when(F.col(_WRITTEN_IN).isin([folder.written_in for folder in entry.folders]), F.col(_WRITTEN_IN))
+            return F.max_by(F.struct(*new.columns), age)
+
+        paired = rows.groupBy(*self.keys).agg(row_in(old).alias("old"), row_in(new).alias("new"))
+        return paired.where(~F.col("old").eqNullSafe(F.col("new")))
 
     def overwrite(self, rows: DataFrame, batch_no: int | None = None) -> Version:
         """Add a version that holds exactly `rows`, which must have one row per key."""
-        version = max(self.versions(), default=-1) + 1
-        folders, schema = [self._store(rows, version)], rows.schema.json()
-        count = self._scan(folders, schema).count()
-        return self._commit(Version(version, "WRITE", count, count, 0, folders, schema, batch_no, batch_no))
+        base = self._store(rows, len(self.versions()))
+        entry = Version(base.written_in, "WRITE", rows.schema.jsonValue(), [base], batch_no, last_batch_no=batch_no)
+        return self._commit(replace(entry, row_count=base.rows, rows_inserted=base.rows, rows_updated=0))
 
-    def merge(
-        self,
-        source: DataFrame,
-        batch_no: int | None = None,
-        combine: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> Version:
+    def merge(self, source: DataFrame, order: Sequence[str] = (), batch_no: int | None = None) -> Version:
         """Add a version in which each source row has replaced the row with its key, or been inserted.
 
-        `combine` changes what a match means. It receives the source rows together with the stored rows
-        of the same keys, and returns one row per key: the newer of the two, say, or their sum.
+        Of several rows for one key, the one with the greatest `order` columns wins. Those need not be columns
+        of the table. Without an order, such rows raise `DuplicateKeys`. Of the table, only the keys are read.
         """
         current = self.describe()
-        version = current.version + 1
-        source = self._conform(source, current)
-        if combine is None:
-            folder = self._store(source, version)
-        else:
-            with OwnFolder(self._data, "incoming") as staging:
-                incoming = materialize(source, (staging / "rows").path)
-                stored = join_on(self._rows(current), incoming.select(*self.keys), self.keys, "left_semi")
-                folder = self._store(combine(stored.unionByName(incoming)), version)
-        inserted, updated = self._count_changes(folder, current)
-        merged = Version(
-            version=version,
-            operation="MERGE",
-            row_count=current.row_count + inserted,
-            rows_inserted=inserted,
-            rows_updated=updated,
-            folders=[*current.folders, folder] if inserted + updated else current.folders,
-            schema=current.schema,
-            batch_no=batch_no,
-            last_batch_no=current.last_batch_no if batch_no is None else batch_no,
+        self._check_columns(source.drop(*set(order) - set(current.columns)), current)
+        stored_keys = self._scan(current.folders, current).select(*self.keys)
+        matches = join_on(stored_keys, source.select(*self.keys).distinct(), self.keys, "left_semi")
+        offers = source.withColumn("_offered", F.lit(True)).unionByName(matches, allowMissingColumns=True)
+        winners = latest_per_key(offers, self.keys, ["_offered", *order], _offers=F.count("_offered"), _rows=F.count("*"))
+
+        tally = Observation()
+        counted = winners.observe(tally, F.expr("count_if(_rows = _offers) AS new"), F.expr("count_if(_offers > 1) AS tied"))
+        changes = self._store(counted.select(*current.columns), current.version + 1)
+        if tally.get["tied"] and not order:
+            raise DuplicateKeys(f"{tally.get['tied']} values of {self.keys} come more than once in the merge source")
+        inserted = tally.get["new"]
+        row_count = None if current.row_count is None else current.row_count + inserted
+        entry = self._with_changes(current, changes, "MERGE", batch_no)
+        return self._commit(
+            replace(entry, row_count=row_count, rows_inserted=inserted, rows_updated=changes.rows - inserted)
         )
-        return self._commit(replace(merged, folders=self._compacted_folders(merged)))
+
+    def put(self, rows: DataFrame, batch_no: int | None = None) -> Version:
+        """As `merge`, for rows known to have distinct keys. It counts nothing, so the table is not read at all."""
+        current = self.describe()
+        self._check_columns(rows, current)
+        changes = self._store(rows.select(*current.columns), current.version + 1)
+        return self._commit(self._with_changes(current, changes, "PUT", batch_no))
 
     def restore(self, version: int) -> Version:
         """Make an earlier version's content current again, as a new version. No rows need copying."""
-        restored = replace(
-            self.describe(version),
-            version=self.versions()[-1] + 1,
-            operation="RESTORE",
-            rows_inserted=0,
-            rows_updated=0,
-            batch_no=None,
-            restored_from=version,
-        )
-        return self._commit(restored)
+        entry = replace(self.describe(version), version=len(self.versions()), operation="RESTORE")
+        return self._commit(replace(entry, batch_no=None, rows_inserted=0, rows_updated=0, restored_from=version))
 
     def register(self, name: TableName) -> None:
         """Point a catalog name at the newest version, in one step. Doing so again is harmless."""
@@ -202,67 +205,65 @@ class VersionedTable:
             self.register(self.name)
         return entry
 
-    def _store(self, rows: DataFrame, version: int) -> str:
-        folder = unique_name(f"v{version}")
+    def _store(self, rows: DataFrame, version: int) -> Folder:
+        name, written = f"{_WRITTEN_IN}={version}/{_ATTEMPT}={unique_name('write')}", Observation()
         if self._sort_by:
             rows = rows.sortWithinPartitions(*self._sort_by)
-        rows.withColumn(_WRITTEN_IN, F.lit(version).cast("bigint")).write.parquet((self._data / folder).path)
-        return folder
-
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
-        stored = StructType.fromJson(json.loads(schema)).add(_WRITTEN_IN, "long")
-        return self.spark.read.schema(stored).parquet(*((self._data / folder).path for folder in folders))
+        rows.observe(written, F.count("*").alias("rows")).write.parquet((self._data / name).path)
+        return Folder(version, name, written.get["rows"])
+
+    def _with_changes(self, current: Version, changes: Folder, operation: str, batch_no: int | None) -> Version:
+        """The version after `current`, with its change folders compacted if they have become too many."""
+        version = changes.written_in
+        base, *later = folders = [*current.folders, changes] if changes.rows else current.folders
+        last_batch_no = current.last_batch_no if batch_no is None else batch_no
+        entry = Version(version, operation, current.schema, folders, batch_no, last_batch_no)
+        if len(later) <= MAX_CHANGE_FOLDERS:
+            return entry
+        if sum(folder.rows for folder in later) >= REWRITE_SHARE * base.rows:
+            return replace(entry, folders=[self._store(self._rows(entry), version)])
+        return replace(entry, folders=[base, self._store(self._newest(self._scan(later, entry)), version)])
+
+    def _scan(self, folders: Iterable[Folder], entry: Version) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(entry.schema).add(_WRITTEN_IN, "long"))
+        paths = [(self._data / folder.name).path for folder in sorted(folders)]
+        return reader.option("basePath", self._data.path).parquet(*paths).drop(_ATTEMPT)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        """Each key's row from the last folder that has one. No key has more rows than there are folders."""
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _rows(self, entry: Version) -> DataFrame:
-        base, *changes = entry.folders
-        rows = self._scan([base], entry.schema).drop(_WRITTEN_IN)
-        return upsert(rows, self._scan(changes, entry.schema), self.keys, [_WRITTEN_IN]) if changes else rows
+        base, *later = entry.folders
+        rows = self._scan([base], entry)
+        if later:
+            changes = self._scan(later, entry)
+            untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
+            rows = untouched.unionByName(self._newest(changes) if len(later) > 1 else changes)
+        return rows.drop(_WRITTEN_IN)
 
     def _rows_sql(self, entry: Version) -> str:
         """`_rows` as SQL text, which is the only form a catalog can keep."""
-        base, *changes = (f"parquet.{quoted((self._data / folder).qualified())}" for folder in entry.folders)
-        columns = ", ".join(map(quoted, StructType.fromJson(json.loads(entry.schema)).names))
-        if not changes:
-            return f"SELECT {columns} FROM {base}"
-        keys = [quoted(key) for key in self.keys]
+        columns, keys = ", ".join(map(quoted, entry.columns)), [quoted(key) for key in self.keys]
+        base, *later = (
+            f"SELECT *, {written_in} AS {_WRITTEN_IN} FROM parquet.{quoted((self._data / name).qualified())}"
+            for written_in, name, _ in entry.folders
+        )
+        if not later:
+            return f"SELECT {columns} FROM ({base})"
         return f"""
-            WITH changes AS ({" UNION ALL ".join(f"SELECT * FROM {folder}" for folder in changes)})
-            SELECT {columns} FROM {base} AS base
+            WITH base AS ({base}), changes AS ({" UNION ALL ".join(later)})
+            SELECT {columns} FROM base
             LEFT ANTI JOIN changes ON {" AND ".join(f"base.{key} <=> changes.{key}" for key in keys)}
             UNION ALL
-            SELECT latest.* FROM (
-                SELECT MAX_BY(STRUCT({columns}), {_WRITTEN_IN}) AS latest FROM changes GROUP BY {", ".join(keys)}
-            )"""
-
-    def _conform(self, source: DataFrame, current: Version) -> DataFrame:
-        expected = StructType.fromJson(json.loads(current.schema))
-        if dict(source.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
-            raise ValueError(f"cannot merge {source.schema.simpleString()} into {expected.simpleString()}")
-        return source.select(*expected.names)
-
-    def _count_changes(self, folder: str, current: Version) -> tuple[int, int]:
-        """How many rows of a folder are new and how many replace a row. Reads key columns only."""
-        incoming = self._scan([folder], current.schema).select(*self.keys)
-        known = self._scan(current.folders, current.schema).select(*self.keys)
-        matched = join_on(known, incoming, self.keys, "left_semi")
-        per_key = (
-            incoming.withColumn("_incoming", F.lit(True))
-            .union(matched.withColumn("_incoming", F.lit(False)))
-            .groupBy(*self.keys)
-            .agg(F.count_if("_incoming").alias("_rows"), F.every("_incoming").alias("_is_new"))
-        )
-        inserted, updated, repeated = per_key.agg(
-            F.count_if("_is_new"), F.count_if(~F.col("_is_new")), F.count_if(F.col("_rows") > 1)
-        ).first()
-        if repeated:
-            raise DuplicateKeys(f"{repeated} values of {self.keys} come more than once in the merge source")
-        return inserted, updated
-
-    def _compacted_folders(self, entry: Version) -> list[str]:
-        base, *changes = entry.folders
-        if len(changes) <= MAX_CHANGE_FOLDERS:
-            return entry.folders
-        changed = self._scan(changes, entry.schema)
-        if changed.count() >= REWRITE_SHARE * entry.row_count:
-            return [self._store(self._rows(entry), entry.version)]
-        return [base, self._store(latest_per_key(changed, self.keys, [_WRITTEN_IN]), entry.version)]
+            SELECT {columns} FROM (
+                SELECT *, ROW_NUMBER() OVER (PARTITION BY {", ".join(keys)} ORDER BY {_WRITTEN_IN} DESC) AS _age
+                FROM changes
+            ) WHERE _age = 1"""
+
+    @staticmethod
+    def _check_columns(rows: DataFrame, current: Version) -> None:
+        expected = StructType.fromJson(current.schema)
+        if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in expected}:
+            raise ValueError(f"cannot merge {rows.schema.simpleString()} into {expected.simpleString()}")

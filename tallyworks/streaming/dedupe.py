@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the trigger where it first arrives, however late its repeats come.
+def once_per_key(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row once, however late its copies come. This keeps one state entry per key for good."""
+    return thin_out_copies(stream).dropDuplicates(list(keys))
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies of a row that a task reads together, without a shuffle. Columns must not be nested.
 
-    `dropDuplicates` on a stream shuffles every copy to one task. This aggregates instead, which collapses
-    the copies where they are read. It needs `update` output mode, and keeps one state entry per distinct row.
+    On a stream, `dropDuplicates` has no such first step and sends every copy of a row to the same task.
     """
-    seen = stream.withColumn("_trigger_time", F.current_timestamp()).groupBy(*stream.columns)
-    spans = seen.agg(F.min("_trigger_time").alias("_first_seen"), F.max("_trigger_time").alias("_last_seen"))
-    return spans.where(F.col("_first_seen") == F.col("_last_seen")).select(*stream.columns)
+
+    def distinct_in_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_in_each, rows.schema)

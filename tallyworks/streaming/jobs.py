@@ -10,17 +10,19 @@ from __future__ import annotations
 
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyworks.session import fallback_settings
+from tallyworks.session import fallback_settings, is_single_machine
 from tallyworks.sources.files import Location
 from tallyworks.sources.versioned import VersionedTable
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
-_POLL_SECONDS = 0.05
+_POLL_SECONDS = 0.02
 
 # State can outgrow the heap, so it is kept in RocksDB, and each trigger uploads only what it changed.
 STATE_SETTINGS = {
@@ -31,8 +33,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Transform = Callable[[DataFrame], DataFrame]
-
 
 class StreamJob(ABC):
     """The life cycle that all jobs share. Subclasses say how results are written and read."""
@@ -41,7 +41,8 @@ class StreamJob(ABC):
         self.rows = rows
         self.spark = rows.sparkSession
         self._folder = Location(self.spark, folder)
-        self._run = max((int(name.removeprefix("run-")) for name in self._folder.names()), default=0)
+        runs = [int(name.removeprefix("run-")) for name in self._folder.names() if name.startswith("run-")]
+        self._run = max(runs, default=0)
         self._query: StreamingQuery | None = None
 
     @property
@@ -60,19 +61,25 @@ class StreamJob(ABC):
         """Run in the background until stopped, from where the run left off."""
         return self._launch(processingTime=trigger_interval)
 
+    @contextmanager
+    def running(self, trigger_interval: str = DEFAULT_TRIGGER_INTERVAL) -> Iterator[StreamingQuery]:
+        """Run for the length of a `with` block."""
+        query = self.start(trigger_interval)
+        try:
+            yield query
+        finally:
+            self.stop()
+
     def drain(self) -> None:
         """Process everything that has arrived, from where the run left off, then stop."""
         self._launch(availableNow=True).awaitTermination()
 
     def run_triggers(self, count: int, trigger_interval: str = DEFAULT_TRIGGER_INTERVAL) -> None:
         """Follow an endless source until `count` triggers have brought rows, then stop."""
-        query = self.start(trigger_interval)
         batches = set()
-        try:
+        with self.running(trigger_interval) as query:
             while len(batches) < count and not query.awaitTermination(_POLL_SECONDS):
                 batches.update(progress.batchId for progress in query.recentProgress if progress.numInputRows)
-        finally:
-            self.stop()
 
     def stop(self, grace_seconds: float = 60) -> None:
         """Stop after the batch in hand, if it ends in time; otherwise the next start repeats it."""
@@ -80,7 +87,7 @@ class StreamJob(ABC):
             return
         query, deadline = self._query, time.monotonic() + grace_seconds
         finished = _last_batch(query)
-        while query.status["isTriggerActive"] and _last_batch(query) == finished and time.monotonic() < deadline:
+        while _is_busy(query) and _last_batch(query) == finished and time.monotonic() < deadline:
             time.sleep(_POLL_SECONDS)
         query.stop()
 
@@ -105,8 +112,12 @@ class StreamJob(ABC):
     def _launch(self, **trigger) -> StreamingQuery:
         if self.is_active:
             raise RuntimeError("the job is already running")
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # Each shuffle partition is a state store of its own, and one machine has no use for 200 of them.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
         writer = self._writer().option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
-        with fallback_settings(self.spark, STATE_SETTINGS):
+        with fallback_settings(self.spark, settings):
             self._query = writer.start()
         return self._query
 
@@ -122,11 +133,11 @@ class AppendJob(StreamJob):
 
 
 class UpsertJob(StreamJob):
-    """Keeps a versioned table complete and current, with one version per trigger.
+    """Keeps the result of a streaming aggregation by `keys` in a versioned table, one version per trigger.
 
-    `prepare` turns a trigger's rows into one row per key, and `combine` settles those with the stored rows,
-    as in `VersionedTable.merge`. A new run's table starts from the `initial` rows, if any. In `update` mode
-    a trigger writes only the keys that changed. In `complete` mode it rewrites the whole result.
+    The table is complete after every trigger. In `update` mode a trigger writes only the keys that it touched
+    and reads nothing back; in `complete` mode it rewrites the whole result. `finish` is a last step that
+    needs a static DataFrame. A new run's table starts from the `initial` rows, if any.
     """
 
     def __init__(
@@ -134,15 +145,13 @@ class UpsertJob(StreamJob):
         rows: DataFrame,
         folder: str,
         keys: Sequence[str],
-        prepare: Transform | None = None,
-        combine: Transform | None = None,
+        finish: Callable[[DataFrame], DataFrame] | None = None,
         initial: DataFrame | None = None,
         output_mode: str = "update",
     ):
         super().__init__(rows, folder)
         self._keys = keys
-        self._prepare = prepare
-        self._combine = combine
+        self._finish = finish
         self._initial = initial
         self._output_mode = output_mode
 
@@ -154,23 +163,28 @@ class UpsertJob(StreamJob):
         return self.table.read()
 
     def _writer(self) -> DataStreamWriter:
-        if self._initial is not None and not self.table.versions():
-            self.table.overwrite(self._initial)
-        return self.rows.writeStream.outputMode(self._output_mode).foreachBatch(self._write_batch)
+        table = self.table
+        if self._initial is not None and not table.versions():
+            table.overwrite(self._initial)
+        return self.rows.writeStream.outputMode(self._output_mode).foreachBatch(partial(self._write_batch, table))
 
-    def _write_batch(self, batch: DataFrame, batch_no: int) -> None:
-        table = VersionedTable(batch.sparkSession, self.table_path, self._keys)
-        if table.has_batch(batch_no):
+    def _write_batch(self, table: VersionedTable, batch: DataFrame, batch_no: int) -> None:
+        if table.last_batch_no() == batch_no:
             # The last run stopped after writing this batch but before recording it. Only its state is missing.
             batch.write.format("noop").mode("append").save()
             return
-        rows = self._prepare(batch) if self._prepare else batch
+        rows = self._finish(batch) if self._finish else batch
         if self._output_mode == "complete" or not table.versions():
             table.overwrite(rows, batch_no)
         else:
-            table.merge(rows, batch_no, self._combine)
+            table.put(rows, batch_no)
+
+
+def _is_busy(query: StreamingQuery) -> bool:
+    status = query.status
+    return query.isActive and status["isTriggerActive"] and status["isDataAvailable"]
 
 
 def _last_batch(query: StreamingQuery) -> int | None:
     progress = query.lastProgress
-    return progress and progress["batchId"]
+    return None if progress is None else progress.batchId

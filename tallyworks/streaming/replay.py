@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -52,10 +52,12 @@ class Replay:
         return bool(numbers)
 
     def feed(self, *jobs: StreamJob) -> None:
-        """After each delivery, resume the jobs from their checkpoints and drain them."""
-        while self.deliver_next():
-            for job in jobs:
-                job.drain()
+        """Run the jobs, from where they left off, until they have processed each waiting delivery in turn."""
+        with ExitStack() as stack:
+            queries = [stack.enter_context(job.running(trigger_interval="0 seconds")) for job in jobs]
+            while self.deliver_next():
+                for query in queries:
+                    query.processAllAvailable()
 
 
 @contextmanager
