@@ -1,3 +1,10 @@
 """PySpark jobs for sales, wine lab, counter stream, web log and cluster policy data."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with those tasks, so executors do not need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

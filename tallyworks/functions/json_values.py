@@ -8,35 +8,33 @@ documents are decoded in Python, an Arrow batch at a time, and all that is done
 from __future__ import annotations
 
 import json
-import sys
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-
-# The helpers travel with the tasks that use them, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from pyspark.sql.pandas.types import from_arrow_type
 
 _EVERY_ELEMENT = "*"
+_FINDINGS = pa.list_(pa.struct({"path_no": pa.int32(), "path": pa.string(), "text": pa.string()}))
 
 
 def values_at(document: Column, paths: Column) -> Column:
-    """For each of an array of dotted paths, the non-null values there as an array of (path, text).
+    """The values at an array of dotted paths, as an array of (path_no, path, text).
 
     A step is an object key, an array index from 0, or `*` for every element, which the returned path replaces
-    by the element's index. The result is null if the document is not exactly one valid JSON object.
+    by the element's index. A path without any non-null value comes once, with null text.
+    The result is null if the document is not exactly one valid JSON object.
     """
 
-    @F.arrow_udf("array<array<struct<path: string, text: string>>>")
+    @F.arrow_udf(from_arrow_type(_FINDINGS))
     def json_values_at(documents: pa.Array, path_lists: pa.Array) -> pa.Array:
-        steps = {key: [path.split(".") for path in json.loads(key or "[]")] for key in path_lists.unique().tolist()}
-        found = [
-            None if (decoded := decode_object(text)) is None else [_find(decoded, path) for path in steps[key]]
-            for text, key in zip(documents.tolist(), path_lists.tolist(), strict=True)
-        ]
-        return pa.array(found, pa.list_(pa.list_(pa.struct({"path": pa.string(), "text": pa.string()}))))
+        routes = {
+            listed: [(path, path.split(".")) for path in json.loads(listed or "[]")]
+            for listed in path_lists.unique().tolist()
+        }
+        pairs = zip(map(decode_object, documents.tolist()), path_lists.tolist(), strict=True)
+        return pa.array([None if root is None else _find(root, routes[listed]) for root, listed in pairs], _FINDINGS)
 
     return json_values_at(document, F.to_json(paths))
 
@@ -70,21 +68,44 @@ def number_value(value: Any) -> float | None:
     return float(value) if isinstance(value, bytes) else None
 
 
-def _find(document: dict[str, Any], steps: list[str]) -> list[tuple[str, str]]:
-    value = document
-    for at, step in enumerate(steps):
+def _find(root: dict[str, Any], routes: list[tuple[str, list[str]]]) -> list[tuple[int, str, str | None]]:
+    findings = []
+    for path_no, (path, steps) in enumerate(routes):
+        if _EVERY_ELEMENT in steps:
+            texts = ((".".join(exact), _text_at(root, exact)) for exact in _spell_out(root, steps))
+            findings += [(path_no, *found) for found in texts if found[1] is not None] or [(path_no, path, None)]
+        else:
+            findings.append((path_no, path, _text_at(root, steps)))
+    return findings
+
+
+def _spell_out(root: dict[str, Any], steps: list[str]) -> list[list[str]]:
+    """The steps with each `*` replaced by every index that the array there has."""
+    if _EVERY_ELEMENT not in steps:
+        return [steps]
+    at = steps.index(_EVERY_ELEMENT)
+    elements = _value_at(root, steps[:at])
+    indexes = range(len(elements)) if isinstance(elements, list) else ()
+    return [exact for index in indexes for exact in _spell_out(root, [*steps[:at], str(index), *steps[at + 1 :]])]
+
+
+def _value_at(value: Any, steps: list[str]) -> Any:
+    for step in steps:
         if isinstance(value, dict):
             value = value.get(step)
-        elif isinstance(value, list) and step == _EVERY_ELEMENT:
-            spelled_out = ([*steps[:at], str(index), *steps[at + 1 :]] for index in range(len(value)))
-            return [hit for path in spelled_out for hit in _find(document, path)]
         elif isinstance(value, list) and step.isdecimal() and int(step) < len(value):
             value = value[int(step)]
         else:
-            return []
-    if isinstance(value, (dict, list)):
-        value = json.dumps(value, default=json.loads, separators=(",", ":"))
-    return [] if value is None else [(".".join(steps), scalar_text(value))]
+            return None
+    return value
+
+
+def _text_at(root: dict[str, Any], steps: list[str]) -> str | None:
+    value = _value_at(root, steps)
+    text = scalar_text(value)
+    if text is None and value is not None:
+        return json.dumps(value, default=json.loads, separators=(",", ":"))
+    return text
 
 
 def _refuse(constant: str) -> None:

@@ -92,9 +92,10 @@ def cross_validate_pipeline(
     """The same search by refitting the MLlib pipeline, for when there are too many features for a covariance matrix."""
     pipeline = regression_pipeline(features, label)
     regression = pipeline.getStages()[-1]
+    settings = [{regression.regParam: strength, regression.elasticNetParam: share} for strength, share in grid]
     validator = CrossValidator(
         estimator=pipeline,
-        estimatorParamMaps=[{regression.regParam: strength, regression.elasticNetParam: share} for strength, share in grid],
+        estimatorParamMaps=settings,
         evaluator=RegressionEvaluator(labelCol=label),
         numFolds=folds,
         foldCol="fold",

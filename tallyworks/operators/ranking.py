@@ -55,8 +55,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str = "sort_posi
     A range sort leaves each task one slice of the order to number. The slices are stored, so their
     numbers survive a lost executor, and are then shifted by the sizes of the slices before them.
     """
-    ordered = rows.orderBy(*order).withColumns({"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
-    stored = materialize(ordered)
+    place = {"_slice": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(place))
     # One row per shuffle partition, whatever the size of the data.
     slices = sorted(stored.groupBy("_slice").agg(F.min("_id"), F.count("*")).collect())
     starts = accumulate((size for _, _, size in slices), initial=1)

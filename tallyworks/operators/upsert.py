@@ -1,4 +1,4 @@
-"""Choosing among the rows that compete for a key."""
+"""Choosing among the rows that compete for a key, and telling inserts from updates."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.operators.joins import join_on
+
+IS_NEW = "_is_new"
+HAD_RIVALS = "_had_rivals"
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column) -> DataFrame:
     """Keep each key's row with the greatest `order` columns, null counting as least. Works on streams too.
@@ -17,4 +22,15 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *
     values = [name for name in rows.columns if name not in keys]
     latest = F.max_by(F.struct(*values), F.struct(*order)).alias("_latest")
     per_key = rows.groupBy(*keys).agg(latest, *(value.alias(name) for name, value in aggregates.items()))
-    return per_key.select(*(name if name in keys else F.col("_latest")[name].alias(name) for name in rows.columns), *aggregates)
+    return per_key.select(*keys, "_latest.*", *aggregates).select(*rows.columns, *aggregates)
+
+
+def match_changes(changes: DataFrame, target: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's latest change, with `IS_NEW` if the target lacks the key and `HAD_RIVALS` if it beat others.
+
+    Only the keys of the target are read, and only those that match go through the aggregation.
+    """
+    matches = join_on(target.select(*keys), changes.select(*keys).distinct(), keys, "left_semi")
+    both = changes.withColumn("_is_change", F.lit(True)).unionByName(matches, allowMissingColumns=True)
+    flags = {IS_NEW: F.count("_is_change") == F.count("*"), HAD_RIVALS: F.count("_is_change") > 1}
+    return latest_per_key(both, keys, ["_is_change", *order], **flags).drop("_is_change")

@@ -42,8 +42,9 @@ def judge(specs: DataFrame, rules: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of `unreadable`, `no_policy`, `fail` and `pass`.
     """
-    broken = F.filter("rules", lambda rule, index: _is_broken(rule, F.col("found")[index]))
-    checked = with_column_once(_with_policy(specs, rules), "broken", F.coalesce(broken, F.array()))
+    failing = F.filter("found", _fails_its_rule)
+    broken = F.transform(F.array_distinct(failing["path_no"]), lambda path_no: F.col("rules")[path_no])
+    checked = with_column_once(_with_rules(specs, _operands(rules)), "broken", F.coalesce(broken, F.array()))
     verdict = (
         F.when(F.col("found").isNull(), UNREADABLE)
         .when(F.col("rules").isNull(), "no_policy")
@@ -86,8 +87,8 @@ def violations_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
 def effective_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """The value each readable spec ends up with under each rule for a single setting, and its `origin`."""
     single = rules.where(~F.col("attr_path").contains("*"))
-    checks = _one_row_per_rule(specs, single.select("policy_name", "attr_path", "default_value", "fixed_value"))
-    sources = {"given": F.get("found.text", 0), "default": F.col("default_value"), "fixed": F.col("fixed_value")}
+    checks = _one_row_per_value(specs, single.select("policy_name", "attr_path", "default_value", "fixed_value"))
+    sources = {"given": F.col("text"), "default": F.col("default_value"), "fixed": F.col("fixed_value")}
     origin = F.coalesce(*(F.when(value.isNotNull(), name) for name, value in sources.items()), F.lit("absent"))
     effective = F.coalesce(*sources.values())
     return checks.select("spec_id", "attr_path", effective.alias("effective_value"), origin.alias("origin"))
@@ -96,8 +97,8 @@ def effective_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
 def forbidden_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Every value that a readable spec sets although its policy forbids it, with its exact path."""
     forbidding = rules.where(F.col("rule_type") == "forbidden").select("policy_name", "attr_path", "rule_id")
-    checks = _one_row_per_rule(specs, forbidding)
-    return checks.select("spec_id", "cluster_id", "rule_id", F.inline("found").alias("found_path", "found_value"))
+    given = _one_row_per_value(specs, forbidding).where(F.col("text").isNotNull())
+    return given.selectExpr("spec_id", "cluster_id", "rule_id", "path AS found_path", "text AS found_value")
 
 
 def compliance_job(specs: DataFrame, rules: DataFrame, folder: str) -> UpsertJob:
@@ -113,35 +114,33 @@ def compliance_job(specs: DataFrame, rules: DataFrame, folder: str) -> UpsertJob
     return UpsertJob(current_specs(specs), folder, ["cluster_id"], finish=verdicts)
 
 
-def _with_policy(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """`_with_rules`, each rule having the operands that `passes` needs."""
-    anchored = F.format_string(whole("%s"), "regex_pattern")
-    pattern = F.when(_compiles(F.col("regex_pattern")) & _compiles(anchored), anchored)
-    return _with_rules(specs, rules.withColumn("whole_pattern", pattern).drop("regex_pattern", "is_hidden"))
-
-
 def _with_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the arrays `rules`, null without a policy, and `found`, their values, null for an unreadable config."""
+    """Add `rules`, the spec's policy or null, and the values `found` at their paths, null if unreadable."""
     rule = F.struct(*rules.drop("policy_name").columns).alias("rule")
     policies = rules.select("policy_name", rule).groupBy("policy_name").agg(F.collect_list("rule").alias("rules"))
     found = values_at(F.col("config"), F.col("rules.attr_path"))
     return with_column_once(lookup_join(specs, policies, ["policy_name"]), "found", found)
 
 
-def _one_row_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each readable spec with each rule of its policy, and the values `found` at the rule's path."""
-    checks = F.when(F.col("found").isNotNull(), F.arrays_zip("rules", "found"))
-    paired = _with_rules(specs, rules).select("spec_id", "cluster_id", F.inline(checks))
-    return paired.select("spec_id", "cluster_id", "rules.*", "found")
+def _one_row_per_value(specs: DataFrame, rules: DataFrame) -> DataFrame:
+    """The `path` and `text` of what each readable spec has under each rule, with the columns of the rule."""
+    values = _with_rules(specs, rules).select("spec_id", "cluster_id", "rules", F.inline("found"))
+    of_rule = {name: F.col("rules")[F.col("path_no")][name] for name in rules.drop("policy_name").columns}
+    return values.withColumns(of_rule)
 
 
-def _compiles(pattern: Column) -> Column:
-    """Whether text is a valid regular expression. An invalid one must fail its rule and not the job."""
-    return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+def _operands(rules: DataFrame) -> DataFrame:
+    """The rules as `passes` takes them. An invalid pattern becomes null, which fails its rule and not the job."""
+
+    def compiles(pattern: Column) -> Column:
+        return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
+
+    anchored = F.format_string(whole("%s"), "regex_pattern")
+    pattern = F.when(compiles(F.col("regex_pattern")) & compiles(anchored), anchored)
+    return rules.withColumn("whole_pattern", pattern).drop("regex_pattern", "is_hidden")
 
 
-def _is_broken(rule: Column, found: Column) -> Column:
-    """Whether any value found, or else the rule's default, fails the rule. Null for an unreadable config."""
-    default = F.array(F.coalesce(rule["default_value"], rule["fixed_value"]))
-    texts = F.when(F.size(found) == 0, default).otherwise(found["text"])
-    return F.exists(texts, lambda text: ~passes(rule, text, parse_number(text)))
+def _fails_its_rule(value: Column) -> Column:
+    rule = F.col("rules")[value["path_no"]]
+    text = F.coalesce(value["text"], rule["default_value"], rule["fixed_value"])
+    return ~passes(rule, text, parse_number(text))

@@ -19,13 +19,12 @@ COST = "dbus_per_hour"
 
 def cost_by_center(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Clusters, their hourly cost and how many exceed their policy's cap, by environment and cost center."""
-    found = values_at(F.col("config"), F.lit([ENVIRONMENT, COST_CENTER, COST]))
-    env, center, cost = (F.get(F.col("found")[index], 0)["text"] for index in range(3))
-    clusters = current_specs(specs).withColumn("found", found).withColumns(
-        {"env": env, "cost_center": center, "cost": finite_or_null(parse_number(cost))}
-    )
+    texts = values_at(F.col("config"), F.lit([ENVIRONMENT, COST_CENTER, COST]))["text"]
+    env, cost_center, cost = (F.col("texts")[index] for index in range(3))
+    settings = {"env": env, "cost_center": cost_center, "cost": finite_or_null(parse_number(cost))}
+    clusters = current_specs(specs).select("cluster_id", "policy_name", texts.alias("texts")).withColumns(settings)
     caps = rules.where(F.col("attr_path") == COST).groupBy("policy_name").agg(F.min("max_value").alias("cap"))
-    capped = lookup_join(clusters.select("policy_name", "cluster_id", "env", "cost_center", "cost"), caps, ["policy_name"])
+    capped = lookup_join(clusters, caps, ["policy_name"])
     return capped.groupBy("env", "cost_center").agg(
         F.count("*").alias("clusters"),
         F.sum("cost").alias(COST),

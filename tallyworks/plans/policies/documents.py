@@ -69,6 +69,12 @@ def publish_rules(files: DataFrame, output_dir: str) -> RuleTable:
     )
 
 
+def rules_in_force(files: DataFrame) -> DataFrame:
+    """One document per policy as a table of central rules, to check cluster specs against."""
+    rules = _with_rules(files).select("policy_name", F.inline("rules"))
+    return rules.select(F.xxhash64("policy_name", "attr_path").alias("rule_id"), "*")
+
+
 def drift(files: DataFrame, central_rules: DataFrame) -> DataFrame:
     """The rules that each readable document has `added`, `removed` or `changed` against its central policy.
 

@@ -115,7 +115,7 @@ _MEANING = """(rule_type, fixed_value, list_sort(list_distinct(allowed_values)),
     min_value, max_value, default_value, is_optional) AS meaning"""
 
 POLICY_DRIFT = f"""
-    SELECT file_id, workspace_id, attr_path, CASE
+    SELECT DISTINCT file_id, workspace_id, attr_path, CASE
         WHEN central.meaning IS NULL THEN 'added' WHEN deployed.meaning IS NULL THEN 'removed'
         ELSE 'changed' END AS drift
     FROM (SELECT file_id, attr_path, {_MEANING} FROM ({DOCUMENT_RULES})) AS deployed

@@ -34,9 +34,9 @@ class DemandModel:
         """The effect of one unit of price and of one hour, and the intercept."""
         return raw_coefficients(self.model) if self.model else {}
 
-    def errors(self) -> DataFrame:
-        """RMSE and R2 for the `train` and the `test` rows."""
-        return error_report(self.predictions, LABEL, by=["split"])
+    def report(self) -> DataFrame:
+        """The coefficients, with RMSE and R2 for the `train` and for the `test` rows."""
+        return _with_coefficients(error_report(self.predictions, LABEL, by=["split"]), self.coefficients())
 
 
 def observations(sales: DataFrame) -> DataFrame:
@@ -57,12 +57,15 @@ def train_on_random_split(sales: DataFrame, seed: int = SPLIT_SEED, train_share:
 def evaluate_on_key_split(sales: DataFrame) -> DataFrame:
     """Fit on the items whose id ends in 0 to 7, and give the coefficients and errors for both splits."""
     holdout = fit_and_test(split_by_key(observations(sales), "item_id"), FEATURES, LABEL)
-    fitted = holdout.model.coefficients() if holdout.model else {}
-    names = {INTERCEPT: INTERCEPT, **{feature: f"coef_{feature}" for feature in FEATURES}}
-    terms = [F.lit(fitted.get(term)).cast("double").alias(name) for term, name in names.items()]
-    return holdout.errors.select("split", "row_count", *terms, "rmse", "r2")
+    return _with_coefficients(holdout.errors, holdout.model.coefficients() if holdout.model else {})
 
 
 def fit_by_country(sales: DataFrame, min_rows: int = MIN_COUNTRY_ROWS) -> DataFrame:
     """A separate fit for every country."""
     return fit_planes(observations(sales), FEATURES, LABEL, by=["country"], min_rows=min_rows)
+
+
+def _with_coefficients(errors: DataFrame, coefficients: dict[str, float]) -> DataFrame:
+    names = {INTERCEPT: INTERCEPT, **{feature: f"coef_{feature}" for feature in FEATURES}}
+    terms = [F.lit(coefficients.get(term)).cast("double").alias(name) for term, name in names.items()]
+    return errors.select("split", "row_count", *terms, "rmse", "r2")

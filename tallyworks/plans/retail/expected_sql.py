@@ -113,6 +113,12 @@ VIOLATION_COUNTS = " UNION ALL ".join(
     for name, test in _WELL_FORMED.items()
 )
 
+_FAILED_RULES = ", ".join(f"if(({test}) IS TRUE, NULL, '{name}')" for name, test in _WELL_FORMED.items())
+
+FAILING_SALES = f"""
+    SELECT *, [name FOR name IN [{_FAILED_RULES}] IF name IS NOT NULL] AS failed_rules
+    FROM retail_items WHERE len(failed_rules) > 0"""
+
 EXPORTED_SALES = """
     SELECT order_id, item_id, nullif(category, '') AS category, nullif(country, '') AS country,
         price, quantity, ts, ts::DATE AS ds

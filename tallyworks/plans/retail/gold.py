@@ -49,7 +49,7 @@ class DailyRevenue:
             rewrite_days(_daily_totals(items.where(is_among(DAY, days))), self._path, days)
 
     def _days_touched(self, old_version: int, new_version: int) -> set[dt.date | None]:
-        changes = self._silver.changes_between(old_version, new_version)
+        changes = self._silver.rewritten_between(old_version, new_version, [DAY])
         return distinct_days(changes.select(F.inline(F.array_compact(F.array("old", "new")))))
 
     def _last(self, event: str) -> int | None:

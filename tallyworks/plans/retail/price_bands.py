@@ -1,7 +1,9 @@
 """Sales by price band.
 
-A banding rule is any function from a price column to a label column. `price_band` is the built-in one;
-`tallyworks.functions.user_defined` makes one from a Python function of a value or of a batch of values.
+A banding rule is any function from a price column to a label column. `price_band` is the built-in one.
+For a rule that exists only as Python, wrap it with `label_per_value` or `label_per_batch`:
+
+    band_counts(sales, label_per_value(band_of_price))
 """
 
 from __future__ import annotations
@@ -26,6 +28,14 @@ def price_band(price: Column) -> Column:
     )
 
 
+def band_of_price(price: float | None) -> str:
+    """`price_band` for one value, as a starting point for a rule of one's own."""
+    if price is None:
+        return "unknown"
+    bands = (("high", HIGH_FROM), ("mid", MID_FROM))
+    return next((band for band, lowest in bands if price >= lowest), "low")
+
+
 def band_counts(sales: DataFrame, rule: Callable[[Column], Column] = price_band) -> DataFrame:
     """The number of sales in each band, in alphabetical order."""
     return _count_bands(sales, rule).orderBy("price_band")

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.functions.user_defined import label_per_value
 from tallyworks.operators.placement import spread
-from tallyworks.operators.rules import violation_counts
+from tallyworks.operators.rules import failing_rows, violation_counts
 from tallyworks.plans.retail import demand, departments, exports, price_bands, raw_files, reports, silver, streams
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.gold import DailyRevenue
@@ -20,6 +21,9 @@ from tallyworks.sources.tables import load_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.streaming.replay import in_any_order, replay_lines, replay_table
 
+# Names that point into scratch space are kept apart from those of real tables.
+_SCRATCH_DATABASE = "tallyworks_scratch"
+
 
 def revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each focus market's categories, ranked by the revenue of their enriched sales."""
@@ -77,6 +81,11 @@ def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_bands.band_counts(enrich(_sales(spark, data_dir)))
 
 
+def price_band_counts_python(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same counts, with the banding rule given as a plain Python function."""
+    return price_bands.band_counts(enrich(_sales(spark, data_dir)), label_per_value(price_bands.band_of_price))
+
+
 def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the sales of each category spread over price bands."""
     return price_bands.band_mix(_sales(spark, data_dir))
@@ -87,6 +96,11 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return violation_counts(_sales(spark, data_dir), SALE_RULES)
 
 
+def failing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sale that is not well-formed, with the rules it breaks."""
+    return failing_rows(_sales(spark, data_dir), SALE_RULES)
+
+
 def synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic stand-in for the sales, of the same size and end time, landed as CSV day folders."""
     size, newest = _sales(spark, data_dir).agg(F.count("*"), F.max("ts")).first()
@@ -124,7 +138,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched items, stored as a versioned table and read back by its name."""
-    name = TableName("retail", "sales_silver")
+    name = TableName(_SCRATCH_DATABASE, "sales_silver")
     name.create_database(spark, scratch_path(spark, "warehouse"))
     silver.load(silver.silver_table(spark, scratch_path(spark, "silver"), name), _sales(spark, data_dir))
     return spark.table(str(name)).select(*silver.ENRICHED_COLUMNS)
@@ -184,7 +198,7 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked revenue before and after corrections, by way of CSV files and a named, versioned table."""
     base_path = scratch_path(spark, "retail")
-    return run_retail_job(_sales(spark, data_dir), _corrections(spark, data_dir), base_path).report
+    return run_retail_job(_sales(spark, data_dir), _corrections(spark, data_dir), base_path, _SCRATCH_DATABASE).report
 
 
 def quantity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,6 +216,11 @@ def quantity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.train_on_random_split(enrich(_sales(spark, data_dir))).predictions
 
 
+def quantity_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coefficients of the model behind those predictions, with its training and test errors."""
+    return demand.train_on_random_split(enrich(_sales(spark, data_dir))).report()
+
+
 def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales of the raw files, picked up as they land in a watched folder."""
     with replay_lines(data_lines(_lines(spark, data_dir)), ",".join(SALE_COLUMNS), in_any_order()) as replay:

@@ -11,12 +11,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.delimited import is_well_quoted, split_record, unquote
-from tallyworks.functions.parsing import parse_columns
-from tallyworks.operators.placement import with_column_once
+from tallyworks.functions.delimited import is_well_quoted
 from tallyworks.plans.retail.reports import highest_revenue_first, ranked_categories
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
-from tallyworks.sources.csv_files import read_raw_csv
+from tallyworks.sources.csv_files import parse_csv_lines, read_raw_csv
 from tallyworks.sources.daily import DAY, day_of_file, publish_daily
 from tallyworks.sources.lines import data_lines
 from tallyworks.sources.outputs import publish
@@ -43,9 +41,7 @@ def read_sales_files(spark: SparkSession, csv_dir: str) -> DataFrame:
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:
     """The data lines of a line table, each with its typed sale and its raw `fields`."""
-    records = with_column_once(data_lines(lines), "fields", split_record(F.col("line")))
-    texts = records.withColumns({name: unquote(F.get("fields", at)) for at, name in enumerate(SALE_COLUMNS)})
-    return parse_columns(texts, SALE_SCHEMA)
+    return parse_csv_lines(data_lines(lines), SALE_SCHEMA)
 
 
 def ingest(raw_sales: DataFrame, table_dir: str) -> DataFrame:

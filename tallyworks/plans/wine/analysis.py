@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.functions.stats import correlation_sql
@@ -59,9 +59,9 @@ def numbered_shortlist(samples: DataFrame) -> DataFrame:
     return number_rows(ask(samples, CITRIC_SHORTLIST), [F.desc_nulls_last("quality"), F.asc("sample_id")])
 
 
-def publish_report(spark: SparkSession, report_dir: str) -> DataFrame:
-    """Store the answer to each statement over the current `wine_data`, and sum the stored answers up."""
-    stored = {name: publish(spark.sql(sql), f"{report_dir}/{name}") for name, sql in STATEMENTS.items()}
+def publish_report(samples: DataFrame, report_dir: str) -> DataFrame:
+    """Store the answer to each statement, and sum the stored answers up in one row."""
+    stored = {name: publish(ask(samples, sql), f"{report_dir}/{name}") for name, sql in STATEMENTS.items()}
     figures = [
         stored["summary"],
         stored["correlation"].drop("pairs"),

@@ -78,11 +78,13 @@ _PARSED_MEASURES = ", ".join(
     for at, name in enumerate(_MEASURES, 1)
 )
 
-PARSED_LAB_FILES = f"""
-    SELECT {_PARSED_MEASURES},
+PARSED_LAB_LINES = f"""
+    SELECT line_id, {_PARSED_MEASURES},
         CASE WHEN regexp_full_match(cells[12], '[+-]?[0-9]+') THEN try_cast(cells[12] AS INT) END AS quality
     FROM ({_LAB_CELLS}) WHERE line_no <> 1 AND line <> ''"""
 
+PARSED_LAB_FILES = f"SELECT * EXCLUDE (line_id) FROM ({PARSED_LAB_LINES})"
+
 LAB_FILE_REPORT = f"""
     SELECT {_SUMMARY}, {_correlation("alcohol", "quality")} AS alcohol_quality_corr,
         count(DISTINCT [{_ALCOHOL_BIN}]) AS alcohol_bins, count(*) FILTER ({_SHORTLISTED}) AS shortlist_rows

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyworks.functions.parsing import INTEGER, NUMBER_OR_NAN, parse_columns, whole
-from tallyworks.operators.placement import with_column_once
 from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.placement import with_column_once
 from tallyworks.plans.wine.samples import LABEL
 from tallyworks.sources.lines import data_lines, header_lines
 from tallyworks.sources.outputs import publish
@@ -41,27 +41,29 @@ _SEPARATOR = ";"
 _TYPE_LADDER = ["int", "bigint", "double", "string"]
 
 
-def parse_lab_files(lines: DataFrame) -> DataFrame:
-    """One typed row per data line, with its `line_id`, in the columns that the most common header names.
+def parse_lab_files(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """One typed row per data line, in the columns that the most common header names, after those to `keep`.
 
-    A file with another header is matched to those columns by name.
+    A file whose header puts any of those columns in another place is read by its own header.
     """
     headers = _headers(lines)
     layouts = headers.groupBy("names").count().orderBy(F.desc("count"), "names").take(2)
-    columns = layouts[0].names if layouts else USUAL_COLUMNS
-    if len(layouts) < 2:
-        return parse_lab_lines(lines, columns)
-    records = lookup_join(data_lines(lines), headers.where(F.col("names") != F.lit(columns)), ["file_name"])
-    positions = {
-        name: F.coalesce(F.array_position("names", name).cast("int") - 1, F.lit(usual))
-        for usual, name in enumerate(columns)
-    }
-    return _typed(records, positions)
-
-
-def parse_lab_lines(lines: DataFrame, columns: Sequence[str] = USUAL_COLUMNS) -> DataFrame:
+    columns = next((layout.names for layout in layouts if LABEL in layout.names), list(USUAL_COLUMNS))
+    if all(layout.names == columns for layout in layouts):
+        return parse_lab_lines(lines, columns, keep)
+
+    usual = F.lit(columns)
+    is_moved = F.exists("names", lambda name: ~F.array_position(usual, name).isin(0, F.array_position("names", name)))
+    records = lookup_join(data_lines(lines), headers.where(is_moved), ["file_name"])
+    positions = {name: F.array_position(F.coalesce("names", usual), name).cast("int") - 1 for name in columns}
+    return _typed(records, positions, keep)
+
+
+def parse_lab_lines(
+    lines: DataFrame, columns: Sequence[str] = USUAL_COLUMNS, keep: Sequence[str] = ("line_id",)
+) -> DataFrame:
     """As `parse_lab_files`, for a table or a stream whose columns are known beforehand."""
-    return _typed(data_lines(lines), {name: F.lit(position) for position, name in enumerate(columns)})
+    return _typed(data_lines(lines), {name: F.lit(position) for position, name in enumerate(columns)}, keep)
 
 
 def lab_schema(columns: Sequence[str] = USUAL_COLUMNS) -> T.StructType:
@@ -73,7 +75,7 @@ def lab_schema(columns: Sequence[str] = USUAL_COLUMNS) -> T.StructType:
 
 def ingest(lines: DataFrame, table_dir: str) -> DataFrame:
     """Store the typed rows, make them queryable as `wine_data`, and return them."""
-    stored = publish(parse_lab_files(lines).drop("line_id"), table_dir)
+    stored = publish(parse_lab_files(lines, keep=()), table_dir)
     stored.createOrReplaceTempView(WINE_VIEW)
     return stored
 
@@ -107,10 +109,10 @@ def _headers(lines: DataFrame) -> DataFrame:
     return header_lines(lines).groupBy("file_name").agg(F.min(names).alias("names"))
 
 
-def _typed(records: DataFrame, positions: dict[str, Column]) -> DataFrame:
+def _typed(records: DataFrame, positions: dict[str, Column], keep: Sequence[str]) -> DataFrame:
     cells = {name: F.get("cells", position) for name, position in positions.items()}
     typed = parse_columns(records.withColumn("cells", _cells()).withColumns(cells), lab_schema(list(positions)))
-    return with_column_once(typed, "sample", F.struct(*positions)).select("line_id", "sample.*")
+    return with_column_once(typed, "sample", F.struct(*positions)).select(*keep, "sample.*")
 
 
 def _type_rung(cell: Column) -> Column:

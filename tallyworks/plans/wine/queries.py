@@ -132,8 +132,7 @@ def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up the four stored analyses of the raw lab files."""
-    csv_ingest(spark, data_dir)
-    return analysis.publish_report(spark, scratch_path(spark, "wine-report"))
+    return analysis.publish_report(csv_ingest(spark, data_dir), scratch_path(spark, "wine-report"))
 
 
 def quality_training(spark: SparkSession, data_dir: str) -> DataFrame:

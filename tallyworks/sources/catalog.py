@@ -19,6 +19,12 @@ class TableName:
     table: str
     catalog: str | None = None
 
+    @classmethod
+    def parse(cls, dotted: str) -> TableName:
+        """From `database.table` or `catalog.database.table`."""
+        *catalog, database, table = dotted.split(".", 2)
+        return cls(database, table, *catalog)
+
     def __str__(self) -> str:
         return f"{self._database}.{quoted(self.table)}"
 

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.functions.delimited import split_record, unquote
 from tallyworks.functions.parsing import parse_columns
+from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.daily import DAY
 from tallyworks.sources.outputs import gathered_by, replacing
 
-# RFC 4180: a quote is escaped by doubling it, and spaces belong to the field.
-_RFC_4180 = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
+_UNTRIMMED = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# A quote is escaped by doubling it. Without the second option, Spark would take NUL for an escape and drop it.
+_RFC_4180 = {**_UNTRIMMED, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+# One unquoted column per line. Unlike the text format, this knows that each file has a header.
+WHOLE_LINES = {**_UNTRIMMED, "sep": "\r", "comment": "\r", "quote": "\0", "escape": "\0", "escapeQuotes": "false"}
 # Spark's default format drops microseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A file whose records may span lines is read by a single task, so files are kept to this many rows.
@@ -53,12 +53,22 @@ def read_daily_csv(spark: SparkSession, path: str, schema: T.StructType) -> Data
 def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, streaming: bool = False) -> DataFrame:
     """Read files of one record per line that may be damaged, adding each row's `file_name`.
 
-    Fields are read as text and converted one by one, so a bad field is null and its neighbours survive.
+    Spark's own parsing will not do for these: even in permissive mode it fails on a line with too many fields.
     """
-    as_text = T.StructType([T.StructField(name, T.StringType()) for name in schema.names])
     reader = spark.readStream if streaming else spark.read
-    fields = reader.schema(as_text).options(**_RFC_4180, recursiveFileLookup="true").csv(path)
-    return parse_columns(fields.withColumn("file_name", F.col("_metadata.file_path")), schema)
+    lines = reader.schema("line string").options(**WHOLE_LINES, recursiveFileLookup="true").csv(path)
+    records = parse_csv_lines(lines.withColumn("file_name", F.col("_metadata.file_path")), schema)
+    return records.select(*schema.names, "file_name")
+
+
+def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add the raw `fields` of each RFC 4180 `line`, and the typed columns of the schema.
+
+    A bad or missing field is null and leaves its neighbours intact. Extra fields are ignored.
+    """
+    records = with_column_once(lines, "fields", split_record(F.col("line")))
+    texts = {name: unquote(F.get("fields", position)) for position, name in enumerate(schema.names)}
+    return parse_columns(records.withColumns(texts), schema)
 
 
 def read_inferred_csv(spark: SparkSession, path: str, separator: str = ",") -> DataFrame:

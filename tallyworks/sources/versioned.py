@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.operators.joins import join_on
-from tallyworks.operators.upsert import latest_per_key
+from tallyworks.operators.upsert import HAD_RIVALS, IS_NEW, match_changes
 from tallyworks.sources.catalog import TableName, quoted
 from tallyworks.sources.files import Location, unique_name
 
@@ -130,10 +130,12 @@ class VersionedTable:
         return self._rows(self.describe(version))
 
     def changes_between(self, old_version: int, new_version: int) -> DataFrame:
-        """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent.
+        """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent."""
+        rewritten = self.rewritten_between(old_version, new_version, self.describe(new_version).columns)
+        return rewritten.where(~F.col("old").eqNullSafe(F.col("new")))
 
-        Only the keys in folders that the two versions do not share are compared.
-        """
+    def rewritten_between(self, old_version: int, new_version: int, columns: Sequence[str]) -> DataFrame:
+        """As `changes_between`, but reading only some columns, and so including rows replaced by equal ones."""
         old, new = self.describe(old_version), self.describe(new_version)
         rows = self._scan({*old.folders, *new.folders}, new)
         if old.folders[0] == new.folders[0]:
@@ -141,11 +143,10 @@ class VersionedTable:
             rows = join_on(rows, touched, self.keys, "left_semi")
 
         def row_in(entry: Version) -> Column:
-            age = F.when(F.col(_WRITTEN_IN).isin([folder.written_in for folder in entry.folders]), F.col(_WRITTEN_IN))
-            return F.max_by(F.struct(*new.columns), age)
+            belongs = F.col(_WRITTEN_IN).isin([folder.written_in for folder in entry.folders])
+            return F.max_by(F.struct(*columns), F.when(belongs, F.col(_WRITTEN_IN)))
 
-        paired = rows.groupBy(*self.keys).agg(row_in(old).alias("old"), row_in(new).alias("new"))
-        return paired.where(~F.col("old").eqNullSafe(F.col("new")))
+        return rows.groupBy(*self.keys).agg(row_in(old).alias("old"), row_in(new).alias("new"))
 
     def overwrite(self, rows: DataFrame, batch_no: int | None = None) -> Version:
         """Add a version that holds exactly `rows`, which must have one row per key."""
@@ -161,22 +162,20 @@ class VersionedTable:
         """
         current = self.describe()
         self._check_columns(source.drop(*set(order) - set(current.columns)), current)
-        stored_keys = self._scan(current.folders, current).select(*self.keys)
-        matches = join_on(stored_keys, source.select(*self.keys).distinct(), self.keys, "left_semi")
-        offers = source.withColumn("_offered", F.lit(True)).unionByName(matches, allowMissingColumns=True)
-        winners = latest_per_key(offers, self.keys, ["_offered", *order], _offers=F.count("_offered"), _rows=F.count("*"))
-
+        winners = match_changes(source, self._scan(current.folders, current), self.keys, order)
         tally = Observation()
-        counted = winners.observe(tally, F.expr("count_if(_rows = _offers) AS new"), F.expr("count_if(_offers > 1) AS tied"))
+        counted = winners.observe(tally, F.count_if(IS_NEW).alias("new"), F.count_if(HAD_RIVALS).alias("contested"))
         changes = self._store(counted.select(*current.columns), current.version + 1)
-        if tally.get["tied"] and not order:
-            raise DuplicateKeys(f"{tally.get['tied']} values of {self.keys} come more than once in the merge source")
-        inserted = tally.get["new"]
-        row_count = None if current.row_count is None else current.row_count + inserted
-        entry = self._with_changes(current, changes, "MERGE", batch_no)
-        return self._commit(
-            replace(entry, row_count=row_count, rows_inserted=inserted, rows_updated=changes.rows - inserted)
+        inserted, contested = tally.get["new"], tally.get["contested"]
+        if contested and not order:
+            raise DuplicateKeys(f"{contested} values of {self.keys} come more than once in the merge source")
+        entry = replace(
+            self._with_changes(current, changes, "MERGE", batch_no),
+            row_count=None if current.row_count is None else current.row_count + inserted,
+            rows_inserted=inserted,
+            rows_updated=changes.rows - inserted,
         )
+        return self._commit(entry)
 
     def put(self, rows: DataFrame, batch_no: int | None = None) -> Version:
         """As `merge`, for rows known to have distinct keys. It counts nothing, so the table is not read at all."""

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timestamps import to_instant
+from tallyworks.sources.csv_files import WHOLE_LINES
 from tallyworks.sources.files import Location
 from tallyworks.sources.scratch import scratch_folder
 from tallyworks.streaming.jobs import StreamJob
@@ -78,16 +79,5 @@ def replay_table(rows: DataFrame, delivery: Column, **write_options: str) -> Ite
 @contextmanager
 def replay_lines(lines: DataFrame, header: str, delivery: Column) -> Iterator[Replay]:
     """Stage the `line` column as text files that each begin with `header`."""
-    # A one-column CSV without quoting or trimming is the only writer that puts a header on every file.
-    verbatim = {
-        "format": "csv",
-        "header": "true",
-        "sep": "\r",
-        "escapeQuotes": "false",
-        "quote": "\0",
-        "comment": "\r",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    with replay_table(lines.select(F.col("line").alias(header)), delivery, **verbatim) as replay:
+    with replay_table(lines.select(F.col("line").alias(header)), delivery, format="csv", **WHOLE_LINES) as replay:
         yield replay

@@ -6,6 +6,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyworks.session import build_session
+from tallyworks.sources.tables import SCHEMAS
+from tests.odd_tables import odd_tables
+from tests.support import data_dir, write_parquet
 
 
 @pytest.fixture(scope="session")
@@ -20,3 +23,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session("tallyworks-tests", "local[*]", settings, log_level="ERROR")
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    """Input tables of realistic content."""
+    return data_dir("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Small input tables in which nearly every row has something wrong with it."""
+    folder = tmp_path_factory.mktemp("odd")
+    for name, rows in odd_tables().items():
+        write_parquet(folder / f"{name}.parquet", name, rows)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Input tables without rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for name in SCHEMAS:
+        write_parquet(folder / f"{name}.parquet", name, [])
+    return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "odd_dir"])
+def filled_dir(request: pytest.FixtureRequest) -> str:
+    return request.getfixturevalue(request.param)

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
-from collections.abc import Iterable, Sequence
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tallyworks.sources.tables import SCHEMAS, literal_table
 
@@ -33,6 +38,47 @@ def table(spark: SparkSession, name: str, rows: Iterable[Sequence]) -> DataFrame
     return literal_table(spark, rows, SCHEMAS[name])
 
 
+def sale(item_id: int | None, **fields) -> tuple:
+    """A row of retail_items that is an enriched sale unless the fields say otherwise."""
+    usual = {"order_id": 1, "category": "Books", "country": "US", "price": 60.0, "quantity": 1, "ts": at()}
+    return (item_id, *{**usual, **fields}.values())
+
+
+def correction(update_id: int, batch_no: int, item_id: int | None, made: int = 0, **fields) -> tuple:
+    """A row of retail_updates, made the given number of seconds into 30 March."""
+    return (update_id, batch_no, at(30, seconds=made), *sale(item_id, **fields))
+
+
+def line_rows(files: dict[str, Sequence[str]]) -> list[tuple]:
+    """The rows of a line table for the given files."""
+    lines = [(name, line_no, line) for name, texts in files.items() for line_no, line in enumerate(texts, 1)]
+    return [(line_id, *line) for line_id, line in enumerate(lines)]
+
+
+def write_parquet(path: Path, name: str, rows: Iterable[Sequence]) -> str:
+    """Write rows with the schema of an input table as one file. This needs an active session."""
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema), path)
+    return str(path)
+
+
+@contextlib.contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def plan_of(frame: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain("formatted")
+    return text.getvalue()
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -43,7 +89,7 @@ def write_files(folder: Path, files: dict[str, str]) -> str:
 def rows_of(frame: DataFrame | pa.Table) -> list[tuple]:
     """The rows as plain tuples, in the order delivered."""
     arrow = frame.toArrow() if isinstance(frame, DataFrame) else frame
-    return list(zip(*(column.to_pylist() for column in arrow.columns)))
+    return list(zip(*(column.to_pylist() for column in arrow.columns), strict=True))
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, tolerance: float = 1e-9) -> None:
@@ -51,12 +97,21 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     left, right = (
         sorted(rows_of(side) if isinstance(side, DataFrame) else side, key=_sort_key) for side in (actual, expected)
     )
-    for found, wanted in zip(left, right):
+    for found, wanted in zip(left, right, strict=False):
         assert len(found) == len(wanted), f"{found} != {wanted}"
-        assert all(_same(a, b, tolerance) for a, b in zip(found, wanted)), f"{found} != {wanted}"
+        assert all(_same(a, b, tolerance) for a, b in zip(found, wanted, strict=True)), f"{found} != {wanted}"
     assert len(left) == len(right), f"{len(left)} rows instead of {len(right)}"
 
 
+def assert_near_rank(estimates: list[float], quantiles: list[float], values: list[float], error: float) -> None:
+    """The estimates ascend, and each is one of the values at a position within `error` of its quantile."""
+    assert estimates == sorted(estimates)
+    values, slack = sorted(values), error * len(values) + 1
+    for estimate, quantile in zip(estimates, quantiles, strict=True):
+        positions = range(bisect_left(values, estimate) + 1, bisect_right(values, estimate) + 1)
+        assert any(abs(position - quantile * len(values)) <= slack for position in positions), (estimate, quantile)
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """The frame has the names, types and rows that DuckDB gives for the SQL over the folder's tables."""
     expected = run_sql(sql, folder)
@@ -69,7 +124,7 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         for name in SCHEMAS:
             path = Path(folder, f"{name}.parquet")
             if path.exists():
-                connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+                connection.read_parquet(str(path)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
 
