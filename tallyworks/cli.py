@@ -7,6 +7,7 @@ import inspect
 from collections.abc import Callable, Sequence
 
 from tallyworks import commands
+from tallyworks.errors import Refusal
 from tallyworks.plans.registry import public_functions, summary_of
 from tallyworks.session import build_session
 
@@ -15,9 +16,11 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one command and show the first rows of its result."""
     arguments = vars(_parser().parse_args(argv))
     command, show = arguments.pop("command"), arguments.pop("show")
-    settings = dict(setting.split("=", 1) for setting in arguments.pop("conf"))
-    spark = build_session(master=arguments.pop("master"), settings=settings)
-    result = command(spark, **arguments)
+    spark = build_session(master=arguments.pop("master"), settings=dict(arguments.pop("conf")))
+    try:
+        result = command(spark, **arguments)
+    except Refusal as refusal:
+        raise SystemExit(f"tallyworks: {refusal}") from refusal
     if result is not None:
         result.show(show, truncate=False)
 
@@ -25,7 +28,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyworks")
     parser.add_argument("--master", help="the Spark master; by default that of spark-submit, else this machine")
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, help="a Spark setting, as KEY=VALUE")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to show")
     choices = parser.add_subparsers(required=True, metavar="COMMAND")
     for name, command in public_functions(commands).items():
@@ -34,6 +37,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text}")
+    return key, value
+
+
 def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     parser.set_defaults(command=command)
     _session, *parameters = inspect.signature(command, eval_str=True).parameters.values()

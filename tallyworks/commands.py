@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import InvalidName
 from tallyworks.ml.pipelines import load_model
 from tallyworks.plans.policies import compliance, documents
 from tallyworks.plans.registry import all_queries, summary_of
@@ -36,7 +37,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
     """Run one of the listed queries, and store its result as Parquet if an output is given."""
     known = all_queries()
     if name not in known:
-        raise SystemExit(f"there is no query {name}; the `queries` command lists them")
+        raise InvalidName(f"there is no query {name}; the `queries` command lists them")
     result = known[name](spark, data_dir)
     if explain:
         result.explain("formatted")

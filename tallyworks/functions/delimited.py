@@ -17,14 +17,12 @@ def is_well_quoted(line: Column) -> Column:
 
 
 def split_record(line: Column) -> Column:
-    """The fields of a comma-separated line with their quotes still on, trailing empty ones included."""
-    field_and_comma = F.lit(rf"\G({_QUOTED}|[^,]*+),")
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), field_and_comma)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    """The unquoted fields of a comma-separated line, trailing empty ones included."""
+    as_written = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_QUOTED}|[^,]*+),"))
+    return F.when(line.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of one field of `split_record`."""
+def _unquote(field: Column) -> Column:
     inner = field.substr(F.lit(2), F.length(field) - 2)
     is_quoted = field.startswith('"') & field.endswith('"')
     return F.when(is_quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -59,6 +59,7 @@ def standardize(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def features_of(model: PipelineModel) -> list[str]:
+    """The columns that the model reads, in the order it was fitted with."""
     return model.stages[0].getInputCols()
 
 
@@ -82,9 +83,10 @@ def error_report(predictions: DataFrame, label: str, by: Sequence[str] = ()) ->
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
     """Save the feature order, scaling and coefficients together, in place of an earlier model."""
-    with replacing(spark, path):
+    with replacing(spark, path, "model"):
         model.write().overwrite().save(path)
 
 
 def load_model(path: str) -> PipelineModel:
+    """A model that `save_model` wrote, read by the active session."""
     return PipelineModel.load(path)

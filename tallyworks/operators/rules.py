@@ -15,8 +15,10 @@ where the rule is optional or forbidden.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -109,11 +111,16 @@ def fill_defaults(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     )
 
 
+def passing_rows(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
+    """The rows that obey every rule, with defaults filled in."""
+    return fill_defaults(table.where(~reduce(operator.or_, _failures(table, rules).values())), rules)
+
+
 def failing_rows(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:
     """The rows that break any rule, unchanged, with the names of those rules' columns in `failed_rules`."""
     failures = _failures(table, rules)
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in failures.items())))
-    return table.where(F.greatest(F.lit(False), *failures.values())).withColumn("failed_rules", failed)
+    return table.where(reduce(operator.or_, failures.values())).withColumn("failed_rules", failed)
 
 
 def violation_counts(table: DataFrame, rules: Mapping[str, Rule]) -> DataFrame:

@@ -33,10 +33,12 @@ def split_by_key(rows: DataFrame, key: str, train_tenths: int = 8, folds: int =
 
 
 def training_rows(rows: DataFrame) -> DataFrame:
+    """The rows of a split table that a model may learn from."""
     return rows.where(F.col("split") == TRAIN)
 
 
 def held_out_rows(rows: DataFrame) -> DataFrame:
+    """The rows of a split table that are kept for testing."""
     return rows.where(F.col("split") == TEST)
 
 

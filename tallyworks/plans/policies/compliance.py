@@ -101,7 +101,7 @@ def forbidden_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
     return given.selectExpr("spec_id", "cluster_id", "rule_id", "path AS found_path", "text AS found_value")
 
 
-def compliance_job(specs: DataFrame, rules: DataFrame, folder: str) -> UpsertJob:
+def compliance_job(specs: DataFrame, folder: str, rules: DataFrame) -> UpsertJob:
     """Keep the verdict on each cluster's latest submission from a stream of specs in any order.
 
     The stream's state holds each cluster's latest spec, and a trigger judges only the clusters it heard from.

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.operators.placement import spread
 from tallyworks.plans.policies import compliance, costs, documents
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
-from tallyworks.streaming.replay import in_any_order, replay_table
+from tallyworks.streaming.replay import run_over_table
 
 
 def policy_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,10 +41,8 @@ def cost_by_center(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compliance_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster's current verdict, kept up over a stream of submissions."""
-    with replay_table(load_table(spark, data_dir, "cluster_specs"), in_any_order()) as replay:
-        job = compliance.compliance_job(replay.stream, _rules(spark, data_dir), scratch_path(spark, "verdicts"))
-        replay.feed(job)
-    return job.read()
+    make_job = partial(compliance.compliance_job, rules=_rules(spark, data_dir))
+    return run_over_table(spark, data_dir, "cluster_specs", make_job)
 
 
 def file_rules(spark: SparkSession, data_dir: str) -> DataFrame:

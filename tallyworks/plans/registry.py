@@ -33,4 +33,5 @@ def public_functions(module: ModuleType) -> dict[str, Callable]:
 
 
 def summary_of(function: Callable) -> str:
+    """The first line of the docstring."""
     return inspect.getdoc(function).partition("\n")[0]

@@ -119,6 +119,10 @@ FAILING_SALES = f"""
     SELECT *, [name FOR name IN [{_FAILED_RULES}] IF name IS NOT NULL] AS failed_rules
     FROM retail_items WHERE len(failed_rules) > 0"""
 
+PASSING_SALES = f"""
+    SELECT * REPLACE (coalesce(quantity, 1) AS quantity)
+    FROM retail_items WHERE {" AND ".join(f"({test})" for test in _WELL_FORMED.values())}"""
+
 EXPORTED_SALES = """
     SELECT order_id, item_id, nullif(category, '') AS category, nullif(country, '') AS country,
         price, quantity, ts, ts::DATE AS ds

@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.user_defined import label_per_value
 from tallyworks.operators.placement import spread
-from tallyworks.operators.rules import failing_rows, violation_counts
+from tallyworks.operators.rules import failing_rows, passing_rows, violation_counts
 from tallyworks.plans.retail import demand, departments, exports, price_bands, raw_files, reports, silver, streams
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.gold import DailyRevenue
 from tallyworks.plans.retail.quality import SALE_RULES
 from tallyworks.plans.retail.sales import SALE_COLUMNS, enrich, with_revenue
 from tallyworks.plans.retail.synthetic import land_synthetic_sales
-from tallyworks.sources.catalog import TableName
 from tallyworks.sources.lines import data_lines
-from tallyworks.sources.scratch import scratch_path
+from tallyworks.sources.scratch import scratch_path, scratch_table_name
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.versioned import VersionedTable
-from tallyworks.streaming.replay import in_any_order, replay_lines, replay_table
-
-# Names that point into scratch space are kept apart from those of real tables.
-_SCRATCH_DATABASE = "tallyworks_scratch"
+from tallyworks.streaming.replay import in_any_order, replay_lines, replay_table, run_over_table
 
 
 def revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,6 +97,11 @@ def failing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing_rows(_sales(spark, data_dir), SALE_RULES)
 
 
+def passing_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The well-formed sales, with the default quantity where none was recorded."""
+    return passing_rows(_sales(spark, data_dir), SALE_RULES)
+
+
 def synthetic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic stand-in for the sales, of the same size and end time, landed as CSV day folders."""
     size, newest = _sales(spark, data_dir).agg(F.count("*"), F.max("ts")).first()
@@ -138,8 +139,7 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched items, stored as a versioned table and read back by its name."""
-    name = TableName(_SCRATCH_DATABASE, "sales_silver")
-    name.create_database(spark, scratch_path(spark, "warehouse"))
+    name = scratch_table_name(spark, "sales")
     silver.load(silver.silver_table(spark, scratch_path(spark, "silver"), name), _sales(spark, data_dir))
     return spark.table(str(name)).select(*silver.ENRICHED_COLUMNS)
 
@@ -197,8 +197,9 @@ def gold_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked revenue before and after corrections, by way of CSV files and a named, versioned table."""
-    base_path = scratch_path(spark, "retail")
-    return run_retail_job(_sales(spark, data_dir), _corrections(spark, data_dir), base_path, _SCRATCH_DATABASE).report
+    base_path, name = scratch_path(spark, "retail"), scratch_table_name(spark, "sales")
+    run = run_retail_job(_sales(spark, data_dir), _corrections(spark, data_dir), base_path, name.database, name.table)
+    return run.report
 
 
 def quantity_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -231,16 +232,13 @@ def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue per country and category, kept current over a stream of sales."""
-    with replay_table(_sales(spark, data_dir), in_any_order()) as replay:
-        job = streams.revenue_job(replay.stream, scratch_path(spark, "live-revenue"))
-        replay.feed(job)
-    return job.read()
+    return run_over_table(spark, data_dir, "retail_items", streams.revenue_job)
 
 
 def upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched items after a stream of corrections, each holding its newest one."""
     with replay_table(_corrections(spark, data_dir), F.col("batch_no")) as replay:
-        job = streams.corrections_job(_sales(spark, data_dir), replay.stream, scratch_path(spark, "live-items"))
+        job = streams.corrections_job(replay.stream, scratch_path(spark, "live-items"), _sales(spark, data_dir))
         replay.feed(job)
     return job.read()
 

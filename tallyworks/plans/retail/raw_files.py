@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.errors import RejectedLines
 from tallyworks.functions.delimited import is_well_quoted
 from tallyworks.plans.retail.reports import highest_revenue_first, ranked_categories
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
@@ -22,10 +23,6 @@ from tallyworks.sources.outputs import publish
 _SOUND = "sound"
 
 
-class RejectedLines(ValueError):
-    """A strict load met a line that does not fit the schema."""
-
-
 @dataclass(frozen=True)
 class CheckedLoad:
     """The typed rows of the sound lines, and the other lines with their raw text and what is wrong."""
@@ -74,15 +71,15 @@ def load_checked(lines: DataFrame, output_dir: str, strict: bool = False) -> Che
 
 def _judge(parsed: DataFrame) -> DataFrame:
     unreadable = [
-        F.when(F.col(name).isNull() & ~F.get("fields", at).isin("", '""'), name)
-        for at, name in enumerate(SALE_COLUMNS)
+        F.when(F.col(name).isNull() & (F.get("fields", position) != ""), name)
+        for position, name in enumerate(SALE_COLUMNS)
     ]
     reason = (
         F.when(~is_well_quoted(F.col("line")), "bad_quoting")
         .when(F.size("fields") != len(SALE_COLUMNS), "field_count")
-        .when(F.coalesce(*unreadable).isNotNull(), "bad_value")
+        .when(F.col("first_unreadable").isNotNull(), "bad_value")
         .otherwise(_SOUND)
     )
-    bad_column = F.when(F.col("reason") == "bad_value", F.coalesce(*unreadable)).alias("bad_column")
-    judged = parsed.withColumn("reason", reason)
+    judged = parsed.withColumn("first_unreadable", F.coalesce(*unreadable)).withColumn("reason", reason)
+    bad_column = F.when(F.col("reason") == "bad_value", F.col("first_unreadable")).alias("bad_column")
     return judged.select("line_id", "file_name", "line_no", "reason", bad_column, "line", *SALE_COLUMNS)

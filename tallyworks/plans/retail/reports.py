@@ -36,6 +36,7 @@ _REVENUE_BAND = 100.0
 
 
 def units_and_revenue() -> list[Column]:
+    """The two sums that every report has. Each is null if it has nothing to add up."""
     return [F.sum("quantity").alias("units"), rounded_total("revenue").alias("revenue")]
 
 
@@ -51,6 +52,7 @@ def ranked_categories(sales: DataFrame, *within: str) -> DataFrame:
 
 
 def highest_revenue_first(report: DataFrame) -> DataFrame:
+    """A category report in the order it is read in."""
     return report.orderBy(F.desc_nulls_last("revenue"), "country", "category")
 
 

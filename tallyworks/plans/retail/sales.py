@@ -36,10 +36,12 @@ def with_revenue(sales: DataFrame) -> DataFrame:
 
 
 def with_hour(sales: DataFrame) -> DataFrame:
+    """Add `hour`, from 0 to 23."""
     return sales.withColumn("hour", F.hour("ts"))
 
 
 def with_day(sales: DataFrame) -> DataFrame:
+    """Add `ds`, the date of the sale."""
     return sales.withColumn(DAY, F.col("ts").cast("date"))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ConflictingKeys
 from tallyworks.operators.upsert import latest_per_key
 from tallyworks.plans.retail.sales import SALE_COLUMNS, enrich, with_day
 from tallyworks.sources.catalog import TableName
@@ -24,10 +25,6 @@ ENRICHED_COLUMNS = (*SALE_COLUMNS, "revenue", "hour")
 DELIVERY_ORDER = ["batch_no", "changed_at", "update_id"]
 
 
-class ConflictingCorrections(ValueError):
-    """A strict merge met a batch with a null or repeated item_id."""
-
-
 def silver_table(spark: SparkSession, path: str, name: TableName | None = None) -> VersionedTable:
     """The table at `path`. It holds `ENRICHED_COLUMNS` and `ds`, by which its files are sorted."""
     return VersionedTable(spark, path, KEY, name, sort_by=[DAY])
@@ -60,7 +57,7 @@ def merge(table: VersionedTable, corrections: DataFrame, batch_no: int | None =
     With `strict`, corrections that have `key_conflicts` are refused and the table stays as it was.
     """
     if strict and (conflict := key_conflicts(corrections).first()):
-        raise ConflictingCorrections(f"{conflict.problem}: item {conflict.item_id}, batch {conflict.batch_no}")
+        raise ConflictingKeys(f"{conflict.problem}: item {conflict.item_id}, batch {conflict.batch_no}")
     changes = applicable(corrections).select(*ENRICHED_COLUMNS, *DELIVERY_ORDER)
     return table.merge(with_day(changes), DELIVERY_ORDER, batch_no)
 
@@ -91,7 +88,10 @@ def merge_batches(
 
 
 def undo_last_version(table: VersionedTable) -> Version:
-    """Make the content before the newest version current again. The undone version stays readable."""
+    """Make the content before the newest version current again.
+
+    The undone version stays readable, and its batch counts as waiting, so a repaired one can be merged.
+    """
     return table.restore(table.versions()[-2:][0])
 
 

@@ -40,7 +40,7 @@ def revenue_job(sales: DataFrame, folder: str) -> UpsertJob:
     return UpsertJob(totals, folder, _GROUP)
 
 
-def corrections_job(sales: DataFrame, corrections: DataFrame, folder: str) -> UpsertJob:
+def corrections_job(corrections: DataFrame, folder: str, sales: DataFrame) -> UpsertJob:
     """Keep a table of enriched items in which the newest correction wins, in whatever order they arrive.
 
     The table starts from the static `sales`. The stream's state holds the newest correction of each corrected

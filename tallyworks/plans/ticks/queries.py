@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyworks.plans.ticks import streams, windows
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
-from tallyworks.streaming.replay import in_any_order, in_time_order, replay_table
+from tallyworks.streaming.replay import in_any_order, in_time_order, replay_table, run_over_table
 
 
 def window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +28,7 @@ def window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def moving_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sum of tick values over the last 30 seconds, every 10 seconds."""
-    with replay_table(_ticks(spark, data_dir), in_any_order()) as replay:
-        job = streams.moving_sum_job(replay.stream, scratch_path(spark, "tick-sums"))
-        replay.feed(job)
-    return job.read()
+    return run_over_table(spark, data_dir, "rate_ticks", streams.moving_sum_job)
 
 
 def on_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

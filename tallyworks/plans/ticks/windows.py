@@ -31,6 +31,7 @@ def moving_sums(ticks: DataFrame, width: str = MOVING_WIDTH, advance: str = WIND
 
 
 def in_window_order(counts: DataFrame) -> DataFrame:
+    """Window counts, oldest first."""
     return counts.orderBy("window_start", "value")
 
 

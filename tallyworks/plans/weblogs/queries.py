@@ -9,7 +9,7 @@ from tallyworks.plans.weblogs.requests import publish_requests
 from tallyworks.sources.outputs import publish
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
-from tallyworks.streaming.replay import in_any_order, replay_table
+from tallyworks.streaming.replay import run_over_table
 
 
 def log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,10 +34,7 @@ def latency_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, server errors and latency per host and minute, kept current over a stream of log lines."""
-    with replay_table(_lines(spark, data_dir), in_any_order()) as replay:
-        job = latency.health_job(replay.stream, scratch_path(spark, "host-health"))
-        replay.feed(job)
-    return job.read()
+    return run_over_table(spark, data_dir, "request_log_lines", latency.health_job)
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from tallyworks.ml import pipelines
 from tallyworks.ml.linear import INTERCEPT, MAX_ITERATIONS, Penalty, fit_each
 from tallyworks.ml.validation import Holdout, Tuning, cross_validate, fit_and_test, penalty_grid
 from tallyworks.operators.splits import held_out_rows, split_at_random, split_by_key, training_rows
-from tallyworks.plans.wine.lab_files import parse_lab_files
+from tallyworks.plans.wine.lab_files import parse_lab_files, parse_lab_lines
 from tallyworks.plans.wine.samples import LABEL, measurable, measures_of, usable
 from tallyworks.sources.lines import read_line_table
 from tallyworks.sources.scratch import materialize
@@ -136,6 +136,6 @@ def score(model: PipelineModel | None, samples: DataFrame) -> DataFrame:
     return pipelines.predict(model, measurable(samples, measures)).drop(*measures)
 
 
-def scoring_job(model: PipelineModel | None, samples: DataFrame, folder: str) -> AppendJob:
-    """Append a prediction for each measurable sample of a stream to a table."""
-    return AppendJob(score(model, samples), folder)
+def scoring_job(lines: DataFrame, folder: str, model: PipelineModel | None) -> AppendJob:
+    """Append a prediction to a table for each measurable wine in a stream of lab file lines."""
+    return AppendJob(score(model, parse_lab_lines(lines)), folder)

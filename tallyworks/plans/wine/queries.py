@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,7 +15,7 @@ from tallyworks.plans.wine import analysis, lab_files, model, samples
 from tallyworks.plans.wine.samples import LABEL, measures_of
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
-from tallyworks.streaming.replay import in_any_order, replay_table
+from tallyworks.streaming.replay import run_over_table
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
@@ -113,11 +115,8 @@ def saved_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted quality of the wines in lab files as they arrive, from a saved model."""
-    saved = _saved_model(spark, data_dir)
-    with replay_table(_lines(spark, data_dir), in_any_order()) as replay:
-        job = model.scoring_job(saved, lab_files.parse_lab_lines(replay.stream), scratch_path(spark, "scores"))
-        replay.feed(job)
-    return job.read()
+    make_job = partial(model.scoring_job, model=_saved_model(spark, data_dir))
+    return run_over_table(spark, data_dir, "wine_csv_lines", make_job)
 
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

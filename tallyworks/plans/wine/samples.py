@@ -29,10 +29,12 @@ def clean(samples: DataFrame) -> DataFrame:
 
 
 def measurable(samples: DataFrame, measures: Sequence[str] | None = None) -> DataFrame:
+    """The samples that a model of the given measures, or of all, can predict for."""
     return samples.where(all_finite(measures or measures_of(samples)) & (F.col("alcohol") > 0) & (F.col("ph") > 0))
 
 
 def usable(samples: DataFrame) -> DataFrame:
+    """The samples that a model can learn from."""
     return measurable(samples).where(F.col(LABEL).isNotNull())
 
 

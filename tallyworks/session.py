@@ -39,8 +39,8 @@ def build_session(
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    """Whether all tasks run inside this process, as opposed to on a cluster."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether all tasks run on this machine and so see its files."""
+    return spark.sparkContext.master.startswith("local")
 
 
 @contextmanager

@@ -6,8 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tallyworks.errors import InvalidName
+
 
 def quoted(identifier: str) -> str:
+    """A name as SQL takes it, whatever characters it has."""
     return "`" + identifier.replace("`", "``") + "`"
 
 
@@ -22,7 +25,10 @@ class TableName:
     @classmethod
     def parse(cls, dotted: str) -> TableName:
         """From `database.table` or `catalog.database.table`."""
-        *catalog, database, table = dotted.split(".", 2)
+        parts = dotted.split(".")
+        if len(parts) not in (2, 3):
+            raise InvalidName(f"a table name is [catalog.]database.table, not {dotted}")
+        *catalog, database, table = parts
         return cls(database, table, *catalog)
 
     def __str__(self) -> str:

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyworks.functions.delimited import split_record, unquote
+from tallyworks.functions.delimited import split_record
 from tallyworks.functions.parsing import parse_columns
 from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.daily import DAY
-from tallyworks.sources.outputs import gathered_by, replacing
+from tallyworks.sources.outputs import gathered_by, replacing, table_kind
 
 _UNTRIMMED = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A quote is escaped by doubling it. Without the second option, Spark would take NUL for an escape and drop it.
@@ -28,7 +28,7 @@ def write_daily_csv(rows: DataFrame, path: str, gather: bool = True) -> None:
 
     Turn `gather` off to save a shuffle where each task is known to hold only a few days.
     """
-    with replacing(rows.sparkSession, path):
+    with replacing(rows.sparkSession, path, table_kind("CSV", rows)):
         writer = (gathered_by(rows, DAY) if gather else rows).write.mode("overwrite").partitionBy(DAY)
         writer.options(
             **_RFC_4180,
@@ -62,12 +62,12 @@ def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, streaming
 
 
 def parse_csv_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add the raw `fields` of each RFC 4180 `line`, and the typed columns of the schema.
+    """Add the text `fields` of each RFC 4180 `line`, and the typed columns of the schema.
 
     A bad or missing field is null and leaves its neighbours intact. Extra fields are ignored.
     """
     records = with_column_once(lines, "fields", split_record(F.col("line")))
-    texts = {name: unquote(F.get("fields", position)) for position, name in enumerate(schema.names)}
+    texts = {name: F.get("fields", position) for position, name in enumerate(schema.names)}
     return parse_columns(records.withColumns(texts), schema)
 
 

@@ -32,6 +32,11 @@ class Location:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many entries of a folder match a glob. Unlike `names`, this is quick for any number of them."""
+        file_system, path = (self / pattern)._hadoop()
+        return len(file_system.globStatus(path) or ())
+
     def qualified(self) -> str:
         """The absolute path with its scheme, which means the same to every session."""
         file_system, path = self._hadoop()
@@ -101,4 +106,5 @@ class OwnFolder(Location):
 
 
 def unique_name(label: str) -> str:
-    return f"{label}-{uuid.uuid4().hex[:16]}"
+    """The label with a random ending."""
+    return f"{label}_{uuid.uuid4().hex[:16]}"

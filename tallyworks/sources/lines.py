@@ -34,6 +34,7 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
+    """The first line of each file."""
     return lines.where(F.col("line_no") == 1)
 
 

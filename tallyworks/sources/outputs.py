@@ -1,7 +1,7 @@
 """Job outputs that the next run replaces.
 
 Spark's overwrite mode clears whatever is at a path. So that a mistyped path cannot cost anyone their data,
-outputs carry a marker file, and a folder that has content but no marker is never written to.
+an output carries a marker file that says what kind it is, and replaces only an output of the same kind.
 """
 
 from __future__ import annotations
@@ -11,37 +11,42 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyworks.errors import ForeignFiles
 from tallyworks.sources.files import Location
 
 _MARKER = "_TALLYWORKS_OUTPUT"
 
 
 @contextmanager
-def replacing(spark: SparkSession, path: str) -> Iterator[None]:
-    """Guard a write that overwrites the whole folder, marker included."""
+def replacing(spark: SparkSession, path: str, kind: str) -> Iterator[None]:
+    """Guard a write in overwrite mode. The path must be missing, empty, or hold an output of this `kind`."""
     output = Location(spark, path)
-    _refuse_foreign_files(output)
+    marker = output / _MARKER
+    is_replaceable = marker.read_text() == kind if marker.exists() else not output.names()
+    if not is_replaceable:
+        raise ForeignFiles(f"{path} holds something other than an earlier {kind}; refusing to replace it")
+    _mark(marker, kind)
     try:
         yield
     finally:
-        (output / _MARKER).touch()
+        # Overwriting the whole folder takes the marker with it, even if the write then fails.
+        _mark(marker, kind)
+
+
+def table_kind(file_format: str, rows: DataFrame) -> str:
+    """What sets one job's table apart from another's."""
+    return f"{file_format} table of {', '.join(rows.columns)}"
 
 
 def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table in place of an earlier one and return it as stored."""
-    spark = rows.sparkSession
-    with replacing(spark, path):
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    _overwrite(rows, path, partition_by, "static")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
 def publish_folders(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace those folders of a partitioned Parquet table for which there are rows, and keep all others."""
-    output = Location(rows.sparkSession, path)
-    _refuse_foreign_files(output)
-    (output / _MARKER).touch()
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by).parquet(path)
+    _overwrite(rows, path, [partition_by], "dynamic")
 
 
 def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
@@ -52,6 +57,11 @@ def gathered_by(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.hint("rebalance", *columns)
 
 
-def _refuse_foreign_files(output: Location) -> None:
-    if not (output / _MARKER).exists() and output.names():
-        raise FileExistsError(f"{output.path} holds files that are not an earlier output; refusing to replace them")
+def _overwrite(rows: DataFrame, path: str, partition_by: Sequence[str], reach: str) -> None:
+    with replacing(rows.sparkSession, path, table_kind("Parquet", rows)):
+        rows.write.mode("overwrite").option("partitionOverwriteMode", reach).partitionBy(*partition_by).parquet(path)
+
+
+def _mark(marker: Location, kind: str) -> None:
+    if not marker.exists():
+        marker.create_text(kind)

@@ -12,8 +12,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.session import is_single_machine
+from tallyworks.sources.catalog import TableName
 from tallyworks.sources.files import Location, OwnFolder, unique_name
 
+_DATABASE = "tallyworks_scratch"
+
 
 def scratch_root(spark: SparkSession) -> Location:
     """The shared folder. Only a single-machine session may go without one, and is given a temporary one."""
@@ -32,6 +35,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return (scratch_root(spark) / unique_name(label)).path
 
 
+def scratch_table_name(spark: SparkSession, label: str) -> TableName:
+    """An unused catalog name, in a database that keeps it apart from those of real tables."""
+    name = TableName(_DATABASE, unique_name(label))
+    name.create_database(spark, (scratch_root(spark) / _DATABASE).qualified())
+    return name
+
+
 def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
     """A new folder to use in a `with` block and lose at its end."""
     return OwnFolder(scratch_root(spark), label)

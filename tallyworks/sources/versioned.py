@@ -20,15 +20,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyworks.errors import ConflictingKeys, VersionNotFound
 from tallyworks.operators.joins import join_on
 from tallyworks.operators.upsert import HAD_RIVALS, IS_NEW, match_changes
 from tallyworks.sources.catalog import TableName, quoted
 from tallyworks.sources.files import Location, unique_name
 
-# Changes are compacted once they are spread over more than this many folders, which keeps reads cheap.
+# The newest folders are compacted once the changes are spread over more than this many, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 12
-# The base is rewritten only when the changes have grown to this share of it.
-REWRITE_SHARE = 0.25
+# A compaction stops at a folder over this many times the size of those after it, so large ones are rarely rewritten.
+COMPACTION_RATIO = 2
 
 _WRITTEN_IN = "_written_in"
 _ATTEMPT = "_attempt"
@@ -38,14 +39,6 @@ _HISTORY_COLUMNS = (
 )
 
 
-class VersionNotFound(LookupError):
-    """The table has no such version."""
-
-
-class DuplicateKeys(ValueError):
-    """A merge was given several rows for one key and no order to choose by."""
-
-
 class Folder(NamedTuple):
     """Stored rows, at most one per key."""
 
@@ -101,7 +94,7 @@ class VersionedTable:
 
     def versions(self) -> range:
         """The completed versions. They have no gaps, so a long history is listed only once."""
-        count = self._versions_seen or len(self._history.names())
+        count = self._versions_seen or self._history.count("[0-9]*.json")
         while self._entry(count).exists():
             count += 1
         self._versions_seen = count
@@ -109,9 +102,7 @@ class VersionedTable:
 
     def describe(self, version: int | None = None) -> Version:
         """The history entry of a version, the newest by default."""
-        versions = self.versions()
-        if not versions:
-            raise VersionNotFound(f"{self.path} has no versions")
+        versions = self._existing_versions()
         if version is not None and version not in versions:
             raise VersionNotFound(f"{self.path} has no version {version}")
         entry = json.loads(self._entry(versions[-1] if version is None else version).read_text())
@@ -119,6 +110,7 @@ class VersionedTable:
 
     def history(self) -> DataFrame:
         """One row per completed version, oldest first."""
+        self._existing_versions()
         return self.spark.read.schema(_HISTORY_COLUMNS).json(self._history.path).orderBy("version")
 
     def last_batch_no(self) -> int | None:
@@ -127,7 +119,8 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, the newest by default. Later writes do not affect the result."""
-        return self._rows(self.describe(version))
+        entry = self.describe(version)
+        return self._rows(entry.folders, entry)
 
     def changes_between(self, old_version: int, new_version: int) -> DataFrame:
         """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent."""
@@ -158,7 +151,7 @@ class VersionedTable:
         """Add a version in which each source row has replaced the row with its key, or been inserted.
 
         Of several rows for one key, the one with the greatest `order` columns wins. Those need not be columns
-        of the table. Without an order, such rows raise `DuplicateKeys`. Of the table, only the keys are read.
+        of the table. Without an order, such rows raise `ConflictingKeys`. Of the table, only the keys are read.
         """
         current = self.describe()
         self._check_columns(source.drop(*set(order) - set(current.columns)), current)
@@ -168,7 +161,7 @@ class VersionedTable:
         changes = self._store(counted.select(*current.columns), current.version + 1)
         inserted, contested = tally.get["new"], tally.get["contested"]
         if contested and not order:
-            raise DuplicateKeys(f"{contested} values of {self.keys} come more than once in the merge source")
+            raise ConflictingKeys(f"{contested} values of {self.keys} come more than once in the merge source")
         entry = replace(
             self._with_changes(current, changes, "MERGE", batch_no),
             row_count=None if current.row_count is None else current.row_count + inserted,
@@ -194,6 +187,11 @@ class VersionedTable:
         name.create_database(self.spark)
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._rows_sql(self.describe())}")
 
+    def _existing_versions(self) -> range:
+        if versions := self.versions():
+            return versions
+        raise VersionNotFound(f"{self.path} has no versions")
+
     def _entry(self, version: int) -> Location:
         return self._history / f"{version:012d}.json"
 
@@ -212,34 +210,32 @@ class VersionedTable:
         return Folder(version, name, written.get["rows"])
 
     def _with_changes(self, current: Version, changes: Folder, operation: str, batch_no: int | None) -> Version:
-        """The version after `current`, with its change folders compacted if they have become too many."""
-        version = changes.written_in
-        base, *later = folders = [*current.folders, changes] if changes.rows else current.folders
+        folders = [*current.folders, changes] if changes.rows else current.folders
+        if len(folders) > 1 + MAX_CHANGE_FOLDERS:
+            kept, joined = folders[:-2], folders[-2:]
+            while kept and kept[-1].rows <= COMPACTION_RATIO * sum(folder.rows for folder in joined):
+                joined.insert(0, kept.pop())
+            folders = [*kept, self._store(self._rows(joined, current), changes.written_in)]
         last_batch_no = current.last_batch_no if batch_no is None else batch_no
-        entry = Version(version, operation, current.schema, folders, batch_no, last_batch_no)
-        if len(later) <= MAX_CHANGE_FOLDERS:
-            return entry
-        if sum(folder.rows for folder in later) >= REWRITE_SHARE * base.rows:
-            return replace(entry, folders=[self._store(self._rows(entry), version)])
-        return replace(entry, folders=[base, self._store(self._newest(self._scan(later, entry)), version)])
+        return Version(changes.written_in, operation, current.schema, folders, batch_no, last_batch_no)
 
     def _scan(self, folders: Iterable[Folder], entry: Version) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(entry.schema).add(_WRITTEN_IN, "long"))
         paths = [(self._data / folder.name).path for folder in sorted(folders)]
         return reader.option("basePath", self._data.path).parquet(*paths).drop(_ATTEMPT)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """Each key's row from the last folder that has one. No key has more rows than there are folders."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _rows(self, entry: Version) -> DataFrame:
-        base, *later = entry.folders
+    def _rows(self, folders: Sequence[Folder], entry: Version) -> DataFrame:
+        """Each key's row from the last folder that has one. The first folder meets only the keys of the others."""
+        base, *later = folders
         rows = self._scan([base], entry)
         if later:
             changes = self._scan(later, entry)
             untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-            rows = untouched.unionByName(self._newest(changes) if len(later) > 1 else changes)
+            if len(later) > 1:
+                # No key has more rows than there are folders.
+                age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
+                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = untouched.unionByName(changes)
         return rows.drop(_WRITTEN_IN)
 
     def _rows_sql(self, entry: Version) -> str:

@@ -1,23 +1,45 @@
-"""Playing a stored table back to streaming jobs as a series of file deliveries."""
+"""Playing a stored table back to streaming jobs as a series of file deliveries, as for a backfill."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timestamps import to_instant
 from tallyworks.sources.csv_files import WHOLE_LINES
 from tallyworks.sources.files import Location
-from tallyworks.sources.scratch import scratch_folder
+from tallyworks.sources.scratch import scratch_folder, scratch_path
+from tallyworks.sources.tables import SCHEMAS, load_table, table_path
 from tallyworks.streaming.jobs import StreamJob
 
 DELIVERIES = 3
+MAX_FILES_PER_DELIVERY = 10_000
 _DELIVERY = "delivery"
 
 
+def run_over_table(
+    spark: SparkSession, data_dir: str, name: str, make_job: Callable[[DataFrame, str], StreamJob]
+) -> DataFrame:
+    """The output of a job, made from a stream and a folder, once an input table has reached it in any order.
+
+    A table of several files is streamed from where it lies. Only a smaller one is copied into deliveries.
+    """
+    path, folder = table_path(data_dir, name), scratch_path(spark, f"{name}-stream")
+    files_per_delivery = min(Location(spark, path).count("*.parquet") // DELIVERIES, MAX_FILES_PER_DELIVERY)
+    if files_per_delivery:
+        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
+        job = make_job(reader.parquet(path), folder)
+        job.drain()
+    else:
+        with replay_table(load_table(spark, data_dir, name), in_any_order()) as replay:
+            job = make_job(replay.stream, folder)
+            replay.feed(job)
+    return job.read()
+
+
 def in_any_order(deliveries: int = DELIVERIES) -> Column:
     """Deal rows out evenly, so that late rows and repeats turn up in other deliveries than their peers."""
     return F.floor(F.rand(seed=0) * deliveries)
@@ -62,22 +84,22 @@ class Replay:
 
 
 @contextmanager
-def replay_table(rows: DataFrame, delivery: Column, **write_options: str) -> Iterator[Replay]:
-    """Stage the rows, in one parallel write, as deliveries numbered by an integer expression."""
-
-    def write(writer: DataFrameWriter, target: Location) -> None:
-        writer.save(target.path, **{"format": "parquet", **write_options})
+def replay_table(rows: DataFrame, delivery: Column, file_format: str = "parquet", **options: str) -> Iterator[Replay]:
+    """Stage the rows, in one parallel write, as deliveries numbered by an integer expression.
 
+    A table without rows makes one empty delivery, so that its jobs still create their output.
+    """
     with scratch_folder(rows.sparkSession, "replay") as folder:
         replay = Replay(rows, folder)
-        write(rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY), replay.waiting)
+        numbered = rows.withColumn(_DELIVERY, delivery)
+        numbered.write.partitionBy(_DELIVERY).save(replay.waiting.path, file_format, **options)
         if not replay.waiting.names():
-            write(rows.write, replay.waiting / f"{_DELIVERY}=0")
+            rows.write.save((replay.waiting / f"{_DELIVERY}=0").path, file_format, **options)
         yield replay
 
 
 @contextmanager
 def replay_lines(lines: DataFrame, header: str, delivery: Column) -> Iterator[Replay]:
     """Stage the `line` column as text files that each begin with `header`."""
-    with replay_table(lines.select(F.col("line").alias(header)), delivery, format="csv", **WHOLE_LINES) as replay:
+    with replay_table(lines.select(F.col("line").alias(header)), delivery, "csv", **WHOLE_LINES) as replay:
         yield replay

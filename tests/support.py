@@ -116,7 +116,11 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> None:
     """The frame has the names, types and rows that DuckDB gives for the SQL over the folder's tables."""
     expected = run_sql(sql, folder)
     assert frame.schema.simpleString() == from_arrow_schema(expected.schema, True).simpleString()
-    assert_same_rows(frame, rows_of(expected))
+    try:
+        assert_same_rows(frame, rows_of(expected))
+    except AssertionError as mismatch:
+        mismatch.add_note(f"over the tables in {folder}")
+        raise
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:

@@ -4,7 +4,6 @@ import pytest
 
 from tallyworks.cli import main
 from tallyworks.plans.retail import expected_sql as retail_sql
-from tallyworks.plans.retail.raw_files import RejectedLines
 from tests.odd_tables import SALES_HEADER, odd_tables
 from tests.support import assert_matches_sql, rows_of, write_files
 
@@ -29,13 +28,22 @@ def test_queries_are_listed_explained_and_stored(run, stored, odd_dir, tmp_path)
     assert "wine.cv_grid" in run("queries")
     assert "Physical Plan" in run("query", "retail.revenue_rank", odd_dir, "--output", tmp_path / "out", "--explain")
     assert_matches_sql(stored("out"), retail_sql.RANKED_CATEGORIES, odd_dir)
+
+
+def test_mistakes_end_in_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="no query"):
-        run("query", "retail.load_table", odd_dir)
+        run("query", "retail.load_table", tmp_path)
+    with pytest.raises(SystemExit, match="has no versions"):
+        run("history", tmp_path)
+    with pytest.raises(SystemExit, match="database.table"):
+        run("undo-merge", tmp_path, "--name", "sales")
 
 
 def test_generated_sales_go_through_every_file_job(run, stored, tmp_path):
     raw = tmp_path / "raw"
     run("generate-sales", raw, "--rows", 700, "--newest", "2025-03-09T12:00:00")
+    with pytest.raises(SystemExit, match="refusing to replace"):
+        run("ingest-sales", raw, raw)
     assert "quantity: integer" in run("preview-csv", raw)
     run("ingest-sales", raw, tmp_path / "typed")
     run("check-sales", raw, tmp_path / "checked", "--strict")
@@ -47,7 +55,7 @@ def test_generated_sales_go_through_every_file_job(run, stored, tmp_path):
     assert rows_of(stored("job/run-0/table").groupBy().sum("quantity")) == rows_of(units)
 
     write_files(raw, {"ds=2025-03-09/short.csv": f"{SALES_HEADER}\n1,2"})
-    with pytest.raises(RejectedLines):
+    with pytest.raises(SystemExit, match="field_count in line 2"):
         run("check-sales", raw, tmp_path / "checked", "--strict")
 
 
@@ -68,7 +76,7 @@ def test_the_retail_job_can_leave_only_its_report(spark, run, stored, odd_dir, t
     inputs = [f"{odd_dir}/retail_{name}.parquet" for name in ("items", "updates")]
     run("retail-job", *inputs, tmp_path, "--database", "cli_tests", "--table", "whole", "--drop")
     assert_matches_sql(stored("report"), retail_sql.RANKED_CATEGORIES_BY_STAGE, odd_dir)
-    assert not list(tmp_path.glob("run-*"))
+    assert not list(tmp_path.glob("run*"))
     assert not spark.catalog.tableExists("cli_tests.whole")
 
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyworks.functions.delimited import is_well_quoted, split_record, unquote
+from tallyworks.functions.delimited import is_well_quoted, split_record
 from tallyworks.functions.json_values import values_at
 from tallyworks.functions.membership import is_among
 from tallyworks.functions.money import round_to_cents, rounded_total
@@ -56,7 +56,7 @@ def test_records_are_split_as_the_standard_library_writes_them(spark):
         ["".join(draw.choices('a,"\\ é', k=draw.randrange(4))) for _ in range(draw.randrange(2, 6))] for _ in range(500)
     ]
     csv.writer(text := io.StringIO()).writerows(records)
-    fields = F.transform(split_record(F.col("x")), unquote)
+    fields = split_record(F.col("x"))
     assert evaluate(spark, fields, "string", text.getvalue().splitlines()) == records
     assert all(evaluate(spark, is_well_quoted(F.col("x")), "string", text.getvalue().splitlines()))
 

@@ -1,6 +1,7 @@
 """Every query, on realistic, odd and empty tables. Those that SQL cannot state have further tests of their own."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,6 +34,7 @@ EXPECTED = {
     retail.price_band_mix: retail_sql.BAND_MIX,
     retail.rule_violations: retail_sql.VIOLATION_COUNTS,
     retail.failing_sales: retail_sql.FAILING_SALES,
+    retail.passing_sales: retail_sql.PASSING_SALES,
     retail.csv_export: retail_sql.EXPORTED_SALES,
     retail.recent_days_read: retail_sql.RECENT_DAYS,
     retail.csv_ingest: retail_sql.INGESTED_SALES,
@@ -86,13 +88,14 @@ WITHOUT_SQL = [pytest.param(query, id=name) for name, query in all_queries().ite
 
 
 @pytest.mark.parametrize("query", WITH_SQL)
-def test_query_returns_what_its_sql_states(spark, filled_dir, query):
-    assert_matches_sql(query(spark, filled_dir), EXPECTED[query], filled_dir)
+def test_query_returns_what_its_sql_states(spark, sample_dir, odd_dir, empty_dir, query):
+    """The three runs overlap, so they also show that runs keep out of each other's way."""
 
+    def check(folder):
+        assert_matches_sql(query(spark.newSession(), folder), EXPECTED[query], folder)
 
-@pytest.mark.parametrize("query", WITH_SQL)
-def test_query_returns_what_its_sql_states_for_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), EXPECTED[query], empty_dir)
+    with ThreadPoolExecutor() as threads:
+        list(threads.map(check, [sample_dir, odd_dir, empty_dir]))
 
 
 @pytest.mark.parametrize("query", WITHOUT_SQL)

@@ -7,6 +7,7 @@ from statistics import fmean
 
 import pytest
 
+from tallyworks.errors import RejectedLines
 from tallyworks.plans.retail import exports, queries, raw_files
 from tallyworks.plans.retail.sales import MARKETS
 from tallyworks.plans.retail.synthetic import CATEGORIES, synthetic_sales
@@ -92,7 +93,7 @@ def test_a_strict_load_writes_nothing_if_a_line_is_rejected(spark, tmp_path):
         rows = table(spark, "retail_csv_lines", line_rows({"a.csv": [SALES_HEADER, *lines]}))
         return raw_files.load_checked(rows, str(tmp_path / "out"), strict=True)
 
-    with pytest.raises(raw_files.RejectedLines, match="field_count in line 3 of a.csv"):
+    with pytest.raises(RejectedLines, match="field_count in line 3 of a.csv"):
         load(SOUND_LINE, "1,2")
     assert not (tmp_path / "out").exists()
     assert rows_of(load(SOUND_LINE).sales) == [SOUND_SALE]

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 
+from tallyworks.errors import ConflictingKeys
 from tallyworks.plans.retail import gold, silver
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.reports import revenue_by
@@ -41,7 +42,7 @@ def test_merging_goes_on_with_the_batch_that_was_refused(spark, tmp_path, items,
     keyless = correction(3, 2, None)
     batches = corrections(correction(1, 1, 1, made=9, quantity=7), correction(2, 2, 1, made=0, quantity=8), keyless)
     quarantine = str(tmp_path / "quarantine")
-    with pytest.raises(silver.ConflictingCorrections, match="null_key"):
+    with pytest.raises(ConflictingKeys, match="null_key"):
         silver.merge_batches(items, batches, quarantine, strict=True)
     assert quantities(items) == {1: 7, 2: 1, 3: 1, 4: 1}
 

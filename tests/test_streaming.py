@@ -1,6 +1,7 @@
 """Streaming jobs under stops, restarts and repeated batches."""
 
 import itertools
+import os
 from pathlib import Path
 
 import pytest
@@ -20,8 +21,8 @@ from tallyworks.plans.weblogs.latency import health_job
 from tallyworks.sources.tables import SCHEMAS, literal_table, load_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.streaming.dedupe import thin_out_copies
-from tallyworks.streaming.jobs import STATE_SETTINGS
-from tallyworks.streaming.replay import in_any_order, replay_table
+from tallyworks.streaming.jobs import STATE_SETTINGS, AppendJob
+from tallyworks.streaming.replay import in_any_order, replay_table, run_over_table
 from tests.odd_tables import SALES_HEADER
 from tests.support import (
     NAN,
@@ -44,14 +45,14 @@ UPSERT_JOBS = {
     ),
     "corrections": (
         "retail_updates",
-        lambda stream, folder, load: retail.corrections_job(load("retail_items"), stream, folder),
+        lambda stream, folder, load: retail.corrections_job(stream, folder, load("retail_items")),
         ITEMS_WITH_NEWEST_CORRECTION,
     ),
     "moving sums": ("rate_ticks", lambda stream, folder, load: ticks.moving_sum_job(stream, folder), MOVING_SUMS),
     "host health": ("request_log_lines", lambda stream, folder, load: health_job(stream, folder), HOST_HEALTH),
     "compliance": (
         "cluster_specs",
-        lambda stream, folder, load: compliance.compliance_job(stream, load("policy_rules"), folder),
+        lambda stream, folder, load: compliance.compliance_job(stream, folder, load("policy_rules")),
         CURRENT_VERDICTS,
     ),
 }
@@ -100,6 +101,21 @@ def test_a_crash_between_writing_and_recording_a_batch_doubles_nothing(spark, od
     assert rows_of(resumed.table.history().select("batch_no").dropna()) == [(0,), (1,), (2,)]
 
 
+def test_a_table_of_many_files_is_streamed_from_where_it_lies(spark, odd_dir, tmp_path):
+    def make_job(stream, folder):
+        jobs.append(AppendJob(stream.withColumn("file_name", F.col("_metadata.file_path")), folder))
+        return jobs[0]
+
+    jobs, stored = [], load_table(spark, odd_dir, "rate_ticks")
+    stored.repartition(7).write.parquet(str(tmp_path / "rate_ticks.parquet"))
+    # A file stream ignores files much older than the newest it has seen, but a backfill must not.
+    for years, file in enumerate(tmp_path.glob("*/*.parquet")):
+        os.utime(file, (0, 1e9 + years * 3.2e7))
+    rows = run_over_table(spark, str(tmp_path), "rate_ticks", make_job)
+    assert_same_rows(rows.where(F.col("file_name").contains(str(tmp_path))).drop("file_name"), stored)
+    assert len(list(Path(jobs[0].checkpoint_path, "commits").glob("[0-9]"))) == 4
+
+
 @pytest.mark.parametrize("output_mode", ["update", "complete"])
 def test_the_counts_are_complete_after_every_trigger(tmp_path, inbox, output_mode):
     job = ticks.counts_job(inbox.stream, str(tmp_path / "job"), output_mode=output_mode)

@@ -3,10 +3,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyworks.errors import ConflictingKeys, VersionNotFound
 from tallyworks.sources import versioned
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.tables import literal_table
-from tallyworks.sources.versioned import DuplicateKeys, VersionedTable, VersionNotFound
+from tallyworks.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, rows_of
 
 
@@ -35,7 +36,7 @@ def test_a_merge_takes_the_last_of_several_rows_for_a_key(spark, table):
 
 
 def test_a_refused_or_failed_write_leaves_the_table_as_it_was(spark, table, pairs):
-    with pytest.raises(DuplicateKeys):
+    with pytest.raises(ConflictingKeys):
         table.merge(pairs((1, 6), (1, 7)))
     with pytest.raises(ValueError, match="cannot merge"):
         table.merge(pairs((1, 6)).withColumn("value", F.lit("text")))
@@ -98,3 +99,14 @@ def test_every_version_stays_readable_through_compactions_and_restores(spark, tm
         both = [(key, states[old].get(key), states[new].get(key)) for key in range(100)]
         changes = table.changes_between(old, new).selectExpr("key", "old.value AS old", "new.value AS new")
         assert_same_rows(changes, [row for row in both if row[1] != row[2]])
+
+
+def test_small_changes_are_compacted_without_rewriting_a_large_earlier_one(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
+    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table.overwrite(pairs(*((key, 0) for key in range(500))))
+    large = table.put(pairs(*((key, 1) for key in range(100)))).folders
+    for key in range(98, 104):
+        assert table.put(pairs((key, 2))).folders[:2] == large
+    assert len(table.describe().folders) <= 4
+    assert_same_rows(table.read().groupBy("value").count(), [(0, 396), (1, 98), (2, 6)])
