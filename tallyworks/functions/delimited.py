@@ -1,4 +1,4 @@
-"""Splitting single lines of delimited text, for when the line itself has to be kept or judged."""
+"""Splitting single lines of comma-separated text that may be damaged."""
 
 from __future__ import annotations
 

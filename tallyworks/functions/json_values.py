@@ -23,8 +23,8 @@ def values_at(document: Column, paths: Column) -> Column:
     """The values at an array of dotted paths, as an array of (path_no, path, text).
 
     A step is an object key, an array index from 0, or `*` for every element, which the returned path replaces
-    by the element's index. A path without any non-null value comes once, with null text.
-    The result is null if the document is not exactly one valid JSON object.
+    by the element's index. A path without any non-null value comes once, with null text. An object or array
+    comes as compact JSON. The result is null if the document is not exactly one valid JSON object.
     """
 
     @F.arrow_udf(from_arrow_type(_FINDINGS))
@@ -104,9 +104,16 @@ def _text_at(root: dict[str, Any], steps: list[str]) -> str | None:
     value = _value_at(root, steps)
     text = scalar_text(value)
     if text is None and value is not None:
-        return json.dumps(value, default=json.loads, separators=(",", ":"))
+        return json.dumps(value, default=_plain_number, separators=(",", ":"))
     return text
 
 
+def _plain_number(written: bytes) -> int | float:
+    try:
+        return int(written)
+    except ValueError:
+        return float(written)
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")

@@ -21,8 +21,12 @@ _SCALED = "_scaled_features"
 
 def scaling_pipeline(features: Sequence[str]) -> Pipeline:
     """Gather the features, skipping incomplete rows, and scale each to mean 0 and sample deviation 1."""
-    gather = VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="skip")
-    return Pipeline(stages=[gather, StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True)])
+    return Pipeline(stages=[_gather(features), StandardScaler(inputCol=_RAW, outputCol=_SCALED, withMean=True)])
+
+
+def least_squares_pipeline(features: Sequence[str], label: str) -> Pipeline:
+    """Linear regression without a penalty, which needs no scaling."""
+    return Pipeline(stages=[_gather(features), LinearRegression(featuresCol=_RAW, labelCol=label)])
 
 
 def regression_pipeline(
@@ -65,10 +69,12 @@ def features_of(model: PipelineModel) -> list[str]:
 
 def raw_coefficients(model: PipelineModel) -> dict[str, float]:
     """The effect of one unit of each feature, and the prediction where all of them are 0."""
-    _, scaler, regression = model.stages
-    slopes = [float(weight / std) if std else 0.0 for weight, std in zip(regression.coefficients, scaler.std)]
-    intercept = regression.intercept - float(scaler.mean.dot(slopes))
-    return {**dict(zip(features_of(model), slopes)), INTERCEPT: intercept}
+    _, *scalers, regression = model.stages
+    slopes, intercept = regression.coefficients.tolist(), regression.intercept
+    for scaler in scalers:
+        slopes = [float(slope / std) if std else 0.0 for slope, std in zip(slopes, scaler.std, strict=True)]
+        intercept -= float(scaler.mean.dot(slopes))
+    return {**dict(zip(features_of(model), slopes, strict=True)), INTERCEPT: intercept}
 
 
 def error_report(predictions: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -90,3 +96,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
 def load_model(path: str) -> PipelineModel:
     """A model that `save_model` wrote, read by the active session."""
     return PipelineModel.load(path)
+
+
+def _gather(features: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(features), outputCol=_RAW, handleInvalid="skip")

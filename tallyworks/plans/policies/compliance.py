@@ -37,7 +37,7 @@ def current_specs(specs: DataFrame) -> DataFrame:
     return latest_per_key(specs, ["cluster_id"], ["submitted_at", "spec_id"])
 
 
-def judge(specs: DataFrame, rules: DataFrame) -> DataFrame:
+def with_verdict(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `broken`, the rules that each spec breaks, and its `verdict`.
 
     The verdict is the first that applies of `unreadable`, `no_policy`, `fail` and `pass`.
@@ -57,7 +57,7 @@ def judge(specs: DataFrame, rules: DataFrame) -> DataFrame:
 def audit(specs: DataFrame, rules: DataFrame, output_dir: str) -> Audit:
     """Store each spec's failed rules in one folder per verdict. The unreadable ones keep their config."""
     is_unreadable = F.col("verdict") == UNREADABLE
-    findings = judge(specs, rules).select(
+    findings = with_verdict(specs, rules).select(
         "spec_id",
         "cluster_id",
         "verdict",
@@ -72,7 +72,7 @@ def violations_per_rule(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """For every rule, the number of readable specs it applies to and the number that break it."""
     # A checked spec counts once under its policy alone, with a null rule_id, and once under each rule it breaks.
     marks = F.when(F.col("verdict").isin("pass", "fail"), F.array_prepend("broken.rule_id", F.lit(None).cast("bigint")))
-    marked = judge(specs, rules).select("policy_name", F.explode(marks).alias("rule_id"))
+    marked = with_verdict(specs, rules).select("policy_name", F.explode(marks).alias("rule_id"))
     per_rule = (
         rules.select("policy_name", "rule_id", "attr_path")
         .unionByName(marked.groupBy("policy_name", "rule_id").count(), allowMissingColumns=True)
@@ -104,18 +104,19 @@ def forbidden_settings(specs: DataFrame, rules: DataFrame) -> DataFrame:
 def compliance_job(specs: DataFrame, folder: str, rules: DataFrame) -> UpsertJob:
     """Keep the verdict on each cluster's latest submission from a stream of specs in any order.
 
-    The stream's state holds each cluster's latest spec, and a trigger judges only the clusters it heard from.
+    The stream's state holds each cluster's latest spec, and a trigger checks only the clusters it heard from.
     """
 
     def verdicts(latest: DataFrame) -> DataFrame:
         failed_count = F.size("broken").alias("failed_count")
-        return judge(latest, rules).select("cluster_id", "spec_id", "submitted_at", "verdict", failed_count)
+        return with_verdict(latest, rules).select("cluster_id", "spec_id", "submitted_at", "verdict", failed_count)
 
     return UpsertJob(current_specs(specs), folder, ["cluster_id"], finish=verdicts)
 
 
 def _with_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Add `rules`, the spec's policy or null, and the values `found` at their paths, null if unreadable."""
+    # A policy is one document, so its list of rules does not grow with the number of specs.
     rule = F.struct(*rules.drop("policy_name").columns).alias("rule")
     policies = rules.select("policy_name", rule).groupBy("policy_name").agg(F.collect_list("rule").alias("rules"))
     found = values_at(F.col("config"), F.col("rules.attr_path"))

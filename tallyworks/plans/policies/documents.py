@@ -70,7 +70,7 @@ def publish_rules(files: DataFrame, output_dir: str) -> RuleTable:
 
 
 def rules_in_force(files: DataFrame) -> DataFrame:
-    """One document per policy as a table of central rules, to check cluster specs against."""
+    """One document per policy as a table of central rules. An unreadable one leaves its specs with `no_policy`."""
     rules = _with_rules(files).select("policy_name", F.inline("rules"))
     return rules.select(F.xxhash64("policy_name", "attr_path").alias("rule_id"), "*")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyworks.functions.numbers import is_finite
 from tallyworks.ml.grouped import fit_planes
 from tallyworks.ml.linear import INTERCEPT
-from tallyworks.ml.pipelines import error_report, fit, predict, raw_coefficients, regression_pipeline
+from tallyworks.ml.pipelines import error_report, fit, least_squares_pipeline, predict, raw_coefficients
 from tallyworks.ml.validation import fit_and_test
 from tallyworks.operators.splits import split_at_random, split_by_key, training_rows
 from tallyworks.plans.retail.sales import with_hour
@@ -50,7 +50,7 @@ def train_on_random_split(sales: DataFrame, seed: int = SPLIT_SEED, train_share:
     # Fitting reads the rows several times, so repeats are dropped once and the result is stored.
     items = materialize(observations(sales).drop("country").distinct())
     rows = split_at_random(items, ["item_id"], seed, train_share).drop("fold")
-    model = fit(regression_pipeline(FEATURES, LABEL), training_rows(rows))
+    model = fit(least_squares_pipeline(FEATURES, LABEL), training_rows(rows))
     return DemandModel(model, predict(model, rows))
 
 

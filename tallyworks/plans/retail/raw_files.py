@@ -58,18 +58,18 @@ def load_checked(lines: DataFrame, output_dir: str, strict: bool = False) -> Che
     A rejected line has `bad_quoting`, the wrong `field_count`, or a `bad_value` in `bad_column`.
     With `strict`, any such line raises `RejectedLines` before anything is written.
     """
-    judged = _judge(parse_sales_lines(lines))
+    checked = _with_reason(parse_sales_lines(lines))
     is_sound = F.col("reason") == _SOUND
-    if strict and (rejected := judged.where(~is_sound).first()):
+    if strict and (rejected := checked.where(~is_sound).first()):
         raise RejectedLines(f"{rejected.reason} in line {rejected.line_no} of {rejected.file_name}")
-    stored = publish(judged.withColumn("line", F.when(~is_sound, F.col("line"))), output_dir, ["reason"])
+    stored = publish(checked.withColumn("line", F.when(~is_sound, F.col("line"))), output_dir, ["reason"])
     return CheckedLoad(
         sales=stored.where(is_sound).select(*SALE_COLUMNS),
         quarantine=stored.where(~is_sound).drop(*SALE_COLUMNS),
     )
 
 
-def _judge(parsed: DataFrame) -> DataFrame:
+def _with_reason(parsed: DataFrame) -> DataFrame:
     unreadable = [
         F.when(F.col(name).isNull() & (F.get("fields", position) != ""), name)
         for position, name in enumerate(SALE_COLUMNS)
@@ -80,6 +80,6 @@ def _judge(parsed: DataFrame) -> DataFrame:
         .when(F.col("first_unreadable").isNotNull(), "bad_value")
         .otherwise(_SOUND)
     )
-    judged = parsed.withColumn("first_unreadable", F.coalesce(*unreadable)).withColumn("reason", reason)
+    checked = parsed.withColumn("first_unreadable", F.coalesce(*unreadable)).withColumn("reason", reason)
     bad_column = F.when(F.col("reason") == "bad_value", F.col("first_unreadable")).alias("bad_column")
-    return judged.select("line_id", "file_name", "line_no", "reason", bad_column, "line", *SALE_COLUMNS)
+    return checked.select("line_id", "file_name", "line_no", "reason", bad_column, "line", *SALE_COLUMNS)

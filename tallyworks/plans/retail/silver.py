@@ -69,7 +69,7 @@ def merge_batches(
     strict: bool = False,
     after_each: Callable[[], object] | None = None,
 ) -> list[Version]:
-    """Give each batch that the table does not have yet its own version, in ascending order.
+    """Give each batch numbered above the last one merged its own version, in ascending order.
 
     After a failure, calling this again goes on with the batch that failed. Corrections without an item_id
     cannot be applied; they are kept under `quarantine_dir`, one folder per batch.

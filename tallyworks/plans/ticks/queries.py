@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyworks.plans.ticks import streams, windows
 from tallyworks.sources.scratch import scratch_path
-from tallyworks.sources.tables import load_table
+from tallyworks.sources.tables import load_table, stream_table
 from tallyworks.streaming.replay import in_any_order, in_time_order, replay_table, run_over_table
 
 
@@ -42,11 +41,9 @@ def on_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_counts_stream(spark: SparkSession, data_dir: str, live_triggers: int = 2) -> DataFrame:
     """Window counts that catch up on the stored ticks, then follow the clock for a few triggers."""
-    with replay_table(_ticks(spark, data_dir), F.lit(0)) as backlog:
-        backlog.deliver_next()
-        ticks = backlog.stream.unionByName(streams.live_ticks(spark))
-        job = streams.counts_job(ticks, scratch_path(spark, "live-counts"))
-        job.run_triggers(1 + live_triggers, trigger_interval="1 second")
+    ticks = stream_table(spark, data_dir, "rate_ticks").unionByName(streams.live_ticks(spark))
+    job = streams.counts_job(ticks, scratch_path(spark, "live-counts"))
+    job.run_triggers(1 + live_triggers, trigger_interval="1 second")
     return windows.in_window_order(job.read())
 
 

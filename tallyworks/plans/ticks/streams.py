@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyworks.streaming.jobs import AppendJob, UpsertJob
 
 TICKS_PER_SECOND = 5
 GRACE_SECONDS = 60
+_DAYS_UP_TO_1970 = dt.date(1970, 1, 1).toordinal()
 
 
 def live_ticks(spark: SparkSession, per_second: int = TICKS_PER_SECOND) -> DataFrame:
@@ -44,9 +47,12 @@ class OnTimeCounts:
 
     def __init__(self, ticks: DataFrame, folder: str, width: str = WINDOW_WIDTH, grace_seconds: int = GRACE_SECONDS):
         is_late = F.col("received_at") > F.col("ts") + F.make_dt_interval(secs=F.lit(grace_seconds))
+        # Spark's first watermark is 1970, and would drop every tick up to then. So inside the job, time runs
+        # that far ahead, by a whole number of windows.
+        self._lead = F.expr(f"INTERVAL {width} * (INTERVAL {_DAYS_UP_TO_1970} DAYS DIV INTERVAL {width} + 1)")
 
         def watermarked(rows: DataFrame, clock: str) -> DataFrame:
-            timed = rows.select("tick_value", to_instant(F.col(clock)).alias("ts"))
+            timed = rows.select("tick_value", to_instant(F.col(clock) + self._lead).alias("ts"))
             # Spark also drops a row that is exactly on the watermark, hence the extra second.
             return timed.withWatermark("ts", f"{grace_seconds + 1} seconds")
 
@@ -57,17 +63,18 @@ class OnTimeCounts:
         counts = window_counts(on_time.union(arrival_clock).dropDuplicates(), width)
 
         self.late = AppendJob(ticks.where(is_late), f"{folder}/late")
-        self.closed = AppendJob(_with_utc_bounds(counts), f"{folder}/closed")
+        self.closed = AppendJob(self._with_true_bounds(counts), f"{folder}/closed")
 
     def open_windows(self) -> DataFrame:
         """The counts so far of the windows not yet written, from the saved state of the stopped job."""
         state = self.closed.spark.read.format("statestore").load(self.closed.checkpoint_path)
-        return _with_utc_bounds(with_bounds(state.select("key.*", "value.count").toDF("window", "value", "cnt")))
+        counts = state.select("key.*", "value.count").toDF("window", "value", "cnt")
+        return self._with_true_bounds(with_bounds(counts))
 
     def read(self) -> DataFrame:
         """The closed windows and the open ones."""
         return self.closed.read().unionByName(self.open_windows())
 
-
-def _with_utc_bounds(counts: DataFrame) -> DataFrame:
-    return counts.withColumns({edge: to_utc_time(F.col(edge)) for edge in ("window_start", "window_end")})
+    def _with_true_bounds(self, counts: DataFrame) -> DataFrame:
+        edges = ("window_start", "window_end")
+        return counts.withColumns({edge: to_utc_time(F.col(edge)) - self._lead for edge in edges})

@@ -14,7 +14,7 @@ from tallyworks.functions.parsing import whole
 from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.outputs import publish
 
-REQUEST_LINE = r"Request: (\S+) ([^\n]*) \| Duration: ([0-9]+\.[0-9]{4})s \| Status: ([0-9]{3})"
+REQUEST_LINE = r"Request: (\S+) ([^\n]*?) \| Duration: ([0-9]+\.[0-9]{4})s \| Status: ([0-9]{3})"
 # The groups of the pattern and their types.
 REQUEST_FIELDS = {"method": "string", "path": "string", "duration_seconds": "double", "status": "int"}
 

@@ -50,6 +50,12 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def stream_table(spark: SparkSession, data_dir: str, name: str, **options: int | str) -> DataFrame:
+    """The files of an input table as a stream, from where they lie."""
+    # A stream takes a folder or a glob, so braces turn the name of what may be a single file into a glob.
+    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(table_path(data_dir, f"{{{name}}}"))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a table. Going through Arrow gives Spark their size and needs no Python worker."""
     struct = StructType.fromDDL(schema)

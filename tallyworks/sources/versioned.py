@@ -72,7 +72,7 @@ class VersionedTable:
     """A handle on the table stored at `path`, which has one row per value of `keys`.
 
     With a `name`, that catalog name follows the newest version. `sort_by` orders the rows inside each file,
-    so that filters on those columns skip most of it.
+    so that a filter on those columns can skip the pages that it rules out.
     """
 
     def __init__(

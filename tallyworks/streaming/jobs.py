@@ -32,6 +32,12 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# On a local disk, Spark's default way to write checkpoints starts several processes for every file.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 
 class StreamJob(ABC):
@@ -112,14 +118,19 @@ class StreamJob(ABC):
     def _launch(self, **trigger) -> StreamingQuery:
         if self.is_active:
             raise RuntimeError("the job is already running")
+        writer = self._writer().option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
+        with fallback_settings(self.spark, self._settings()):
+            self._query = writer.start()
+        return self._query
+
+    def _settings(self) -> dict[str, str]:
         settings = dict(STATE_SETTINGS)
         if is_single_machine(self.spark):
             # Each shuffle partition is a state store of its own, and one machine has no use for 200 of them.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        writer = self._writer().option("checkpointLocation", self.checkpoint_path).trigger(**trigger)
-        with fallback_settings(self.spark, settings):
-            self._query = writer.start()
-        return self._query
+            if self._folder.qualified().startswith("file:"):
+                settings |= _LOCAL_DISK_SETTINGS
+        return settings
 
 
 class AppendJob(StreamJob):

@@ -12,7 +12,7 @@ from tallyworks.functions.timestamps import to_instant
 from tallyworks.sources.csv_files import WHOLE_LINES
 from tallyworks.sources.files import Location
 from tallyworks.sources.scratch import scratch_folder, scratch_path
-from tallyworks.sources.tables import SCHEMAS, load_table, table_path
+from tallyworks.sources.tables import load_table, stream_table, table_path
 from tallyworks.streaming.jobs import StreamJob
 
 DELIVERIES = 3
@@ -30,8 +30,7 @@ def run_over_table(
     path, folder = table_path(data_dir, name), scratch_path(spark, f"{name}-stream")
     files_per_delivery = min(Location(spark, path).count("*.parquet") // DELIVERIES, MAX_FILES_PER_DELIVERY)
     if files_per_delivery:
-        reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_delivery)
-        job = make_job(reader.parquet(path), folder)
+        job = make_job(stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_delivery), folder)
         job.drain()
     else:
         with replay_table(load_table(spark, data_dir, name), in_any_order()) as replay:

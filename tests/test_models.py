@@ -13,6 +13,7 @@ from tallyworks.ml.linear import Penalty
 from tallyworks.ml.validation import cross_validate, cross_validate_pipeline, fit_and_test
 from tallyworks.operators.splits import split_by_key
 from tallyworks.plans.retail import queries as retail
+from tallyworks.plans.retail.demand import train_on_random_split
 from tallyworks.plans.retail.expected_sql import LOADED_ITEMS
 from tallyworks.plans.wine import model
 from tallyworks.plans.wine import queries as wine
@@ -20,7 +21,7 @@ from tallyworks.plans.wine.expected_sql import PARSED_LAB_LINES
 from tallyworks.plans.wine.lab_files import USUAL_COLUMNS
 from tallyworks.plans.wine.samples import usable
 from tallyworks.sources.tables import literal_table, load_table
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, at, rows_of, run_sql, sale, table
 
 MEASURES = list(USUAL_COLUMNS[:-1])
 RIDGE = Penalty(0.01, 0.0)
@@ -185,3 +186,12 @@ def test_a_fit_that_is_not_unique_has_no_coefficients(spark, second_feature):
     holdout = fit_and_test(split_by_key(rows, "id"), ["x", "z"], "y")
     assert holdout.model is None
     assert rows_of(holdout.errors) == [("train", 40, None, None), ("test", 10, None, None)]
+
+
+@pytest.mark.parametrize("prices", [[60.0], [60.0, 70.0]], ids=["constant", "in step with the hour"])
+def test_quantity_is_still_predicted_best_when_several_fits_are_equally_good(spark, prices):
+    kinds = [item % len(prices) for item in range(60)]
+    rows = [sale(item, price=prices[kind], ts=at(1, kind), quantity=item % 7) for item, kind in enumerate(kinds)]
+    predictions = train_on_random_split(table(spark, "retail_items", rows)).predictions
+    means = predictions.where("split = 'train'").groupBy("price").avg("quantity", "prediction")
+    assert all(predicted == pytest.approx(actual, abs=1e-6) for _, actual, predicted in rows_of(means))

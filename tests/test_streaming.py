@@ -1,5 +1,6 @@
 """Streaming jobs under stops, restarts and repeated batches."""
 
+import datetime as dt
 import itertools
 import os
 from pathlib import Path
@@ -14,7 +15,7 @@ from tallyworks.plans.retail import streams as retail
 from tallyworks.plans.retail.expected_sql import CATEGORY_REVENUE_OF_DISTINCT_ITEMS, ITEMS_WITH_NEWEST_CORRECTION
 from tallyworks.plans.ticks import queries as tick_queries
 from tallyworks.plans.ticks import streams as ticks
-from tallyworks.plans.ticks.expected_sql import MOVING_SUMS, WINDOW_COUNTS
+from tallyworks.plans.ticks.expected_sql import MOVING_SUMS, ON_TIME_COUNTS, WINDOW_COUNTS
 from tallyworks.plans.ticks.windows import moving_sums
 from tallyworks.plans.weblogs.expected_sql import HOST_HEALTH
 from tallyworks.plans.weblogs.latency import health_job
@@ -169,6 +170,12 @@ def test_on_time_windows_close_once_and_are_forgotten(spark, tmp_path, inbox):
     assert remembered.count() == 1
 
 
+def test_ticks_up_to_1970_are_counted_like_any_others(spark, tmp_path):
+    times = [dt.datetime(1970, 1, 1) + dt.timedelta(seconds=second) for second in (-500, -0.000001, 0, 500)]
+    write_parquet(tmp_path / "rate_ticks.parquet", "rate_ticks", [(7, time, time) for time in times])
+    assert_matches_sql(tick_queries.on_time_counts_stream(spark, str(tmp_path)), ON_TIME_COUNTS, str(tmp_path))
+
+
 def test_moving_sums_take_any_width_and_advance(spark):
     stored = table(spark, "rate_ticks", [(17, at(seconds=0), at()), (-2, at(seconds=5), at())])
     expected = [(-5, 1, 7), (0, 2, 5), (5, 1, -2)]
