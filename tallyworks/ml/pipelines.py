@@ -70,10 +70,11 @@ def features_of(model: PipelineModel) -> list[str]:
 def raw_coefficients(model: PipelineModel) -> dict[str, float]:
     """The effect of one unit of each feature, and the prediction where all of them are 0."""
     _, *scalers, regression = model.stages
-    slopes, intercept = regression.coefficients.tolist(), regression.intercept
+    slopes, intercept = regression.coefficients.toArray().tolist(), regression.intercept
     for scaler in scalers:
-        slopes = [float(slope / std) if std else 0.0 for slope, std in zip(slopes, scaler.std, strict=True)]
-        intercept -= float(scaler.mean.dot(slopes))
+        deviations = scaler.std.toArray().tolist()
+        slopes = [slope / std if std else 0.0 for slope, std in zip(slopes, deviations, strict=True)]
+        intercept -= float(scaler.mean.toArray() @ slopes)
     return {**dict(zip(features_of(model), slopes, strict=True)), INTERCEPT: intercept}
 
 
