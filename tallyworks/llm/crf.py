@@ -51,20 +51,20 @@ class ChainCrf:
         )
 
 
-def fit_crf(features: np.ndarray, labels: np.ndarray, presumed_log_odds: float) -> ChainCrf:
-    """Maximise the conditional likelihood of the labels of one chain. Without any, the presumption stands."""
+def fit_crf(features: np.ndarray, labels: np.ndarray, joined: np.ndarray, presumed_log_odds: float) -> ChainCrf:
+    """Maximise the conditional likelihood of the labels of some chains. Without any, the presumption stands."""
     if not len(labels):
         return ChainCrf(np.zeros(features.shape[1]), presumed_log_odds, 0.0)
     centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), 0.05)
     scaled = (features - centre) / spread
-    joined, agreements = np.ones(len(labels) - 1), np.count_nonzero(labels[1:] == labels[:-1])
+    agreements = np.count_nonzero(joined & (labels[1:] == labels[:-1]))
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
         model = ChainCrf(parameters[:-2], *parameters[-2:])
         log_odds = model.log_odds(scaled)
         expected = model.marginals(log_odds, joined)
         errors = expected.ones - labels
-        gradient = np.append(errors @ scaled, [errors.sum(), expected.agreements.sum() - agreements])
+        gradient = np.append(errors @ scaled, [errors.sum(), expected.agreements @ joined - agreements])
         return expected.log_partition - log_odds @ labels - model.coupling * agreements, gradient
 
     presumed = np.append(np.zeros(features.shape[1]), [presumed_log_odds, 0.0])

@@ -21,6 +21,7 @@ from tallyworks.llm.words import DIGIT, KINDS, SPACE, STOP, UPPER, Texts, Words,
 
 MIN_SCORE = 0.7
 STRETCH_LINES = 16
+SPLICE_EVERY = 10
 # The log-odds of a line being good before any label is seen, high enough for its document to pass.
 _PRESUMED_GOOD = 2.0
 _SHAPES = len(KINDS) + 10
@@ -38,10 +39,10 @@ def fit_quality_model(
 ) -> ChainCrf:
     """Fit the field to a sample of at most `max_documents` documents whose `label` is 1 (good) or 0.
 
-    Lines take their document's label. The documents are cut into stretches of STRETCH_LINES lines, and at most
-    `max_stretches` of those are spliced in random order, so that the field also sees good and bad lines meet.
-    Only their features are collected. Copies count once, and null labels and blank texts teach nothing. With
-    nothing to learn from, the model passes every text that is not blank.
+    Lines take their document's label. The documents are cut into stretches of STRETCH_LINES lines, and the features
+    of at most `max_stretches` of those are collected. Each is a chain, and one in SPLICE_EVERY is spliced to a
+    random other, so that the field also sees good and bad lines meet. Copies count once, and null labels and blank
+    texts teach nothing. With nothing to learn from, the model passes every text that is not blank.
     """
     sample = labelled_sample(docs, labels, label, max_documents, key, text)
     shaped = annotate(sample, "text", "shapes array<double>", _flat_shapes).where(F.size("shapes") > 0)
@@ -52,9 +53,10 @@ def fit_quality_model(
     chosen = stretches.orderBy(F.xxhash64("shapes", "label")).limit(max_stretches).toArrow()
 
     shapes = chosen["shapes"].combine_chunks()
-    line_labels = np.repeat(chosen["label"].to_numpy(), shapes.value_lengths().to_numpy() // _SHAPES)
-    rows = shapes.flatten().to_numpy().reshape(-1, _SHAPES)
-    return fit_crf(_with_neighbours(rows, np.ones(len(rows), bool)[1:]), line_labels.astype(float), _PRESUMED_GOOD)
+    stretch_of = owners(shapes.offsets.to_numpy() // _SHAPES)
+    joined = (stretch_of[1:] == stretch_of[:-1]) | (stretch_of[1:] % SPLICE_EVERY == 0)
+    features = _with_neighbours(shapes.flatten().to_numpy().reshape(-1, _SHAPES), joined)
+    return fit_crf(features, chosen["label"].to_numpy()[stretch_of].astype(float), joined, _PRESUMED_GOOD)
 
 
 def score_quality(docs: DataFrame, model: ChainCrf, text: str = "text") -> DataFrame:
