@@ -8,39 +8,45 @@ from dataclasses import dataclass, field
 import numpy as np
 
 NO_TERM = -1
+ANY_ENDING = "*"
 MAX_EDITS = 2
 # An automaton's states are the bits of one machine word, which bounds the length of what it can match.
 MAX_TERM_LENGTH = 28
 
 
 def allowed_edits(term: str) -> int:
-    """How far a word may be from the term. Short terms have too many innocent neighbours to allow any edit."""
-    return 0 if len(term) < 5 else 1 if len(term) < 9 else MAX_EDITS
+    """The edits a word may be from the term. Stems and short terms have too many innocent neighbours to allow any."""
+    return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 9 else MAX_EDITS
 
 
 @dataclass
 class _Node:
-    """`edits` is the most that any term from here on allows."""
+    """`term` and `stem` end here. `edits` is the most that any term from here on allows."""
 
     children: dict[str, _Node] = field(default_factory=dict)
     term: int = NO_TERM
+    stem: int = NO_TERM
     edits: int = 0
 
 
 class Lexicon:
-    """A trie of distinct terms, each of at most MAX_TERM_LENGTH characters."""
+    """A trie of distinct terms, each of at most MAX_TERM_LENGTH characters. A term like `fool*` is a stem."""
 
     def __init__(self, terms: Sequence[str]):
         self.terms = list(terms)
         self._root = _Node()
         for number, term in enumerate(self.terms):
-            if not 0 < len(term) <= MAX_TERM_LENGTH:
+            letters = term.removesuffix(ANY_ENDING)
+            if not 0 < len(letters) <= MAX_TERM_LENGTH:
                 raise ValueError(f"a term must have 1 to {MAX_TERM_LENGTH} characters: {term!r}")
             node = self._root
-            for letter in term:
+            for letter in letters:
                 node = node.children.setdefault(letter, _Node())
                 node.edits = max(node.edits, allowed_edits(term))
-            node.term = number
+            if letters == term:
+                node.term = number
+            else:
+                node.stem = number
 
     def nearest(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """For each word, the nearest term within that term's allowed edits, or NO_TERM, and the edits it takes.
@@ -52,14 +58,19 @@ class Lexicon:
         terms, edits = np.full(len(words), NO_TERM), np.full(len(words), MAX_EDITS + 1)
         automata = _Automata(words)
         start = np.array([[2 ** (e + 1) - 1] for e in range(MAX_EDITS + 1)], np.uint32)
+
+        def offer(term: int, takers: np.ndarray, needed: np.ndarray) -> None:
+            nearer = (needed < edits[takers]) | (needed == edits[takers]) & (term < terms[takers])
+            taken = nearer & (needed <= allowed_edits(self.terms[term]))
+            terms[takers[taken]], edits[takers[taken]] = term, needed[taken]
+
         walks = [(self._root, automata.short, start.repeat(len(automata.short), axis=1))]
         while walks:
             node, alive, states = walks.pop()
             if node.term != NO_TERM:
-                needed = np.count_nonzero(states & automata.accepting[alive] == 0, axis=0)
-                nearer = (needed < edits[alive]) | (needed == edits[alive]) & (node.term < terms[alive])
-                taken = nearer & (needed <= allowed_edits(self.terms[node.term]))
-                terms[alive[taken]], edits[alive[taken]] = node.term, needed[taken]
+                offer(node.term, alive, np.count_nonzero(states & automata.accepting[alive] == 0, axis=0))
+            if node.stem != NO_TERM:
+                offer(node.stem, alive, np.count_nonzero(states == 0, axis=0))
             for letter, child in node.children.items():
                 following = automata.step(alive, states[: child.edits + 1], letter)
                 going = np.flatnonzero(following[-1])

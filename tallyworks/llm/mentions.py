@@ -30,16 +30,15 @@ _QUOTE_MARKS = np.array([ord(mark) for mark in "\"'`‘’“”„«»"], np.ui
 class Mentions:
     """The mentions of a chunk, in order. Text t has those from `bounds[t]` to `bounds[t + 1]`.
 
-    `starts` and `ends` count code points in that text, and `words` are in lower case.
+    `words` are in lower case, and `text_words` is the length of the text that each stands in.
     """
 
     bounds: np.ndarray
-    starts: np.ndarray
-    ends: np.ndarray
     words: list[str]
     terms: np.ndarray
     edits: np.ndarray
     signs: np.ndarray
+    text_words: np.ndarray
 
 
 class MentionFinder:
@@ -48,7 +47,8 @@ class MentionFinder:
     def __init__(self, terms: Sequence[str]):
         self._cache = WordCache(partial(_readings, Lexicon(terms)))
 
-    def __call__(self, chunk: list[bytes]) -> Mentions:
+    def __call__(self, chunk: list[bytes]) -> tuple[Mentions, np.ndarray, np.ndarray]:
+        """The mentions, and the code points at which each starts and ends in its text."""
         texts, in_word, words = split_words(decoded(chunk))
         term_of, edits_of, sign_of = np.frombuffer(b"".join(self._cache.look_up(words.distinct)), "3i4").T
         hits = np.flatnonzero((term_of != NO_TERM)[words.codes])
@@ -58,15 +58,15 @@ class MentionFinder:
         for step in range(-WINDOW_WORDS, WINDOW_WORDS + 1):
             cues = sign_of[words.codes[np.clip(hits + step, words.bounds[text], words.bounds[text + 1] - 1)]]
             signs |= cues if step < 0 else cues & ~NEGATED
-        return Mentions(
+        mentions = Mentions(
             bounds=np.searchsorted(hits, words.bounds),
-            starts=words.starts[hits] - texts.bounds[text],
-            ends=words.ends[hits] - texts.bounds[text],
             words=spellings([words.distinct[code] for code in codes]),
             terms=term_of[codes],
             edits=edits_of[codes],
             signs=signs,
+            text_words=np.diff(words.bounds)[text],
         )
+        return mentions, words.starts[hits] - texts.bounds[text], words.ends[hits] - texts.bounds[text]
 
 
 def split_words(chunk: list[str]) -> tuple[Texts, np.ndarray, Words]:

@@ -18,15 +18,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import annotate, chunks_by_label, nest, owners, to_list
-from tallyworks.llm.lexicon import MAX_TERM_LENGTH
-from tallyworks.llm.mentions import ADDRESSED, SIGNS, MentionFinder, spellings, split_words
+from tallyworks.llm.lexicon import ANY_ENDING, MAX_TERM_LENGTH
+from tallyworks.llm.mentions import ADDRESSED, SIGNS, MentionFinder, Mentions, spellings, split_words
 from tallyworks.llm.training import labelled_sample, most_probable, sigmoid
 from tallyworks.llm.words import decoded
 from tallyworks.sources.scratch import cached
 
 MIN_SCORE = 0.3
-# The log-likelihood ratio by which a word must lean towards toxic documents to be tried as a term.
+# The log-likelihood ratio by which a word must lean towards toxic documents to be tried as a term. A stem
+# pools the documents of all its words, some of them more than once, and needs twice as much.
 MIN_EVIDENCE = 6.0
+STEM_LENGTHS = range(4, 13)
+_MIN_STEM_WORDS = 3
+_MIN_ODDS_RATIO = 5
 
 # Log-odds that hold until the labels say otherwise. Those of the signs follow the order of SIGNS.
 _FOUND_TERM, _GIVEN_TERM = -2.0, 2.0
@@ -34,8 +38,9 @@ _PLAIN_USE = 3.0
 _SIGN_EFFECTS = (-4.5, -2.5, -1.5, 2.0)
 _UNEXPLAINED = -4.0
 _PRIOR_SPREAD = 2.0
+_SHORT_TEXT_WORDS = 200
 
-_MENTIONS = "mentions array<struct<word: string, term: int, edits: int, signs: int>>"
+_MENTIONS = "mentions array<struct<word: string, term: int, edits: int, signs: int, text_words: int>>"
 _SCORED = "score double, mentions array<struct<start: int, end: int, term: string, edits: int, score: double>>"
 
 
@@ -44,14 +49,16 @@ class ToxicityModel:
     """A lexicon and what was learned about it, all as log-odds.
 
     For each term, `offence` says that it is offensive and `near_miss` that a word close to it is a misspelling.
-    `words` corrects the latter for the near misses met in training. `signs` are the effects of the context, and
-    `unexplained` is that of a text being toxic without any mention.
+    `words` corrects the latter for the near misses met in training, and `company` for how many other words
+    the text mentions and how long it is. `signs` are the effects of the context, and `unexplained` is
+    that of a text being toxic without any mention.
     """
 
     terms: list[str]
     offence: np.ndarray
     near_miss: np.ndarray
     words: dict[str, float]
+    company: np.ndarray
     signs: np.ndarray
     unexplained: float
 
@@ -70,14 +77,14 @@ def fit_toxicity_model(
     """Learn from a sample of at most `max_documents` documents whose `label` is 1 (toxic) or 0.
 
     Spark counts the documents of each word by label. The lexicon is `known_terms` plus at most `max_terms` words
-    that lean towards toxic documents. At most `max_mentions` distinct mentions of those are collected to fit the
-    weights. Copies count once, and null labels teach nothing. Without labels of both kinds, the lexicon is just
-    `known_terms`.
+    and stems that lean towards toxic documents. At most `max_mentions` distinct mentions of those are collected to
+    fit the weights. Copies count once, and null labels teach nothing. Without labels of both kinds, the lexicon is
+    just `known_terms`.
     """
     given = list(dict.fromkeys(term.lower() for term in known_terms))
     with cached(labelled_sample(docs, labels, label, max_documents, key, text).distinct()) as sample:
         toxic, clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-        found = _leaning_words(sample, toxic / (toxic + clean), max_terms) if toxic and clean else []
+        found = _leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else []
         terms = list(dict.fromkeys([*given, *found]))
         mentioned = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(terms)))
         rows = mentioned.select(F.xxhash64("text", "label").alias("doc"), "label", F.array_distinct("mentions"))
@@ -98,19 +105,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return annotate(docs, text, _SCORED, partial(_score, model, MentionFinder(model.terms)))
 
 
-def _leaning_words(sample: DataFrame, base_rate: float, count: int) -> list[str]:
-    """The words whose documents are clearly more often toxic than the others, best attested first."""
+def _leaning_terms(sample: DataFrame, base_rate: float, count: int) -> list[str]:
+    """The words and stems whose documents are clearly more often toxic than the others, best attested first."""
     counts = sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
-    totals = counts.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
+    words = counts.where(F.length("word") <= MAX_TERM_LENGTH).groupBy("word").agg(*sums)
+    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING))) for n in STEM_LENGTHS)
+    candidates = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
+    totals = candidates.groupBy("term").agg(*sums, F.count("*").alias("words"))
     documents = F.col("toxic") + F.col("clean")
 
     def surprise(observed: Column, rate: float) -> Column:
         return F.when(observed > 0, observed * F.log(observed / documents / rate)).otherwise(0.0)
 
     evidence = surprise(F.col("toxic"), base_rate) + surprise(F.col("clean"), 1 - base_rate)
-    has_triple_odds = F.col("toxic") * (1 - base_rate) >= 3 * base_rate * F.col("clean")
-    leaning = totals.where(has_triple_odds & (evidence >= MIN_EVIDENCE) & (F.length("word") <= MAX_TERM_LENGTH))
-    return [row.word for row in leaning.orderBy(evidence.desc(), "word").take(count)]
+    is_stem_attested = (F.col("words") >= _MIN_STEM_WORDS) & (evidence >= 2 * MIN_EVIDENCE)
+    is_attested = F.when(F.col("term").endswith(ANY_ENDING), is_stem_attested).otherwise(evidence >= MIN_EVIDENCE)
+    leans = F.col("toxic") * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * F.col("clean")
+    best_first = totals.where(leans & is_attested).orderBy(evidence.desc(), F.length("term").desc(), "term")
+    return [row.term for row in best_first.take(count)]
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,40 +137,51 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _list_mentions(find: MentionFinder, chunk: list[bytes]) -> tuple[pa.ListArray]:
-    found = find(chunk)
+    found, _, _ = find(chunk)
     words = pa.array(found.words, pa.string())
-    return (nest(found.bounds, word=words, term=found.terms, edits=found.edits, signs=found.signs),)
+    numbers = {"term": found.terms, "edits": found.edits, "signs": found.signs, "text_words": found.text_words}
+    return (nest(found.bounds, word=words, **numbers),)
 
 
 class _Evidence:
     """What some mentions show before any weight is applied."""
 
-    def __init__(self, words: list[str], terms: np.ndarray, edits: np.ndarray, signs: np.ndarray):
-        self.terms, self.is_exact = terms, edits == 0
-        self.signs = (signs[:, None] & np.array(SIGNS) > 0).astype(float)
-        coded = pa.array(words, pa.string()).dictionary_encode()
+    def __init__(self, lexicon: list[str], found: Mentions):
+        coded = pa.array(found.words, pa.string()).dictionary_encode()
         self.words, self.word_of = to_list(coded.dictionary), coded.indices.to_numpy()
+        by_stem = np.array([term.endswith(ANY_ENDING) for term in lexicon], bool)[found.terms]
+        self.terms, self.is_exact = found.terms, (found.edits == 0) & ~by_stem
+        self.signs = (found.signs[:, None] & np.array(SIGNS) > 0).astype(float)
+
         # A near miss is likelier to be meant if it is long for its edits, hides behind digits, or is aimed at someone.
         lengths = np.array([len(word) for word in self.words])[self.word_of]
         disguised = np.array([any(map(str.isdigit, word)) for word in self.words])[self.word_of]
-        self.likeness = 0.4 * lengths - 3.5 * edits + 3.0 * disguised + 2.0 * (signs & ADDRESSED > 0)
+        closeness = np.where(by_stem, 1.0, 0.4 * lengths - 3.5 * found.edits)
+        self.likeness = closeness + 3.0 * disguised + 2.0 * (found.signs & ADDRESSED > 0)
+
+        text = owners(found.bounds)
+        mentioned_words = np.bincount(np.unique([text, self.word_of], axis=1)[0])[text]
+        self.company = np.log(np.column_stack([mentioned_words, 1 + found.text_words / _SHORT_TEXT_WORDS]))
 
-    def factors(self, offence: np.ndarray, near_miss: np.ndarray, words: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    def factors(
+        self, offence: np.ndarray, near_miss: np.ndarray, words: np.ndarray, company: np.ndarray, signs: np.ndarray
+    ) -> np.ndarray:
         """Three rows of probabilities: the term offends, the word is the term, and its use is abuse."""
-        spelling = np.where(self.is_exact, np.inf, self.likeness + near_miss[self.terms] + words[self.word_of])
+        inexact = self.likeness + near_miss[self.terms] + words[self.word_of] + self.company @ company
+        spelling = np.where(self.is_exact, np.inf, inexact)
         return sigmoid(np.array([offence[self.terms], spelling, _PLAIN_USE + self.signs @ signs]))
 
 
 def _fit_weights(terms: list[str], offence: np.ndarray, mentions: pa.Table, toxic: int, clean: int) -> ToxicityModel:
     """Maximise the likelihood of the labels of a sample of so many toxic and clean documents."""
-    numbers = (mentions[name].to_numpy() for name in ("term", "edits", "signs"))
-    evidence = _Evidence(to_list(mentions["word"]), *numbers)
     _, firsts, doc_of = np.unique(mentions["doc"].to_numpy(), return_index=True, return_inverse=True)
+    numbers = (mentions[name].to_numpy() for name in ("term", "edits", "signs", "text_words"))
+    evidence = _Evidence(terms, Mentions(np.append(firsts, len(doc_of)), to_list(mentions["word"]), *numbers))
     # The documents without mentions are two more rows, one for each label, weighted by their number.
     labels = mentions["label"].to_numpy()[firsts]
     copies = np.append(np.ones(len(labels)), [toxic - labels.sum(), clean - (~labels).sum()])
     labels = np.append(labels, [True, False])
-    presumed = [offence, np.zeros(len(terms)), np.zeros(len(evidence.words)), _SIGN_EFFECTS, [_UNEXPLAINED]]
+    presumed = [offence, np.zeros(len(terms)), np.zeros(len(evidence.words)), [0, 0], _SIGN_EFFECTS, [_UNEXPLAINED]]
     cuts = np.cumsum([len(part) for part in presumed])[:-1]
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -172,15 +196,16 @@ def _fit_weights(terms: list[str], offence: np.ndarray, mentions: pa.Table, toxi
             np.bincount(evidence.terms, by_offence, len(terms)),
             np.bincount(evidence.terms, by_spelling, len(terms)),
             np.bincount(evidence.word_of, by_spelling, len(evidence.words)),
+            by_spelling @ evidence.company,
             by_use @ evidence.signs,
             slopes.sum() * sigmoid(unexplained),
         ]
         return copies @ np.where(labels, -np.log(scores), hazards), np.concatenate(gradient)
 
     best = most_probable(loss, np.concatenate(presumed), _PRIOR_SPREAD)
-    offence, near_miss, words, signs, (unexplained,) = np.split(best, cuts)
+    offence, near_miss, words, company, signs, (unexplained,) = np.split(best, cuts)
     corrections = dict(zip(evidence.words, words.tolist(), strict=True))
-    return ToxicityModel(terms, offence, near_miss, corrections, signs, unexplained)
+    return ToxicityModel(terms, offence, near_miss, corrections, company, signs, unexplained)
 
 
 def _chances(factors: np.ndarray) -> np.ndarray:
@@ -188,12 +213,12 @@ def _chances(factors: np.ndarray) -> np.ndarray:
 
 
 def _score(model: ToxicityModel, find: MentionFinder, chunk: list[bytes]) -> tuple[np.ndarray, pa.ListArray]:
-    found = find(chunk)
-    evidence, text = _Evidence(found.words, found.terms, found.edits, found.signs), owners(found.bounds)
+    found, starts, ends = find(chunk)
+    evidence, text = _Evidence(model.terms, found), owners(found.bounds)
     corrections = np.array([model.words.get(word, 0.0) for word in evidence.words])
-    chances = _chances(evidence.factors(model.offence, model.near_miss, corrections, model.signs))
+    chances = _chances(evidence.factors(model.offence, model.near_miss, corrections, model.company, model.signs))
     _, once = np.unique([text, evidence.word_of, found.signs], axis=1, return_index=True)
     hazards = np.logaddexp(0, model.unexplained) + np.bincount(text[once], -np.log1p(-chances[once]), len(chunk))
     terms = pa.array([model.terms[term] for term in found.terms], pa.string())
-    listed = nest(found.bounds, start=found.starts, end=found.ends, term=terms, edits=found.edits, score=chances)
+    listed = nest(found.bounds, start=starts, end=ends, term=terms, edits=found.edits, score=chances)
     return -np.expm1(-hazards), listed
