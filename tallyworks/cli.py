@@ -49,10 +49,10 @@ def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
     _session, *parameters = inspect.signature(command, eval_str=True).parameters.values()
     for parameter in parameters:
         option = "--" + parameter.name.replace("_", "-")
+        kind = int if parameter.annotation in (int, int | None) else str
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name)
+            parser.add_argument(parameter.name, type=kind)
         elif parameter.annotation is bool:
             parser.add_argument(option, action="store_true")
         else:
-            kind = int if parameter.annotation in (int, int | None) else str
             parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")

@@ -103,10 +103,10 @@ def merge_corrections(
     return table.history()
 
 
-def undo_merge(spark: SparkSession, table_dir: str, name: str | None = None) -> DataFrame:
-    """Make the silver table's previous version current again."""
-    table = silver.silver_table(spark, table_dir, name and TableName.parse(name))
-    silver.undo_last_version(table)
+def undo_merge(spark: SparkSession, table_dir: str, version: int) -> DataFrame:
+    """Undo the silver table's newest version, given by its number so that a retry is harmless."""
+    table = silver.silver_table(spark, table_dir)
+    silver.undo_version(table, version)
     return table.history()
 
 

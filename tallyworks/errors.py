@@ -17,6 +17,14 @@ class ConflictingKeys(Refusal):
     """A merge was given keys that do not say which row should win."""
 
 
+class LateBatch(Refusal):
+    """A batch of corrections came after one with a higher number had been merged."""
+
+
+class VersionSuperseded(Refusal):
+    """A version cannot be undone, because others have been built on it."""
+
+
 class VersionNotFound(Refusal):
     """A table has no such version."""
 

@@ -25,7 +25,7 @@ class RetailRun:
 
     def drop(self) -> None:
         """Drop the table's name and remove the folder that this run made."""
-        self.table.name.drop(self.table.spark)
+        self.table.leave_catalog()
         self.folder.remove()
 
 

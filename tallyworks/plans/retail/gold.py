@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallyworks.functions.membership import is_among
 from tallyworks.plans.retail.reports import revenue_by
@@ -43,15 +42,12 @@ class DailyRevenue:
 
     def _advance(self, shown: int | None, version: int) -> None:
         items = self._silver.read(version)
-        if shown is None:
-            rewrite_days(_daily_totals(items), self._path, stale_days=set())
-        elif days := self._days_touched(shown, version):
+        touched = None if shown is None else self._silver.partitions_touched(shown, version)
+        if touched is None:
+            rewrite_days(_daily_totals(items), self._path, set() if shown is None else distinct_days(self.read()))
+        elif days := {day and dt.date.fromisoformat(day) for day in touched}:
             rewrite_days(_daily_totals(items.where(is_among(DAY, days))), self._path, days)
 
-    def _days_touched(self, old_version: int, new_version: int) -> set[dt.date | None]:
-        changes = self._silver.rewritten_between(old_version, new_version, [DAY])
-        return distinct_days(changes.select(F.inline(F.array_compact(F.array("old", "new")))))
-
     def _last(self, event: str) -> int | None:
         return max(map(int, (self._progress / event).names()), default=None)
 

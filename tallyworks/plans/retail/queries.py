@@ -166,7 +166,7 @@ def silver_time_travel(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table after its last merge is undone."""
     table = _merged_table(spark, data_dir)
-    return _labelled_version(table, silver.undo_last_version(table).version)
+    return _labelled_version(table, silver.undo_version(table, max(table.versions())).version)
 
 
 def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.errors import ConflictingKeys
+from tallyworks.errors import ConflictingKeys, LateBatch, VersionSuperseded
 from tallyworks.operators.upsert import latest_per_key
 from tallyworks.plans.retail.sales import SALE_COLUMNS, enrich, with_day
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.daily import DAY
+from tallyworks.sources.layers import Bucketed
 from tallyworks.sources.outputs import publish_folders
 from tallyworks.sources.versioned import Version, VersionedTable
 
@@ -26,8 +27,8 @@ DELIVERY_ORDER = ["batch_no", "changed_at", "update_id"]
 
 
 def silver_table(spark: SparkSession, path: str, name: TableName | None = None) -> VersionedTable:
-    """The table at `path`. It holds `ENRICHED_COLUMNS` and `ds`, by which its files are sorted."""
-    return VersionedTable(spark, path, KEY, name, sort_by=[DAY])
+    """The table at `path`. It holds `ENRICHED_COLUMNS` and `ds`, in buckets by item and folders by day."""
+    return VersionedTable(spark, path, KEY, name, Bucketed(partition_by=DAY))
 
 
 def load(table: VersionedTable, sales: DataFrame) -> Version:
@@ -72,27 +73,42 @@ def merge_batches(
     """Give each batch numbered above the last one merged its own version, in ascending order.
 
     After a failure, calling this again goes on with the batch that failed. Corrections without an item_id
-    cannot be applied; they are kept under `quarantine_dir`, one folder per batch.
+    cannot be applied; they are kept under `quarantine_dir`, one folder per batch. So is the whole of a late batch,
+    a lower one that was never merged, as it would overwrite newer corrections. Without a quarantine, a late batch
+    raises `LateBatch`.
     """
+    table.refresh_names()
+    # One row per delivery, whatever its size.
+    offered = sorted(row.batch_no for row in corrections.select("batch_no").distinct().collect())
     merged_up_to = table.last_batch_no()
-    waiting = corrections if merged_up_to is None else corrections.where(F.col("batch_no") > merged_up_to)
+    waiting = [number for number in offered if merged_up_to is None or number > merged_up_to]
+    late = sorted(set(offered).difference(waiting, table.merged_batches())) if waiting != offered else []
+    if late and (strict or not quarantine_dir):
+        raise LateBatch(f"batches {late} were never merged, but batch {merged_up_to} has been")
+    batch = F.col("batch_no")
     if quarantine_dir:
-        publish_folders(waiting.where(F.col("item_id").isNull()), quarantine_dir, "batch_no")
+        unusable = batch.isin(late) | batch.isin(waiting) & F.col("item_id").isNull()
+        publish_folders(corrections.where(unusable), quarantine_dir, "batch_no")
     versions = []
-    # One row per delivery that is waiting, whatever its size.
-    for (batch_no,) in sorted(waiting.select("batch_no").distinct().collect()):
-        versions.append(merge(table, waiting.where(F.col("batch_no") == batch_no), batch_no, strict))
+    for number in waiting:
+        versions.append(merge(table, corrections.where(batch == number), number, strict))
         if after_each:
             after_each()
     return versions
 
 
-def undo_last_version(table: VersionedTable) -> Version:
-    """Make the content before the newest version current again.
+def undo_version(table: VersionedTable, version: int) -> Version:
+    """Make the content before the given version, which must be the newest, current again. A repeat changes nothing.
 
     The undone version stays readable, and its batch counts as waiting, so a repaired one can be merged.
     """
-    return table.restore(table.versions()[-2:][0])
+    before, newest = max(table.describe(version).version - 1, 0), table.describe()
+    if newest.version == version:
+        return table.restore(before)
+    if (newest.version, newest.restored_from) != (version + 1, before):
+        raise VersionSuperseded(f"version {version} cannot be undone; the table is at version {newest.version}")
+    table.refresh_names()
+    return newest
 
 
 def item_changes(table: VersionedTable, old_version: int, new_version: int) -> DataFrame:

@@ -10,6 +10,7 @@ from tallyworks.plans.retail.reports import units_and_revenue
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
 from tallyworks.plans.retail.silver import ENRICHED_COLUMNS, KEY, applicable, enriched_items
 from tallyworks.sources.csv_files import read_raw_csv
+from tallyworks.sources.layers import Bucketed
 from tallyworks.streaming.dedupe import once_per_key
 from tallyworks.streaming.jobs import AppendJob, UpsertJob
 
@@ -49,4 +50,4 @@ def corrections_job(corrections: DataFrame, folder: str, sales: DataFrame) -> Up
     initial = enriched_items(sales).withColumn("last_update_id", F.lit(None).cast("bigint"))
     newest = latest_per_key(applicable(corrections), KEY, ["changed_at", "update_id"])
     changes = newest.select(*ENRICHED_COLUMNS, F.col("update_id").alias("last_update_id"))
-    return UpsertJob(changes, folder, KEY, initial=initial)
+    return UpsertJob(changes, folder, KEY, initial=initial, layout=Bucketed())

@@ -14,6 +14,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """A string as SQL takes it."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 @dataclass(frozen=True)
 class TableName:
     """A two- or three-level name. Without a catalog, the session's current one is meant."""
@@ -36,11 +41,17 @@ class TableName:
 
     def create_database(self, spark: SparkSession, location: str | None = None) -> None:
         """Create the database if it is missing, in the session's warehouse unless a location is given."""
-        statement = f"CREATE DATABASE IF NOT EXISTS {self._database}"
-        if location:
-            spark.sql(f"{statement} LOCATION :location", args={"location": location})
-        else:
-            spark.sql(statement)
+        place = f"LOCATION {text_literal(location)}" if location else ""
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database} {place}")
+
+    def define_view(self, spark: SparkSession, query: str, owner: str) -> None:
+        """Make the name stand for a query, in one step, and note on whose behalf."""
+        self.create_database(spark)
+        spark.sql(f"CREATE OR REPLACE VIEW {self} COMMENT {text_literal(owner)} AS {query}")
+
+    def view_owner(self, spark: SparkSession) -> str | None:
+        """The owner noted by `define_view`; None if the name is free."""
+        return spark.catalog.getTable(str(self)).description if spark.catalog.tableExists(str(self)) else None
 
     def drop(self, spark: SparkSession) -> None:
         """Forget the name if it is registered. No files are touched."""

@@ -2,54 +2,48 @@
 
     <path>/data/_written_in=<version>/_attempt=<unique name>/   rows, written once and never changed
     <path>/history/<version>.json                               the folders of a version, and what it did
+    <path>/names/<catalog name>                                 the names that follow the newest version
 
 A version is one base folder plus the changed rows of later merges, so a merge writes only as much as it
-changes, and reading is an anti join and a union. The history entry is written last: until then a version
-does not exist, and a failed write leaves nothing that a reader can see. Use one writer at a time.
+changes. The history entry is written last: until then a version does not exist, and a failed write leaves
+nothing that a reader can see. Use one writer at a time.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from typing import NamedTuple
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyworks.errors import ConflictingKeys, VersionNotFound
-from tallyworks.operators.joins import join_on
-from tallyworks.operators.upsert import HAD_RIVALS, IS_NEW, match_changes
-from tallyworks.sources.catalog import TableName, quoted
-from tallyworks.sources.files import Location, unique_name
+from tallyworks.operators.upsert import latest_per_key
+from tallyworks.sources.catalog import TableName
+from tallyworks.sources.files import Location
+from tallyworks.sources.layers import WRITTEN_IN, Bucketed, Folder, Layers
 
 # The newest folders are compacted once the changes are spread over more than this many, to keep reads cheap.
 MAX_CHANGE_FOLDERS = 12
 # A compaction stops at a folder over this many times the size of those after it, so large ones are rarely rewritten.
 COMPACTION_RATIO = 2
 
-_WRITTEN_IN = "_written_in"
-_ATTEMPT = "_attempt"
 _HISTORY_COLUMNS = (
     "version bigint, operation string, batch_no bigint, row_count bigint, rows_inserted bigint, "
     "rows_updated bigint, restored_from bigint, committed_at timestamp"
 )
 
 
-class Folder(NamedTuple):
-    """Stored rows, at most one per key."""
-
-    written_in: int
-    name: str
-    rows: int
-
-
 @dataclass(frozen=True)
 class Version:
-    """One history entry. The first folder is the base. A count is None where it was not taken."""
+    """One history entry. The first folder is the base. A count is None where it was not taken.
+
+    `touched` lists the partition values that rows entered or left in this version.
+    """
 
     version: int
     operation: str
@@ -62,6 +56,7 @@ class Version:
     rows_updated: int | None = None
     restored_from: int | None = None
     committed_at: str | None = None
+    touched: list[str | None] | None = None
 
     @property
     def columns(self) -> list[str]:
@@ -71,8 +66,8 @@ class Version:
 class VersionedTable:
     """A handle on the table stored at `path`, which has one row per value of `keys`.
 
-    With a `name`, that catalog name follows the newest version. `sort_by` orders the rows inside each file,
-    so that a filter on those columns can skip the pages that it rules out.
+    A `name` is stored with the table at the next write. From then on it follows the newest version, whichever
+    handle writes. All handles on a table must have the same `layout`.
     """
 
     def __init__(
@@ -81,15 +76,16 @@ class VersionedTable:
         path: str,
         keys: Sequence[str],
         name: TableName | None = None,
-        sort_by: Sequence[str] = (),
+        layout: Bucketed | None = None,
     ):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.name = name
-        self._sort_by = list(sort_by)
-        self._data = Location(spark, path) / "data"
-        self._history = Location(spark, path) / "history"
+        self._layout = layout
+        self._folder = Location(spark, path)
+        self._history = self._folder / "history"
+        self._names = self._folder / "names"
         self._versions_seen = 0
 
     def versions(self) -> range:
@@ -117,34 +113,48 @@ class VersionedTable:
         """The last of an ascending series of batches that the current content includes."""
         return self.describe().last_batch_no if self.versions() else None
 
+    def merged_batches(self) -> set[int]:
+        """The numbers of all batches that the current content includes."""
+        entries = self.history().select("operation", "batch_no", "restored_from").collect()
+        batches, version = set(), len(entries) - 1
+        while version >= 0:
+            operation, batch_no, restored_from = entries[version]
+            batches.add(batch_no)
+            version = {"WRITE": -1, "RESTORE": restored_from}.get(operation, version - 1)
+        return batches - {None}
+
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, the newest by default. Later writes do not affect the result."""
         entry = self.describe(version)
-        return self._rows(entry.folders, entry)
+        return self._layers(entry.schema).rows(entry.folders)
 
     def changes_between(self, old_version: int, new_version: int) -> DataFrame:
         """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent."""
-        rewritten = self.rewritten_between(old_version, new_version, self.describe(new_version).columns)
-        return rewritten.where(~F.col("old").eqNullSafe(F.col("new")))
-
-    def rewritten_between(self, old_version: int, new_version: int, columns: Sequence[str]) -> DataFrame:
-        """As `changes_between`, but reading only some columns, and so including rows replaced by equal ones."""
         old, new = self.describe(old_version), self.describe(new_version)
-        rows = self._scan({*old.folders, *new.folders}, new)
+        layers = self._layers(new.schema)
+        rows = layers.scan({*old.folders, *new.folders})
         if old.folders[0] == new.folders[0]:
-            touched = self._scan(set(old.folders) ^ set(new.folders), new).select(*self.keys)
-            rows = join_on(rows, touched, self.keys, "left_semi")
+            differing = set(old.folders) ^ set(new.folders)
+            touched = layers.scan(differing) if differing else rows.limit(0)
+            rows = layers.join(rows, touched.select(*self.keys), "left_semi")
 
         def row_in(entry: Version) -> Column:
-            belongs = F.col(_WRITTEN_IN).isin([folder.written_in for folder in entry.folders])
-            return F.max_by(F.struct(*columns), F.when(belongs, F.col(_WRITTEN_IN)))
+            belongs = F.col(WRITTEN_IN).isin([folder.written_in for folder in entry.folders])
+            return F.max_by(F.struct(*new.columns), F.when(belongs, F.col(WRITTEN_IN)))
+
+        both = rows.groupBy(*self.keys).agg(row_in(old).alias("old"), row_in(new).alias("new"))
+        return both.where(~F.col("old").eqNullSafe(F.col("new")))
 
-        return rows.groupBy(*self.keys).agg(row_in(old).alias("old"), row_in(new).alias("new"))
+    def partitions_touched(self, old_version: int, new_version: int) -> set[str | None] | None:
+        """The partition values, as text, that rows entered or left on the way to a later version; None if unknown."""
+        steps = [self.describe(version).touched for version in range(old_version + 1, new_version + 1)]
+        return None if None in steps else {value for touched in steps for value in touched}
 
     def overwrite(self, rows: DataFrame, batch_no: int | None = None) -> Version:
         """Add a version that holds exactly `rows`, which must have one row per key."""
-        base = self._store(rows, len(self.versions()))
-        entry = Version(base.written_in, "WRITE", rows.schema.jsonValue(), [base], batch_no, last_batch_no=batch_no)
+        schema = rows.schema.jsonValue()
+        base = self._layers(schema).store(rows, len(self.versions()), is_base=True)
+        entry = Version(base.written_in, "WRITE", schema, [base], batch_no, last_batch_no=batch_no)
         return self._commit(replace(entry, row_count=base.rows, rows_inserted=base.rows, rows_updated=0))
 
     def merge(self, source: DataFrame, order: Sequence[str] = (), batch_no: int | None = None) -> Version:
@@ -155,10 +165,17 @@ class VersionedTable:
         """
         current = self.describe()
         self._check_columns(source.drop(*set(order) - set(current.columns)), current)
-        winners = match_changes(source, self._scan(current.folders, current), self.keys, order)
+        layers, partition = self._layers(current.schema), self._layout and self._layout.partition_by
+        winners = latest_per_key(source, self.keys, order or self.keys, _rivals=F.count("*") > 1)
+        matched = layers.with_stored(winners, current.folders, [partition] if partition else [], "_old")
+
         tally = Observation()
-        counted = winners.observe(tally, F.count_if(IS_NEW).alias("new"), F.count_if(HAD_RIVALS).alias("contested"))
-        changes = self._store(counted.select(*current.columns), current.version + 1)
+        measures = [F.count_if(F.isnull("_old")).alias("new"), F.count_if("_rivals").alias("contested")]
+        if partition:
+            entered, left = (F.array(F.col(own).cast("string")) for own in (partition, f"_old.{partition}"))
+            left = F.when(F.isnotnull("_old"), left)
+            measures.append(F.flatten(F.array_union(F.collect_set(entered), F.collect_set(left))).alias("touched"))
+        changes = layers.store(matched.observe(tally, *measures).select(*current.columns), current.version + 1)
         inserted, contested = tally.get["new"], tally.get["contested"]
         if contested and not order:
             raise ConflictingKeys(f"{contested} values of {self.keys} come more than once in the merge source")
@@ -167,6 +184,7 @@ class VersionedTable:
             row_count=None if current.row_count is None else current.row_count + inserted,
             rows_inserted=inserted,
             rows_updated=changes.rows - inserted,
+            touched=tally.get.get("touched"),
         )
         return self._commit(entry)
 
@@ -174,18 +192,44 @@ class VersionedTable:
         """As `merge`, for rows known to have distinct keys. It counts nothing, so the table is not read at all."""
         current = self.describe()
         self._check_columns(rows, current)
-        changes = self._store(rows.select(*current.columns), current.version + 1)
+        changes = self._layers(current.schema).store(rows.select(*current.columns), current.version + 1)
         return self._commit(self._with_changes(current, changes, "PUT", batch_no))
 
     def restore(self, version: int) -> Version:
         """Make an earlier version's content current again, as a new version. No rows need copying."""
-        entry = replace(self.describe(version), version=len(self.versions()), operation="RESTORE")
-        return self._commit(replace(entry, batch_no=None, rows_inserted=0, rows_updated=0, restored_from=version))
+        entry = replace(self.describe(version), version=len(self.versions()), operation="RESTORE", batch_no=None)
+        undone = self.partitions_touched(version, entry.version - 1)
+        touched = None if undone is None else list(undone)
+        return self._commit(replace(entry, rows_inserted=0, rows_updated=0, restored_from=version, touched=touched))
 
     def register(self, name: TableName) -> None:
-        """Point a catalog name at the newest version, in one step. Doing so again is harmless."""
-        name.create_database(self.spark)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {self._rows_sql(self.describe())}")
+        """Bind a catalog name to the table, taking it from any other. Doing so again is harmless."""
+        self.name = name
+        self.refresh_names()
+
+    def refresh_names(self) -> None:
+        """Point the table's names at the newest version, except those that another table has taken over.
+
+        Every write ends with this. It also repairs the names after a write that stopped just short of it.
+        """
+        self._remember_name()
+        names = [TableName(**json.loads((self._names / file).read_text())) for file in self._names.names()]
+        if names and self.versions():
+            entry, owner = self.describe(), self._folder.qualified()
+            for name in names:
+                if name == self.name or name.view_owner(self.spark) in (None, owner):
+                    name.define_view(self.spark, self._layers(entry.schema).rows_sql(entry.folders), owner)
+
+    def leave_catalog(self) -> None:
+        """Drop this handle's name and the entries of the bucketed folders. No files are touched."""
+        if self.name:
+            self.name.drop(self.spark)
+        for base, schema in {entry.folders[0]: entry.schema for entry in map(self.describe, self.versions())}.items():
+            if base.buckets:
+                self._layers(schema).bucketed(base).forget()
+
+    def _layers(self, schema: dict) -> Layers:
+        return Layers(self._folder / "data", self.keys, StructType.fromJson(schema), self._layout)
 
     def _existing_versions(self) -> range:
         if versions := self.versions():
@@ -195,68 +239,27 @@ class VersionedTable:
     def _entry(self, version: int) -> Location:
         return self._history / f"{version:012d}.json"
 
+    def _remember_name(self) -> None:
+        if self.name and not (file := self._names / quote(str(self.name), safe="")).exists():
+            file.create_text(json.dumps(asdict(self.name)))
+
     def _commit(self, entry: Version) -> Version:
         entry = replace(entry, committed_at=dt.datetime.now(dt.UTC).isoformat(timespec="milliseconds"))
+        self._remember_name()
         self._entry(entry.version).create_text(json.dumps(asdict(entry)))
-        if self.name:
-            self.register(self.name)
+        self.refresh_names()
         return entry
 
-    def _store(self, rows: DataFrame, version: int) -> Folder:
-        name, written = f"{_WRITTEN_IN}={version}/{_ATTEMPT}={unique_name('write')}", Observation()
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._sort_by)
-        rows.observe(written, F.count("*").alias("rows")).write.parquet((self._data / name).path)
-        return Folder(version, name, written.get["rows"])
-
     def _with_changes(self, current: Version, changes: Folder, operation: str, batch_no: int | None) -> Version:
         folders = [*current.folders, changes] if changes.rows else current.folders
         if len(folders) > 1 + MAX_CHANGE_FOLDERS:
-            kept, joined = folders[:-2], folders[-2:]
+            kept, joined, layers = folders[:-2], folders[-2:], self._layers(current.schema)
             while kept and kept[-1].rows <= COMPACTION_RATIO * sum(folder.rows for folder in joined):
                 joined.insert(0, kept.pop())
-            folders = [*kept, self._store(self._rows(joined, current), changes.written_in)]
+            folders = [*kept, layers.store(layers.rows(joined), changes.written_in, is_base=not kept)]
         last_batch_no = current.last_batch_no if batch_no is None else batch_no
         return Version(changes.written_in, operation, current.schema, folders, batch_no, last_batch_no)
 
-    def _scan(self, folders: Iterable[Folder], entry: Version) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(entry.schema).add(_WRITTEN_IN, "long"))
-        paths = [(self._data / folder.name).path for folder in sorted(folders)]
-        return reader.option("basePath", self._data.path).parquet(*paths).drop(_ATTEMPT)
-
-    def _rows(self, folders: Sequence[Folder], entry: Version) -> DataFrame:
-        """Each key's row from the last folder that has one. The first folder meets only the keys of the others."""
-        base, *later = folders
-        rows = self._scan([base], entry)
-        if later:
-            changes = self._scan(later, entry)
-            untouched = join_on(rows, changes.select(*self.keys), self.keys, "left_anti")
-            if len(later) > 1:
-                # No key has more rows than there are folders.
-                age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_WRITTEN_IN)))
-                changes = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = untouched.unionByName(changes)
-        return rows.drop(_WRITTEN_IN)
-
-    def _rows_sql(self, entry: Version) -> str:
-        """`_rows` as SQL text, which is the only form a catalog can keep."""
-        columns, keys = ", ".join(map(quoted, entry.columns)), [quoted(key) for key in self.keys]
-        base, *later = (
-            f"SELECT *, {written_in} AS {_WRITTEN_IN} FROM parquet.{quoted((self._data / name).qualified())}"
-            for written_in, name, _ in entry.folders
-        )
-        if not later:
-            return f"SELECT {columns} FROM ({base})"
-        return f"""
-            WITH base AS ({base}), changes AS ({" UNION ALL ".join(later)})
-            SELECT {columns} FROM base
-            LEFT ANTI JOIN changes ON {" AND ".join(f"base.{key} <=> changes.{key}" for key in keys)}
-            UNION ALL
-            SELECT {columns} FROM (
-                SELECT *, ROW_NUMBER() OVER (PARTITION BY {", ".join(keys)} ORDER BY {_WRITTEN_IN} DESC) AS _age
-                FROM changes
-            ) WHERE _age = 1"""
-
     @staticmethod
     def _check_columns(rows: DataFrame, current: Version) -> None:
         expected = StructType.fromJson(current.schema)

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyworks.session import fallback_settings, is_single_machine
 from tallyworks.sources.files import Location
+from tallyworks.sources.layers import Bucketed
 from tallyworks.sources.versioned import VersionedTable
 
 DEFAULT_TRIGGER_INTERVAL = "10 seconds"
@@ -148,7 +149,7 @@ class UpsertJob(StreamJob):
 
     The table is complete after every trigger. In `update` mode a trigger writes only the keys that it touched
     and reads nothing back; in `complete` mode it rewrites the whole result. `finish` is a last step that
-    needs a static DataFrame. A new run's table starts from the `initial` rows, if any.
+    needs a static DataFrame. A new run's table starts from the `initial` rows, if any, and has the `layout`.
     """
 
     def __init__(
@@ -159,16 +160,18 @@ class UpsertJob(StreamJob):
         finish: Callable[[DataFrame], DataFrame] | None = None,
         initial: DataFrame | None = None,
         output_mode: str = "update",
+        layout: Bucketed | None = None,
     ):
         super().__init__(rows, folder)
         self._keys = keys
         self._finish = finish
         self._initial = initial
         self._output_mode = output_mode
+        self._layout = layout
 
     @property
     def table(self) -> VersionedTable:
-        return VersionedTable(self.spark, self.table_path, self._keys)
+        return VersionedTable(self.spark, self.table_path, self._keys, layout=self._layout)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -81,6 +81,17 @@ def plan_of(frame: DataFrame) -> str:
     return text.getvalue()
 
 
+def steps_above(frame: DataFrame, scan: str) -> list[list[str]]:
+    """For each scan whose description has the given text, the plan's steps from there up to the result."""
+    found, path = [], []
+    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
+        step = line.lstrip(" :+-")
+        path[(len(line) - len(step)) // 3 :] = [step]
+        if "FileScan" in step and scan in step:
+            found.append(path[::-1])
+    return found
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

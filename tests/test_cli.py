@@ -36,7 +36,7 @@ def test_mistakes_end_in_a_message(run, tmp_path):
     with pytest.raises(SystemExit, match="has no versions"):
         run("history", tmp_path)
     with pytest.raises(SystemExit, match="database.table"):
-        run("undo-merge", tmp_path, "--name", "sales")
+        run("load-silver", tmp_path, tmp_path, "--name", "sales")
 
 
 def test_generated_sales_go_through_every_file_job(run, stored, tmp_path):
@@ -62,12 +62,16 @@ def test_generated_sales_go_through_every_file_job(run, stored, tmp_path):
 def test_the_silver_and_gold_tables_are_kept_by_separate_commands(spark, run, stored, odd_dir, tmp_path):
     silver, name = tmp_path / "silver", ("--name", "cli_tests.sales")
     run("load-silver", f"{odd_dir}/retail_items.parquet", silver, *name)
-    run("merge-corrections", f"{odd_dir}/retail_updates.parquet", silver, *name)
+    run("merge-corrections", f"{odd_dir}/retail_updates.parquet", silver)
     run("refresh-gold", silver, tmp_path / "gold")
     daily = stored("gold").select("ds", "country", "category", "orders", "units", "revenue")
     assert_matches_sql(daily, retail_sql.DAILY_REVENUE, odd_dir)
     assert_matches_sql(spark.table("cli_tests.sales").drop("ds"), retail_sql.MERGED_ITEMS, odd_dir)
-    run("undo-merge", silver, *name)
+    newest = len(list(silver.glob("history/*.json"))) - 1
+    for _ in range(2):
+        run("undo-merge", silver, newest)
+    undone = spark.table("cli_tests.sales").selectExpr(f"{newest + 1}L AS version", "*").drop("ds")
+    assert_matches_sql(undone, retail_sql.ROLLED_BACK_ITEMS, odd_dir)
     assert "RESTORE" in run("history", silver)
     assert "item_id" in run("show-silver", silver, "--version", 0)
 

@@ -1,14 +1,18 @@
 """The silver and gold tables, and the job that runs from files to report."""
 
+import re
 from pathlib import Path
 
 import pytest
 
-from tallyworks.errors import ConflictingKeys
+from tallyworks.errors import ConflictingKeys, LateBatch, VersionSuperseded
 from tallyworks.plans.retail import gold, silver
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.reports import revenue_by
-from tests.support import assert_same_rows, at, correction, rows_of, sale, table
+from tallyworks.sources import bucketed
+from tallyworks.sources.catalog import TableName
+from tallyworks.sources.layers import Layers
+from tests.support import assert_same_rows, at, correction, rows_of, sale, session_setting, steps_above, table
 
 SALES = [*(sale(day, ts=at(day)) for day in (1, 1, 2, 3)), sale(4, ts=None), sale(5, price=50.0)]
 
@@ -61,7 +65,7 @@ def test_merging_a_batch_again_changes_no_row(items, corrections):
 
 def test_an_undone_merge_stays_readable_and_shows_as_changes(items, corrections):
     silver.merge(items, corrections(correction(1, 1, 1, quantity=2, category=None), correction(2, 1, 9)))
-    assert silver.undo_last_version(items).version == 2
+    assert silver.undo_version(items, 1).version == 2
     assert quantities(items) == quantities(items, 0) != quantities(items, 1)
     expected = [(1, "update", ["category", "quantity"], 120.0, 60.0), (9, "delete", [], 60.0, None)]
     assert_same_rows(silver.item_changes(items, 1, 2), expected)
@@ -94,7 +98,7 @@ def test_an_interrupted_refresh_is_repaired_even_if_its_merge_is_undone(tmp_path
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(gold, "rewrite_days", write_and_stop)
         daily.refresh()
-    silver.undo_last_version(items)
+    silver.undo_version(items, 1)
     daily.refresh()
     assert_up_to_date(daily, items)
 
@@ -113,3 +117,91 @@ def test_the_whole_job_can_be_repeated_and_dropped(spark, tmp_path, corrections)
     assert not spark.catalog.tableExists("shop.items")
     assert not Path(second.folder.path).exists()
     assert_same_rows(first.report, expected)
+
+
+def test_gold_follows_a_load_that_replaces_everything(spark, tmp_path, items):
+    daily = gold.DailyRevenue(items, str(tmp_path / "gold"))
+    daily.refresh()
+    silver.load(items, table(spark, "retail_items", [sale(9, ts=at(20))]))
+    daily.refresh()
+    assert rows_of(daily.read()) == [(at(20).date(), "US", "Books", 1, 1, 60.0)]
+
+
+def test_a_late_batch_is_refused_or_quarantined(spark, tmp_path, items, corrections):
+    first, late, third, fourth = (correction(n, n, 1, quantity=n) for n in (1, 2, 3, 4))
+    silver.merge_batches(items, corrections(first, late))
+    silver.undo_version(items, 2)
+    silver.merge_batches(items, corrections(third))
+    everything = corrections(first, late, third, fourth)
+    with pytest.raises(LateBatch, match=r"\[2\]"):
+        silver.merge_batches(items, everything)
+    assert quantities(items)[1] == 3
+
+    silver.merge_batches(items, everything, str(tmp_path / "quarantine"))
+    assert quantities(items)[1] == 4
+    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine")).select(*everything.columns)) == [late]
+
+
+def test_an_undo_can_be_repeated_but_not_after_later_merges(items, corrections):
+    silver.merge(items, corrections(correction(1, 1, 1, quantity=2)))
+    assert [silver.undo_version(items, 1).version for _ in range(2)] == [2, 2]
+    assert quantities(items)[1] == 1
+    silver.merge(items, corrections(correction(2, 1, 1, quantity=3)))
+    with pytest.raises(VersionSuperseded):
+        silver.undo_version(items, 1)
+
+
+def test_the_name_follows_merges_by_path_and_is_repaired_after_a_crash(spark, items, corrections, monkeypatch):
+    def crash(*_arguments):
+        raise InterruptedError
+
+    items.register(TableName("shop", "named"))
+    batches = [correction(1, 1, 1, quantity=7), correction(2, 2, 1, quantity=9)]
+    silver.merge_batches(silver.silver_table(spark, items.path), corrections(batches[0]))
+    assert_same_rows(spark.table("shop.named"), items.read(1))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(TableName, "define_view", crash)
+        silver.merge(items, corrections(batches[1]), batch_no=2)
+    assert silver.merge_batches(silver.silver_table(spark, items.path), corrections(*batches)) == []
+    assert_same_rows(spark.table("shop.named"), items.read(2))
+
+
+def test_a_name_that_another_table_took_over_stays_with_it(spark, tmp_path, items, corrections):
+    items.register(TableName("shop", "moved"))
+    successor = silver.silver_table(spark, str(tmp_path / "it's new"), items.name)
+    silver.load(successor, table(spark, "retail_items", [sale(77)]))
+    silver.merge(silver.silver_table(spark, items.path), corrections(correction(1, 1, 1)))
+    assert rows_of(spark.table("shop.moved").select("item_id")) == [(77,)]
+
+
+def test_the_table_is_readable_where_the_catalog_has_never_seen_it(spark, tmp_path):
+    items = silver.silver_table(spark, str(tmp_path / "it's 100% new"))
+    silver.load(items, table(spark, "retail_items", SALES))
+    before = rows_of(items.read())
+    items.leave_catalog()
+    assert_same_rows(items.read(), before)
+    assert len(before) == 4
+
+
+def test_the_base_is_never_shuffled_and_a_refresh_prunes_its_days(spark, tmp_path, corrections, monkeypatch):
+    def noting(function, position):
+        return lambda *arguments, **options: planned.append(arguments[position]) or function(*arguments, **options)
+
+    monkeypatch.setattr(bucketed, "BUCKET_BYTES", 40_000)
+    items, planned = silver.silver_table(spark, str(tmp_path / "silver"), TableName("shop", "large")), []
+    silver.load(items, table(spark, "retail_items", [sale(n, ts=at(1 + n % 3)) for n in range(1500)]))
+    daily = gold.DailyRevenue(items, str(tmp_path / "gold"))
+    daily.refresh()
+    assert 1 < items.describe().folders[0].buckets < 8
+
+    monkeypatch.setattr(Layers, "store", noting(Layers.store, 1))
+    monkeypatch.setattr(gold, "rewrite_days", noting(gold.rewrite_days, 0))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        silver.merge_batches(items, corrections(correction(1, 1, 3, quantity=2), correction(2, 2, 9000)))
+        daily.refresh()
+        frames = [items.read(), spark.table("shop.large"), *planned]
+        for (steps,) in (steps_above(frame, "tallyworks_buckets") for frame in frames):
+            join = next(number for number, step in enumerate(steps) if "Join" in step)
+            assert "Bucketed: true" in steps[0] and not any("Exchange" in step for step in steps[:join])
+    assert len(frames) == 5 and re.search(r"PartitionFilters: \[[^]]*ds#\d+ = 2025-03-01", steps[0])
+    assert_up_to_date(daily, items)

@@ -7,6 +7,7 @@ from tallyworks.errors import ConflictingKeys, VersionNotFound
 from tallyworks.sources import versioned
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.tables import literal_table
+from tallyworks.sources.layers import Bucketed
 from tallyworks.sources.versioned import VersionedTable
 from tests.support import assert_same_rows, rows_of
 
@@ -74,10 +75,11 @@ def test_the_catalog_name_follows_the_newest_version(spark, table, pairs):
     assert rows_of(table.history().select("operation", "restored_from"))[-1] == ("RESTORE", 0)
 
 
-def test_every_version_stays_readable_through_compactions_and_restores(spark, tmp_path, pairs, monkeypatch):
+@pytest.mark.parametrize("layout", [None, Bucketed(partition_by="value")])
+def test_every_version_stays_readable_through_compactions_and_restores(spark, tmp_path, pairs, monkeypatch, layout):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 2)
     draw = random.Random(6)
-    table = VersionedTable(spark, str(tmp_path), ["key"])
+    table = VersionedTable(spark, str(tmp_path), ["key"], layout=layout)
     states = [dict.fromkeys(range(80), 0)]
     table.overwrite(pairs(*states[0].items()))
     for size in [3, 0, 4, 3, 2, None, 9, 30, 5]:
@@ -110,3 +112,12 @@ def test_small_changes_are_compacted_without_rewriting_a_large_earlier_one(spark
         assert table.put(pairs((key, 2))).folders[:2] == large
     assert len(table.describe().folders) <= 4
     assert_same_rows(table.read().groupBy("value").count(), [(0, 396), (1, 98), (2, 6)])
+
+
+def test_a_bucketed_table_refuses_null_keys(spark, tmp_path, pairs):
+    table = VersionedTable(spark, str(tmp_path), ["key"], layout=Bucketed())
+    table.overwrite(pairs((1, 1)))
+    for write in (table.overwrite, table.merge, table.put):
+        with pytest.raises(ConflictingKeys, match="null"):
+            write(pairs((2, 2), (None, 3)))
+    assert rows_of(table.read()) == [(1, 1)]
