@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tallyworks.sources.catalog import quoted
 
-_ROWS_FOR_CENTRES = 101
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -31,11 +29,10 @@ class Moments:
 
 def moments_by(rows: DataFrame, columns: Sequence[str], group: Column) -> dict[Hashable, Moments]:
     """The moments of finite columns for each of a few groups that the caller has made, such as folds."""
-    centres = typical_values(rows, columns)
-    sums = defaultdict(list)
-    for row in sorted(product_sums(rows, columns, centres, group).collect(), key=lambda row: row.position):
-        sums[row.group].append(row)
-    return {key: _assemble(columns, centres, per_column) for key, per_column in sums.items()}
+    groups = defaultdict(list)
+    for row in sorted(column_moments(rows, columns, group).collect(), key=lambda row: row.position):
+        groups[row.group].append(row)
+    return {key: _assemble(columns, per_column) for key, per_column in groups.items()}
 
 
 def pool(parts: Iterable[Moments]) -> Moments:
@@ -50,44 +47,31 @@ def pool(parts: Iterable[Moments]) -> Moments:
     return Moments(parts[0].columns, sum(counts), parts[0].mean + centre, covariance)
 
 
-def typical_values(rows: DataFrame, columns: Sequence[str]) -> list[float]:
-    """Some finite value near the middle of each column.
-
-    Sums of products taken around it lose no digits to a large mean. Any such value gives the same statistics.
-    """
-    first = np.array(rows.select(*columns).take(_ROWS_FOR_CENTRES), dtype=float).reshape(-1, len(columns))
-    finite = (np.sort(column[np.isfinite(column)]) for column in first.T)
-    return [float(values[len(values) // 2]) if len(values) else 0.0 for values in finite]
-
-
-def product_sums(rows: DataFrame, columns: Sequence[str], centres: Sequence[float], group: Column) -> DataFrame:
-    """Per `group` and column `position`, sums of the column's offsets from its centre over all rows.
+def column_moments(rows: DataFrame, columns: Sequence[str], group: Column) -> DataFrame:
+    """Per `group` and column `position`: `row_count`, `mean`, `low`, `high`, and `covariances` with each column.
 
-    They are `row_count`, `total`, the extremes `low` and `high`, and `products`, with each column in turn.
+    Spark updates a covariance around the running means of its own group, so no value outside a group, and no
+    order of the rows, can cost that group its digits. A constant column has exactly its value as its mean.
     """
-    offsets = [f"offset_{position}" for position in range(len(columns))]
-    centred = rows.select(
-        group.alias("group"),
-        *(F.expr(f"{quoted(name)} - ({centre!r}D)") for name, centre in zip(columns, centres, strict=True)),
-    ).toDF("group", *offsets)
+    names = [f"value_{position}" for position in range(len(columns))]
+    values = rows.select(group, *(F.col(quoted(name)).cast("double") for name in columns)).toDF("group", *names)
     # One group per matrix row, not one aggregate per cell, keeps the generated code small enough to run fast.
-    products = ", ".join(f"SUM(own * {other})" for other in offsets)
+    covariances = ", ".join(f"COVAR_POP(own, {other})" for other in names)
     return (
-        centred.selectExpr("*", f"POSEXPLODE(ARRAY({', '.join(offsets)})) AS (position, own)")
+        values.selectExpr("*", f"POSEXPLODE(ARRAY({', '.join(names)})) AS (position, own)")
         .groupBy("group", "position")
         .agg(
             F.count("*").alias("row_count"),
-            F.sum("own").alias("total"),
+            F.expr("IF(MIN(own) < MAX(own), AVG(own), MIN(own))").alias("mean"),
             F.min("own").alias("low"),
             F.max("own").alias("high"),
-            F.expr(f"ARRAY({products})").alias("products"),
+            F.expr(f"ARRAY({covariances})").alias("covariances"),
         )
     )
 
 
-def _assemble(columns: Sequence[str], centres: Sequence[float], sums: list[Row]) -> Moments:
-    count = sums[0].row_count
-    varies = np.array([row.low < row.high for row in sums])
-    offset = np.where(varies, [row.total / count for row in sums], [row.low for row in sums])
-    covariance = np.array([row.products for row in sums]) / count - np.outer(offset, offset)
-    return Moments(tuple(columns), count, centres + offset, covariance * np.outer(varies, varies))
+def _assemble(columns: Sequence[str], per_column: list[Row]) -> Moments:
+    varies = np.array([row.low < row.high for row in per_column])
+    covariance = np.array([row.covariances for row in per_column]) * np.outer(varies, varies)
+    mean = np.array([row.mean for row in per_column])
+    return Moments(tuple(columns), per_column[0].row_count, mean, (covariance + covariance.T) / 2)

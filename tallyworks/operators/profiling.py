@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tallyworks.functions.numbers import finite_or_null, is_finite
 from tallyworks.functions.stats import defined_correlation_sql
-from tallyworks.operators.moments import product_sums, typical_values
+from tallyworks.operators.moments import column_moments
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import literal_table
 
 # One bit of a bigint per column.
@@ -41,17 +42,23 @@ def profile_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlate_columns(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The Pearson correlation of every two columns, each over the rows in which both are finite.
 
-    Rows are summed up by which of their columns are finite. A pair then adds up the sums that cover it,
+    Rows are grouped by which of their columns are finite. A pair then pools the groups that cover it,
     so no row is repeated per pair. The correlation is null with fewer than two rows or a constant side.
     """
     columns = sorted(columns)
     if len(columns) > _MAX_CORRELATED_COLUMNS:
         raise ValueError(f"at most {_MAX_CORRELATED_COLUMNS} columns can be correlated at once")
     finite_bits = sum(F.when(is_finite(F.col(name)), 1 << bit).otherwise(0) for bit, name in enumerate(columns))
-    sums = product_sums(rows, columns, typical_values(rows, columns), finite_bits)
-    sides = sums.selectExpr("*", "products[position] AS squares", "POSEXPLODE(products) AS (partner, product)")
+    moments = materialize(column_moments(rows, columns, finite_bits))
+    sides = moments.selectExpr("*", "covariances[position] AS variance", "POSEXPLODE(covariances) AS (partner, shared)")
     covered = sides.where("position <> partner AND BIT_GET(group, position) = 1 AND BIT_GET(group, partner) = 1")
-    measured = covered.groupBy(F.least("position", "partner").alias("a"), F.greatest("position", "partner").alias("b"))
+    pair = F.least("position", "partner").alias("a"), F.greatest("position", "partner").alias("b")
+    side = F.struct("row_count", "mean", "low", "high", "variance", "shared")
+    parts = covered.groupBy("group", *pair).agg(
+        F.min_by(side, "position").alias("x"), F.max_by(side, "position").alias("y")
+    )
+    means = (F.expr(f"SUM(x.row_count * {own}.mean) / SUM(x.row_count) AS {own}_mean") for own in "xy")
+    measured = parts.join(F.broadcast(parts.groupBy("a", "b").agg(*means)), ["a", "b"]).groupBy("a", "b")
 
     pairs = [(a, b, columns[a], columns[b]) for a, b in combinations(range(len(columns)), 2)]
     names = literal_table(rows.sparkSession, pairs, "a int, b int, column_a string, column_b string")
@@ -79,10 +86,8 @@ def approximate_quantiles(
 
 
 def _pair_statistics() -> list[Column]:
-    """The count and correlation of a pair, from the sums of its first and of its second column."""
-    first, second = "FILTER (WHERE position < partner)", "FILTER (WHERE position > partner)"
-    count = f"SUM(row_count) {first}"
-    varies = " AND ".join(f"MIN(low) {side} < MAX(high) {side}" for side in (first, second))
-    spreads = " * ".join(f"SQRT(SUM(squares) {side} - POW(SUM(total) {side}, 2) / {count})" for side in (first, second))
-    ratio = f"TRY_DIVIDE(SUM(product) {first} - SUM(total) {first} * SUM(total) {second} / {count}, {spreads})"
-    return [F.expr(count).alias("pairs"), F.expr(defined_correlation_sql(ratio, varies)).alias("correlation")]
+    """The count and correlation of a pair, pooled from the moments `x` and `y` of its columns in each group."""
+    varies = " AND ".join(f"MIN({own}.low) < MAX({own}.high)" for own in "xy")
+    spreads = (f"SQRT(SUM(x.row_count * ({own}.variance + POW({own}.mean - {own}_mean, 2))))" for own in "xy")
+    ratio = f"TRY_DIVIDE(SUM(x.row_count * (x.shared + (x.mean - x_mean) * (y.mean - y_mean))), {' * '.join(spreads)})"
+    return [F.sum("x.row_count").alias("pairs"), F.expr(defined_correlation_sql(ratio, varies)).alias("correlation")]
