@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 
 # Anything finer than one step is floating-point noise.
 _STEPS_PER_CENT = 10_000_000
+# From here on a double has no fraction to round, and counting it in cents could overflow.
+_WHOLE_FROM = 2.0**53
 
 
 def round_to_cents(amount: Column) -> Column:
     """The amount rounded to cents, halves away from zero."""
     tie_break = F.signum(amount) * (0.5 / _STEPS_PER_CENT)
-    return F.rint(amount * 100 + tie_break) / 100 + 0.0
+    return F.when(F.abs(amount) < _WHOLE_FROM, F.rint(amount * 100 + tie_break) / 100 + 0.0).otherwise(amount)
 
 
 def rounded_total(amount: str) -> Column:
@@ -29,4 +31,5 @@ def rounded_total_sql(amount: str) -> str:
     """`rounded_total` as SQL text."""
     cents = f"RINT({amount} * 100D)"
     steps = f"RINT(({amount} * 100D - {cents}) * {_STEPS_PER_CENT})"
-    return f"ROUND(SUM({cents}) + SUM({steps}) / {_STEPS_PER_CENT}) / 100"
+    exact = f"ROUND(SUM({cents}) + SUM({steps}) / {_STEPS_PER_CENT}) / 100"
+    return f"IF(ABS({exact}) < {_WHOLE_FROM}D, {exact}, SUM({amount}))"

@@ -150,3 +150,9 @@ def test_no_json_value_is_too_long_or_too_deep_for_the_job(spark):
     documents = ['{"a": [' + "9" * 5000 + "]}", *nested]
     texts = evaluate(spark, values_at(F.col("x"), F.lit(["a"]))[0]["text"], "string", documents)
     assert texts[:2] == ["[Infinity]", "[" * 50 + "1" + "]" * 50]
+
+
+def test_amounts_near_the_limit_of_a_double_do_not_overflow(spark):
+    amounts = literal_table(spark, [(1e307,), (2e307,), (0.015,)], "x double")
+    assert amounts.agg(rounded_total("x")).first()[0] == pytest.approx(3e307)
+    assert rows_of(amounts.select(round_to_cents(F.col("x")))) == [(1e307,), (2e307,), (0.02,)]
