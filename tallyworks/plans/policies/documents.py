@@ -147,7 +147,7 @@ def _is_sound() -> Column:
     bad_range = (low > high) | (low > default) | (default > high) | default_is_text
     is_sound = (
         F.when(kind == "fixed", F.col("fixed_value").isNotNull())
-        .when(kind == "allowlist", F.size("allowed_values") > 0)
+        .when(kind == "allowlist", F.size(F.array_compact("allowed_values")) > 0)
         .when(kind == "regex", F.col("regex_pattern").isNotNull())
         .when(kind == "range", ~bad_range.eqNullSafe(True))
         .otherwise(kind.isin("forbidden", "unlimited"))
