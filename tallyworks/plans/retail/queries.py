@@ -20,6 +20,8 @@ from tallyworks.sources.tables import load_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.streaming.replay import in_any_order, replay_lines, replay_table, run_over_table
 
+LATEST_ITEMS = 5
+
 
 def revenue_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each focus market's categories, ranked by the revenue of their enriched sales."""
@@ -178,7 +180,8 @@ def version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most recent sales once corrections are applied."""
-    return reports.latest_sales(silver.corrected_items(_sales(spark, data_dir), _corrections(spark, data_dir)))
+    recent = silver.recent_corrected_items(_sales(spark, data_dir), _corrections(spark, data_dir), LATEST_ITEMS)
+    return reports.latest_sales(recent, LATEST_ITEMS)
 
 
 def update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,10 +46,19 @@ def applicable(rows: DataFrame) -> DataFrame:
     return enrich(rows.where(F.col("item_id").isNotNull()))
 
 
-def corrected_items(sales: DataFrame, corrections: DataFrame) -> DataFrame:
-    """What the table would hold after all corrections, without storing anything."""
-    rows = applicable(sales.unionByName(corrections, allowMissingColumns=True))
-    return latest_per_key(rows, KEY, DELIVERY_ORDER).select(*ENRICHED_COLUMNS)
+def recent_corrected_items(sales: DataFrame, corrections: DataFrame, count: int) -> DataFrame:
+    """Rows that the table would hold after all corrections, among them its `count` most recent ones.
+
+    That many winning corrections are at least as recent as the last of them, so its time is an exact lower bound
+    for the scan of the sales. With fewer dated winners there is no bound.
+    """
+    winners = latest_per_key(applicable(corrections), KEY, DELIVERY_ORDER).select(*ENRICHED_COLUMNS)
+    newest = winners.orderBy(F.desc_nulls_last("ts"), "item_id").limit(count).toArrow()
+    items = applicable(sales.select(*SALE_COLUMNS))
+    if len(newest) == count > 0 and (bound := newest["ts"][-1].as_py()):
+        items = items.where(F.col("ts") >= F.lit(bound.isoformat()).cast("timestamp_ntz"))
+    uncorrected = items.distinct().join(applicable(corrections).select(*KEY), KEY, "left_anti")
+    return uncorrected.unionByName(sales.sparkSession.createDataFrame(newest, winners.schema)).select(*ENRICHED_COLUMNS)
 
 
 def merge(table: VersionedTable, corrections: DataFrame, batch_no: int | None = None, strict: bool = False) -> Version:

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyworks.operators.profiling import approximate_quantiles
-from tallyworks.operators.ranking import top_rows
 from tallyworks.plans.weblogs.requests import REQUEST_FIELDS, parse_distinct_lines, parse_lines
 from tallyworks.streaming.dedupe import once_per_key
 from tallyworks.streaming.jobs import UpsertJob
@@ -40,10 +39,15 @@ def rollup(lines: DataFrame) -> DataFrame:
 
 
 def slowest_calls(lines: DataFrame, count: int = 5) -> DataFrame:
-    """The slowest requests of every method and path, with the host and time of each."""
-    calls = parse_distinct_lines(lines, "host", "logged_at").where("is_request")
-    slowest = top_rows(calls, [F.desc("duration_seconds"), F.asc("line_id")], count, within=_ENDPOINT)
-    return slowest.select(*_ENDPOINT, "sort_position", "line_id", "host", "logged_at", "duration_seconds", "status")
+    """The slowest requests of every method and path, with the host and time of each.
+
+    Copies of a line share a dense rank, so each task can cut its own rows before the one shuffle, and copies need
+    dropping only among those that remain.
+    """
+    slowest_first = Window.partitionBy(*_ENDPOINT).orderBy(F.desc("duration_seconds"), "line_id")
+    calls = parse_lines(lines).where("is_request").withColumn("sort_position", F.dense_rank().over(slowest_first))
+    listed = calls.select(*_ENDPOINT, "sort_position", "line_id", "host", "logged_at", "duration_seconds", "status")
+    return listed.where(F.col("sort_position") <= count).distinct()
 
 
 def estimated_percentiles(lines: DataFrame, quantiles: Mapping[str, float] = LATENCY_QUANTILES) -> DataFrame:

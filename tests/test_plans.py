@@ -11,7 +11,7 @@ from tallyworks.plans.weblogs import queries as weblogs
 from tallyworks.plans.wine import lab_files, samples
 from tallyworks.plans.wine import queries as wine
 from tallyworks.sources.tables import load_table
-from tests.support import plan_of
+from tests.support import plan_of, steps_above
 
 
 def count_steps(plan: str, name: str) -> int:
@@ -35,7 +35,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
         (wine.citric_shortlist, 0),
         (retail.order_totals, 1),
         (retail.item_rank_in_order, 1),
-        (retail.latest_items, 1),
+        (weblogs.slowest_calls, 1),
         (retail.rule_violations, 1),
         (retail.quantity_model_by_country, 1),
         (ticks.window_backfill, 1),
@@ -50,7 +50,7 @@ def test_each_table_is_scanned_once_and_shuffled_no_more_than_needed(spark, samp
 
 @pytest.mark.parametrize("query", [retail.top_orders, weblogs.slowest_calls])
 def test_top_rows_are_cut_before_their_group_is_brought_together(spark, sample_dir, query):
-    assert re.search(r"row_number\(\), \d+, Partial", plan_of(query(spark, sample_dir)))
+    assert re.search(r"(row_number|dense_rank)\(.*\), \d+, Partial", plan_of(query(spark, sample_dir)))
 
 
 @pytest.mark.parametrize(
@@ -71,3 +71,15 @@ def test_a_filter_on_parsed_values_does_not_repeat_the_parsing(spark, sample_dir
     parsed = lab_files.parse_lab_lines(load_table(spark, sample_dir, "wine_csv_lines"))
     plan = plan_of(samples.usable(parsed))
     assert (plan.count("split("), plan.count("RLIKE(")) == (1, len(lab_files.USUAL_COLUMNS))
+
+
+def test_log_lines_are_cut_before_their_first_shuffle(spark, sample_dir):
+    (steps,) = steps_above(weblogs.slowest_calls(spark, sample_dir), "line_id")
+    names = [step.split()[0] for step in steps]
+    assert names.index("WindowGroupLimit") < names.index("Exchange")
+
+
+def test_the_latest_corrections_bound_the_scan_of_the_sales(spark, sample_dir):
+    plan = plan_of(retail.latest_items(spark, sample_dir))
+    (pushed,) = re.findall(r"retail_items.parquet]\nPushedFilters: (.*)", plan)
+    assert "GreaterThanOrEqual(ts," in pushed
