@@ -57,9 +57,12 @@ def generate_sales(spark: SparkSession, csv_dir: str, rows: int = 10_000, newest
     return land_synthetic_sales(spark, rows, end, csv_dir)
 
 
-def ingest_sales(spark: SparkSession, csv_dir: str, table_dir: str) -> DataFrame:
-    """Load raw sales files into a Parquet table of day folders, keeping what can be read of damaged lines."""
-    return raw_files.ingest(raw_files.read_sales_files(spark, csv_dir), table_dir)
+def ingest_sales(spark: SparkSession, csv_dir: str, table_dir: str, multi_line: bool = False) -> DataFrame:
+    """Load raw sales files into a Parquet table of day folders, keeping what can be read of damaged lines.
+
+    Use --multi-line for an export, whose quoted fields may hold line breaks.
+    """
+    return raw_files.ingest(raw_files.read_sales_files(spark, csv_dir, multi_line), table_dir)
 
 
 def check_sales(spark: SparkSession, csv_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
@@ -67,9 +70,9 @@ def check_sales(spark: SparkSession, csv_dir: str, output_dir: str, strict: bool
     return raw_files.load_checked(read_line_table(spark, csv_dir), output_dir, strict).quarantine
 
 
-def report_sales(spark: SparkSession, csv_dir: str, report_dir: str) -> DataFrame:
-    """Store the ranked revenue report of raw sales files."""
-    return raw_files.publish_revenue_report(raw_files.read_sales_files(spark, csv_dir), report_dir)
+def report_sales(spark: SparkSession, csv_dir: str, report_dir: str, multi_line: bool = False) -> DataFrame:
+    """Store the ranked revenue report of raw sales files, or with --multi-line of an export."""
+    return raw_files.publish_revenue_report(raw_files.read_sales_files(spark, csv_dir, multi_line), report_dir)
 
 
 def watch_sales(spark: SparkSession, csv_dir: str, job_dir: str, follow: bool = False) -> DataFrame:

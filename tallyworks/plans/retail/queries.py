@@ -12,13 +12,13 @@ from tallyworks.plans.retail import demand, departments, exports, price_bands, r
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.gold import DailyRevenue
 from tallyworks.plans.retail.quality import SALE_RULES
-from tallyworks.plans.retail.sales import SALE_COLUMNS, enrich, with_revenue
+from tallyworks.plans.retail.sales import enrich, with_revenue
 from tallyworks.plans.retail.synthetic import land_synthetic_sales
-from tallyworks.sources.lines import data_lines
+from tallyworks.sources.lines import CRLF
 from tallyworks.sources.scratch import scratch_path, scratch_table_name
 from tallyworks.sources.tables import load_table
 from tallyworks.sources.versioned import VersionedTable
-from tallyworks.streaming.replay import in_any_order, replay_lines, replay_table, run_over_table
+from tallyworks.streaming.replay import replay_files, replay_table, run_over_table
 
 LATEST_ITEMS = 5
 
@@ -227,8 +227,8 @@ def quantity_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched sales of the raw files, picked up as they land in a watched folder."""
-    with replay_lines(data_lines(_lines(spark, data_dir)), ",".join(SALE_COLUMNS), in_any_order()) as replay:
-        job = streams.ingest_job(spark, replay.inbox.path, scratch_path(spark, "sales-ingest"))
+    with replay_files(load_table(spark, data_dir, "retail_csv_lines")) as replay:
+        job = streams.ingest_job(spark, replay.inbox.path, scratch_path(spark, "sales-ingest"), CRLF)
         replay.feed(job)
     return job.read()
 

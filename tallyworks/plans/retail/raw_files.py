@@ -15,7 +15,7 @@ from tallyworks.errors import RejectedLines
 from tallyworks.functions.delimited import is_well_quoted
 from tallyworks.plans.retail.reports import highest_revenue_first, ranked_categories
 from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
-from tallyworks.sources.csv_files import parse_csv_lines, read_raw_csv
+from tallyworks.sources.csv_files import parse_csv_lines, read_multi_line_csv, read_raw_csv
 from tallyworks.sources.daily import DAY, day_of_file, publish_daily
 from tallyworks.sources.lines import data_lines
 from tallyworks.sources.outputs import publish
@@ -31,9 +31,12 @@ class CheckedLoad:
     quarantine: DataFrame
 
 
-def read_sales_files(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """One typed row per data line under a folder, with its `file_name`."""
-    return read_raw_csv(spark, csv_dir, SALE_SCHEMA)
+def read_sales_files(spark: SparkSession, csv_dir: str, multi_line: bool = False) -> DataFrame:
+    """One typed row per data line under a folder, with its `file_name`.
+
+    Use `multi_line` for an export, whose records may span lines but are not damaged.
+    """
+    return (read_multi_line_csv if multi_line else read_raw_csv)(spark, csv_dir, SALE_SCHEMA)
 
 
 def parse_sales_lines(lines: DataFrame) -> DataFrame:

@@ -11,15 +11,16 @@ from tallyworks.plans.retail.sales import SALE_COLUMNS, SALE_SCHEMA, enrich
 from tallyworks.plans.retail.silver import ENRICHED_COLUMNS, KEY, applicable, enriched_items
 from tallyworks.sources.csv_files import read_raw_csv
 from tallyworks.sources.layers import Bucketed
+from tallyworks.sources.lines import LF
 from tallyworks.streaming.dedupe import once_per_key
 from tallyworks.streaming.jobs import AppendJob, UpsertJob
 
 _GROUP = ["country", "category"]
 
 
-def ingest_job(spark: SparkSession, csv_dir: str, folder: str) -> AppendJob:
+def ingest_job(spark: SparkSession, csv_dir: str, folder: str, line_end: str = LF) -> AppendJob:
     """Watch a folder for raw sales files and append their enriched sales to a table."""
-    sales = read_raw_csv(spark, csv_dir, SALE_SCHEMA, streaming=True)
+    sales = read_raw_csv(spark, csv_dir, SALE_SCHEMA, line_end, streaming=True)
     return AppendJob(enrich(sales.select(*SALE_COLUMNS)), folder)
 
 

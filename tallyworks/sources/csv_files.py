@@ -10,13 +10,14 @@ from tallyworks.functions.delimited import split_record
 from tallyworks.functions.parsing import parse_columns
 from tallyworks.operators.placement import with_column_once
 from tallyworks.sources.daily import DAY
+from tallyworks.sources.lines import LF, read_data_lines
 from tallyworks.sources.outputs import gathered_by, replacing, table_kind
 
 _UNTRIMMED = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # A quote is escaped by doubling it. Without the second option, Spark would take NUL for an escape and drop it.
 _RFC_4180 = {**_UNTRIMMED, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-# One unquoted column per line. Unlike the text format, this knows that each file has a header.
-WHOLE_LINES = {**_UNTRIMMED, "sep": "\r", "comment": "\r", "quote": "\0", "escape": "\0", "escapeQuotes": "false"}
+# A malformed record means that an export was tampered with, so it fails the read.
+_EXPORT = {**_RFC_4180, "multiLine": "true", "lineSep": LF, "mode": "FAILFAST"}
 # Spark's default format drops microseconds.
 _TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # A file whose records may span lines is read by a single task, so files are kept to this many rows.
@@ -32,7 +33,7 @@ def write_daily_csv(rows: DataFrame, path: str, gather: bool = True) -> None:
         writer = (gathered_by(rows, DAY) if gather else rows).write.mode("overwrite").partitionBy(DAY)
         writer.options(
             **_RFC_4180,
-            lineSep="\n",
+            lineSep=LF,
             timestampNTZFormat=_TIME_FORMAT,
             maxRecordsPerFile=_ROWS_PER_FILE,
             partitionOverwriteMode="static",
@@ -42,22 +43,26 @@ def write_daily_csv(rows: DataFrame, path: str, gather: bool = True) -> None:
 def read_daily_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back what `write_daily_csv` wrote, with `ds` from the folder names.
 
-    Empty text returns as null and every other value as it was. A malformed record means the export was
-    tampered with, so it fails the read.
+    Empty text returns as null and every other value as it was. A malformed record fails the read.
     """
     with_day = T.StructType([*schema, T.StructField(DAY, T.DateType())])
-    options = {**_RFC_4180, "multiLine": "true", "lineSep": "\n", "mode": "FAILFAST"}
-    return spark.read.schema(with_day).options(**options).csv(path)
+    return spark.read.schema(with_day).options(**_EXPORT).csv(path)
 
 
-def read_raw_csv(spark: SparkSession, path: str, schema: T.StructType, streaming: bool = False) -> DataFrame:
+def read_multi_line_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read undamaged files whose quoted fields may hold line breaks, such as exports, adding each row's `file_name`."""
+    records = spark.read.schema(schema).options(**_EXPORT, recursiveFileLookup="true").csv(path)
+    return records.withColumn("file_name", F.col("_metadata.file_path"))
+
+
+def read_raw_csv(
+    spark: SparkSession, path: str, schema: T.StructType, line_end: str = LF, streaming: bool = False
+) -> DataFrame:
     """Read files of one record per line that may be damaged, adding each row's `file_name`.
 
     Spark's own parsing will not do for these: even in permissive mode it fails on a line with too many fields.
     """
-    reader = spark.readStream if streaming else spark.read
-    lines = reader.schema("line string").options(**WHOLE_LINES, recursiveFileLookup="true").csv(path)
-    records = parse_csv_lines(lines.withColumn("file_name", F.col("_metadata.file_path")), schema)
+    records = parse_csv_lines(read_data_lines(spark, path, line_end, streaming), schema)
     return records.select(*schema.names, "file_name")
 
 

@@ -1,29 +1,31 @@
-"""Raw files as a *line table*: one row of (line_id, file_name, line_no, line) per line."""
+"""Raw files as a *line table*: one row of (line_id, file_name, line_no, line) per line.
+
+A line ends with LF or CR LF, and `line` holds it without that. Any other CR is part of its line.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyworks.operators.joins import lookup_join
 from tallyworks.sources.scratch import materialize
 
+LF, CRLF = "\n", "\r\n"
 
-def read_line_table(spark: SparkSession, path: str) -> DataFrame:
+
+def read_line_table(spark: SparkSession, path: str, line_end: str = LF) -> DataFrame:
     """Read every text file under a folder, numbering each file's lines from 1.
 
     A large file is still read by many tasks. Each numbers the lines of its own block, and only the line
     counts of the blocks are brought together.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(path)
-    lines = materialize(
-        text.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = materialize(_read_text(spark.read, path, line_end).withColumn("line_id", F.monotonically_increasing_id()))
     blocks = lines.groupBy("file_name", "block").agg(
         F.count("*").alias("size"), F.min("line_id").alias("first_id")
     )
@@ -33,6 +35,39 @@ def read_line_table(spark: SparkSession, path: str) -> DataFrame:
     return lookup_join(lines, shifts, ["file_name", "block"]).select("line_id", "file_name", line_no, "line")
 
 
+def read_data_lines(spark: SparkSession, path: str, line_end: str = LF, streaming: bool = False) -> DataFrame:
+    """The `file_name` and `line` of the `data_lines` under a folder, as a table or a stream, without a shuffle.
+
+    With a `line_end` of CRLF, a lone LF is part of its line too.
+    """
+
+    @F.arrow_udf("boolean")
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            values = batch.to_numpy()
+            yield pa.array(np.append(values[0] != previous, values[1:] != values[:-1]))
+            previous = values[-1]
+
+    # The text source does not number lines, but a task reads a block in order. Only a hash per line goes to Python.
+    opens_block = differs_from_previous.asNondeterministic()(F.xxhash64("file_name", "block"))
+    lines = _read_text(spark.readStream if streaming else spark.read, path, line_end).withColumn("opens", opens_block)
+    return lines.where("NOT (opens AND block = 0) AND line <> ''").select("file_name", "line")
+
+
+def write_line_files(lines: DataFrame, path: str, **folders: Column) -> None:
+    """Write a line table to a new path as whole files with CRLF line ends, each in a folder named after it.
+
+    Further `folders`, which must follow from the file's name, go above those. A missing header is written empty.
+    """
+    header = F.coalesce(F.min(F.when(F.col("line_no") == 1, F.col("line"))), F.lit("")).alias("line")
+    rows = data_lines(lines).unionByName(lines.groupBy("file_name").agg(header), allowMissingColumns=True)
+    places = [*folders, "file_name"]
+    by_file = rows.select("*", *(value.alias(name) for name, value in folders.items())).repartition("file_name")
+    in_order = by_file.sortWithinPartitions(*places, F.asc_nulls_first("line_no"), "line_id")
+    in_order.select(*places, "line").write.partitionBy(*places).text(path, lineSep=CRLF)
+
+
 def header_lines(lines: DataFrame) -> DataFrame:
     """The first line of each file."""
     return lines.where(F.col("line_no") == 1)
@@ -41,3 +76,11 @@ def header_lines(lines: DataFrame) -> DataFrame:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither a header nor empty."""
     return lines.where((F.col("line_no") != 1) & (F.col("line") != ""))
+
+
+def _read_text(reader: DataFrameReader | DataStreamReader, path: str, line_end: str) -> DataFrame:
+    line = F.col("value")
+    if line_end == LF:
+        line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    text = reader.text(path, lineSep=line_end, recursiveFileLookup=True)
+    return text.select("_metadata.file_path", "_metadata.file_block_start", line).toDF("file_name", "block", "line")

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.functions.timestamps import to_instant
-from tallyworks.sources.csv_files import WHOLE_LINES
 from tallyworks.sources.files import Location
+from tallyworks.sources.lines import write_line_files
 from tallyworks.sources.scratch import scratch_folder, scratch_path
 from tallyworks.sources.tables import load_table, stream_table, table_path
 from tallyworks.streaming.jobs import StreamJob
@@ -83,22 +83,25 @@ class Replay:
 
 
 @contextmanager
-def replay_table(rows: DataFrame, delivery: Column, file_format: str = "parquet", **options: str) -> Iterator[Replay]:
+def replay_table(rows: DataFrame, delivery: Column) -> Iterator[Replay]:
     """Stage the rows, in one parallel write, as deliveries numbered by an integer expression.
 
     A table without rows makes one empty delivery, so that its jobs still create their output.
     """
     with scratch_folder(rows.sparkSession, "replay") as folder:
         replay = Replay(rows, folder)
-        numbered = rows.withColumn(_DELIVERY, delivery)
-        numbered.write.partitionBy(_DELIVERY).save(replay.waiting.path, file_format, **options)
+        rows.withColumn(_DELIVERY, delivery).write.partitionBy(_DELIVERY).parquet(replay.waiting.path)
         if not replay.waiting.names():
-            rows.write.save((replay.waiting / f"{_DELIVERY}=0").path, file_format, **options)
+            rows.write.parquet((replay.waiting / f"{_DELIVERY}=0").path)
         yield replay
 
 
 @contextmanager
-def replay_lines(lines: DataFrame, header: str, delivery: Column) -> Iterator[Replay]:
-    """Stage the `line` column as text files that each begin with `header`."""
-    with replay_table(lines.select(F.col("line").alias(header)), delivery, "csv", **WHOLE_LINES) as replay:
+def replay_files(lines: DataFrame, deliveries: int = DELIVERIES) -> Iterator[Replay]:
+    """Stage the files of a line table, whole and with CRLF line ends, dealt out by their names."""
+    with scratch_folder(lines.sparkSession, "replay") as folder:
+        replay = Replay(lines, folder)
+        write_line_files(lines, replay.waiting.path, **{_DELIVERY: F.pmod(F.xxhash64("file_name"), deliveries)})
+        if not replay.waiting.names():
+            (replay.waiting / f"{_DELIVERY}=0" / "empty.txt").touch()
         yield replay

@@ -3,20 +3,41 @@
 import datetime as dt
 import math
 import random
+from pathlib import Path
 from statistics import fmean
 
 import pytest
 
 from tallyworks.errors import RejectedLines
-from tallyworks.plans.retail import exports, queries, raw_files
-from tallyworks.plans.retail.sales import MARKETS
+from tallyworks.plans.retail import exports, queries, raw_files, streams
+from tallyworks.plans.retail.sales import MARKETS, SALE_COLUMNS, enrich
 from tallyworks.plans.retail.synthetic import CATEGORIES, synthetic_sales
 from tallyworks.sources.lines import read_line_table
+from tallyworks.sources.tables import load_table
+from tallyworks.streaming.replay import replay_files
 from tests.odd_tables import SALES_HEADER
-from tests.support import INF, NAN, assert_same_rows, at, line_rows, rows_of, run_sql, sale, table, write_files
+from tests.support import (
+    INF,
+    NAN,
+    assert_same_rows,
+    at,
+    line_rows,
+    rows_of,
+    run_sql,
+    sale,
+    session_setting,
+    table,
+    write_files,
+    write_parquet,
+)
 
 SOUND_LINE = '1,2,"Nuts, Bolts",US,60.5,3,2025-03-01T00:00:00.250Z'
 SOUND_SALE = (1, 2, "Nuts, Bolts", "US", 60.5, 3, at(seconds=0.25))
+AWKWARD_FILES = {
+    "ds=2025-03-01/a.csv": [SALES_HEADER, " ", "\t", "", '1,2,"Bo\roks",US,60,2,', SALES_HEADER, *[SOUND_LINE] * 40],
+    "ds=2025-03-01/b.csv": ["", SOUND_LINE],
+    "c.csv": [SOUND_LINE, "3,4,Books,CA,70,1,"],
+}
 
 
 def test_any_text_number_and_time_survives_an_export(spark, tmp_path):
@@ -113,3 +134,36 @@ def test_synthetic_sales_follow_their_recipe(spark, filled_dir):
     assert fmean(prices) == pytest.approx(55, abs=130 / math.sqrt(size))
     assert fmean(quantities) == pytest.approx(2.5, abs=6 / math.sqrt(size))
     assert sorted(rows_of(synthetic_sales(spark, 50, newest))) == [row[:7] for row in rows[:50]]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_line_table_a_folder_and_a_stream_give_the_same_records(spark, tmp_path, line_end):
+    expected = raw_files.parse_sales_lines(table(spark, "retail_csv_lines", line_rows(AWKWARD_FILES)))
+    expected = expected.select(*SALE_COLUMNS)
+    assert expected.count() == 46 and (1, 2, "Bo\roks", "US", 60.0, 2, None) in rows_of(expected)
+
+    folder = write_files(tmp_path / "in", {name: line_end.join(lines) for name, lines in AWKWARD_FILES.items()})
+    job = streams.ingest_job(spark, folder, str(tmp_path / "job"))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        assert_same_rows(raw_files.read_sales_files(spark, folder).drop("file_name"), expected)
+        assert_same_rows(raw_files.parse_sales_lines(read_line_table(spark, folder)).select(*SALE_COLUMNS), expected)
+        job.drain()
+    assert_same_rows(job.read(), enrich(expected))
+
+
+def test_the_stream_gets_whole_files_and_loses_no_line(spark, tmp_path):
+    files = {**AWKWARD_FILES, "d.csv": [SALES_HEADER, '5,6,"Bo\noks",US,60,2,']}
+    write_parquet(tmp_path / "retail_csv_lines.parquet", "retail_csv_lines", line_rows(files)[::-1])
+    lines = load_table(spark, str(tmp_path), "retail_csv_lines")
+    with replay_files(lines) as replay:
+        staged = [file.read_bytes().decode() for file in Path(replay.waiting.path).rglob("*.txt")]
+    assert sorted(staged) == sorted("\r\n".join([*own, ""]) for own in files.values())
+    expected = enrich(raw_files.parse_sales_lines(lines).select(*SALE_COLUMNS))
+    assert_same_rows(queries.csv_ingest_stream(spark, str(tmp_path)), expected)
+
+
+def test_an_export_can_be_ingested_with_all_its_rows(spark, sample_dir, tmp_path):
+    exported = exports.export_sales(load_table(spark, sample_dir, "retail_items"), str(tmp_path / "export"))
+    records = raw_files.read_sales_files(spark, str(tmp_path / "export"), multi_line=True)
+    assert not exported.where("contains(category, '\\n')").isEmpty()
+    assert_same_rows(raw_files.ingest(records, str(tmp_path / "table")), exported)
