@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.plans.ticks import streams, windows
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table, stream_table
-from tallyworks.streaming.replay import in_any_order, in_time_order, replay_table, run_over_table
+from tallyworks.streaming.replay import Replay, in_time_order, replay_table, run_over_table
 
 
 def window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +19,7 @@ def window_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts per 10-second window and value, kept up by a stream that is stopped and resumed midway."""
-    with replay_table(_ticks(spark, data_dir), in_any_order()) as replay:
+    with _as_received(spark, data_dir) as replay:
         job = streams.counts_job(replay.stream, scratch_path(spark, "tick-counts"))
         replay.deliver_next()
         job.drain()
@@ -32,8 +34,7 @@ def moving_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def on_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The window counts of the distinct ticks that arrived within a minute."""
-    ticks = _ticks(spark, data_dir)
-    with replay_table(ticks, in_time_order(ticks, "received_at")) as replay:
+    with _as_received(spark, data_dir) as replay:
         counts = streams.OnTimeCounts(replay.stream, scratch_path(spark, "on-time-counts"))
         replay.feed(counts.closed, counts.late)
     return counts.read()
@@ -49,3 +50,8 @@ def live_counts_stream(spark: SparkSession, data_dir: str, live_triggers: int =
 
 def _ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "rate_ticks")
+
+
+def _as_received(spark: SparkSession, data_dir: str) -> AbstractContextManager[Replay]:
+    ticks = _ticks(spark, data_dir)
+    return replay_table(ticks, in_time_order(ticks, "received_at"))

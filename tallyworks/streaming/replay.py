@@ -1,4 +1,8 @@
-"""Playing a stored table back to streaming jobs as a series of file deliveries, as for a backfill."""
+"""Playing a stored table back to streaming jobs as a series of file deliveries, as for a backfill.
+
+`run_over_table` streams a table from where it lies and copies nothing. A `Replay` is for jobs that need their rows
+in a certain order or form, and copies the table once.
+"""
 
 from __future__ import annotations
 
@@ -12,38 +16,28 @@ from tallyworks.functions.timestamps import to_instant
 from tallyworks.sources.files import Location
 from tallyworks.sources.lines import write_line_files
 from tallyworks.sources.scratch import scratch_folder, scratch_path
-from tallyworks.sources.tables import load_table, stream_table, table_path
+from tallyworks.sources.tables import stream_table
 from tallyworks.streaming.jobs import StreamJob
 
 DELIVERIES = 3
-MAX_FILES_PER_DELIVERY = 10_000
+FILES_PER_DELIVERY = 10_000
 _DELIVERY = "delivery"
 
 
 def run_over_table(
-    spark: SparkSession, data_dir: str, name: str, make_job: Callable[[DataFrame, str], StreamJob]
+    spark: SparkSession,
+    data_dir: str,
+    name: str,
+    make_job: Callable[[DataFrame, str], StreamJob],
+    files_per_delivery: int = FILES_PER_DELIVERY,
 ) -> DataFrame:
-    """The output of a job, made from a stream and a folder, once an input table has reached it in any order.
-
-    A table of several files is streamed from where it lies. Only a smaller one is copied into deliveries.
-    """
-    path, folder = table_path(data_dir, name), scratch_path(spark, f"{name}-stream")
-    files_per_delivery = min(Location(spark, path).count("*.parquet") // DELIVERIES, MAX_FILES_PER_DELIVERY)
-    if files_per_delivery:
-        job = make_job(stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_delivery), folder)
-        job.drain()
-    else:
-        with replay_table(load_table(spark, data_dir, name), in_any_order()) as replay:
-            job = make_job(replay.stream, folder)
-            replay.feed(job)
+    """The output of a job, made from a stream and a folder, once all files of an input table have reached it."""
+    stream = stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_delivery)
+    job = make_job(stream, scratch_path(spark, f"{name}-stream"))
+    job.drain()
     return job.read()
 
 
-def in_any_order(deliveries: int = DELIVERIES) -> Column:
-    """Deal rows out evenly, so that late rows and repeats turn up in other deliveries than their peers."""
-    return F.floor(F.rand(seed=0) * deliveries)
-
-
 def in_time_order(rows: DataFrame, time_column: str, deliveries: int = DELIVERIES) -> Column:
     """Cut the span of a `timestamp_ntz` column into equal periods, to be delivered oldest first."""
     micros = F.unix_micros(to_instant(F.col(time_column)))

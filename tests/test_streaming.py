@@ -3,6 +3,7 @@
 import datetime as dt
 import itertools
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -19,11 +20,13 @@ from tallyworks.plans.ticks.expected_sql import MOVING_SUMS, ON_TIME_COUNTS, WIN
 from tallyworks.plans.ticks.windows import moving_sums
 from tallyworks.plans.weblogs.expected_sql import HOST_HEALTH
 from tallyworks.plans.weblogs.latency import health_job
+from tallyworks.plans.wine import model as wine
+from tallyworks.plans.wine.lab_files import parse_lab_lines
 from tallyworks.sources.tables import SCHEMAS, literal_table, load_table
 from tallyworks.sources.versioned import VersionedTable
 from tallyworks.streaming.dedupe import thin_out_copies
 from tallyworks.streaming.jobs import STATE_SETTINGS, AppendJob
-from tallyworks.streaming.replay import in_any_order, replay_table, run_over_table
+from tallyworks.streaming.replay import replay_table, run_over_table
 from tests.odd_tables import SALES_HEADER
 from tests.support import (
     NAN,
@@ -92,7 +95,7 @@ def test_a_crash_between_writing_and_recording_a_batch_doubles_nothing(spark, od
         return load_table(spark, odd_dir, table_name)
 
     source, make_job, sql = UPSERT_JOBS[name]
-    with replay_table(load(source), in_any_order()) as replay:
+    with replay_table(load(source), F.floor(F.rand(seed=0) * 3)) as replay:
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="went down"):
             patch.setattr(VersionedTable, "put", put_and_crash)
             replay.feed(make_job(replay.stream, str(tmp_path), load))
@@ -102,6 +105,31 @@ def test_a_crash_between_writing_and_recording_a_batch_doubles_nothing(spark, od
     assert rows_of(resumed.table.history().select("batch_no").dropna()) == [(0,), (1,), (2,)]
 
 
+@pytest.mark.parametrize("name", UPSERT_JOBS)
+def test_state_carries_over_the_files_of_a_table(spark, odd_dir, tmp_path, name):
+    source, make_job, sql = UPSERT_JOBS[name]
+    load = partial(load_table, spark, odd_dir)
+    load(source).repartition(5).write.parquet(str(tmp_path / f"{source}.parquet"))
+    rows = run_over_table(spark, str(tmp_path), source, partial(make_job, load=load), files_per_delivery=2)
+    assert_matches_sql(rows, sql, odd_dir)
+
+
+def test_scoring_resumes_without_losing_or_doubling_a_wine(spark, odd_dir, tmp_path):
+    model = wine.fit_quality(load_table(spark, odd_dir, "wine_samples"))
+    lines = load_table(spark, odd_dir, "wine_csv_lines")
+    with replay_table(lines, F.pmod("line_id", 3)) as replay:
+        replay.deliver_next()
+        first = wine.scoring_job(replay.stream, str(tmp_path), model)
+        first.drain()
+        assert 0 < first.read().count() < wine.score(model, parse_lab_lines(lines)).count()
+        # As if the job had stopped just before recording the batch that it wrote.
+        for name in ("0", ".0.crc"):
+            Path(first.checkpoint_path, "commits", name).unlink(missing_ok=True)
+        resumed = wine.scoring_job(replay.stream, str(tmp_path), model)
+        replay.feed(resumed)
+    assert_same_rows(resumed.read(), wine.score(model, parse_lab_lines(lines)))
+
+
 def test_a_table_of_many_files_is_streamed_from_where_it_lies(spark, odd_dir, tmp_path):
     def make_job(stream, folder):
         jobs.append(AppendJob(stream.withColumn("file_name", F.col("_metadata.file_path")), folder))
@@ -112,7 +140,7 @@ def test_a_table_of_many_files_is_streamed_from_where_it_lies(spark, odd_dir, tm
     # A file stream ignores files much older than the newest it has seen, but a backfill must not.
     for years, file in enumerate(tmp_path.glob("*/*.parquet")):
         os.utime(file, (0, 1e9 + years * 3.2e7))
-    rows = run_over_table(spark, str(tmp_path), "rate_ticks", make_job)
+    rows = run_over_table(spark, str(tmp_path), "rate_ticks", make_job, files_per_delivery=2)
     assert_same_rows(rows.where(F.col("file_name").contains(str(tmp_path))).drop("file_name"), stored)
     assert len(list(Path(jobs[0].checkpoint_path, "commits").glob("[0-9]"))) == 4
 
