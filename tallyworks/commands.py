@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyworks.errors import InvalidName
-from tallyworks.ml.pipelines import load_model
+from tallyworks.ml.pipelines import features_of, load_model
 from tallyworks.plans.policies import compliance, documents
 from tallyworks.plans.registry import all_queries, summary_of
 from tallyworks.plans.retail import raw_files, silver
@@ -20,6 +20,7 @@ from tallyworks.plans.ticks.windows import in_window_order
 from tallyworks.plans.weblogs.latency import rollup
 from tallyworks.plans.weblogs.requests import read_log_files
 from tallyworks.plans.wine import analysis, lab_files, model
+from tallyworks.plans.wine.samples import LABEL
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.csv_files import read_inferred_csv
 from tallyworks.sources.lines import read_line_table
@@ -152,21 +153,29 @@ def retail_job(
     return report
 
 
-def report_wine(spark: SparkSession, csv_dir: str, output_dir: str) -> DataFrame:
-    """Load raw lab files as a typed table and store the four analyses of it."""
-    wines = lab_files.ingest(read_line_table(spark, csv_dir), f"{output_dir}/wines")
+def report_wine(spark: SparkSession, csv_dir: str, output_dir: str, columns: str | None = None) -> DataFrame:
+    """Load raw lab files as a typed table and store the four analyses of it.
+
+    If their headers disagree, list the wanted --columns with commas between them.
+    """
+    wines = lab_files.ingest(read_line_table(spark, csv_dir), f"{output_dir}/wines", columns and columns.split(","))
     return analysis.publish_report(wines, f"{output_dir}/report")
 
 
-def train_wine(spark: SparkSession, csv_dir: str, model_dir: str) -> DataFrame:
-    """Tune a quality model on raw lab files, test it and save it."""
-    return model.train_from_folder(spark, csv_dir, model_dir).summary
+def train_wine(spark: SparkSession, csv_dir: str, model_dir: str, columns: str | None = None) -> DataFrame:
+    """Tune a quality model on raw lab files, test it and save it.
+
+    If their headers disagree, list the wanted --columns with commas between them.
+    """
+    return model.train_from_folder(spark, csv_dir, model_dir, columns and columns.split(",")).summary
 
 
 def score_wine(spark: SparkSession, csv_dir: str, model_dir: str, output_dir: str) -> DataFrame:
     """Store a saved model's prediction for every measurable wine in raw lab files."""
-    samples = lab_files.parse_lab_files(read_line_table(spark, csv_dir), keep=["file_name", "line_no"])
-    return publish(model.score(load_model(model_dir), samples), output_dir)
+    saved = load_model(model_dir)
+    columns = [*features_of(saved), LABEL]
+    samples = lab_files.parse_lab_files(read_line_table(spark, csv_dir), ["file_name", "line_no"], columns)
+    return publish(model.score(saved, samples), output_dir)
 
 
 def count_ticks(

@@ -13,6 +13,10 @@ class RejectedLines(Refusal):
     """A strict load met a line that does not fit the schema."""
 
 
+class DisagreeingHeaders(Refusal):
+    """Files that are to form one table do not have the same columns."""
+
+
 class ConflictingKeys(Refusal):
     """A merge was given keys that do not say which row should win."""
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyworks.errors import DisagreeingHeaders
 from tallyworks.functions.parsing import INTEGER, NUMBER_OR_NAN, parse_columns, whole
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.placement import with_column_once
@@ -41,22 +42,15 @@ _SEPARATOR = ";"
 _TYPE_LADDER = ["int", "bigint", "double", "string"]
 
 
-def parse_lab_files(lines: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
-    """One typed row per data line, in the columns that the most common header names, after those to `keep`.
+def parse_lab_files(
+    lines: DataFrame, keep: Sequence[str] = ("line_id",), columns: Sequence[str] | None = None
+) -> DataFrame:
+    """One typed row per data line, in the columns that the headers name, after those to `keep`.
 
-    A file whose header puts any of those columns in another place is read by its own header.
+    Headers that name different columns raise `DisagreeingHeaders`, unless `columns` says which are wanted. Each
+    file is read by its own header. A header without the label is damaged, and its file is read by position.
     """
-    headers = _headers(lines)
-    layouts = headers.groupBy("names").count().orderBy(F.desc("count"), "names").take(2)
-    columns = next((layout.names for layout in layouts if LABEL in layout.names), list(USUAL_COLUMNS))
-    if all(layout.names == columns for layout in layouts):
-        return parse_lab_lines(lines, columns, keep)
-
-    usual = F.lit(columns)
-    is_moved = F.exists("names", lambda name: ~F.array_position(usual, name).isin(0, F.array_position("names", name)))
-    records = lookup_join(data_lines(lines), headers.where(is_moved), ["file_name"])
-    positions = {name: F.array_position(F.coalesce("names", usual), name).cast("int") - 1 for name in columns}
-    return _typed(records, positions, keep)
+    return _typed(*_located(lines, columns), keep)
 
 
 def parse_lab_lines(
@@ -73,9 +67,9 @@ def lab_schema(columns: Sequence[str] = USUAL_COLUMNS) -> T.StructType:
     )
 
 
-def ingest(lines: DataFrame, table_dir: str) -> DataFrame:
+def ingest(lines: DataFrame, table_dir: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Store the typed rows, make them queryable as `wine_data`, and return them."""
-    stored = publish(parse_lab_files(lines, keep=()), table_dir)
+    stored = publish(parse_lab_files(lines, keep=(), columns=columns), table_dir)
     stored.createOrReplaceTempView(WINE_VIEW)
     return stored
 
@@ -109,6 +103,23 @@ def _headers(lines: DataFrame) -> DataFrame:
     return header_lines(lines).groupBy("file_name").agg(F.min(names).alias("names"))
 
 
+def _located(lines: DataFrame, columns: Sequence[str] | None) -> tuple[DataFrame, dict[str, Column]]:
+    """The data lines, and the position of each column among a line's cells."""
+    headers = _headers(lines).where(F.array_contains("names", LABEL))
+    name_set = F.sort_array(F.array_distinct("names"))
+    first, last, one_set, other_set = headers.agg(F.min("names"), F.max("names"), F.min(name_set), F.max(name_set)).first()
+    if columns is None:
+        if one_set != other_set:
+            raise DisagreeingHeaders(f"only some lab files have {sorted({*one_set} ^ {*other_set})}; name the columns")
+        is_usual = first is None or first != last and one_set == sorted(USUAL_COLUMNS)
+        columns = USUAL_COLUMNS if is_usual else first
+    if first is None or first == last == list(columns):
+        return data_lines(lines), {name: F.lit(position) for position, name in enumerate(columns)}
+    names = F.coalesce("names", F.lit(list(columns)))
+    positions = {name: F.array_position(names, name).cast("int") - 1 for name in columns}
+    return lookup_join(data_lines(lines), headers, ["file_name"]), positions
+
+
 def _typed(records: DataFrame, positions: dict[str, Column], keep: Sequence[str]) -> DataFrame:
     cells = {name: F.get("cells", position) for name, position in positions.items()}
     typed = parse_columns(records.withColumn("cells", _cells()).withColumns(cells), lab_schema(list(positions)))

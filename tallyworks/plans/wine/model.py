@@ -93,12 +93,14 @@ def score_table(spark: SparkSession, tuning: Tuning) -> DataFrame:
     return literal_table(spark, rows, "reg_param double, elastic_net double, avg_rmse double, is_best boolean")
 
 
-def train_from_folder(spark: SparkSession, csv_dir: str, model_dir: str) -> Training:
+def train_from_folder(
+    spark: SparkSession, csv_dir: str, model_dir: str, columns: Sequence[str] | None = None
+) -> Training:
     """`train` on the lab files under a folder."""
     lines = read_line_table(spark, csv_dir)
     # The split follows line_id, so that is made to depend on the lines alone and not on how they were read.
     identity = F.xxhash64(F.substring_index("file_name", "/", -1), "line_no", "line")
-    return train(lines.withColumn("line_id", identity), model_dir)
+    return train(lines.withColumn("line_id", identity), model_dir, columns=columns)
 
 
 def train(
@@ -107,10 +109,11 @@ def train(
     grid: Sequence[Penalty] = PENALTY_GRID,
     folds: int = 3,
     seed: int = SPLIT_SEED,
+    columns: Sequence[str] | None = None,
 ) -> Training:
     """The whole job: parse and clean lab files, tune on a random 80%, test on the rest, and save the model."""
     # Tuning and testing read the samples several times, so the text is parsed once and the result stored.
-    samples = materialize(usable(parse_lab_files(lines)))
+    samples = materialize(usable(parse_lab_files(lines, columns=columns)))
     rows = split_at_random(samples, ["line_id"], seed, folds=folds)
     tuning = cross_validate(training_rows(rows), measures_of(samples), LABEL, grid)
     model = fit_quality(training_rows(rows).select(*samples.columns), tuning.best)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyworks.errors import DisagreeingHeaders
 from tallyworks.plans.wine import analysis, expected_sql, lab_files, queries
 from tallyworks.plans.wine.samples import clean, measures_of, usable
 from tallyworks.sources.tables import literal_table, load_table
@@ -13,7 +14,7 @@ HEADER = '"Free SO2";"pH";"quality"'
 @pytest.mark.parametrize(
     ("other_file", "expected"),
     [
-        pytest.param(['"quality";"batch";"Free SO2"', "7;9;1.5"], (1.5, None, 7), id="other order"),
+        pytest.param(['"quality";"pH";"Free SO2"', "7;9;1.5"], (1.5, 9.0, 7), id="other order"),
         pytest.param(['"Free SO2";"p', "1.5;3;7"], (1.5, 3.0, 7), id="cut-off header"),
         pytest.param(["", "1.5;3;7"], (1.5, 3.0, 7), id="empty header"),
         pytest.param([HEADER, "n/a;3,5;7.0;extra"], (None, None, None), id="stray text"),
@@ -27,6 +28,16 @@ def test_columns_come_from_the_headers(spark, tmp_path, other_file, expected):
     assert_same_rows(stored, [(1.0, 2.0, 3), (NAN, -1.0, None), expected])
 
 
+@pytest.mark.parametrize("with_tannin", [1, 2])
+def test_a_column_that_only_some_files_have_is_never_dropped_silently(spark, with_tannin):
+    wider, usual = ['"quality";"tannin";"Free SO2";"pH"', "3;9;1;2"], [HEADER, "1;2;3"]
+    lines = table(spark, "wine_csv_lines", line_rows({f"{n}.csv": wider if n < with_tannin else usual for n in range(3)}))
+    with pytest.raises(DisagreeingHeaders, match="tannin"):
+        lab_files.parse_lab_files(lines)
+    chosen = lab_files.parse_lab_files(lines, keep=(), columns=["tannin", "ph", "quality"])
+    assert_same_rows(chosen, [(9.0 if n < with_tannin else None, 2.0, 3) for n in range(3)])
+
+
 def test_alcohol_that_fits_no_bin_comes_first(spark):
     readings = [9.99, 9.0, -0.5, None, NAN, INF, 1e19, -1e19]
     samples = literal_table(spark, [(alcohol, None) for alcohol in readings], "alcohol double, quality int")
