@@ -8,47 +8,57 @@ documents are decoded in Python, an Arrow batch at a time, and all that is done
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator, Sequence
+from itertools import count
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 _EVERY_ELEMENT = "*"
-_FINDINGS = pa.list_(pa.struct({"path_no": pa.int32(), "path": pa.string(), "text": pa.string()}))
 
 
-def values_at(document: Column, paths: Column) -> Column:
-    """The values at an array of dotted paths, as an array of (path_no, path, text).
+def values_at(document: Column, path_lists: Sequence[Sequence[str]], choice: Column | None = None) -> Column:
+    """The values at some dotted paths, as an array of (path_no, path, text).
+
+    `choice` is the number of the list that a row uses, the first by default; where it is null the row uses none.
+    `path_no` counts through all the lists, which travel with the task and not with each row.
 
     A step is an object key, an array index from 0, or `*` for every element, which the returned path replaces
     by the element's index. A path without any non-null value comes once, with null text. An object or array
     comes as compact JSON. The result is null if the document is not exactly one valid JSON object.
     """
+    numbers = count()
+    routes = {own: [(next(numbers), path, path.split(".")) for path in paths] for own, paths in enumerate(path_lists)}
 
-    @F.arrow_udf(from_arrow_type(_FINDINGS))
-    def json_values_at(documents: pa.Array, path_lists: pa.Array) -> pa.Array:
-        routes = {
-            listed: [(path, path.split(".")) for path in json.loads(listed or "[]")]
-            for listed in path_lists.unique().tolist()
-        }
-        pairs = zip(map(decode_object, documents.tolist()), path_lists.tolist(), strict=True)
-        return pa.array([None if root is None else _find(root, routes[listed]) for root, listed in pairs], _FINDINGS)
+    @F.arrow_udf("array<struct<path_no: int, path: string, text: string>>")
+    def json_values_at(documents: pa.Array, choices: pa.Array) -> pa.Array:
+        # Three entries for each value. One flat list becomes Arrow much faster than a tuple for each.
+        flat, starts = [], []
+        for root, own in zip(decode_objects(documents), choices.tolist(), strict=True):
+            starts.append(None if root is None else len(flat) // 3)
+            if root is not None:
+                _find(root, routes.get(own, ()), flat)
+        fields = [pa.array(flat[at::3], kind) for at, kind in enumerate([pa.int32(), pa.string(), pa.string()])]
+        findings = pa.StructArray.from_arrays(fields, ["path_no", "path", "text"])
+        return pa.ListArray.from_arrays(pa.array([*starts, len(findings)], pa.int32()), findings)
 
-    return json_values_at(document, F.to_json(paths))
+    return json_values_at(document, F.lit(0) if choice is None else choice)
 
 
-def decode_object(text: str | None) -> dict[str, Any] | None:
-    """The one JSON object that the text holds, else None. If a key is repeated, the last one counts.
+def decode_objects(texts: pa.Array) -> Iterator[dict[str, Any] | None]:
+    """For each text the one JSON object that it holds, else None. If a key is repeated, the last one counts.
 
     A number is kept as the bytes it was written with, which also tells it from a string.
     """
-    try:
-        decoded = json.loads(text or "", parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return None
-    return decoded if isinstance(decoded, dict) else None
+    decode = json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_refuse).decode
+    for text in texts.to_numpy(zero_copy_only=False):
+        try:
+            decoded = decode(text or "")
+        except (ValueError, RecursionError):
+            decoded = None
+        yield decoded if isinstance(decoded, dict) else None
 
 
 def scalar_text(value: Any) -> str | None:
@@ -68,15 +78,15 @@ def number_value(value: Any) -> float | None:
     return float(value) if isinstance(value, bytes) else None
 
 
-def _find(root: dict[str, Any], routes: list[tuple[str, list[str]]]) -> list[tuple[int, str, str | None]]:
-    findings = []
-    for path_no, (path, steps) in enumerate(routes):
+def _find(root: dict[str, Any], routes: Sequence[tuple[int, str, list[str]]], findings: list) -> None:
+    """Append the number, the exact path and the text of each value along the routes."""
+    for path_no, path, steps in routes:
         if _EVERY_ELEMENT in steps:
             texts = ((".".join(exact), _text_at(root, exact)) for exact in _spell_out(root, steps))
-            findings += [(path_no, *found) for found in texts if found[1] is not None] or [(path_no, path, None)]
+            for found in [found for found in texts if found[1] is not None] or [(path, None)]:
+                findings += path_no, *found
         else:
-            findings.append((path_no, path, _text_at(root, steps)))
-    return findings
+            findings += path_no, path, _text_at(root, steps)
 
 
 def _spell_out(root: dict[str, Any], steps: list[str]) -> list[list[str]]:

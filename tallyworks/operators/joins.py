@@ -23,10 +23,10 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
     return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure whether the rows, written out as text, stay within `max_bytes`."""
+def measured_bytes(rows: DataFrame) -> int:
+    """The size of the rows written out as text."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes
+    return rows.agg(F.sum(row_bytes)).first()[0] or 0
 
 
 def lookup_join(
@@ -37,7 +37,7 @@ def lookup_join(
     max_broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """Attach a lookup table's columns to facts: by broadcast if it measures small, else by `sliced_join`."""
-    if fits_broadcast(lookup, max_broadcast_bytes):
+    if measured_bytes(lookup) <= max_broadcast_bytes:
         return join_on(facts, F.broadcast(lookup), keys, how)
     return sliced_join(facts, lookup, keys, how)
 

@@ -31,21 +31,23 @@ RULE_TYPES = ("fixed", "allowlist", "regex", "range", "forbidden", "unlimited")
 Scalar = str | bool | int | float
 
 
-def passes(rule: Column, text: Column, number: Column) -> Column:
+def passes(rule: Column, text: Column, number: Column, patterns: Sequence[str]) -> Column:
     """Whether a value, given as text and as a number and with defaults filled in, obeys a rule. Never null.
 
     `rule` is a struct of rule_type, fixed_value, allowed_values, whole_pattern, min_value, max_value and
-    is_optional. It may come from a table of rules; a literal one folds down to its own test.
+    is_optional. It may come from a table of rules; a literal one folds down to its own test. `patterns` are the
+    values that whole_pattern can have. They go into the plan as literals, which Spark compiles only once.
     """
     kind = rule["rule_type"]
     in_range = ~F.isnan(number) & number.between(
         F.coalesce(rule["min_value"], F.lit(float("-inf"))), F.coalesce(rule["max_value"], F.lit(float("inf")))
     )
+    matches = (F.when(rule["whole_pattern"] == pattern, text.rlike(pattern)) for pattern in patterns)
     outcome = (
         F.when(text.isNull(), rule["is_optional"] | (kind == "forbidden"))
         .when(kind == "fixed", text == rule["fixed_value"])
         .when(kind == "allowlist", F.array_contains(rule["allowed_values"], text))
-        .when(kind == "regex", F.rlike(text, rule["whole_pattern"]))
+        .when(kind == "regex", F.coalesce(*matches, F.lit(False)))
         .when(kind == "range", in_range)
         .otherwise(kind != "forbidden")
     )
@@ -86,13 +88,13 @@ class Rule:
         filled = self.filled(value, data_type)
         text = filled.cast("string")
         number = filled.cast("double") if isinstance(data_type, T.NumericType) else parse_number(text)
-        return passes(self._as_struct(data_type), text, number)
+        pattern = None if self.regex_pattern is None else whole(self.regex_pattern)
+        return passes(self._as_struct(data_type, pattern), text, number, [pattern] if pattern else [])
 
-    def _as_struct(self, data_type: T.DataType) -> Column:
+    def _as_struct(self, data_type: T.DataType, pattern: str | None) -> Column:
         def as_text(operand: Scalar | None) -> Column:
             return F.lit(operand).cast(data_type).cast("string")
 
-        pattern = None if self.regex_pattern is None else whole(self.regex_pattern)
         return F.struct(
             F.lit(self.rule_type).alias("rule_type"),
             as_text(self.fixed_value).alias("fixed_value"),

@@ -1,20 +1,26 @@
 """Checking submitted cluster configurations, *specs*, against a table of policy rules.
 
 A spec's `config` is a JSON object, and a rule constrains the setting at its `attr_path` as described in
-`tallyworks.operators.rules`. Rules are data: the plan is the same whatever policies there are. A config is
-parsed once and meets all the rules of its policy in the task that read it.
+`tallyworks.operators.rules`. The rules become constants of the plan, so a row carries only the number of its
+policy. A config is parsed once and meets all the rules of its policy in the task that read it.
 """
 
 from __future__ import annotations
 
+import json
+import math
+from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tallyworks.functions.json_values import values_at
 from tallyworks.functions.parsing import parse_number, whole
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import measured_bytes
 from tallyworks.operators.placement import with_column_once
 from tallyworks.operators.rules import passes
 from tallyworks.operators.upsert import latest_per_key
@@ -22,6 +28,7 @@ from tallyworks.sources.outputs import publish
 from tallyworks.streaming.jobs import UpsertJob
 
 UNREADABLE = "unreadable"
+RULE_BYTES_PER_PASS = 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -42,16 +49,20 @@ def with_verdict(specs: DataFrame, rules: DataFrame) -> DataFrame:
 
     The verdict is the first that applies of `unreadable`, `no_policy`, `fail` and `pass`.
     """
-    failing = F.filter("found", _fails_its_rule)
-    broken = F.transform(F.array_distinct(failing["path_no"]), lambda path_no: F.col("rules")[path_no])
-    checked = with_column_once(_with_rules(specs, _operands(rules)), "broken", F.coalesce(broken, F.array()))
-    verdict = (
-        F.when(F.col("found").isNull(), UNREADABLE)
-        .when(F.col("rules").isNull(), "no_policy")
-        .when(F.size("broken") > 0, "fail")
-        .otherwise("pass")
-    )
-    return checked.select(*specs.columns, "broken", verdict.alias("verdict"))
+
+    def judge(rows: DataFrame, policies: _Policies) -> DataFrame:
+        failing = F.filter("found", lambda value: _fails(value, policies))
+        broken = F.transform(F.array_distinct(failing["path_no"]), policies.rule)
+        verdict = (
+            F.when(F.col("found").isNull(), UNREADABLE)
+            .when(policies.number.isNull(), "no_policy")
+            .when(F.size("broken") > 0, "fail")
+            .otherwise("pass")
+        )
+        checked = with_column_once(rows, "broken", F.coalesce(broken, F.array()))
+        return checked.select(*specs.columns, "broken", verdict.alias("verdict"))
+
+    return _against_policies(specs, _operands(rules), judge)
 
 
 def audit(specs: DataFrame, rules: DataFrame, output_dir: str) -> Audit:
@@ -114,20 +125,50 @@ def compliance_job(specs: DataFrame, folder: str, rules: DataFrame) -> UpsertJob
     return UpsertJob(current_specs(specs), folder, ["cluster_id"], finish=verdicts)
 
 
-def _with_rules(specs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add `rules`, the spec's policy or null, and the values `found` at their paths, null if unreadable."""
-    # A policy is one document, so its list of rules does not grow with the number of specs.
-    rule = F.struct(*rules.drop("policy_name").columns).alias("rule")
-    policies = rules.select("policy_name", rule).groupBy("policy_name").agg(F.collect_list("rule").alias("rules"))
-    found = values_at(F.col("config"), F.col("rules.attr_path"))
-    return with_column_once(lookup_join(specs, policies, ["policy_name"]), "found", found)
+class _Policies:
+    """Some policies as constants of a plan. Their rules are numbered through, policy after policy."""
+
+    def __init__(self, rules: DataFrame):
+        written = sorted(rules.select("policy_name", F.to_json(F.struct("*"))).collect())
+        by_policy = defaultdict(list)
+        for name, rule in written:
+            by_policy[name].append(json.loads(rule))
+        self.paths = [[rule["attr_path"] for rule in own] for own in by_policy.values()]
+        self.patterns = sorted({rule.get("whole_pattern") for own in by_policy.values() for rule in own} - {None})
+        names = F.from_json(F.lit(json.dumps(list(by_policy))), "array<string>")
+        self.number = F.nullif(F.array_position(names, F.col("policy_name")), F.lit(0)) - 1
+        self._rules = F.from_json(F.lit(f"[{','.join(rule for _, rule in written)}]"), ArrayType(rules.schema))
+
+    def rule(self, number: Column) -> Column:
+        return self._rules[number]
+
+
+def _against_policies(
+    specs: DataFrame, rules: DataFrame, check: Callable[[DataFrame, _Policies], DataFrame]
+) -> DataFrame:
+    """Apply `check` to the specs with the values `found` at their policy's paths, null if unreadable.
+
+    The rules are measured first. If there are too many for one plan, the policies are dealt into several passes.
+    """
+    pass_count = max(1, math.ceil(measured_bytes(rules) / RULE_BYTES_PER_PASS))
+
+    def one_pass(number: int) -> DataFrame:
+        is_own = F.pmod(F.xxhash64("policy_name"), pass_count) == number
+        policies = _Policies(rules.where(is_own))
+        found = values_at(F.col("config"), policies.paths, policies.number)
+        return check(with_column_once(specs.where(is_own), "found", found), policies)
+
+    return reduce(DataFrame.union, (materialize(one_pass(number)) for number in range(1, pass_count)), one_pass(0))
 
 
 def _one_row_per_value(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """The `path` and `text` of what each readable spec has under each rule, with the columns of the rule."""
-    values = _with_rules(specs, rules).select("spec_id", "cluster_id", "rules", F.inline("found"))
-    of_rule = {name: F.col("rules")[F.col("path_no")][name] for name in rules.drop("policy_name").columns}
-    return values.withColumns(of_rule)
+
+    def listed(rows: DataFrame, policies: _Policies) -> DataFrame:
+        of_rule = {name: policies.rule(F.col("path_no"))[name] for name in rules.columns}
+        return rows.select("spec_id", "cluster_id", F.inline("found")).withColumns(of_rule)
+
+    return _against_policies(specs, rules, listed)
 
 
 def _operands(rules: DataFrame) -> DataFrame:
@@ -141,7 +182,7 @@ def _operands(rules: DataFrame) -> DataFrame:
     return rules.withColumn("whole_pattern", pattern).drop("regex_pattern", "is_hidden")
 
 
-def _fails_its_rule(value: Column) -> Column:
-    rule = F.col("rules")[value["path_no"]]
+def _fails(value: Column, policies: _Policies) -> Column:
+    rule = policies.rule(value["path_no"])
     text = F.coalesce(value["text"], rule["default_value"], rule["fixed_value"])
-    return ~passes(rule, text, parse_number(text))
+    return ~passes(rule, text, parse_number(text), policies.patterns)

@@ -19,7 +19,7 @@ COST = "dbus_per_hour"
 
 def cost_by_center(specs: DataFrame, rules: DataFrame) -> DataFrame:
     """Clusters, their hourly cost and how many exceed their policy's cap, by environment and cost center."""
-    texts = values_at(F.col("config"), F.lit([ENVIRONMENT, COST_CENTER, COST]))["text"]
+    texts = values_at(F.col("config"), [[ENVIRONMENT, COST_CENTER, COST]])["text"]
     env, cost_center, cost = (F.col("texts")[index] for index in range(3))
     settings = {"env": env, "cost_center": cost_center, "cost": finite_or_null(parse_number(cost))}
     clusters = current_specs(specs).select("cluster_id", "policy_name", texts.alias("texts")).withColumns(settings)

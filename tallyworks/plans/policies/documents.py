@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyworks.functions.json_values import decode_object, number_value, scalar_text
+from tallyworks.functions.json_values import decode_objects, number_value, scalar_text
 from tallyworks.functions.parsing import parse_number
 from tallyworks.operators.joins import lookup_join
 from tallyworks.operators.placement import with_column_once
@@ -126,7 +126,7 @@ def _with_rules(files: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(pa.list_(_RULE)))
     def document_rules(bodies: pa.Array) -> pa.Array:
-        documents = map(decode_object, bodies.tolist())
+        documents = decode_objects(bodies)
         return pa.array([None if document is None else rules(document) for document in documents], pa.list_(_RULE))
 
     return with_column_once(files, "rules", document_rules("body"))

@@ -110,7 +110,7 @@ def test_utc_times_do_not_depend_on_the_session_zone(spark):
 
 
 def find(spark, document, paths):
-    (found,) = evaluate(spark, values_at(F.col("x"), F.lit(paths)), "string", [document])
+    (found,) = evaluate(spark, values_at(F.col("x"), [paths]), "string", [document])
     return [tuple(value.values()) for value in found]
 
 
@@ -141,14 +141,14 @@ def test_json_paths_follow_keys_indexes_and_every_element(spark):
 
 def test_only_exactly_one_json_object_is_readable(spark):
     unreadable = [None, "", "[]", "1", '{"a": 1} x', "{}{}", "{'a': 1}", '{"a": NaN}', '{"a": 01}', '{"a":' * 100_000]
-    is_readable = values_at(F.col("x"), F.lit(["a"])).isNotNull()
+    is_readable = values_at(F.col("x"), [["a"]]).isNotNull()
     assert evaluate(spark, is_readable, "string", [" {}\r\n", *unreadable]) == [True] + [False] * len(unreadable)
 
 
 def test_no_json_value_is_too_long_or_too_deep_for_the_job(spark):
     nested = [f'{{"a": {"[" * depth}1{"]" * depth}}}' for depth in (50, *range(900, 1100, 7), *range(9900, 10_100))]
     documents = ['{"a": [' + "9" * 5000 + "]}", *nested]
-    texts = evaluate(spark, values_at(F.col("x"), F.lit(["a"]))[0]["text"], "string", documents)
+    texts = evaluate(spark, values_at(F.col("x"), [["a"]])[0]["text"], "string", documents)
     assert texts[:2] == ["[Infinity]", "[" * 50 + "1" + "]" * 50]
 
 

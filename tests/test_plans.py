@@ -83,3 +83,9 @@ def test_the_latest_corrections_bound_the_scan_of_the_sales(spark, sample_dir):
     plan = plan_of(retail.latest_items(spark, sample_dir))
     (pushed,) = re.findall(r"retail_items.parquet]\nPushedFilters: (.*)", plan)
     assert "GreaterThanOrEqual(ts," in pushed
+
+
+def test_the_audit_sends_no_rules_with_its_rows_and_has_only_literal_patterns(spark, sample_dir):
+    plan = plan_of(policies.rule_violation_counts(spark, sample_dir))
+    assert "Join" not in plan and "to_json" not in plan.lower().replace("structstojson", "to_json")
+    assert plan.count("RLIKE(") == len(re.findall(r", \\A\(\?:", plan)) > 0

@@ -2,8 +2,9 @@
 
 from functools import partial
 
-from tallyworks.operators.joins import lookup_join
+from tallyworks.operators.joins import lookup_join, measured_bytes
 from tallyworks.plans.policies import compliance, documents, expected_sql, queries
+from tallyworks.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, table, write_files
 
 POLICY = """{
@@ -62,8 +63,9 @@ def test_effective_settings_are_as_written(spark, tmp_path):
 
 
 def test_rules_too_large_to_broadcast_give_the_same_answers(spark, odd_dir, monkeypatch):
-    for module in (compliance, documents):
-        monkeypatch.setattr(module, "lookup_join", partial(lookup_join, max_broadcast_bytes=0))
+    monkeypatch.setattr(documents, "lookup_join", partial(lookup_join, max_broadcast_bytes=0))
+    half_the_rules = measured_bytes(load_table(spark, odd_dir, "policy_rules")) // 2
+    monkeypatch.setattr(compliance, "RULE_BYTES_PER_PASS", half_the_rules)
     assert_matches_sql(queries.policy_audit(spark, odd_dir), expected_sql.SPEC_VERDICTS, odd_dir)
     assert_matches_sql(queries.file_drift(spark, odd_dir), expected_sql.POLICY_DRIFT, odd_dir)
     assert_matches_sql(queries.compliance_stream(spark, odd_dir), expected_sql.CURRENT_VERDICTS, odd_dir)
