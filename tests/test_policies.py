@@ -3,7 +3,7 @@
 from functools import partial
 
 from tallyworks.operators.joins import lookup_join, measured_bytes
-from tallyworks.plans.policies import compliance, documents, expected_sql, queries
+from tallyworks.plans.policies import compliance, costs, documents, expected_sql, queries
 from tallyworks.sources.tables import load_table
 from tests.support import assert_matches_sql, assert_same_rows, at, rows_of, table, write_files
 
@@ -76,3 +76,33 @@ def test_an_allowlist_needs_a_value_that_something_can_equal(spark, tmp_path):
     files = table(spark, "policy_files", [(number, 1, "live", body) for number, body in enumerate(bodies)])
     stored = documents.publish_rules(files, str(tmp_path)).rules
     assert_same_rows(stored.select("file_id", "is_sound"), [(0, False), (1, False), (2, True)])
+
+
+def test_violations_are_counted_per_rule_among_readable_specs(spark, tmp_path):
+    configs = ["{}", '{"version": 2, "disks": [{"kind": 1}, {"kind": 3}]}', '{"version": 3}', "broken"]
+    counts = compliance.violations_per_rule(specs(spark, *configs), rules(spark, tmp_path)).drop("rule_id")
+    assert_same_rows(counts, [("live", "version", 3, 2), ("live", "size.max", 3, 0), ("live", "disks.*.kind", 3, 1)])
+
+
+def test_costs_count_the_latest_spec_of_each_cluster(spark):
+    def config(cost):
+        return f'{{"dbus_per_hour": {cost}, "custom_tags": {{"ENV": "LIVE", "COST_CENTER": "A"}}}}'
+
+    submitted = [
+        (1, 1, "capped", at(2), config(11)),
+        (2, 1, "capped", at(1), config(99)),
+        (3, 2, "capped", at(1), config('"10"')),
+        (4, 3, "unknown", at(1), config(50.5)),
+        (5, 4, "capped", at(1), "broken"),
+    ]
+    cap = (1, "capped", "dbus_per_hour", "range", None, None, None, None, 10.0, None, False, False)
+    report = costs.cost_by_center(table(spark, "cluster_specs", submitted), table(spark, "policy_rules", [cap]))
+    assert_same_rows(report, [("LIVE", "A", 3, 71.5, 1), (None, None, 1, None, 0)])
+
+
+def test_drift_ignores_display_flags_and_the_order_of_values(spark, tmp_path):
+    same = POLICY.replace('"hidden": true', '"hidden": false').replace("2.0, false]", "false, 2.0, 2.0]")
+    edited = POLICY.replace("1.50", "1.5").replace("size.max", "size.min")
+    files = table(spark, "policy_files", [(n, 7, "live", body) for n, body in enumerate([same, edited, "broken"])])
+    expected = [(1, 7, "version", "changed"), (1, 7, "size.min", "added"), (1, 7, "size.max", "removed")]
+    assert_same_rows(documents.drift(files, rules(spark, tmp_path)), expected)

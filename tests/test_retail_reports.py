@@ -73,3 +73,16 @@ def test_departments_come_from_the_callers_mapping(spark, mapping):
     sales = table(spark, "retail_items", [sale(1, category=category) for category in categories])
     attached = departments.with_department(sales, mapping).select("category", "dept")
     assert_same_rows(attached, [(category, mapping.get(category)) for category in categories])
+
+
+def test_department_shares_add_up_within_each_country(spark):
+    sales = [
+        sale(1, price=10.0, quantity=2),
+        sale(2, category="Games", price=10.0, order_id=2),
+        sale(3, category="Unlisted", price=10.0),
+        sale(4, country="DE", quantity=1),
+        sale(5, country="DE", quantity=-1),
+    ]
+    shares = departments.department_shares(with_revenue(table(spark, "retail_items", sales)), departments.CORE_DEPARTMENTS)
+    expected = [("US", "Media", 2, 3, 30.0, 0.75), ("US", None, 1, 1, 10.0, 0.25), ("DE", "Media", 1, 0, 0.0, None)]
+    assert_same_rows(shares, expected)

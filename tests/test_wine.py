@@ -73,3 +73,15 @@ def test_estimated_quartiles_are_observed_values_of_about_the_right_rank(spark,
     assert sorted(row[:3] for row in rows) == sorted((*key, len(values)) for key, values in groups.items())
     for quality, measure, _, *estimates in rows:
         assert_near_rank(estimates, [0.25, 0.5, 0.75], groups[quality, measure], 0.01)
+
+
+def test_one_odd_cell_widens_its_column_in_its_file_and_overall(spark):
+    files = {"a.csv": [HEADER, "1;2.5;", "3000000000;NaN"], "b.csv": [HEADER, "+7;n/a;5;extra"]}
+    assert_same_rows(
+        lab_files.inferred_types(table(spark, "wine_csv_lines", line_rows(files))),
+        [
+            *[("a.csv", "free_so2", "bigint", 2), ("a.csv", "ph", "double", 2), ("a.csv", "quality", "string", 0)],
+            *[("b.csv", "free_so2", "int", 1), ("b.csv", "ph", "string", 1), ("b.csv", "quality", "int", 1)],
+            *[(None, "free_so2", "bigint", 3), (None, "ph", "string", 3), (None, "quality", "int", 1)],
+        ],
+    )
