@@ -13,6 +13,7 @@ from tallyworks.plans.registry import all_queries, summary_of
 from tallyworks.plans.retail import raw_files, silver
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.gold import DailyRevenue
+from tallyworks.plans.retail.layered import load_layers
 from tallyworks.plans.retail.streams import ingest_job
 from tallyworks.plans.retail.synthetic import land_synthetic_sales
 from tallyworks.plans.ticks.streams import counts_job, live_ticks
@@ -76,6 +77,11 @@ def report_sales(spark: SparkSession, csv_dir: str, report_dir: str, multi_line:
     return raw_files.publish_revenue_report(raw_files.read_sales_files(spark, csv_dir, multi_line), report_dir)
 
 
+def load_layered(spark: SparkSession, csv_dir: str, base_path: str) -> DataFrame:
+    """Take raw sales files through bronze, silver and gold tables, and account for the lines of each file."""
+    return load_layers(read_line_table(spark, csv_dir), base_path, order=["file_name", "line_no"]).account
+
+
 def watch_sales(spark: SparkSession, csv_dir: str, job_dir: str, follow: bool = False) -> DataFrame:
     """Append the enriched sales of the raw files not seen before to a table, and keep following if asked."""
     job = ingest_job(spark, csv_dir, job_dir)
@@ -162,12 +168,17 @@ def report_wine(spark: SparkSession, csv_dir: str, output_dir: str, columns: str
     return analysis.publish_report(wines, f"{output_dir}/report")
 
 
-def train_wine(spark: SparkSession, csv_dir: str, model_dir: str, columns: str | None = None) -> DataFrame:
-    """Tune a quality model on raw lab files, test it and save it.
+def train_wine(
+    spark: SparkSession, csv_dir: str, model_dir: str, columns: str | None = None, predictions_dir: str | None = None
+) -> DataFrame:
+    """Tune a quality model on raw lab files, test it, and save it and, if asked, its predictions.
 
     If their headers disagree, list the wanted --columns with commas between them.
     """
-    return model.train_from_folder(spark, csv_dir, model_dir, columns and columns.split(",")).summary
+    training = model.train_from_folder(spark, csv_dir, model_dir, columns and columns.split(","))
+    if predictions_dir:
+        publish(training.predictions, predictions_dir)
+    return training.summary
 
 
 def score_wine(spark: SparkSession, csv_dir: str, model_dir: str, output_dir: str) -> DataFrame:

@@ -44,3 +44,15 @@ def uniform_draw(seed: int, *identity: Column) -> Column:
     """
     bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 64 - _DRAW_BITS)
     return bits / float(1 << _DRAW_BITS)
+
+
+def shortest_text(number: Column) -> Column:
+    """A double as the shortest text that reads back as it, with an exponent below 0.001 and from 1e7.
+
+    Before Java 19, a plain cast gives some very large numbers more digits than they need, such as 2e23.
+    """
+    decimals = F.sequence(F.lit(1), F.lit(16))
+    forms = F.transform(decimals, lambda digits: F.printf(F.format_string("%%.%de", digits), number))
+    shortest = F.get(F.filter(forms, lambda form: form.try_cast("double") == number), 0)
+    is_large = is_finite(number) & (F.abs(number) >= 1e7)
+    return F.when(is_large, F.regexp_replace(shortest, r"e\+0?", "E")).otherwise(number.cast("string"))

@@ -258,3 +258,42 @@ DEMAND_MODELS_BY_COUNTRY = f"""
     SELECT country, row_count, intercept, coef_price, coef_hour, sqrt(avg({_SQUARED_ERROR})) AS rmse
     FROM ({_OBSERVATIONS}) JOIN ({_planes(_OBSERVATIONS, "country", 10)}) ON country IS NOT DISTINCT FROM grp
     GROUP BY ALL"""
+
+SOUND_LINES = f"""
+    SELECT line_id, {_SALE}, try_cast(regexp_extract(file_name, 'ds=([^/]*)/', 1) AS DATE) AS ds
+    FROM ({_RAW_SALES}) ANTI JOIN ({REJECTED_LINES}) USING (line_id)"""
+
+LINE_FATES = f"""
+    WITH checked AS (
+        SELECT *, CASE WHEN line_id IN (SELECT line_id FROM ({REJECTED_LINES})) THEN 'rejected'
+            WHEN ({_IN_FOCUS}) IS NOT TRUE THEN 'filtered' WHEN item_id IS NULL THEN 'keyless' END AS refused
+        FROM ({_RAW_SALES})
+    ), fates AS (
+        SELECT *, coalesce(
+            refused, if(line_id = max(line_id) OVER (PARTITION BY refused, item_id), 'loaded', 'superseded')) AS fate
+        FROM checked
+    )
+    SELECT file_name, count(fate) AS data_lines, count(*) FILTER (fate = 'rejected') AS rejected,
+        count(*) FILTER (fate = 'filtered') AS filtered, count(*) FILTER (fate = 'keyless') AS keyless,
+        count(*) FILTER (fate = 'superseded') AS superseded, count(*) FILTER (fate = 'loaded') AS loaded,
+        round(sum(if(fate = 'loaded', {_LINE_TOTAL}, NULL)), 2)::DOUBLE AS revenue
+    FROM (SELECT DISTINCT file_name FROM retail_csv_lines) LEFT JOIN fates USING (file_name) GROUP BY ALL"""
+
+TOTALS_BY_LABEL = " UNION ALL ".join(
+    f"""SELECT '{label}' AS report, country, {label} AS label, count(*) AS row_count, {_TOTALS}
+        FROM (SELECT *, {_BAND} FROM retail_items LEFT JOIN category_depts USING (category) WHERE {_IN_FOCUS})
+        GROUP BY ALL"""
+    for label in ("category", "dept", "price_band")
+)
+
+COUNTRY_TOTALS_BY_VERSION = f"""
+    WITH versions AS (
+        SELECT batch_no, row_number() OVER (ORDER BY batch_no NULLS FIRST) - 1 AS version
+        FROM (SELECT batch_no FROM retail_updates UNION SELECT NULL)
+    ), held AS (
+        SELECT version, {_SALE} FROM (({_LOADED}) UNION ALL BY NAME ({_KEPT_UPDATES})) AS offered
+        JOIN versions ON offered.batch_no IS NULL OR offered.batch_no <= versions.batch_no
+        QUALIFY row_number() OVER (
+            PARTITION BY version, item_id ORDER BY offered.batch_no DESC, changed_at DESC, update_id DESC) = 1
+    )
+    SELECT version, country, count(*) AS row_count, {_UNITS}, {_REVENUE}, max(ts) AS last_ts FROM held GROUP BY ALL"""

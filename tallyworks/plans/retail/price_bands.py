@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def band_of_price(price: float | None) -> str:
     return next((band for band, lowest in bands if price >= lowest), "low")
 
 
+def bands_of_prices(prices: pd.Series) -> pd.Series:
+    """`price_band` for a batch of values, as `label_per_batch` passes them."""
+    numbers = prices.to_numpy(float, na_value=np.nan)
+    tests = {"unknown": prices.isna(), "high": numbers >= HIGH_FROM, "mid": numbers >= MID_FROM}
+    return pd.Series(np.select(list(tests.values()), list(tests), "low"))
+
+
 def band_counts(sales: DataFrame, rule: Callable[[Column], Column] = price_band) -> DataFrame:
     """The number of sales in each band, in alphabetical order."""
     return _count_bands(sales, rule).orderBy("price_band")

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyworks.functions.user_defined import label_per_value
+from tallyworks.functions.user_defined import label_per_batch, label_per_value
 from tallyworks.operators.placement import spread
 from tallyworks.operators.rules import failing_rows, passing_rows, violation_counts
 from tallyworks.plans.retail import demand, departments, exports, price_bands, raw_files, reports, silver, streams
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.gold import DailyRevenue
+from tallyworks.plans.retail.layered import load_layers
 from tallyworks.plans.retail.quality import SALE_RULES
 from tallyworks.plans.retail.sales import enrich, with_revenue
+from tallyworks.plans.retail.shared import publish_reports
 from tallyworks.plans.retail.synthetic import land_synthetic_sales
 from tallyworks.sources.lines import CRLF
 from tallyworks.sources.scratch import scratch_path, scratch_table_name
@@ -75,12 +77,12 @@ def dept_revenue_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def price_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of enriched sales in each price band."""
-    return price_bands.band_counts(enrich(_sales(spark, data_dir)))
+    """The number of enriched sales in each price band, with the banding rule given as a function over batches."""
+    return price_bands.band_counts(enrich(_sales(spark, data_dir)), label_per_batch(price_bands.bands_of_prices))
 
 
 def price_band_counts_python(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same counts, with the banding rule given as a plain Python function."""
+    """The same counts, with the banding rule given as a function of one value."""
     return price_bands.band_counts(enrich(_sales(spark, data_dir)), label_per_value(price_bands.band_of_price))
 
 
@@ -89,6 +91,12 @@ def price_band_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_bands.band_mix(_sales(spark, data_dir))
 
 
+def shared_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The category, department and price band reports, all made from one cached reading of the sales."""
+    catalogue, band = load_table(spark, data_dir, "category_depts"), label_per_batch(price_bands.bands_of_prices)
+    return publish_reports(_sales(spark, data_dir), catalogue, scratch_path(spark, "reports"), band).stacked()
+
+
 def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales break each of the rules for a well-formed sale."""
     return violation_counts(_sales(spark, data_dir), SALE_RULES)
@@ -139,6 +147,16 @@ def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.quarantine.drop("line")
 
 
+def sound_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The typed rows that a checked load of the raw sales files lets through."""
+    return raw_files.load_checked(_lines(spark, data_dir), scratch_path(spark, "checked-sales")).sales
+
+
+def layered_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of the lines of each raw sales file on their way through bronze, silver and gold."""
+    return load_layers(_lines(spark, data_dir), scratch_path(spark, "layers")).account
+
+
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched items, stored as a versioned table and read back by its name."""
     name = scratch_table_name(spark, "sales")
@@ -153,6 +171,23 @@ def silver_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*silver.ENRICHED_COLUMNS)
 
 
+def named_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's totals, asked of the silver table's name after the load and after every merge by path."""
+    name, totals_dir = scratch_table_name(spark, "sales"), scratch_path(spark, "totals")
+    named = silver.silver_table(spark, scratch_path(spark, "silver"), name)
+
+    def record_totals() -> DataFrame:
+        version = F.lit(max(named.versions())).cast("bigint").alias("version")
+        totals = reports.country_totals_in_sql(spark, name).select(version, "*")
+        totals.write.mode("append").parquet(totals_dir)
+        return totals
+
+    silver.load(named, _sales(spark, data_dir))
+    schema = record_totals().schema
+    silver.merge_batches(silver.silver_table(spark, named.path), _corrections(spark, data_dir), after_each=record_totals)
+    return spark.read.schema(schema).parquet(totals_dir)
+
+
 def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the load and each merge did to the silver table."""
     history = _merged_table(spark, data_dir).history().withColumn("batch_no", F.col("batch_no").cast("int"))

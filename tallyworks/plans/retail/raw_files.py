@@ -20,12 +20,12 @@ from tallyworks.sources.daily import DAY, day_of_file, publish_daily
 from tallyworks.sources.lines import data_lines
 from tallyworks.sources.outputs import publish
 
-_SOUND = "sound"
+SOUND = "sound"
 
 
 @dataclass(frozen=True)
 class CheckedLoad:
-    """The typed rows of the sound lines, and the other lines with their raw text and what is wrong."""
+    """The sound lines typed and dated by their folder, and the other lines with their raw text and what is wrong."""
 
     sales: DataFrame
     quarantine: DataFrame
@@ -61,18 +61,20 @@ def load_checked(lines: DataFrame, output_dir: str, strict: bool = False) -> Che
     A rejected line has `bad_quoting`, the wrong `field_count`, or a `bad_value` in `bad_column`.
     With `strict`, any such line raises `RejectedLines` before anything is written.
     """
-    checked = _with_reason(parse_sales_lines(lines))
-    is_sound = F.col("reason") == _SOUND
+    checked = check_lines(lines)
+    is_sound = F.col("reason") == SOUND
     if strict and (rejected := checked.where(~is_sound).first()):
         raise RejectedLines(f"{rejected.reason} in line {rejected.line_no} of {rejected.file_name}")
     stored = publish(checked.withColumn("line", F.when(~is_sound, F.col("line"))), output_dir, ["reason"])
     return CheckedLoad(
-        sales=stored.where(is_sound).select(*SALE_COLUMNS),
+        sales=stored.where(is_sound).select("line_id", *SALE_COLUMNS, day_of_file(F.col("file_name")).alias(DAY)),
         quarantine=stored.where(~is_sound).drop(*SALE_COLUMNS),
     )
 
 
-def _with_reason(parsed: DataFrame) -> DataFrame:
+def check_lines(lines: DataFrame) -> DataFrame:
+    """The data lines of a line table with their typed sale and their `reason`, which is SOUND if they fit."""
+    parsed = parse_sales_lines(lines)
     unreadable = [
         F.when(F.col(name).isNull() & (F.get("fields", position) != ""), name)
         for position, name in enumerate(SALE_COLUMNS)
@@ -81,7 +83,7 @@ def _with_reason(parsed: DataFrame) -> DataFrame:
         F.when(~is_well_quoted(F.col("line")), "bad_quoting")
         .when(F.size("fields") != len(SALE_COLUMNS), "field_count")
         .when(F.col("first_unreadable").isNotNull(), "bad_value")
-        .otherwise(_SOUND)
+        .otherwise(SOUND)
     )
     checked = parsed.withColumn("first_unreadable", F.coalesce(*unreadable)).withColumn("reason", reason)
     bad_column = F.when(F.col("reason") == "bad_value", F.col("first_unreadable")).alias("bad_column")

@@ -6,13 +6,14 @@ the others count what was recorded.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.money import round_to_cents, rounded_total, rounded_total_sql
 from tallyworks.operators.placement import LARGE_GROUP_ROWS, split_large_groups
 from tallyworks.operators.ranking import descending_rank, rank_across_tasks, top_rows
 from tallyworks.plans.retail.sales import with_day, with_hour
+from tallyworks.sources.catalog import TableName
 from tallyworks.sources.daily import DAY
 
 ENRICHED_VIEW = "sales_enriched"
@@ -40,9 +41,25 @@ def units_and_revenue() -> list[Column]:
     return [F.sum("quantity").alias("units"), rounded_total("revenue").alias("revenue")]
 
 
-def revenue_by(sales: DataFrame, *groups: str) -> DataFrame:
-    """Distinct orders, units and revenue per group."""
-    return sales.groupBy(*groups).agg(F.count_distinct("order_id").alias("orders"), *units_and_revenue())
+def revenue_by(sales: DataFrame, *groups: str, count_rows: bool = False) -> DataFrame:
+    """Distinct orders, units and revenue per group, after its `row_count` if that is asked for."""
+    row_count = [F.count("*").alias("row_count")] if count_rows else []
+    return sales.groupBy(*groups).agg(*row_count, F.count_distinct("order_id").alias("orders"), *units_and_revenue())
+
+
+def country_totals_in_sql(spark: SparkSession, table: TableName) -> DataFrame:
+    """Items, units, revenue and the last time of sale per country, of whatever a catalog name shows now."""
+    return spark.sql(
+        f"""
+        SELECT
+            country,
+            COUNT(*) AS row_count,
+            SUM(quantity) AS units,
+            {rounded_total_sql("revenue")} AS revenue,
+            MAX(ts) AS last_ts
+        FROM {table}
+        GROUP BY country"""
+    )
 
 
 def ranked_categories(sales: DataFrame, *within: str) -> DataFrame:

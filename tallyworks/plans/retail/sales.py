@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,6 +45,12 @@ def with_day(sales: DataFrame) -> DataFrame:
     return sales.withColumn(DAY, F.col("ts").cast("date"))
 
 
+def is_in_focus(price_above: float = FOCUS_PRICE_ABOVE, markets: Sequence[str] = FOCUS_MARKETS) -> Column:
+    """Whether a sale has a finite price above the limit and is in one of the markets."""
+    price = F.col("price")
+    return (price > price_above) & is_finite(price) & F.col("country").isin(*markets)
+
+
 def enrich(
     sales: DataFrame, price_above: float = FOCUS_PRICE_ABOVE, markets: Sequence[str] = FOCUS_MARKETS
 ) -> DataFrame:
@@ -52,7 +58,6 @@ def enrich(
 
     The sale's own columns come first, and any others stay.
     """
-    price = F.col("price")
-    in_focus = sales.where((price > price_above) & is_finite(price) & F.col("country").isin(*markets))
+    in_focus = sales.where(is_in_focus(price_above, markets))
     others = [name for name in sales.columns if name not in SALE_COLUMNS]
     return with_hour(with_revenue(in_focus.select(*SALE_COLUMNS, *others)))

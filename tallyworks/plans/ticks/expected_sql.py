@@ -20,3 +20,5 @@ MOVING_SUMS = f"""
     SELECT {_WINDOW_START} - to_seconds(lead_in) AS window_start, window_start + INTERVAL 30 SECOND AS window_end,
         count(*) AS cnt, sum(tick_value % 10)::BIGINT AS moving_sum
     FROM (SELECT *, unnest([0, 10, 20]) AS lead_in FROM rate_ticks) GROUP BY ALL"""
+
+LATE_TICKS = "SELECT * FROM rate_ticks WHERE received_at > ts + INTERVAL 60 SECOND"

@@ -40,6 +40,16 @@ def on_time_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.read()
 
 
+def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The side table of the ticks that arrived over a minute late, kept by a stream that is resumed midway."""
+    with _as_received(spark, data_dir) as replay:
+        job = streams.OnTimeCounts(replay.stream, scratch_path(spark, "on-time-counts")).late
+        replay.deliver_next()
+        job.drain()
+        replay.feed(job)
+    return job.read()
+
+
 def live_counts_stream(spark: SparkSession, data_dir: str, live_triggers: int = 2) -> DataFrame:
     """Window counts that catch up on the stored ticks, then follow the clock for a few triggers."""
     ticks = stream_table(spark, data_dir, "rate_ticks").unionByName(streams.live_ticks(spark))

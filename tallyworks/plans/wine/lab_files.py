@@ -93,6 +93,21 @@ def inferred_types(lines: DataFrame) -> DataFrame:
     )
 
 
+def read_inferred(lines: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per data line, also queryable as `wine_data`, with the types that `inferred_types` finds overall.
+
+    Columns are named and found as by `parse_lab_files`, but a stray word makes its column text and survives.
+    """
+    records, positions = _located(lines, columns)
+    cells = [F.nullif(F.get("cells", position), F.lit("")).alias(name) for name, position in positions.items()]
+    texts = with_column_once(records, "cells", _cells()).select(*cells)
+    filled = texts.select(F.posexplode(F.array(*positions)).alias("position", "cell")).dropna()
+    rungs = dict(filled.groupBy("position").agg(F.max(_type_rung(F.col("cell")))).collect())
+    rows = texts.select(*(texts[at].cast(_TYPE_LADDER[rungs.get(at, -1)]) for at in range(len(positions))))
+    rows.createOrReplaceTempView(WINE_VIEW)
+    return rows
+
+
 def _cells() -> Column:
     return F.split("line", _SEPARATOR)
 

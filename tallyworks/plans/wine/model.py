@@ -29,11 +29,11 @@ SPLIT_SEED = 1234
 
 @dataclass(frozen=True)
 class Training:
-    """The saved model, how it was chosen, its predictions for the test rows, and a one-row summary."""
+    """The saved model, how it was chosen, its predictions with the `split` of each, and a one-row summary."""
 
     model: PipelineModel | None
     tuning: Tuning
-    test_predictions: DataFrame
+    predictions: DataFrame
     summary: DataFrame
 
 
@@ -120,17 +120,18 @@ def train(
     if model:
         pipelines.save_model(lines.sparkSession, model, model_dir)
 
-    tested = pipelines.predict(model, held_out_rows(rows)).select("line_id", LABEL, "prediction")
+    setting = [F.lit(value).alias(name) for name, value in tuning.best._asdict().items()]
+    predictions = pipelines.predict(model, rows).select("line_id", "split", LABEL, "prediction", *setting)
     train_rows = F.lit(tuning.model.fitted_on.count if tuning.model else 0).cast("bigint")
-    summary = tested.agg(
+    summary = held_out_rows(predictions).agg(
         (train_rows + F.count("*")).alias("usable_rows"),
         train_rows.alias("train_rows"),
         F.count("*").alias("test_rows"),
-        *(F.lit(value).alias(name) for name, value in tuning.best._asdict().items()),
+        *setting,
         rmse(F.col(LABEL), F.col("prediction")).alias("rmse"),
         r2(F.col(LABEL), F.col("prediction")).alias("r2"),
     )
-    return Training(model, tuning, tested, summary)
+    return Training(model, tuning, predictions, summary)
 
 
 def score(model: PipelineModel | None, samples: DataFrame) -> DataFrame:

@@ -6,13 +6,16 @@ from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallyworks.functions.numbers import shortest_text
 from tallyworks.ml.pipelines import load_model, save_model, standardize
 from tallyworks.operators.placement import spread
 from tallyworks.operators.profiling import approximate_quantiles, correlate_columns, profile_columns
 from tallyworks.operators.splits import split_at_random
 from tallyworks.plans.wine import analysis, lab_files, model, samples
 from tallyworks.plans.wine.samples import LABEL, measures_of
+from tallyworks.sources.lines import CRLF, read_line_table, write_line_files
 from tallyworks.sources.scratch import scratch_path
 from tallyworks.sources.tables import load_table
 from tallyworks.streaming.replay import run_over_table
@@ -129,6 +132,15 @@ def csv_inferred_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return lab_files.inferred_types(_lines(spark, data_dir))
 
 
+def csv_inferred_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of a folder of the raw lab files, read with inferred types and shown as text beside those types."""
+    folder = scratch_path(spark, "lab-files")
+    write_line_files(load_table(spark, data_dir, "wine_csv_lines"), folder)
+    rows = lab_files.read_inferred(read_line_table(spark, folder, CRLF))
+    texts = (shortest_text(rows[name]) if kind == "double" else rows[name].cast("string") for name, kind in rows.dtypes)
+    return rows.select(*texts, F.lit([kind for _, kind in rows.dtypes])).toDF(*rows.columns, "column_types")
+
+
 def csv_sql_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that sums up the four stored analyses of the raw lab files."""
     return analysis.publish_report(csv_ingest(spark, data_dir), scratch_path(spark, "wine-report"))
@@ -139,6 +151,11 @@ def quality_training(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.train(_lines(spark, data_dir), scratch_path(spark, "wine-model")).summary
 
 
+def tuned_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tuned model's prediction beside the true quality of every usable wine of the raw lab files."""
+    return model.train(_lines(spark, data_dir), scratch_path(spark, "wine-model")).predictions
+
+
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "wine_samples")
 

@@ -48,6 +48,7 @@ def test_generated_sales_go_through_every_file_job(run, stored, tmp_path):
     run("ingest-sales", raw, tmp_path / "typed")
     run("check-sales", raw, tmp_path / "checked", "--strict")
     run("report-sales", raw, tmp_path / "report")
+    assert "superseded" in run("load-layered", raw, tmp_path / "layers")
     run("watch-sales", raw, tmp_path / "job")
     assert stored("typed").dropna().count() == stored("checked").count() == 700
     units = stored("typed").where("price > 50 AND country IN ('CA', 'US')").groupBy().sum("quantity")
@@ -88,7 +89,8 @@ def test_lab_files_are_reported_on_learned_from_and_scored(run, stored, tmp_path
     lines = [line for _, name, _, line in odd_tables()["wine_csv_lines"] if name == "wordy.csv"]
     raw = write_files(tmp_path / "raw", {"lab.csv": "\n".join(lines)})
     assert "shortlist_rows" in run("report-wine", raw, tmp_path / "analysis")
-    assert "rmse" in run("train-wine", raw, tmp_path / "model")
+    assert "rmse" in run("train-wine", raw, tmp_path / "model", "--predictions-dir", tmp_path / "predicted")
+    assert {row.split for row in stored("predicted").collect()} == {"train", "test"}
     run("score-wine", raw, tmp_path / "model", tmp_path / "scores")
     assert stored("scores").columns == ["file_name", "line_no", "quality", "prediction"]
     assert stored("scores").dropna().where("quality < 10").corr("quality", "prediction") > 0.7

@@ -137,7 +137,7 @@ def test_training_learns_only_from_its_training_rows_and_replaces_the_saved_mode
     training = model.train(load_table(spark, filled_dir, "wine_csv_lines"), str(tmp_path))
 
     wines = usable_wines(filled_dir, PARSED_LAB_LINES)
-    is_test = wines.line_id.isin([row[0] for row in rows_of(training.test_predictions)])
+    is_test = wines.line_id.isin([row[0] for row in rows_of(training.predictions.where("split = 'test'"))])
     train, test = wines[~is_test], wines[is_test]
     fit = SlowFit(train, training.tuning.best)
     assert len(test) == pytest.approx(len(wines) / 5, abs=2 * math.sqrt(len(wines)))
@@ -195,3 +195,11 @@ def test_quantity_is_still_predicted_best_when_several_fits_are_equally_good(spa
     predictions = train_on_random_split(table(spark, "retail_items", rows)).predictions
     means = predictions.where("split = 'train'").groupBy("price").avg("quantity", "prediction")
     assert all(predicted == pytest.approx(actual, abs=1e-6) for _, actual, predicted in rows_of(means))
+
+
+def test_tuned_predictions_are_those_of_the_exact_fit_on_the_training_rows(spark, filled_dir):
+    found = wine.tuned_predictions(spark, filled_dir).toPandas()
+    wines = usable_wines(filled_dir, PARSED_LAB_LINES).merge(found, on=["line_id", "quality"], how="outer")
+    (penalty,) = set(map(Penalty, found.reg_param, found.elastic_net))
+    assert len(wines) == len(found) == pytest.approx(5 * sum(found.split == "test"), abs=10 * math.sqrt(len(found)))
+    assert np.allclose(wines.prediction, SlowFit(wines[wines.split == "train"], penalty).predict(wines), atol=0.005)

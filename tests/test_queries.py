@@ -32,6 +32,7 @@ EXPECTED = {
     retail.price_band_counts: retail_sql.BAND_COUNTS,
     retail.price_band_counts_python: retail_sql.BAND_COUNTS,
     retail.price_band_mix: retail_sql.BAND_MIX,
+    retail.shared_reports: retail_sql.TOTALS_BY_LABEL,
     retail.rule_violations: retail_sql.VIOLATION_COUNTS,
     retail.failing_sales: retail_sql.FAILING_SALES,
     retail.passing_sales: retail_sql.PASSING_SALES,
@@ -40,8 +41,11 @@ EXPECTED = {
     retail.csv_ingest: retail_sql.INGESTED_SALES,
     retail.csv_revenue_report: retail_sql.RANKED_RAW_CATEGORIES,
     retail.csv_rejects: retail_sql.REJECTED_LINES,
+    retail.sound_lines: retail_sql.SOUND_LINES,
+    retail.layered_load: retail_sql.LINE_FATES,
     retail.silver_load: retail_sql.LOADED_ITEMS,
     retail.silver_merge: retail_sql.MERGED_ITEMS,
+    retail.named_table_totals: retail_sql.COUNTRY_TOTALS_BY_VERSION,
     retail.silver_history: retail_sql.SILVER_HISTORY,
     retail.silver_time_travel: retail_sql.EARLIEST_ITEMS,
     retail.silver_rollback: retail_sql.ROLLED_BACK_ITEMS,
@@ -70,6 +74,7 @@ EXPECTED = {
     ticks.window_counts_stream: ticks_sql.WINDOW_COUNTS,
     ticks.moving_sum_stream: ticks_sql.MOVING_SUMS,
     ticks.on_time_counts_stream: ticks_sql.ON_TIME_COUNTS,
+    ticks.late_rows_stream: ticks_sql.LATE_TICKS,
     weblogs.log_parse: weblogs_sql.PARSED_LINES,
     weblogs.log_rollup: weblogs_sql.REQUEST_ROLLUP,
     weblogs.slowest_calls: weblogs_sql.SLOWEST_CALLS,

@@ -10,6 +10,7 @@ import pytest
 
 from tallyworks.errors import RejectedLines
 from tallyworks.plans.retail import exports, queries, raw_files, streams
+from tallyworks.plans.retail.layered import load_layers
 from tallyworks.plans.retail.sales import MARKETS, SALE_COLUMNS, enrich
 from tallyworks.plans.retail.synthetic import CATEGORIES, synthetic_sales
 from tallyworks.sources.lines import read_line_table
@@ -104,7 +105,7 @@ def test_a_checked_load_keeps_sound_rows_and_the_text_of_the_others(spark, tmp_p
     }
     folder = write_files(tmp_path / "in", {"a.csv": "\n".join([SALES_HEADER, *rejected, SOUND_LINE, "", ",,,,,,"])})
     load = raw_files.load_checked(read_line_table(spark, folder), str(tmp_path / "out"))
-    assert_same_rows(load.sales, [SOUND_SALE, (None,) * 7])
+    assert_same_rows(load.sales.select(*SALE_COLUMNS), [SOUND_SALE, (None,) * 7])
     expected = [(line_no, *rejected[line], line) for line_no, line in enumerate(rejected, 2)]
     assert_same_rows(load.quarantine.drop("line_id", "file_name"), expected)
 
@@ -117,7 +118,7 @@ def test_a_strict_load_writes_nothing_if_a_line_is_rejected(spark, tmp_path):
     with pytest.raises(RejectedLines, match="field_count in line 3 of a.csv"):
         load(SOUND_LINE, "1,2")
     assert not (tmp_path / "out").exists()
-    assert rows_of(load(SOUND_LINE).sales) == [SOUND_SALE]
+    assert rows_of(load(SOUND_LINE).sales) == [(1, *SOUND_SALE, None)]
 
 
 def test_synthetic_sales_follow_their_recipe(spark, filled_dir):
@@ -167,3 +168,19 @@ def test_an_export_can_be_ingested_with_all_its_rows(spark, sample_dir, tmp_path
     records = raw_files.read_sales_files(spark, str(tmp_path / "export"), multi_line=True)
     assert not exported.where("contains(category, '\\n')").isEmpty()
     assert_same_rows(raw_files.ingest(records, str(tmp_path / "table")), exported)
+
+
+def test_a_layered_load_accounts_for_every_line_and_can_be_repeated(spark, tmp_path):
+    files = {
+        "a.csv": [SALES_HEADER, "1,2", "1,7,Books,DE,60,1,", "1,,Books,US,60,1,", SOUND_LINE, "", "1,8,Books,US,,1,"],
+        "b.csv": [SALES_HEADER, "5,2,Games,CA,70.005,1,", "5,2,Games,CA,9,1,", "5,3,Games,CA,80,,"],
+        "c.csv": [SALES_HEADER],
+    }
+    lines = table(spark, "retail_csv_lines", line_rows(files))
+    *_, load = (load_layers(lines, str(tmp_path)) for _ in range(2))
+    fates = [("a.csv", 5, 1, 2, 1, 1, 0, None), ("b.csv", 3, 0, 1, 0, 0, 2, 70.01), ("c.csv", 0, 0, 0, 0, 0, 0, None)]
+    assert_same_rows(load.account, fates)
+    assert_same_rows(load.bronze, lines)
+    assert_same_rows(load.quarantine.select("outcome", "line"), [("rejected", "1,2"), ("keyless", "1,,Books,US,60,1,")])
+    assert_same_rows(load.silver.read().select("item_id"), [(2,), (3,)])
+    assert rows_of(load.gold) == [("CA", "Games", 1, 1, 70.01)]

@@ -1,10 +1,9 @@
-import numpy as np
-import pandas as pd
 import pytest
 
 from tallyworks.functions.user_defined import label_per_batch, label_per_value
 from tallyworks.plans.retail import departments, expected_sql, price_bands, queries, reports
 from tallyworks.plans.retail.sales import enrich, with_revenue
+from tallyworks.plans.retail.shared import publish_reports
 from tallyworks.sources.tables import load_table
 from tests.support import INF, NAN, assert_matches_sql, assert_same_rows, rows_of, run_sql, sale, table
 
@@ -14,11 +13,6 @@ EXACT_ORDERS = """
     FROM (SELECT *, ts::DATE AS ds FROM retail_items) GROUP BY ROLLUP (country, ds)"""
 
 
-def bands_of_prices(prices: pd.Series) -> pd.Series:
-    numbers = prices.to_numpy(float, na_value=NAN)
-    return pd.Series(np.select([prices.isna(), numbers >= 75, numbers >= 40], ["unknown", "high", "mid"], "low"))
-
-
 @pytest.mark.parametrize("large_order_rows", [0, 20])
 @pytest.mark.parametrize(
     ("report", "sql"),
@@ -58,7 +52,7 @@ def test_every_form_of_the_banding_rule_agrees(spark, form):
     rule = {
         "built in": price_bands.price_band,
         "per value": label_per_value(price_bands.band_of_price),
-        "per batch": label_per_batch(bands_of_prices),
+        "per batch": label_per_batch(price_bands.bands_of_prices),
     }[form]
     bands = {"high": [75.0, INF], "low": [NAN, -INF, 0.0, 39.99], "mid": [40.0, 60.0, 74.99], "unknown": [None]}
     rows = [sale(1, category=band, price=price) for band in bands for price in bands[band]]
@@ -86,3 +80,19 @@ def test_department_shares_add_up_within_each_country(spark):
     shares = departments.department_shares(with_revenue(table(spark, "retail_items", sales)), departments.CORE_DEPARTMENTS)
     expected = [("US", "Media", 2, 3, 30.0, 0.75), ("US", None, 1, 1, 10.0, 0.25), ("DE", "Media", 1, 0, 0.0, None)]
     assert_same_rows(shares, expected)
+
+
+def test_shared_reports_read_the_sales_once_and_release_them(spark, tmp_path):
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    rows_read = spark.sparkContext.accumulator(0)
+    sales = table(spark, "retail_items", [sale(1), sale(2, category="Toys", price=80.0), sale(3, country="DE")])
+    shared = publish_reports(sales.mapInArrow(counted, sales.schema), departments.CORE_DEPARTMENTS, str(tmp_path))
+    labels = {"category": ["Books", "Toys"], "dept": ["Media", None], "price_band": ["mid", "high"]}
+    for name, (cheaper, dearer) in labels.items():
+        assert_same_rows(shared.reports[name], [("US", cheaper, 1, 1, 1, 60.0), ("US", dearer, 1, 1, 1, 80.0)])
+    assert (shared.enriched_rows, rows_read.value) == (2, 3)
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

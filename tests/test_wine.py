@@ -6,7 +6,17 @@ from tallyworks.errors import DisagreeingHeaders
 from tallyworks.plans.wine import analysis, expected_sql, lab_files, queries
 from tallyworks.plans.wine.samples import clean, measures_of, usable
 from tallyworks.sources.tables import literal_table, load_table
-from tests.support import INF, NAN, assert_near_rank, assert_same_rows, line_rows, rows_of, run_sql, table
+from tests.support import (
+    INF,
+    NAN,
+    assert_near_rank,
+    assert_same_rows,
+    line_rows,
+    rows_of,
+    run_sql,
+    table,
+    write_parquet,
+)
 
 HEADER = '"Free SO2";"pH";"quality"'
 
@@ -85,3 +95,29 @@ def test_one_odd_cell_widens_its_column_in_its_file_and_overall(spark):
             *[(None, "free_so2", "bigint", 3), (None, "ph", "string", 3), (None, "quality", "int", 1)],
         ],
     )
+
+
+def test_an_inferred_scan_keeps_words_and_writes_numbers_in_short(spark, tmp_path):
+    header = '"a";"b";"c";"d";"e";"quality"'
+    files = {
+        "one.csv": [header, "+007;3000000000;29;n/a;;5;extra", "", "1;1;0.00015;1.50", "1;1;0.00015;1.50"],
+        "lab 2/two.csv": [header, ";;2e23;10,4;;6.0", ";;10000000", ";;NaN"],
+    }
+    write_parquet(tmp_path / "wine_csv_lines.parquet", "wine_csv_lines", line_rows(files))
+    types = ["int", "bigint", "double", "string", "string", "double"]
+    expected = [
+        ("7", "3000000000", "29.0", "n/a", None, "5.0"),
+        *[("1", "1", "1.5E-4", "1.50", None, None)] * 2,
+        (None, None, "2.0E23", "10,4", None, "6.0"),
+        (None, None, "1.0E7", None, None, None),
+        (None, None, "NaN", None, None, None),
+    ]
+    assert_same_rows(queries.csv_inferred_scan(spark, str(tmp_path)), [(*row, types) for row in expected])
+    assert spark.table("wine_data").dtypes == list(zip([*"abcde", "quality"], types, strict=True))
+
+
+def test_an_inferred_scan_has_every_line_and_the_overall_types(spark, filled_dir):
+    scanned = queries.csv_inferred_scan(spark, filled_dir)
+    overall = f"SELECT column_name, inferred_type FROM ({expected_sql.INFERRED_TYPES}) WHERE file_name IS NULL"
+    assert dict(spark.table("wine_data").dtypes) == dict(rows_of(run_sql(overall, filled_dir)))
+    assert scanned.count() == len(run_sql(expected_sql.PARSED_LAB_FILES, filled_dir))
