@@ -61,7 +61,7 @@ def write_line_files(lines: DataFrame, path: str, **folders: Column) -> None:
     Further `folders`, which must follow from the file's name, go above those. A missing header is written empty.
     """
     header = F.coalesce(F.min(F.when(F.col("line_no") == 1, F.col("line"))), F.lit("")).alias("line")
-    rows = data_lines(lines).unionByName(lines.groupBy("file_name").agg(header), allowMissingColumns=True)
+    rows = lines.where("line_no <> 1").unionByName(lines.groupBy("file_name").agg(header), allowMissingColumns=True)
     places = [*folders, "file_name"]
     by_file = rows.select("*", *(value.alias(name) for name, value in folders.items())).repartition("file_name")
     in_order = by_file.sortWithinPartitions(*places, F.asc_nulls_first("line_no"), "line_id")

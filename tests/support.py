@@ -83,13 +83,15 @@ def plan_of(frame: DataFrame) -> str:
 
 def steps_above(frame: DataFrame, scan: str) -> list[list[str]]:
     """For each scan whose description has the given text, the plan's steps from there up to the result."""
-    found, path = [], []
-    for line in frame._jdf.queryExecution().executedPlan().toString().splitlines():
-        step = line.lstrip(" :+-")
-        path[(len(line) - len(step)) // 3 :] = [step]
-        if "FileScan" in step and scan in step:
-            found.append(path[::-1])
-    return found
+
+    def paths(node, above: list[str]) -> Iterator[list[str]]:
+        steps, children = [node.simpleString(100), *above], node.children()
+        if "FileScan" in steps[0] and scan in steps[0]:
+            yield steps
+        for number in range(children.size()):
+            yield from paths(children.apply(number), steps)
+
+    return list(paths(frame._jdf.queryExecution().executedPlan().initialPlan(), []))
 
 
 def write_files(folder: Path, files: dict[str, str]) -> str:
