@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyworks.sources.catalog import quoted
+
 BROADCAST_BYTES = 32 * 1024 * 1024
 ROWS_PER_SLICE = 2_000_000
 # Only this many of the largest keys are sliced. Any other key holds under a ten-thousandth of the rows.
@@ -51,14 +53,14 @@ def sliced_join(
 ) -> DataFrame:
     """A shuffle join that salts the facts of each large key into slices and copies its lookup row to each.
 
-    The salt is a hash of the fact row, so a retried task sends every row where it went before.
+    The salt is a hash of the fact row without its maps, so a retried task sends every row where it went before.
     Identical rows share a slice and are left to Spark's adaptive skew handling.
     """
     sizes = facts.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_slice).alias("_slices"))
     large = F.broadcast(sizes.where("_slices > 1").orderBy(F.desc("_slices"), *keys).limit(_SLICED_KEYS))
     slices = F.coalesce("_slices", F.lit(1))
-    salt = F.pmod(F.xxhash64(*facts.columns), slices)
-    salted = join_on(facts, large, keys, "left").select(*facts.columns, salt.alias("_slice"))
+    salt = F.pmod(F.xxhash64(*(quoted(name) for name, kind in facts.dtypes if "map<" not in kind)), slices)
+    salted = join_on(facts, large, keys, "left").withColumn("_slice", salt).drop("_slices")
     every_salt = F.explode(F.sequence(F.lit(0), slices - 1))
     copied = join_on(lookup, large, keys, "left").select(*lookup.columns, every_salt.alias("_slice"))
     return join_on(salted, copied, [*keys, "_slice"], how).drop("_slice")

@@ -184,7 +184,8 @@ def named_table_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     silver.load(named, _sales(spark, data_dir))
     schema = record_totals().schema
-    silver.merge_batches(silver.silver_table(spark, named.path), _corrections(spark, data_dir), after_each=record_totals)
+    by_path = silver.silver_table(spark, named.path)
+    silver.merge_batches(by_path, _corrections(spark, data_dir), after_each=record_totals)
     return spark.read.schema(schema).parquet(totals_dir)
 
 

@@ -122,7 +122,8 @@ def _located(lines: DataFrame, columns: Sequence[str] | None) -> tuple[DataFrame
     """The data lines, and the position of each column among a line's cells."""
     headers = _headers(lines).where(F.array_contains("names", LABEL))
     name_set = F.sort_array(F.array_distinct("names"))
-    first, last, one_set, other_set = headers.agg(F.min("names"), F.max("names"), F.min(name_set), F.max(name_set)).first()
+    extremes = F.min("names"), F.max("names"), F.min(name_set), F.max(name_set)
+    first, last, one_set, other_set = headers.agg(*extremes).first()
     if columns is None:
         if one_set != other_set:
             raise DisagreeingHeaders(f"only some lab files have {sorted({*one_set} ^ {*other_set})}; name the columns")

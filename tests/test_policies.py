@@ -72,7 +72,8 @@ def test_rules_too_large_to_broadcast_give_the_same_answers(spark, odd_dir, monk
 
 
 def test_an_allowlist_needs_a_value_that_something_can_equal(spark, tmp_path):
-    bodies = [f'{{"a": {{"type": "allowlist", "values": {values}}}}}' for values in ("[null]", '[{"x": 1}]', "[null, 1]")]
+    lists = "[null]", '[{"x": 1}]', "[null, 1]"
+    bodies = [f'{{"a": {{"type": "allowlist", "values": {values}}}}}' for values in lists]
     files = table(spark, "policy_files", [(number, 1, "live", body) for number, body in enumerate(bodies)])
     stored = documents.publish_rules(files, str(tmp_path)).rules
     assert_same_rows(stored.select("file_id", "is_sound"), [(0, False), (1, False), (2, True)])

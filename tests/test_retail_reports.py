@@ -77,7 +77,8 @@ def test_department_shares_add_up_within_each_country(spark):
         sale(4, country="DE", quantity=1),
         sale(5, country="DE", quantity=-1),
     ]
-    shares = departments.department_shares(with_revenue(table(spark, "retail_items", sales)), departments.CORE_DEPARTMENTS)
+    valued = with_revenue(table(spark, "retail_items", sales))
+    shares = departments.department_shares(valued, departments.CORE_DEPARTMENTS)
     expected = [("US", "Media", 2, 3, 30.0, 0.75), ("US", None, 1, 1, 10.0, 0.25), ("DE", "Media", 1, 0, 0.0, None)]
     assert_same_rows(shares, expected)
 

@@ -65,7 +65,8 @@ def test_test_rows_do_not_move_the_demand_fit(spark, arranged):
     prices = np.random.default_rng(1).uniform(50, 100, 2000).tolist()
     ordinary = [sale(n, price=price, quantity=int(price // 10), ts=at(1, n % 24)) for n, price in enumerate(prices)]
     sentinels = [sale(n, price=1e12) for n in range(3009, 3609, 10)]
-    found = evaluate_on_key_split(arranged(lambda rows: table(spark, "retail_items", rows), ordinary, sentinels)).first()
+    sales = arranged(lambda rows: table(spark, "retail_items", rows), ordinary, sentinels)
+    found = evaluate_on_key_split(sales).first()
     train = np.array([(1, price, n % 24, price // 10) for n, price in enumerate(prices) if n % 10 < 8])
     expected = np.linalg.lstsq(train[:, :3], train[:, 3])[0]
     assert [found.intercept, found.coef_price, found.coef_hour] == pytest.approx(expected, rel=1e-7)

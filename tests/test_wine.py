@@ -41,7 +41,8 @@ def test_columns_come_from_the_headers(spark, tmp_path, other_file, expected):
 @pytest.mark.parametrize("with_tannin", [1, 2])
 def test_a_column_that_only_some_files_have_is_never_dropped_silently(spark, with_tannin):
     wider, usual = ['"quality";"tannin";"Free SO2";"pH"', "3;9;1;2"], [HEADER, "1;2;3"]
-    lines = table(spark, "wine_csv_lines", line_rows({f"{n}.csv": wider if n < with_tannin else usual for n in range(3)}))
+    files = {f"{n}.csv": wider if n < with_tannin else usual for n in range(3)}
+    lines = table(spark, "wine_csv_lines", line_rows(files))
     with pytest.raises(DisagreeingHeaders, match="tannin"):
         lab_files.parse_lab_files(lines)
     chosen = lab_files.parse_lab_files(lines, keep=(), columns=["tannin", "ph", "quality"])
