@@ -13,6 +13,7 @@ from tallyworks.llm.batches import utf8
 
 _FOLDS = 4
 _HELD_OUT_FOLD = 2
+_SAMPLE_MARGIN = 2
 _REMEMBERED_STEPS = 20
 _SMALLEST_STEP = 1e-10
 
@@ -31,7 +32,10 @@ def labelled_sample(
     """
     value = F.col(label).cast("int")
     usable = labels.where(F.col(key).isNotNull() & value.isin(0, 1))
-    votes = usable.groupBy(F.col(key).alias("key")).agg(F.min(value).alias("low"), F.max(value).alias("high"))
+    # Only the lowest hashes can be chosen, so a generous bound on them spares the shuffle of all other labels.
+    share = _SAMPLE_MARGIN * (max_documents + 100) / max(usable.agg(F.approx_count_distinct(key)).first()[0], 1)
+    likely = usable.where(F.xxhash64(key) / 2.0**64 + 0.5 <= share)
+    votes = likely.groupBy(F.col(key).alias("key")).agg(F.min(value).alias("low"), F.max(value).alias("high"))
     agreed = votes.where("low = high").select("key", (F.col("low") == 1).alias("label"))
     chosen = agreed.orderBy(F.xxhash64("key"), "key").limit(max_documents)
     texts = docs.select(F.col(key).alias("key"), utf8(text).alias("text"))
