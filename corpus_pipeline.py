@@ -7,6 +7,7 @@ through every stage.
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,9 @@ from tallyworks.llm.simhash import SimHash, drop_near_duplicates
 from tallyworks.llm.tables import DOCUMENT_COLUMNS, PIECE_MODEL, load_corpus_table, tokenizer_file
 from tallyworks.llm.training import is_held_out
 from tallyworks.operators.placement import spread
-from tallyworks.sources.scratch import materialize
+from tallyworks.session import build_session
+from tallyworks.sources.files import Location, unique_name
+from tallyworks.sources.scratch import scratch_path
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,16 +73,40 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the folder's `documents` through all stages, each stored as Parquet under `spark.checkpoint.dir`."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Take the folder's `documents` through all stages, each written as Parquet and read again by the next.
+
+    Outputs go to `work_dir`, by default a new folder under `spark.checkpoint.dir`. A file `<stage>.done` there
+    names the folder of each finished stage, so a run that is given the same `work_dir` goes on after the last one.
+    """
+    work = Location(spark, work_dir or scratch_path(spark, "corpus"))
     docs = load_corpus_table(spark, sf_dir, "documents")
-    for _name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        done = work / f"{name}.done"
+        if not done.exists():
+            attempt = unique_name(name)
+            stage(spark, docs, sf_dir).write.parquet((work / attempt).path)
+            done.create_text(attempt)
+        docs = spark.read.parquet((work / done.read_text()).path)
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line and show how much it kept."""
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("data_dir", help="the folder of the documents, labels and benchmark tables")
+    parser.add_argument("work_dir", help="where the stages are stored; give it again to resume")
+    arguments = parser.parse_args()
+    encoded = run(build_session("corpus-pipeline"), arguments.data_dir, arguments.work_dir)
+    encoded.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()
+
+
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply an operator that changes `text`, and count `n_chars` again where it did."""
     rows = rewrite(docs.select(*DOCUMENT_COLUMNS, F.xxhash64("text").alias("text_before")))
     n_chars = F.when(F.xxhash64("text") == F.col("text_before"), F.col("n_chars")).otherwise(F.length("text"))
     return rows.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
+
+
+if __name__ == "__main__":
+    main()
