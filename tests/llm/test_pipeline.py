@@ -49,3 +49,17 @@ def test_each_stage_takes_odd_rows_and_clashing_columns(spark, odd_corpus_dir, s
 
 def test_an_empty_corpus_passes_through(spark, empty_corpus_dir):
     assert corpus_pipeline.run(spark, empty_corpus_dir).collect() == []
+
+
+def test_a_run_goes_on_after_its_last_finished_stage(spark, odd_corpus_dir, tmp_path, monkeypatch):
+    def counted(_spark, docs, _folder):
+        calls.append(docs)
+        return docs.where("doc_id < 3")
+
+    calls = []
+    broken = ("second", lambda _spark, docs, _folder: docs.where(F.raise_error("lost").cast("boolean")))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counted), broken])
+    with pytest.raises(Exception, match="lost"):
+        corpus_pipeline.run(spark, odd_corpus_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", counted), ("second", corpus_pipeline.mask_personal_data)])
+    assert corpus_pipeline.run(spark, odd_corpus_dir, str(tmp_path)).count() == 3 and len(calls) == 1
