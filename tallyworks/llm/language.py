@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from tallyworks.sources.tables import literal_table
 UNDETERMINED = "und"
 ORDERS = (2, 4)
 MAX_LANGUAGES = 512
+_BLOCK = 256 * 1024
 
 # Odd multipliers: one that rolls characters into a 32-bit n-gram hash, and one for each probe of a filter.
 _ROLL = 0x2C1B3C6D
@@ -107,30 +109,35 @@ def _decide(filters: LanguageFilters, texts: list[bytes]) -> tuple[list[str], np
 
 
 def _ngrams(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the text and the hash of every n-gram of the lower-cased words between single spaces."""
+    """The text and the hash of every n-gram, a block of one order at a time."""
+    codes, owner = _spaced_words(texts)
+    for first, order in product(range(0, len(codes), _BLOCK), ORDERS):
+        last = max(first, min(first + _BLOCK, len(codes) - order + 1))
+        hashes = codes[first:last]
+        for step in range(1, order):
+            hashes = hashes * np.uint32(_ROLL) + codes[first + step : last + step]
+        within_text = owner[first:last] == owner[first + order - 1 : last + order - 1]
+        grams = hashes[within_text]
+        yield owner[first:last][within_text], grams ^ (grams >> 15)
+
+
+def _spaced_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of each text's lower-cased words between single spaces, and the text that each is from."""
     characters = Texts.of_code_points([f" {text.lower()}" for text in decoded(texts)])
     kinds, firsts = characters.kinds(), characters.bounds[:-1]
     has_letter = np.minimum.reduceat(kinds, firsts) <= UPPER
     in_word = (kinds <= MARK) & np.repeat(has_letter, np.diff(characters.bounds))
     kept = in_word | np.roll(in_word, 1)
     kept[firsts] = True
-    codes, owner = np.where(in_word, characters.units, ord(" "))[kept], owners(characters.bounds)[kept]
-
-    hashes = codes
-    for order in range(2, max(ORDERS) + 1):
-        hashes = hashes[:-1] * np.uint32(_ROLL) + codes[order - 1 :]
-        if order in ORDERS:
-            last_owner = owner[order - 1 :]
-            within_text = owner[: len(hashes)] == last_owner
-            grams = hashes[within_text]
-            yield last_owner[within_text], grams ^ (grams >> 15)
+    return np.where(in_word, characters.units, ord(" "))[kept], owners(characters.bounds)[kept]
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for language, texts in chunks_by_label(batch):
             grams, counts = np.unique(np.concatenate([grams for _, grams in _ngrams(texts)]), return_counts=True)
-            yield pa.record_batch({"lang": pa.repeat(language, len(grams)), "gram": grams.astype(np.int64), "n": counts})
+            languages = pa.repeat(language, len(grams))
+            yield pa.record_batch({"lang": languages, "gram": grams.astype(np.int64), "n": counts})
 
 
 def _build_filters(languages: tuple[str, ...], held: DataFrame, slot_bits: int) -> LanguageFilters:
