@@ -90,7 +90,8 @@ def drop_near_duplicates(
         # A key does not tell these rows apart, so they find their groups again by fingerprint.
         rivals = lookup_join(packed, shared_keys, ["key"], "left_semi").withColumn("text", F.col("row")[text])
         leaders = materialize(groups.where("leads").select("key", "fingerprint", "root").distinct())
-        placed = lookup_join(with_fingerprints(rivals, settings.shingle_words), leaders, ["key", "fingerprint"], "inner")
+        printed = with_fingerprints(rivals, settings.shingle_words)
+        placed = lookup_join(printed, leaders, ["key", "fingerprint"], "inner")
         firsts = top_rows(placed, [F.col("text"), F.to_json("row")], 1, within=["root"])
         kept = kept.union(firsts.select("row"))
     return kept.select("row.*")
@@ -108,10 +109,11 @@ def close_fingerprints(fingerprints: DataFrame, settings: SimHash = SimHash()) -
     members = masked.select("fingerprint", bucket.alias("bucket"))
 
     sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / settings.slice_rows).alias("slices"))
-    sliced = members.join(sizes.where("slices > 1"), "bucket", "left").fillna({"slices": 1})
+    sliced = lookup_join(members, materialize(sizes.where("slices > 1")), ["bucket"]).fillna({"slices": 1})
     own, other = F.pmod(F.xxhash64("fingerprint"), "slices"), F.col("other")
     paired = sliced.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
-    cells = paired.select(F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("cell"), "fingerprint")
+    cell = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other))
+    cells = paired.select(cell.alias("cell"), "fingerprint")
     link = partial(_link_cells, settings.max_distance)
     return cells.repartition("cell").sortWithinPartitions("cell").mapInArrow(link, "left bigint, right bigint")
 
