@@ -138,5 +138,6 @@ def _score(model: ChainCrf, chunk: list[bytes]) -> tuple[np.ndarray, pa.ListArra
     joined = lines.text[1:] == lines.text[:-1]
     p_good = model.marginals(model.log_odds(_with_neighbours(lines.shapes, joined)), joined).ones
     good, total = (np.bincount(lines.text, weights, len(chunk)) for weights in (p_good * lines.length, lines.length))
-    labelled = nest(lines.bounds, start=lines.start, end=lines.start + lines.length, p_good=p_good, is_good=p_good >= 0.5)
+    ends = lines.start + lines.length
+    labelled = nest(lines.bounds, start=lines.start, end=ends, p_good=p_good, is_good=p_good >= 0.5)
     return np.minimum(good / np.maximum(total, 1), 1), labelled

@@ -40,7 +40,8 @@ def found(spark, texts) -> list[list[tuple]]:
 
 
 def test_spans_in_tangled_text_are_those_of_the_plain_patterns(spark):
-    bits = [*"@@..-- +()_aé😀\n", "1", "25", "256", "007", "a@b.c", "1.2.3", "4111111111111111", "+49 30 1234", "0000000"]
+    numbers = ["1", "25", "256", "007", "1.2.3", "4111111111111111", "+49 30 1234", "0000000"]
+    bits = [*"@@..-- +()_aé😀\n", "a@b.c", *numbers]
     chance = random.Random(0)
     texts = ["".join(chance.choices(bits, k=30)) for _ in range(1500)] + ["a@b.c_d@e.f", "1.2.3." + "0" * 30 + "4"]
     spans = [[span[:3] for span in own if span[2] in PLAIN_RULES] for own in found(spark, texts)]
@@ -71,7 +72,8 @@ def test_context_moves_the_score_and_admits_weak_kinds(spark):
 
 
 def test_very_long_runs_and_very_many_spans_stay_tractable(spark):
-    runs = ["a" * 300_000 + " @", "7" * 300_000 + ".", "1-" * 150_000, "+1" + " " * 300_000, "a@" + "b." * 100_000 + "c"]
+    many = 300_000
+    runs = ["a" * many + " @", "7" * many + ".", "1-" * many, "+1" + " " * many, "a@" + "b." * many + "c"]
     crowded = "é a@b.cd " * 40_000
     spans = found(spark, [*runs, crowded])
     assert list(map(len, spans)) == [0, 0, 0, 0, 1, 40_000]

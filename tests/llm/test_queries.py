@@ -80,7 +80,8 @@ def test_simhash_groups_match_comparing_all_pairs(spark, sample_dir):
 
 def test_the_token_store_holds_what_the_tokenizer_gives(spark, folder):
     ids = expected_ids(WORD_TOKENIZER, stored_texts(folder))
-    expected = zip(range(len(ids)), accumulate(map(len, ids), initial=0), map(len, ids), map(checksum, ids), strict=False)
+    starts = accumulate(map(len, ids), initial=0)
+    expected = zip(range(len(ids)), starts, map(len, ids), map(checksum, ids), strict=False)
     assert sorted(queries.token_store(spark, folder).collect()) == list(expected)
 
 

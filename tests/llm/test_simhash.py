@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -95,7 +95,7 @@ def test_no_link_is_lost_when_buckets_are_sliced(spark, slice_rows):
 
 def test_components_of_a_long_path_a_hub_and_loose_pairs(spark):
     path = random.Random(0).sample(range(-30, 30), 60)
-    links = [*zip(path, path[1:], strict=False), *((500, n) for n in range(100, 160)), (7000, 7001), (7001, 7000), (9, 9)]
+    links = [*pairwise(path), *((500, n) for n in range(100, 160)), (7000, 7001), (7001, 7000), (9, 9)]
     roots = connected_components(literal_table(spark, links, "a bigint, b bigint")).collect()
     expected = least_reachable({node for link in links for node in link}, links)
     assert sorted(roots) == sorted((node, root) for node, root in expected.items() if node != root)
