@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+from pyspark.sql import SparkSession
 
 from tallyworks.llm.lexicon import NO_TERM, Lexicon
 from tallyworks.llm.words import DIGIT, Texts, WordCache, Words, decoded
@@ -42,10 +43,10 @@ class Mentions:
 
 
 class MentionFinder:
-    """Finds the mentions of some terms. Each distinct word meets the lexicon once per task."""
+    """Finds the mentions of some terms. Each distinct word meets the lexicon once per worker."""
 
-    def __init__(self, terms: Sequence[str]):
-        self._cache = WordCache(partial(_readings, Lexicon(terms)))
+    def __init__(self, spark: SparkSession, terms: Sequence[str]):
+        self._cache = WordCache(spark, partial(_readings, Lexicon(terms)))
 
     def __call__(self, chunk: list[bytes]) -> tuple[Mentions, np.ndarray, np.ndarray]:
         """The mentions, and the code points at which each starts and ends in its text."""

@@ -14,7 +14,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import annotate
@@ -38,7 +38,7 @@ def encode_pieces(docs: DataFrame, model: PieceModel, text: str = "text", verify
     like the new ones.
     """
     schema = "ids array<int>, n_tokens int" + ", round_trip boolean" * verify
-    return annotate(docs, text, schema, _Encoder(model, verify))
+    return annotate(docs, text, schema, _Encoder(docs.sparkSession, model, verify))
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids", name: str = "text") -> DataFrame:
@@ -58,9 +58,9 @@ def decode_pieces(rows: DataFrame, model: PieceModel, ids: str = "ids", name: st
 
 
 class _Encoder:
-    def __init__(self, model: PieceModel, verify: bool):
+    def __init__(self, spark: SparkSession, model: PieceModel, verify: bool):
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.definition)
-        self._cache = WordCache(partial(_encode_words, model, Segmenter(model.scores, model.is_bpe)))
+        self._cache = WordCache(spark, partial(_encode_words, model, Segmenter(model.scores, model.is_bpe)))
         self._decoder = _Decoder(model) if verify else None
 
     def __call__(self, texts: list[bytes]) -> list:

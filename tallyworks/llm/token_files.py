@@ -10,15 +10,14 @@ A store has two folders: `tokens`, and `parts`, which says how many ids come bef
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,7 +37,7 @@ class Vocabulary:
     """A file of the tokenizers library, and the id that ends each document.
 
     Set `splits_at_spaces` if the tokenizer drops white space and no token reaches across it. Each distinct word
-    is then encoded once per task, which gives the same ids several times faster.
+    is then encoded once per worker, which gives the same ids several times faster.
     """
 
     path: str
@@ -84,8 +83,9 @@ def write_token_files(
     """
     spark = docs.sparkSession
     # Texts are sorted before they are encoded, as they are smaller than their ids and the sort samples its input.
-    ordered = docs.select(F.col(key).cast("bigint"), utf8(text)).toDF("doc_id", "text").orderBy("doc_id", "text")
-    encode = partial(_encode_part, Path(vocabulary.path).read_bytes(), vocabulary)
+    texts = docs.select(F.col(key).cast("bigint"), utf8(text)).toDF("doc_id", "text")
+    ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    encode = partial(_encode_part, _encoder(spark, vocabulary), vocabulary.end_id)
     ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
     # One row per shuffle partition, whatever the size of the corpus.
@@ -121,11 +121,9 @@ def ids_crc32(ids: str) -> Column:
 
 
 def _encode_part(
-    definition: bytes, vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]
+    encode: Callable[[list[bytes]], pa.ListArray], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Encode one task's sorted rows, counting the ids before each."""
-    encoder = _Encoder(definition)
-    encode = encoder.by_word if vocabulary.splits_at_spaces else encoder.by_text
     part, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
     for batch in batches:
         keys = batch["doc_id"]
@@ -133,7 +131,7 @@ def _encode_part(
             plain = encode(texts)
             lengths = plain.value_lengths().to_numpy().astype(np.int64) + 1
             bounds = bounds_of(lengths)
-            ended = np.insert(plain.values.to_numpy(), plain.offsets.to_numpy()[1:], vocabulary.end_id)
+            ended = np.insert(plain.values.to_numpy(), plain.offsets.to_numpy()[1:], end_id)
             columns = {
                 "doc_id": keys[: len(texts)],
                 "part": pa.repeat(part, len(texts)),
@@ -145,29 +143,36 @@ def _encode_part(
             keys, written = keys[len(texts) :], written + bounds[-1]
 
 
-class _Encoder:
-    """A tokenizer that adds no special tokens and neither cuts nor pads."""
+def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[list[bytes]], pa.ListArray]:
+    """A function from texts to their ids that adds no special tokens and neither cuts nor pads."""
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    shared = spark.sparkContext.broadcast(tokenizer)
+    if vocabulary.splits_at_spaces:
+        return partial(_encode_by_word, WordCache(spark, partial(_encode_words, shared)))
+    return partial(_encode_whole, shared)
 
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._cache = WordCache(partial(_encode_words, self._tokenizer))
 
-    def by_text(self, texts: list[bytes]) -> pa.ListArray:
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in decoded(texts)]
-        return pa.array(ids, pa.list_(pa.int32()))
+def _encode_whole(tokenizer: Broadcast, texts: list[bytes]) -> pa.ListArray:
+    ids = [tokenizer.value.encode(text, add_special_tokens=False).ids for text in decoded(texts)]
+    return pa.array(ids, pa.list_(pa.int32()))
 
-    def by_word(self, texts: list[bytes]) -> pa.ListArray:
-        joined = Texts.of_bytes(texts)
-        words = Words(joined, _IS_WORD_BYTE.take(joined.units))
-        return words.token_ids(self._cache.look_up(words.distinct))
 
+def _encode_by_word(cache: WordCache, texts: list[bytes]) -> pa.ListArray:
+    joined = Texts.of_bytes(texts)
+    words = Words(joined, _IS_WORD_BYTE.take(joined.units))
+    return words.token_ids(cache.look_up(words.distinct))
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Iterator[bytes]:
+
+def _encode_words(tokenizer: Broadcast, words: list[bytes]) -> list[bytes]:
+    """Encode many words as one text, and hand each the ids that end within it."""
+    results = []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = decoded(words[first : first + _WORDS_PER_CALL])
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode(errors="replace")
+        encoding = tokenizer.value.encode(line, add_special_tokens=False)
         packed = np.array(encoding.ids, np.int32).tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-        yield from (packed[start:end] for start, end in pairwise(bounds.tolist()))
+        word_starts = bounds_of([len(word) + 1 for word in line.split(" ")])
+        bounds = 4 * np.searchsorted([end for _, end in encoding.offsets], word_starts)
+        results += [packed[start:end] for start, end in pairwise(bounds.tolist())]
+    return results

@@ -86,7 +86,8 @@ def fit_toxicity_model(
         toxic, clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
         found = _leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else []
         terms = list(dict.fromkeys([*given, *found]))
-        mentioned = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(terms)))
+        find = MentionFinder(docs.sparkSession, terms)
+        mentioned = annotate(sample, "text", _MENTIONS, partial(_list_mentions, find))
         rows = mentioned.select(F.xxhash64("text", "label").alias("doc"), "label", F.array_distinct("mentions"))
         mentions = rows.toDF("doc", "label", "mentions").select("doc", "label", F.inline("mentions"))
         collected = mentions.orderBy("doc", "word", "signs").limit(max_mentions).toArrow()
@@ -102,7 +103,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     the model's base rate. Each row is judged alone, so repeated rows stay and an empty table stays empty. Other
     columns are kept, except those named like the new ones.
     """
-    return annotate(docs, text, _SCORED, partial(_score, model, MentionFinder(model.terms)))
+    return annotate(docs, text, _SCORED, partial(_score, model, MentionFinder(docs.sparkSession, model.terms)))
 
 
 def _leaning_terms(sample: DataFrame, base_rate: float, count: int) -> list[str]:

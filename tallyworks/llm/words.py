@@ -5,9 +5,11 @@ from __future__ import annotations
 import unicodedata
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 from tallyworks.llm.batches import bounds_of, to_list
 
@@ -16,7 +18,7 @@ KINDS = LOWER, UPPER, MARK, DIGIT, SPACE, STOP, PAUSE, SYMBOL = range(8)
 _SENTENCE_ENDS = ".!?…。！？।؟"
 _PROSE_PUNCTUATION = ",;:'\"()-–—‘’“”„«»¿¡、，"
 
-CACHE_BYTES = 64 * 1024 * 1024
+CACHE_BYTES = 128 * 1024 * 1024
 _CACHE_ENTRY_BYTES = 130
 
 
@@ -75,25 +77,40 @@ class Words:
 
 
 class WordCache:
-    """What `compute` gave for the words a task has met. It starts afresh when it outgrows `max_bytes`."""
+    """What `compute` gave for the words that a Python worker has met, in about `max_bytes` at most.
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = CACHE_BYTES):
+    The results live in a broadcast variable that starts empty. Spark keeps a worker's copy of it from one task of
+    a stage to the next and then lets it go, and a new worker simply starts again.
+    """
+
+    def __init__(
+        self, spark: SparkSession, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = CACHE_BYTES
+    ):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
+        self._memory = spark.sparkContext.broadcast(SimpleNamespace(known={}, size=0))
 
     def look_up(self, words: list[bytes]) -> list[bytes]:
         """The result for each of some distinct words. The new ones are computed in one call."""
-        if self._bytes > self._max_bytes:
-            self._known, self._bytes = {}, 0
-        known = self._known
-        new = [word for word in words if word not in known]
-        if new:
-            results = list(self._compute(new))
-            known.update(zip(new, results, strict=True))
-            self._bytes += sum(map(len, new)) + sum(map(len, results)) + _CACHE_ENTRY_BYTES * len(new)
-        return [known[word] for word in words]
+        memory = self._memory.value
+        results = list(map(memory.known.get, words))
+        missing = [place for place, result in enumerate(results) if result is None]
+        if missing:
+            new = [words[place] for place in missing]
+            computed = list(self._compute(new))
+            for place, result in zip(missing, computed, strict=True):
+                results[place] = result
+            self._make_room(memory)
+            memory.known.update(zip(new, computed, strict=True))
+            memory.size += sum(map(len, new)) + sum(map(len, computed)) + _CACHE_ENTRY_BYTES * len(new)
+        return results
+
+    def _make_room(self, memory: SimpleNamespace) -> None:
+        """Forget the newest quarter of a full cache. Frequent words were met early, and stay."""
+        if memory.size > self._max_bytes:
+            while memory.size > 0.75 * self._max_bytes:
+                word, result = memory.known.popitem()
+                memory.size -= len(word) + len(result) + _CACHE_ENTRY_BYTES
 
 
 def decoded(texts: list[bytes]) -> list[str]:

@@ -27,13 +27,12 @@ def test_words_never_reach_into_the_next_text():
     assert words.bounds.tolist() == [0, 2, 2, 3, 3]
 
 
-def test_the_word_cache_computes_a_word_once_until_it_is_full():
+def test_a_full_word_cache_forgets_its_newest_words(spark):
     asked = []
-    cache = WordCache(lambda words: asked.append(words) or [word.upper() for word in words], max_bytes=300)
-    assert cache.look_up([b"a", b"b"]) == [b"A", b"B"]
-    assert cache.look_up([b"b", b"c"]) == [b"B", b"C"]
-    assert cache.look_up([b"a"]) == [b"A"]
-    assert asked == [[b"a", b"b"], [b"c"], [b"a"]]
+    cache = WordCache(spark, lambda words: asked.append(words) or [word.upper() for word in words], max_bytes=300)
+    for words in ([b"a", b"b"], [b"b", b"c"], [b"d"], [b"a", b"c"]):
+        assert cache.look_up(words) == [word.upper() for word in words]
+    assert asked == [[b"a", b"b"], [b"c"], [b"d"], [b"c"]]
 
 
 def test_running_sums_cross_their_blocks(spark):
