@@ -6,6 +6,7 @@ in a certain order or form, and copies the table once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 
@@ -16,11 +17,11 @@ from tallyworks.functions.timestamps import to_instant
 from tallyworks.sources.files import Location
 from tallyworks.sources.lines import write_line_files
 from tallyworks.sources.scratch import scratch_folder, scratch_path
-from tallyworks.sources.tables import stream_table
+from tallyworks.sources.tables import stream_table, table_path
 from tallyworks.streaming.jobs import StreamJob
 
 DELIVERIES = 3
-FILES_PER_DELIVERY = 10_000
+MAX_FILES_PER_DELIVERY = 10_000
 _DELIVERY = "delivery"
 
 
@@ -29,9 +30,14 @@ def run_over_table(
     data_dir: str,
     name: str,
     make_job: Callable[[DataFrame, str], StreamJob],
-    files_per_delivery: int = FILES_PER_DELIVERY,
+    deliveries: int = DELIVERIES,
 ) -> DataFrame:
-    """The output of a job, made from a stream and a folder, once all files of an input table have reached it."""
+    """The output of a job, made from a stream and a folder, once all files of an input table have reached it.
+
+    The files are shared evenly among the deliveries, so there are fewer of those if the table has too few files.
+    """
+    files = max(1, Location(spark, table_path(data_dir, name)).count("*.parquet"))
+    files_per_delivery = min(math.ceil(files / deliveries), MAX_FILES_PER_DELIVERY)
     stream = stream_table(spark, data_dir, name, maxFilesPerTrigger=files_per_delivery)
     job = make_job(stream, scratch_path(spark, f"{name}-stream"))
     job.drain()

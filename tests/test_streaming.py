@@ -110,7 +110,7 @@ def test_state_carries_over_the_files_of_a_table(spark, odd_dir, tmp_path, name)
     source, make_job, sql = UPSERT_JOBS[name]
     load = partial(load_table, spark, odd_dir)
     load(source).repartition(5).write.parquet(str(tmp_path / f"{source}.parquet"))
-    rows = run_over_table(spark, str(tmp_path), source, partial(make_job, load=load), files_per_delivery=2)
+    rows = run_over_table(spark, str(tmp_path), source, partial(make_job, load=load))
     assert_matches_sql(rows, sql, odd_dir)
 
 
@@ -140,7 +140,7 @@ def test_a_table_of_many_files_is_streamed_from_where_it_lies(spark, odd_dir, tm
     # A file stream ignores files much older than the newest it has seen, but a backfill must not.
     for years, file in enumerate(tmp_path.glob("*/*.parquet")):
         os.utime(file, (0, 1e9 + years * 3.2e7))
-    rows = run_over_table(spark, str(tmp_path), "rate_ticks", make_job, files_per_delivery=2)
+    rows = run_over_table(spark, str(tmp_path), "rate_ticks", make_job, deliveries=4)
     assert_same_rows(rows.where(F.col("file_name").contains(str(tmp_path))).drop("file_name"), stored)
     assert len(list(Path(jobs[0].checkpoint_path, "commits").glob("[0-9]"))) == 4
 
