@@ -121,11 +121,15 @@ def _shapes(texts: Texts, kinds: np.ndarray, words: Words, bounds: np.ndarray, l
 
 
 def _with_neighbours(shapes: np.ndarray, joined: np.ndarray) -> np.ndarray:
-    """Each line's shape beside those of the lines before and after it. A chain's end is its own neighbour."""
-    before, after = np.arange(len(shapes)), np.arange(len(shapes))
+    """Each line's shape beside those of the lines before and after it, and whether it starts or ends its chain.
+
+    The end of a chain is its own neighbour.
+    """
+    own = np.arange(len(shapes))
+    before, after = own.copy(), own.copy()
     before[1:] -= joined
     after[:-1] += joined
-    return np.hstack([shapes, shapes[before], shapes[after]])
+    return np.column_stack([shapes, shapes[before], shapes[after], before == own, after == own])
 
 
 def _flat_shapes(chunk: list[bytes]) -> tuple[pa.ListArray]:
