@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from tallyworks.llm.lexicon import NO_TERM, Lexicon
-from tallyworks.llm.words import DIGIT, Texts, WordCache, Words, decoded
+from tallyworks.llm.words import DIGIT, Texts, WordCache, Words, decoded, unpack_ints
 
 WINDOW_WORDS = 4
 
@@ -51,7 +51,7 @@ class MentionFinder:
     def __call__(self, chunk: list[bytes]) -> tuple[Mentions, np.ndarray, np.ndarray]:
         """The mentions, and the code points at which each starts and ends in its text."""
         texts, in_word, words = split_words(decoded(chunk))
-        term_of, edits_of, sign_of = np.frombuffer(b"".join(self._cache.look_up(words.distinct)), "3i4").T
+        term_of, edits_of, sign_of = unpack_ints(self._cache.look_up(words.distinct))[1].reshape(-1, 3).T
         hits = np.flatnonzero((term_of != NO_TERM)[words.codes])
         codes, text = words.codes[hits], np.searchsorted(words.bounds, hits, "right") - 1
 

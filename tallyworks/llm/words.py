@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterable
+import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from types import SimpleNamespace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 from tallyworks.llm.batches import bounds_of, to_list
@@ -18,8 +20,7 @@ KINDS = LOWER, UPPER, MARK, DIGIT, SPACE, STOP, PAUSE, SYMBOL = range(8)
 _SENTENCE_ENDS = ".!?…。！？।؟"
 _PROSE_PUNCTUATION = ",;:'\"()-–—‘’“”„«»¿¡、，"
 
-CACHE_BYTES = 128 * 1024 * 1024
-_CACHE_ENTRY_BYTES = 130
+CACHE_BYTES = 96 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -68,49 +69,80 @@ class Words:
         self.codes = coded.indices.to_numpy()
         self.distinct: list[bytes] = to_list(coded.dictionary)
 
-    def token_ids(self, packed: list[bytes]) -> pa.ListArray:
+    def token_ids(self, packed: pa.BinaryArray) -> pa.ListArray:
         """The ids of every text, given those of each distinct word as the bytes of an int32 array."""
-        in_order = pa.array(packed, pa.large_binary()).take(self.codes)
-        _, offsets, data = in_order.buffers()
-        bounds = np.frombuffer(offsets, np.int64)[self.bounds] // 4
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), np.frombuffer(data, np.int32, bounds[-1]))
+        offsets, ids = unpack_ints(packed.take(self.codes))
+        return pa.ListArray.from_arrays(offsets[self.bounds], ids)
 
 
 class WordCache:
-    """What `compute` gave for the words that a Python worker has met, in about `max_bytes` at most.
+    """What `compute` gave for the words that a Python worker has met, in flat arrays of `max_bytes` together.
 
-    The results live in a broadcast variable that starts empty. Spark keeps a worker's copy of it from one task of
+    The arrays live in a broadcast variable that starts empty. Spark keeps a worker's copy of it from one task of
     a stage to the next and then lets it go, and a new worker simply starts again.
     """
 
     def __init__(
-        self, spark: SparkSession, compute: Callable[[list[bytes]], Iterable[bytes]], max_bytes: int = CACHE_BYTES
+        self, spark: SparkSession, compute: Callable[[list[bytes]], list[bytes]], max_bytes: int = CACHE_BYTES
     ):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._memory = spark.sparkContext.broadcast(SimpleNamespace(known={}, size=0))
-
-    def look_up(self, words: list[bytes]) -> list[bytes]:
-        """The result for each of some distinct words. The new ones are computed in one call."""
-        memory = self._memory.value
-        results = list(map(memory.known.get, words))
-        missing = [place for place, result in enumerate(results) if result is None]
-        if missing:
-            new = [words[place] for place in missing]
-            computed = list(self._compute(new))
-            for place, result in zip(missing, computed, strict=True):
-                results[place] = result
-            self._make_room(memory)
-            memory.known.update(zip(new, computed, strict=True))
-            memory.size += sum(map(len, new)) + sum(map(len, computed)) + _CACHE_ENTRY_BYTES * len(new)
+        self._per_worker = spark.sparkContext.broadcast([])
+
+    def look_up(self, words: list[bytes]) -> pa.BinaryArray:
+        """The result for each of some distinct, non-empty words. The new ones are computed in one call."""
+        if not self._per_worker.value:
+            self._per_worker.value.append(_Entries(self._max_bytes))
+        (entries,) = self._per_worker.value
+        slots = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % len(entries.slots)
+        stored, places = entries.as_array(), entries.slots[slots]
+        missing = np.flatnonzero(pc.not_equal(stored.take(places), pa.array(words, pa.binary())))
+        new = [words[place] for place in missing.tolist()]
+        computed = self._compute(new) if new else []
+
+        order = np.arange(len(words))
+        order[missing] = len(words) + np.arange(len(new))
+        results = pa.concat_arrays([stored.take(places + 1), pa.array(computed, pa.binary())]).take(order)
+        entries.add(slots[missing], new, computed)
         return results
 
-    def _make_room(self, memory: SimpleNamespace) -> None:
-        """Forget the newest quarter of a full cache. Frequent words were met early, and stay."""
-        if memory.size > self._max_bytes:
-            while memory.size > 0.75 * self._max_bytes:
-                word, result = memory.known.popitem()
-                memory.size -= len(word) + len(result) + _CACHE_ENTRY_BYTES
+
+class _Entries:
+    """Words and their results in turn, after an empty pair. A slot points to the last word that hashed to it."""
+
+    def __init__(self, max_bytes: int):
+        # Half the room is for bytes, and the other half for six 4-byte numbers per pair.
+        pairs = 1 + max_bytes // 48
+        self.slots = np.zeros(3 * pairs, np.int32)
+        self._offsets = np.zeros(2 * pairs + 1, np.int32)
+        self._slot_of_pair = np.zeros(pairs, np.int32)
+        self._data = np.zeros(max_bytes // 2, np.uint8)
+        self._count = 2
+
+    def as_array(self) -> pa.BinaryArray:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), self._count, buffers)
+
+    def add(self, slots: np.ndarray, words: list[bytes], results: list[bytes]) -> None:
+        """Store the pairs. Without room, forget the newest quarter instead: frequent words were met early."""
+        items = list(chain.from_iterable(zip(words, results, strict=True)))
+        first, last = self._count, self._count + len(items)
+        offsets = self._offsets[first] + bounds_of(list(map(len, items)))
+        if last < len(self._offsets) and offsets[-1] <= len(self._data):
+            self._data[offsets[0] : offsets[-1]] = np.frombuffer(b"".join(items), np.uint8)
+            self._offsets[first : last + 1], self.slots[slots], self._count = offsets, np.arange(first, last, 2), last
+            self._slot_of_pair[first // 2 : last // 2] = slots
+        else:
+            self._count -= 2 * (first // 8)
+            self.slots[:] = 0
+            self.slots[self._slot_of_pair[: self._count // 2]] = np.arange(0, self._count, 2)
+
+
+def unpack_ints(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The int32 values of an unsliced array of their bytes, end to end, after the offsets of each item's values."""
+    _, offsets, data = packed.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(packed) + 1) // 4
+    return bounds, np.frombuffer(data, np.int32, bounds[-1])
 
 
 def decoded(texts: list[bytes]) -> list[str]:

@@ -3,6 +3,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from tallyworks.llm import batches
@@ -27,12 +28,19 @@ def test_words_never_reach_into_the_next_text():
     assert words.bounds.tolist() == [0, 2, 2, 3, 3]
 
 
-def test_a_full_word_cache_forgets_its_newest_words(spark):
-    asked = []
-    cache = WordCache(spark, lambda words: asked.append(words) or [word.upper() for word in words], max_bytes=300)
-    for words in ([b"a", b"b"], [b"b", b"c"], [b"d"], [b"a", b"c"]):
-        assert cache.look_up(words) == [word.upper() for word in words]
-    assert asked == [[b"a", b"b"], [b"c"], [b"d"], [b"c"]]
+@pytest.mark.parametrize(("max_bytes", "most_computed"), [(64, 2000), (2000, 1800), (2**22, 220)])
+def test_a_word_cache_of_any_size_gives_the_computed_results(spark, max_bytes, most_computed):
+    """There are 2000 lookups of 200 words. Even in a roomy cache, two words that share a slot push each other out."""
+
+    def compute(words):
+        computed.extend(words)
+        return [word * (int(word) % 4) for word in words]
+
+    computed, chance, cache = [], random.Random(0), WordCache(spark, compute, max_bytes)
+    for size in [0, *[20] * 100]:
+        words = [b"%d" % number for number in chance.sample(range(200), size)]
+        assert cache.look_up(words).to_pylist() == [word * (int(word) % 4) for word in words]
+    assert len(computed) <= most_computed
 
 
 def test_running_sums_cross_their_blocks(spark):
@@ -49,7 +57,8 @@ def test_overlapping_spans_are_measured_and_replaced_once(spark):
         cases.append((text, [(start, min(length, start + chance.randint(1, 15))) for start in starts]))
     rows = literal_table(spark, cases, "text string, spans array<struct<start: int, end: int>>")
     spans = F.col("spans")
-    found = rows.select(replace_spans(F.col("text"), spans, lambda _: F.lit("")), covered_length(spans.start, spans.end))
+    cut = replace_spans(F.col("text"), spans, lambda _: F.lit(""))
+    found = rows.select(cut, covered_length(spans.start, spans.end))
     for (text, own), (left, covered) in zip(cases, found.collect(), strict=True):
         hidden = {place for start, end in own for place in range(start, end)}
         assert left == "".join(character for place, character in enumerate(text) if place not in hidden)
@@ -59,7 +68,7 @@ def test_overlapping_spans_are_measured_and_replaced_once(spark):
 def test_the_optimiser_finds_the_ridge_solution():
     chance = np.random.default_rng(0)
     x, y = chance.normal(size=(50, 4)), chance.normal(size=50)
-    found = most_probable(lambda w: ((x @ w - y) @ (x @ w - y) / 2, x.T @ (x @ w - y)), np.ones(4), 0.5, tolerance=1e-14)
+    found = most_probable(lambda w: (sum((x @ w - y) ** 2) / 2, x.T @ (x @ w - y)), np.ones(4), 0.5, tolerance=1e-14)
     assert np.allclose(found, np.linalg.solve(x.T @ x + 4 * np.eye(4), x.T @ y + 4), atol=1e-5)
 
 
