@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ _PLAIN_USE = 3.0
 _SIGN_EFFECTS = (-4.5, -2.5, -1.5, 2.0)
 _UNEXPLAINED = -4.0
 _PRIOR_SPREAD = 2.0
+
+# A term that was found stays if the labels raise its log-odds to this.
+_CONFIRMED_TERM = -1.7
 _SHORT_TEXT_WORDS = 200
 
 _MENTIONS = "mentions array<struct<word: string, term: int, edits: int, signs: int, text_words: int>>"
@@ -76,23 +80,21 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_documents` documents whose `label` is 1 (toxic) or 0.
 
-    Spark counts the documents of each word by label. The lexicon is `known_terms` plus at most `max_terms` words
-    and stems that lean towards toxic documents. At most `max_mentions` distinct mentions of those are collected to
-    fit the weights. Copies count once, and null labels teach nothing. Without labels of both kinds, the lexicon is
-    just `known_terms`.
+    Spark counts the documents of each word by label, which gives at most `max_terms` words and stems that lean
+    towards toxic documents. Those that explain nothing in a first fit are dropped, and the rest are fitted again,
+    along with `known_terms`. Each fit collects at most `max_mentions` distinct mentions. Copies count once, and null
+    labels teach nothing. Without labels of both kinds, the lexicon is just `known_terms`.
     """
-    given = list(dict.fromkeys(term.lower() for term in known_terms))
+    given = dict.fromkeys((term.lower() for term in known_terms), _GIVEN_TERM)
     with cached(labelled_sample(docs, labels, label, max_documents, key, text).distinct()) as sample:
         toxic, clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
-        found = _leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else []
-        terms = list(dict.fromkeys([*given, *found]))
-        find = MentionFinder(docs.sparkSession, terms)
-        mentioned = annotate(sample, "text", _MENTIONS, partial(_list_mentions, find))
-        rows = mentioned.select(F.xxhash64("text", "label").alias("doc"), "label", F.array_distinct("mentions"))
-        mentions = rows.toDF("doc", "label", "mentions").select("doc", "label", F.inline("mentions"))
-        collected = mentions.orderBy("doc", "word", "signs").limit(max_mentions).toArrow()
-    offence = np.where(np.arange(len(terms)) < len(given), _GIVEN_TERM, _FOUND_TERM)
-    return _fit_weights(terms, offence, collected, toxic, clean)
+
+        def fit(found: list[str]) -> ToxicityModel:
+            offence = given | {term: _FOUND_TERM for term in found if term not in given}
+            return _fit_weights(offence, _collect_mentions(sample, list(offence), max_mentions), toxic, clean)
+
+        trial = fit(_leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else [])
+        return fit(list(compress(trial.terms, trial.offence >= _CONFIRMED_TERM)))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -111,7 +113,8 @@ def _leaning_terms(sample: DataFrame, base_rate: float, count: int) -> list[str]
     counts = sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = counts.where(F.length("word") <= MAX_TERM_LENGTH).groupBy("word").agg(*sums)
-    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), F.lit(ANY_ENDING))) for n in STEM_LENGTHS)
+    ending = F.lit(ANY_ENDING)
+    stems = (F.when(F.length("word") >= n, F.concat(F.substring("word", 1, n), ending)) for n in STEM_LENGTHS)
     candidates = words.withColumn("term", F.explode(F.array_compact(F.array("word", *stems))))
     totals = candidates.groupBy("term").agg(*sums, F.count("*").alias("words"))
     documents = F.col("toxic") + F.col("clean")
@@ -137,6 +140,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": spelled, "toxic": counts * is_toxic, "clean": counts * (not is_toxic)})
 
 
+def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> pa.Table:
+    """The distinct mentions of each document, document by document in the order of a hash."""
+    listed = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(sample.sparkSession, terms)))
+    mentions = listed.select(F.xxhash64("text", "label").alias("doc"), "label", "mentions")
+    distinct = mentions.select("doc", "label", F.inline(F.array_distinct("mentions")))
+    return distinct.orderBy("doc", "word", "signs").limit(count).toArrow()
+
+
 def _list_mentions(find: MentionFinder, chunk: list[bytes]) -> tuple[pa.ListArray]:
     found, _, _ = find(chunk)
     words = pa.array(found.words, pa.string())
@@ -173,8 +184,9 @@ class _Evidence:
         return sigmoid(np.array([offence[self.terms], spelling, _PLAIN_USE + self.signs @ signs]))
 
 
-def _fit_weights(terms: list[str], offence: np.ndarray, mentions: pa.Table, toxic: int, clean: int) -> ToxicityModel:
+def _fit_weights(presumed_offence: dict[str, float], mentions: pa.Table, toxic: int, clean: int) -> ToxicityModel:
     """Maximise the likelihood of the labels of a sample of so many toxic and clean documents."""
+    terms, offence = list(presumed_offence), list(presumed_offence.values())
     _, firsts, doc_of = np.unique(mentions["doc"].to_numpy(), return_index=True, return_inverse=True)
     numbers = (mentions[name].to_numpy() for name in ("term", "edits", "signs", "text_words"))
     evidence = _Evidence(terms, Mentions(np.append(firsts, len(doc_of)), to_list(mentions["word"]), *numbers))
