@@ -6,7 +6,9 @@ if their labels agree. With two labels that is the whole transition matrix, up t
 
 from __future__ import annotations
 
+from array import array
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 
@@ -75,8 +77,8 @@ def fit_crf(features: np.ndarray, labels: np.ndarray, joined: np.ndarray, presum
 
 def _sweep(odds: np.ndarray, ties: np.ndarray) -> np.ndarray:
     """The odds of label 1 at each position, given the features up to there."""
-    belief, beliefs = 1.0, []
-    for own, tie in zip(odds.tolist(), [1.0, *ties.tolist()], strict=False):
+    belief, beliefs = 1.0, array("d")
+    for own, tie in zip(odds.data, chain([1.0], ties.data), strict=False):
         belief = own * (belief * tie + 1) / (belief + tie)
         beliefs.append(belief)
     return np.array(beliefs)

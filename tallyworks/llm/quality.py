@@ -7,6 +7,7 @@ weighted by the lines' lengths.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -25,6 +26,7 @@ SPLICE_EVERY = 10
 # The log-odds of a line being good before any label is seen, high enough for its document to pass.
 _PRESUMED_GOOD = 2.0
 _SHAPES = len(KINDS) + 10
+_LINES_AT_ONCE = 50_000
 _SCORED = "score double, lines array<struct<start: int, end: int, p_good: double, is_good: boolean>>"
 
 
@@ -45,7 +47,7 @@ def fit_quality_model(
     texts teach nothing. With nothing to learn from, the model passes every text that is not blank.
     """
     sample = labelled_sample(docs, labels, label, max_documents, key, text)
-    shaped = annotate(sample, "text", "shapes array<double>", _flat_shapes).where(F.size("shapes") > 0)
+    shaped = annotate(sample, "text", "shapes array<float>", _flat_shapes).where(F.size("shapes") > 0)
     width = STRETCH_LINES * _SHAPES
     firsts = F.sequence(F.lit(1), F.size("shapes"), F.lit(width))
     stretch = F.explode(F.transform(firsts, lambda first: F.slice("shapes", first, width)))
@@ -55,7 +57,7 @@ def fit_quality_model(
     shapes = chosen["shapes"].combine_chunks()
     stretch_of = owners(shapes.offsets.to_numpy() // _SHAPES)
     joined = (stretch_of[1:] == stretch_of[:-1]) | (stretch_of[1:] % SPLICE_EVERY == 0)
-    features = _with_neighbours(shapes.flatten().to_numpy().reshape(-1, _SHAPES), joined)
+    features = np.vstack([*_with_neighbours(shapes.flatten().to_numpy().reshape(-1, _SHAPES), joined)], dtype=float)
     return fit_crf(features, chosen["label"].to_numpy()[stretch_of].astype(float), joined, _PRESUMED_GOOD)
 
 
@@ -84,13 +86,16 @@ class _Lines:
         self.bounds = np.searchsorted(starts, texts.bounds)
         self.text = owners(self.bounds)
         self.start, self.length = starts - texts.bounds[self.text], ends - starts
-        self.shapes = _shapes(texts, kinds, words, np.append(0, word_bounds[1:][filled]), self.length)
+        filled_bounds = np.append(0, word_bounds[1:][filled])
+        self.shapes = np.empty((len(starts), _SHAPES), np.float32)
+        for number, values in enumerate(_shapes(texts, kinds, words, filled_bounds, self.length)):
+            self.shapes[:, number] = values
 
 
-def _shapes(texts: Texts, kinds: np.ndarray, words: Words, bounds: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """One row of features for each line, given the `bounds` of its words."""
-    if not len(lengths):
-        return np.empty((0, _SHAPES))
+def _shapes(
+    texts: Texts, kinds: np.ndarray, words: Words, bounds: np.ndarray, lengths: np.ndarray
+) -> Iterator[np.ndarray]:
+    """One feature after another for all lines, given the `bounds` of their words."""
     first_words, counts, line_of = bounds[:-1], np.diff(bounds), owners(bounds)
     edges = np.append(words.starts[first_words], len(kinds))
 
@@ -102,34 +107,29 @@ def _shapes(texts: Texts, kinds: np.ndarray, words: Words, bounds: np.ndarray, l
 
     word_length, initial = mean_of_words(words.ends - words.starts), kinds[words.starts]
     in_line = line_of.astype(np.int64) * len(words.distinct) + words.codes
-    return np.column_stack(
-        [
-            *(share_of_characters(kinds == kind) for kind in KINDS if kind != SPACE),
-            1 - word_length * counts / lengths,
-            share_of_characters((texts.units[1:] == texts.units[:-1]) & (kinds[1:] != SPACE)),
-            np.log(lengths),
-            np.log(counts),
-            np.log(word_length),
-            mean_of_words(initial == UPPER),
-            mean_of_words(initial > DIGIT),
-            mean_of_words(np.diff(in_line, prepend=-1) == 0),
-            mean_of_words(np.diff(np.sort(in_line), prepend=-1) == 0),
-            initial[first_words] == UPPER,
-            kinds[words.ends[bounds[1:] - 1] - 1] == STOP,
-        ]
-    )
-
-
-def _with_neighbours(shapes: np.ndarray, joined: np.ndarray) -> np.ndarray:
+    yield from (share_of_characters(kinds == kind) for kind in KINDS if kind != SPACE)
+    yield 1 - word_length * counts / lengths
+    yield from map(np.log, (lengths, counts, word_length))
+    # Repetition: of the character before, of the word before, and of any word of the line.
+    yield share_of_characters((texts.units[1:] == texts.units[:-1]) & (kinds[1:] != SPACE))
+    yield mean_of_words(np.diff(in_line, prepend=-1) == 0)
+    yield mean_of_words(np.diff(np.sort(in_line), prepend=-1) == 0)
+    # How the words begin, and how the line begins and ends.
+    yield mean_of_words(initial == UPPER)
+    yield mean_of_words(initial > DIGIT)
+    yield initial[first_words] == UPPER
+    yield kinds[words.ends[bounds[1:] - 1] - 1] == STOP
+
+
+def _with_neighbours(shapes: np.ndarray, joined: np.ndarray) -> Iterator[np.ndarray]:
     """Each line's shape beside those of the lines before and after it, and whether it starts or ends its chain.
 
-    The end of a chain is its own neighbour.
+    The end of a chain is its own neighbour. The rows are wide, so they come a block at a time.
     """
-    own = np.arange(len(shapes))
-    before, after = own.copy(), own.copy()
-    before[1:] -= joined
-    after[:-1] += joined
-    return np.column_stack([shapes, shapes[before], shapes[after], before == own, after == own])
+    follows, is_followed = np.append(False, joined), np.append(joined, False)
+    for own in np.array_split(np.arange(len(shapes)), 1 + len(shapes) // _LINES_AT_ONCE):
+        before, after = own - follows[own], own + is_followed[own]
+        yield np.column_stack([shapes[own], shapes[before], shapes[after], before == own, after == own])
 
 
 def _flat_shapes(chunk: list[bytes]) -> tuple[pa.ListArray]:
@@ -140,7 +140,8 @@ def _flat_shapes(chunk: list[bytes]) -> tuple[pa.ListArray]:
 def _score(model: ChainCrf, chunk: list[bytes]) -> tuple[np.ndarray, pa.ListArray]:
     lines = _Lines(chunk)
     joined = lines.text[1:] == lines.text[:-1]
-    p_good = model.marginals(model.log_odds(_with_neighbours(lines.shapes, joined)), joined).ones
+    log_odds = np.concatenate([model.log_odds(block) for block in _with_neighbours(lines.shapes, joined)])
+    p_good = model.marginals(log_odds, joined).ones
     good, total = (np.bincount(lines.text, weights, len(chunk)) for weights in (p_good * lines.length, lines.length))
     ends = lines.start + lines.length
     labelled = nest(lines.bounds, start=lines.start, end=ends, p_good=p_good, is_good=p_good >= 0.5)

@@ -59,3 +59,9 @@ def test_with_nothing_to_learn_from_every_text_passes(spark):
 
 def test_odd_rows(spark, model):
     assert_row_wise(spark, lambda docs: score_quality(docs, model), ["score", "lines"])
+
+
+def test_a_text_of_more_lines_than_one_block_is_one_chain(spark, model):
+    scored = score_quality(documents(spark, ["The quiet river.\n" * 60_000]), model)
+    inner = scored.selectExpr("size(lines)", "slice(lines.p_good, 100, 59800) AS p").first()
+    assert inner[0] == 60_000 and max(inner.p) == pytest.approx(min(inner.p), rel=1e-9)
