@@ -42,6 +42,7 @@ _PRIOR_SPREAD = 2.0
 
 # A term that was found stays if the labels raise its log-odds to this.
 _CONFIRMED_TERM = -1.7
+# Up to about this many words, the length of a text says little about its near misses.
 _SHORT_TEXT_WORDS = 200
 
 _MENTIONS = "mentions array<struct<word: string, term: int, edits: int, signs: int, text_words: int>>"
@@ -53,9 +54,9 @@ class ToxicityModel:
     """A lexicon and what was learned about it, all as log-odds.
 
     For each term, `offence` says that it is offensive and `near_miss` that a word close to it is a misspelling.
-    `words` corrects the latter for the near misses met in training, and `company` for how many other words
-    the text mentions and how long it is. `signs` are the effects of the context, and `unexplained` is
-    that of a text being toxic without any mention.
+    `words` corrects the latter for the near misses met in training, and `company` for how many other words the
+    text mentions and how long it is. `signs` are the effects of the context, and `unexplained` is that of a text
+    being toxic without any mention.
     """
 
     terms: list[str]
@@ -87,12 +88,13 @@ def fit_toxicity_model(
     """
     given = dict.fromkeys((term.lower() for term in known_terms), _GIVEN_TERM)
     with cached(labelled_sample(docs, labels, label, max_documents, key, text).distinct()) as sample:
-        toxic, clean = sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
 
         def fit(found: list[str]) -> ToxicityModel:
             offence = given | {term: _FOUND_TERM for term in found if term not in given}
-            return _fit_weights(offence, _collect_mentions(sample, list(offence), max_mentions), toxic, clean)
+            mentions, covered = _collect_mentions(sample, list(offence), max_mentions)
+            return _fit_weights(offence, mentions, *_label_counts(covered))
 
+        toxic, clean = _label_counts(sample)
         trial = fit(_leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else [])
         return fit(list(compress(trial.terms, trial.offence >= _CONFIRMED_TERM)))
 
@@ -140,12 +142,17 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"word": spelled, "toxic": counts * is_toxic, "clean": counts * (not is_toxic)})
 
 
-def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> pa.Table:
-    """The distinct mentions of each document, document by document in the order of a hash."""
+def _label_counts(sample: DataFrame) -> tuple[int, int]:
+    return sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+
+
+def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> tuple[pa.Table, DataFrame]:
+    """Up to `count` distinct mentions, document by document in the order of a hash, and the documents they cover."""
     listed = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(sample.sparkSession, terms)))
-    mentions = listed.select(F.xxhash64("text", "label").alias("doc"), "label", "mentions")
-    distinct = mentions.select("doc", "label", F.inline(F.array_distinct("mentions")))
-    return distinct.orderBy("doc", "word", "signs").limit(count).toArrow()
+    doc = F.xxhash64("text", "label")
+    mentions = listed.withColumn("doc", doc).select("doc", "label", F.inline(F.array_distinct("mentions")))
+    collected = mentions.orderBy("doc", "word", "signs").limit(count).toArrow()
+    return collected, sample if len(collected) < count else sample.where(doc <= collected["doc"][-1].as_py())
 
 
 def _list_mentions(find: MentionFinder, chunk: list[bytes]) -> tuple[pa.ListArray]:
