@@ -15,7 +15,8 @@ from tallyworks.llm.search import quantize, top_k
 from tallyworks.llm.sharding import shard_documents
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.tables import PIECE_MODEL, WORD_TOKENIZER, load_corpus_table, tokenizer_file
-from tallyworks.llm.token_files import Vocabulary, ids_crc32, read_token_files, write_token_files
+from tallyworks.llm.token_files import ids_crc32, read_token_files, write_token_files
+from tallyworks.llm.token_ids import Vocabulary
 from tallyworks.llm.training import is_held_out
 from tallyworks.operators.placement import spread
 from tallyworks.sources.scratch import scratch_path

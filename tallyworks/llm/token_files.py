@@ -17,32 +17,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tallyworks.llm.batches import bounds_of, chunks, utf8
-from tallyworks.llm.words import Texts, WordCache, Words, decoded
+from tallyworks.llm.token_ids import Vocabulary
 from tallyworks.sources.tables import literal_table
 
 _TOKENS = "doc_id bigint, part int, offset bigint, n_tokens bigint, ids array<int>"
 _PARTS = "part int, part_start bigint"
-_IS_WORD_BYTE = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_WORDS_PER_CALL = 256
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """A file of the tokenizers library, and the id that ends each document.
-
-    Set `splits_at_spaces` if the tokenizer drops white space and no token reaches across it. Each distinct word
-    is then encoded once per worker, which gives the same ids several times faster.
-    """
-
-    path: str
-    end_id: int
-    splits_at_spaces: bool = False
 
 
 @dataclass(frozen=True)
@@ -85,7 +69,7 @@ def write_token_files(
     # Texts are sorted before they are encoded, as they are smaller than their ids and the sort samples its input.
     texts = docs.select(F.col(key).cast("bigint"), utf8(text)).toDF("doc_id", "text")
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    encode = partial(_encode_part, _encoder(spark, vocabulary), vocabulary.end_id)
+    encode = partial(_encode_part, vocabulary.encoder(spark), vocabulary.end_id)
     ordered.mapInArrow(encode, _TOKENS).write.options(**layout.options()).orc(f"{path}/tokens")
 
     # One row per shuffle partition, whatever the size of the corpus.
@@ -141,38 +125,3 @@ def _encode_part(
             }
             yield pa.record_batch(columns)
             keys, written = keys[len(texts) :], written + bounds[-1]
-
-
-def _encoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[list[bytes]], pa.ListArray]:
-    """A function from texts to their ids that adds no special tokens and neither cuts nor pads."""
-    tokenizer = Tokenizer.from_file(vocabulary.path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast(tokenizer)
-    if vocabulary.splits_at_spaces:
-        return partial(_encode_by_word, WordCache(spark, partial(_encode_words, shared)))
-    return partial(_encode_whole, shared)
-
-
-def _encode_whole(tokenizer: Broadcast, texts: list[bytes]) -> pa.ListArray:
-    ids = [tokenizer.value.encode(text, add_special_tokens=False).ids for text in decoded(texts)]
-    return pa.array(ids, pa.list_(pa.int32()))
-
-
-def _encode_by_word(cache: WordCache, texts: list[bytes]) -> pa.ListArray:
-    joined = Texts.of_bytes(texts)
-    words = Words(joined, _IS_WORD_BYTE.take(joined.units))
-    return words.token_ids(cache.look_up(words.distinct))
-
-
-def _encode_words(tokenizer: Broadcast, words: list[bytes]) -> list[bytes]:
-    """Encode many words as one text, and hand each the ids that end within it."""
-    results = []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        line = b" ".join(words[first : first + _WORDS_PER_CALL]).decode(errors="replace")
-        encoding = tokenizer.value.encode(line, add_special_tokens=False)
-        packed = np.array(encoding.ids, np.int32).tobytes()
-        word_starts = bounds_of([len(word) + 1 for word in line.split(" ")])
-        bounds = 4 * np.searchsorted([end for _, end in encoding.offsets], word_starts)
-        results += [packed[start:end] for start, end in pairwise(bounds.tolist())]
-    return results

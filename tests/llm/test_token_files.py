@@ -1,4 +1,6 @@
+import random
 import re
+import string
 import zlib
 from itertools import accumulate
 
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyworks.llm.tables import WORD_TOKENIZER, tokenizer_file
-from tallyworks.llm.token_files import OrcLayout, Vocabulary, ids_crc32, read_token_files, write_token_files
+from tallyworks.llm.token_files import OrcLayout, ids_crc32, read_token_files, write_token_files
+from tallyworks.llm.token_ids import Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import plan_of, session_setting
 
@@ -59,6 +62,15 @@ def test_the_files_give_back_the_ids_of_the_tokenizer_in_order(spark, tmp_path,
     assert len(files) > 1 and [key for file in files for key in orc.read_table(file)["doc_id"].to_pylist()] == keys
 
 
+def test_encoding_word_by_word_changes_no_id_of_tangled_text(spark):
+    awkward = ["<|endoftext|>", "<|Endoftext|>", "'s", "'LL", " Ab", " J", *"\u030c\u0338\u0301İΣß\xa0\x1c漢😀"]
+    bits, chance = [*string.printable, *awkward * 3, *" aes" * 8], random.Random(0)
+    texts = ["".join(chance.choices(bits, k=chance.randrange(40))) for _ in range(5000)]
+    encode = Vocabulary(tokenizer_file(WORD_TOKENIZER), 2, splits_at_spaces=True).encoder(spark)
+    found = encode([text.encode() for text in texts]).to_pylist()
+    assert [[*ids, 2] for ids in found] == expected_ids(WORD_TOKENIZER, texts)
+
+
 def test_stripes_have_run_lengths_row_indexes_and_bloom_filters(spark, store):
     (file,) = (store / "tokens").glob("*.orc")
     orc_file = spark._jvm.org.apache.orc.OrcFile
