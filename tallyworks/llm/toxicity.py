@@ -87,7 +87,9 @@ def fit_toxicity_model(
     labels teach nothing. Without labels of both kinds, the lexicon is just `known_terms`.
     """
     given = dict.fromkeys((term.lower() for term in known_terms), _GIVEN_TERM)
-    with cached(labelled_sample(docs, labels, label, max_documents, key, text).distinct()) as sample:
+    distinct = labelled_sample(docs, labels, label, max_documents, key, text).distinct()
+    # Spark does not merge the small shuffle partitions of a result that is cached.
+    with cached(distinct.coalesce(docs.sparkSession.sparkContext.defaultParallelism)) as sample:
 
         def fit(found: list[str]) -> ToxicityModel:
             offence = given | {term: _FOUND_TERM for term in found if term not in given}
