@@ -61,11 +61,14 @@ class _Encoder:
     def __init__(self, spark: SparkSession, model: PieceModel, verify: bool):
         self._normalizer = sentencepiece.SentencePieceProcessor(model_proto=model.definition)
         self._cache = WordCache(spark, partial(_encode_words, model, Segmenter(model.scores, model.is_bpe)))
+        self._is_seam = _seams(model).ravel()
         self._decoder = _Decoder(model) if verify else None
 
     def __call__(self, texts: list[bytes]) -> list:
         normalised = (self._normalizer.normalize(text).encode() for text in decoded(texts))
         marked = Texts.of_bytes([text.replace(_MARK, _CUT + _MARK).replace(_MARK + _CUT, _MARK) for text in normalised])
+        is_seam = self._is_seam.take(marked.units[:-1].astype(np.uint16) << 8 | marked.units[1:])
+        marked = marked.with_separator(ord(_CUT), np.flatnonzero(is_seam) + 1)
         words = Words(marked, marked.units != ord(_CUT))
         ids = words.token_ids(self._cache.look_up(words.distinct))
         columns = [ids, ids.value_lengths()]
@@ -90,6 +93,20 @@ class _Decoder:
         return pieces.buffers()[2][: pieces.total_values_length].to_pybytes().removeprefix(self._added)
 
 
+def _seams(model: PieceModel) -> np.ndarray:
+    """For two bytes, whether a word can be cut between them: they are ASCII, and no piece has them side by side.
+
+    Cutting there, as before a comma or at a line break, changes no id and leaves far fewer distinct words. Without
+    byte pieces, a run of unknown characters is one id and must stay whole.
+    """
+    is_known = np.array([bool(model.byte_ids) or chr(byte) in model.ids for byte in range(128)])
+    seams = np.zeros((256, 256), bool)
+    seams[:128, :128] = is_known[:, None] | is_known
+    pieces = np.frombuffer(_CUT.join(piece.encode() for piece in model.ids), np.uint8)
+    seams[pieces[:-1], pieces[1:]] = False
+    return seams
+
+
 def _encode_words(model: PieceModel, segmenter: Segmenter, words: list[bytes]) -> list[bytes]:
     spelled = decoded(words)
     packed = {word: _piece_ids(model, pieces).tobytes() for word, pieces in segmenter.split(spelled)}

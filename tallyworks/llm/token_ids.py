@@ -81,7 +81,7 @@ def _with_fewer_spellings(texts: Texts, roles: np.ndarray) -> Texts:
     initials = 1 + np.flatnonzero((role[:-2] == _SPACE) & (role[1:-1] == _CAPITAL) & (role[2:] == _LETTER))
     units[initials] += ord("a") - ord("A")
     cuts = 1 + np.flatnonzero((role[:-1] <= _CAPITAL) & (role[1:] == _MARK))
-    return Texts(np.insert(units, cuts, ord(" ")), texts.bounds + np.searchsorted(cuts, texts.bounds))
+    return Texts(units, texts.bounds).with_separator(ord(" "), cuts)
 
 
 def _encode_words(tokenizer: Broadcast, words: list[bytes]) -> list[bytes]:

@@ -40,6 +40,10 @@ class Texts:
         units = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), "<u4")
         return cls(units, bounds_of([len(text) + 1 for text in texts]))
 
+    def with_separator(self, unit: int, before: np.ndarray) -> Texts:
+        """The texts with a unit put in before each of some ascending positions."""
+        return Texts(np.insert(self.units, before, unit), self.bounds + np.searchsorted(before, self.bounds))
+
     def kinds(self) -> np.ndarray:
         """The kind of every code point."""
         present = np.union1d(np.arange(128), self.units[self.units >= 128])
