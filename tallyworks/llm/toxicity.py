@@ -44,6 +44,7 @@ _PRIOR_SPREAD = 2.0
 _CONFIRMED_TERM = -1.7
 # Up to about this many words, the length of a text says little about its near misses.
 _SHORT_TEXT_WORDS = 200
+_DOCUMENTS_PER_TASK = 1000
 
 _MENTIONS = "mentions array<struct<word: string, term: int, edits: int, signs: int, text_words: int>>"
 _SCORED = "score double, mentions array<struct<start: int, end: int, term: string, edits: int, score: double>>"
@@ -89,7 +90,8 @@ def fit_toxicity_model(
     given = dict.fromkeys((term.lower() for term in known_terms), _GIVEN_TERM)
     distinct = labelled_sample(docs, labels, label, max_documents, key, text).distinct()
     # Spark does not merge the small shuffle partitions of a result that is cached.
-    with cached(distinct.coalesce(docs.sparkSession.sparkContext.defaultParallelism)) as sample:
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, max_documents // _DOCUMENTS_PER_TASK)
+    with cached(distinct.coalesce(tasks)) as sample:
 
         def fit(found: list[str]) -> ToxicityModel:
             offence = given | {term: _FOUND_TERM for term in found if term not in given}
