@@ -5,8 +5,8 @@ least as far apart as the largest difference between their distances to a pivot.
 that lower bound on d is a ceiling on the score. Candidates are scored from the highest ceiling down, until the
 next ceiling is below the k-th score.
 
-Queries and candidates are cut into blocks by a hash of their ids. A task searches one block of candidates for
-one block of queries, so neither side is broadcast, and copies of one vector spread over all tasks.
+Queries and candidates are cut into blocks by a hash of their ids. A cell is one block of each, and a task searches
+its cells one after another. So neither side is broadcast, and copies of one vector spread over all tasks.
 """
 
 from __future__ import annotations
@@ -66,11 +66,13 @@ def top_k(
     cores = queries.sparkSession.sparkContext.defaultParallelism
     query_blocks = max(math.ceil(query_count / block_rows), math.ceil(cores / blocks))
     cells = blocks * query_blocks
+    # Cells grow with the product of the two tables, soon beyond the number of tasks that one stage can have.
+    tasks = min(cells, max(cores, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
     row, column = F.pmod(F.hash("id"), query_blocks) * blocks, F.pmod(F.hash("id"), blocks)
 
     def dealt(side: DataFrame, own_cells: Column):
         indexed = side.withColumn("distances", distances).withColumn("cell", F.explode(own_cells))
-        return indexed.repartitionById(cells, "cell").groupBy("cell")
+        return indexed.repartitionById(tasks, "cell").groupBy("cell")
 
     across = dealt(queries, F.sequence(row, row + blocks - 1))
     down = dealt(candidates, F.sequence(column, F.lit(cells - 1), F.lit(blocks)))

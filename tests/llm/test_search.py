@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +32,16 @@ def test_many_blocks_with_ties_and_a_hot_vector_match_brute_force(spark):
     assert not any(node in plan_of(result) for node in ("Cartesian", "NestedLoop", "BroadcastExchange"))
 
 
+def test_hundreds_of_cells_share_the_tasks_of_one_shuffle_for_each_side(spark):
+    rows = dict(enumerate(np.random.default_rng(2).integers(-9, 10, (120, 4)).tolist()))
+    table = vectors(spark, rows.items())
+    result = top_k(table, table, 3, pivots=4, block_rows=8)
+    tasks = [int(count) for count in re.findall(r"\(cell#\d+\)?, (\d+)\)", plan_of(result))]
+    allowed = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert len(tasks) == 2 and max(tasks) <= allowed
+    assert_same_rows(result, brute_force(rows, rows, 3))
+
+
 @pytest.mark.parametrize("size", [100, 10**6, 10**9])
 def test_the_table_eliminates_most_candidates_and_stays_exact(size):
     points = np.random.default_rng(1).integers(-size, size, (4000, 3))
