@@ -18,6 +18,8 @@ QUALIFY rank <= 20
 _WORDS = r"""regexp_extract_all(
     translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
     '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+# Slicing a whole text's list of words once for every word would take minutes on a long text.
+_TEN_WORDS = ", ".join(f"lead(word, {ahead}) OVER in_text" for ahead in range(10))
 
 BENCHMARK_CONTAMINATION = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
@@ -26,10 +28,14 @@ item_windows AS (
     SELECT item, unnest(list_transform(
         range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
     FROM items WHERE width > 0
+), doc_words AS (
+    SELECT doc_id, len(words) AS n_words, unnest(range(1, len(words) + 1)) AS first, unnest(words) AS word FROM docs
+), doc_runs AS (
+    SELECT doc_id, first, n_words - first + 1 AS words_left, [{_TEN_WORDS}] AS run
+    FROM doc_words WINDOW in_text AS (PARTITION BY doc_id ORDER BY first)
 ), doc_windows AS (
-    SELECT doc_id, width, unnest(range(1, len(words) - width + 2)) AS first, unnest(list_transform(
-        range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS phrase
-    FROM docs JOIN (SELECT DISTINCT width FROM items WHERE width > 0) ON len(words) >= width
+    SELECT doc_id, width, first, array_to_string(run[1:width], ' ') AS phrase
+    FROM doc_runs JOIN (SELECT DISTINCT width FROM items WHERE width > 0) ON words_left >= width
 ), hit_words AS (
     SELECT doc_id, item, unnest(range(first, first + width)) AS place FROM doc_windows JOIN item_windows USING (phrase)
 ), hits AS (
