@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import compress
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +21,10 @@ from pyspark.sql import functions as F
 from tallyworks.llm.batches import annotate, chunks_by_label, nest, owners, to_list
 from tallyworks.llm.lexicon import ANY_ENDING, MAX_TERM_LENGTH
 from tallyworks.llm.mentions import ADDRESSED, SIGNS, MentionFinder, Mentions, spellings, split_words
+from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.training import labelled_sample, most_probable, sigmoid
 from tallyworks.llm.words import decoded
-from tallyworks.sources.scratch import cached
+from tallyworks.sources.scratch import cached, materialize
 
 MIN_SCORE = 0.3
 # The log-likelihood ratio by which a word must lean towards toxic documents to be tried as a term. A stem
@@ -82,25 +83,45 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from a sample of at most `max_documents` documents whose `label` is 1 (toxic) or 0.
 
-    Spark counts the documents of each word by label, which gives at most `max_terms` words and stems that lean
-    towards toxic documents. Those that explain nothing in a first fit are dropped, and the rest are fitted again,
-    along with `known_terms`. Each fit collects at most `max_mentions` distinct mentions. Copies count once, and null
-    labels teach nothing. Without labels of both kinds, the lexicon is just `known_terms`.
+    Spark counts the documents of each word by label, which gives the words and stems that lean towards toxic
+    documents. All of them are tried, at most `max_terms` at a time. Those that explain nothing are dropped, and the
+    rest are fitted together, along with `known_terms`. Each fit collects at most `max_mentions` distinct mentions,
+    and a batch that has more is tried in halves. Copies and near copies with one label count as one document that
+    has the words of them all. Null labels teach nothing. Without labels of both kinds, the lexicon is just
+    `known_terms`.
     """
     given = dict.fromkeys((term.lower() for term in known_terms), _GIVEN_TERM)
     distinct = labelled_sample(docs, labels, label, max_documents, key, text).distinct()
     # Spark does not merge the small shuffle partitions of a result that is cached.
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, max_documents // _DOCUMENTS_PER_TASK)
-    with cached(distinct.coalesce(tasks)) as sample:
+    with cached(distinct.withColumn("doc", F.xxhash64("text", "label")).coalesce(tasks)) as texts:
+        sample = _with_near_copies_joined(texts)
+        toxic, clean = _label_counts(sample)
+        candidates = _leaning_terms(sample, toxic / (toxic + clean)) if toxic and clean else []
 
-        def fit(found: list[str]) -> ToxicityModel:
+        def collect(found: list[str]) -> tuple[dict[str, float], pa.Table]:
             offence = given | {term: _FOUND_TERM for term in found if term not in given}
-            mentions, covered = _collect_mentions(sample, list(offence), max_mentions)
+            return offence, _collect_mentions(sample, list(offence), max_mentions)
+
+        def fit(offence: dict[str, float], mentions: pa.Table) -> ToxicityModel:
+            if len(mentions) < max_mentions:
+                return _fit_weights(offence, mentions, toxic, clean)
+            covered = sample.where(F.col("doc") <= mentions["doc"][-1].as_py())
             return _fit_weights(offence, mentions, *_label_counts(covered))
 
-        toxic, clean = _label_counts(sample)
-        trial = fit(_leaning_terms(sample, toxic / (toxic + clean), max_terms) if toxic and clean else [])
-        return fit(list(compress(trial.terms, trial.offence >= _CONFIRMED_TERM)))
+        def trials(batch: list[str]) -> list[list[str]]:
+            if len(batch) <= max(max_terms, 1):
+                offence, mentions = collect(batch)
+                if len(mentions) < max_mentions or len(batch) <= 1 or _mostly_of_first(mentions, len(given)):
+                    return [_confirmed(fit(offence, mentions))]
+                del mentions
+            return trials(batch[: len(batch) // 2]) + trials(batch[len(batch) // 2 :])
+
+        kept, *others = trials(candidates)
+        if others:
+            # A harmless word passes its own trial if the real term beside it was in another batch.
+            kept = _confirmed(fit(*collect(list(chain(kept, *others)))))
+        return fit(*collect(kept))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -114,9 +135,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     return annotate(docs, text, _SCORED, partial(_score, model, MentionFinder(docs.sparkSession, model.terms)))
 
 
-def _leaning_terms(sample: DataFrame, base_rate: float, count: int) -> list[str]:
-    """The words and stems whose documents are clearly more often toxic than the others, best attested first."""
-    counts = sample.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+def _with_near_copies_joined(texts: DataFrame) -> DataFrame:
+    """Give near copies that have one label the same `doc`, and add whether a row `has_copies`."""
+    groups = near_duplicate_groups(texts, key="doc").select("doc", "component_id")
+    shared = groups.where("doc != component_id").select("component_id")
+    members = materialize(groups.join(F.broadcast(shared), "component_id", "left_semi"))
+    has_copies = F.col("component_id").isNotNull()
+    doc = F.when(has_copies, F.xxhash64("component_id", "label")).otherwise(F.col("doc"))
+    joined = texts.join(F.broadcast(members), "doc", "left")
+    return joined.select("label", "text", doc.alias("doc"), has_copies.alias("has_copies"))
+
+
+def _leaning_terms(sample: DataFrame, base_rate: float) -> list[str]:
+    """All words and stems whose documents are clearly more often toxic than the others, best attested first."""
+    alone = sample.where("NOT has_copies").select("label", "text")
+    copies = annotate(sample.where("has_copies"), "text", "words array<string>", _list_words)
+    once = copies.select("doc", F.col("label").cast("bigint"), F.explode("words").alias("word")).distinct()
+    counts = alone.mapInArrow(_count_words, "word string, toxic bigint, clean bigint")
+    counts = counts.union(once.select("word", "label", 1 - F.col("label")))
     sums = F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")
     words = counts.where(F.length("word") <= MAX_TERM_LENGTH).groupBy("word").agg(*sums)
     ending = F.lit(ANY_ENDING)
@@ -133,30 +169,50 @@ def _leaning_terms(sample: DataFrame, base_rate: float, count: int) -> list[str]
     is_attested = F.when(F.col("term").endswith(ANY_ENDING), is_stem_attested).otherwise(evidence >= MIN_EVIDENCE)
     leans = F.col("toxic") * (1 - base_rate) >= _MIN_ODDS_RATIO * base_rate * F.col("clean")
     best_first = totals.where(leans & is_attested).orderBy(evidence.desc(), F.length("term").desc(), "term")
-    return [row.term for row in best_first.take(count)]
+    return to_list(best_first.select("term").toArrow()["term"])
+
+
+def _word_uses(chunk: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, and the two numbers of each distinct pair of a text and a word in it, text by text."""
+    *_, words = split_words([text.lower() for text in decoded(chunk)])
+    uses = np.sort(owners(words.bounds).astype(np.int64) * len(words.distinct) + words.codes)
+    text, word = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(words.distinct))
+    return pa.array(spellings(words.distinct), pa.string()), text, word
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for is_toxic, chunk in chunks_by_label(batch):
-            *_, words = split_words([text.lower() for text in decoded(chunk)])
-            uses = np.sort(words.codes.astype(np.int64) * len(chunk) + owners(words.bounds))
-            counts = np.bincount(uses[np.diff(uses, prepend=-1) > 0] // len(chunk))
-            spelled = pa.array(spellings(words.distinct), pa.string())
+            spelled, _, word = _word_uses(chunk)
+            counts = np.bincount(word)
             yield pa.record_batch({"word": spelled, "toxic": counts * is_toxic, "clean": counts * (not is_toxic)})
 
 
+def _list_words(chunk: list[bytes]) -> tuple[pa.ListArray]:
+    spelled, text, word = _word_uses(chunk)
+    bounds = np.searchsorted(text, np.arange(len(chunk) + 1))
+    return (pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), spelled.take(word)),)
+
+
 def _label_counts(sample: DataFrame) -> tuple[int, int]:
-    return sample.agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+    return sample.select("doc", "label").distinct().agg(F.count_if("label"), F.count_if(~F.col("label"))).first()
+
+
+def _confirmed(trial: ToxicityModel) -> list[str]:
+    return list(compress(trial.terms, trial.offence >= _CONFIRMED_TERM))
+
+
+def _mostly_of_first(mentions: pa.Table, terms: int) -> bool:
+    """Whether the first terms have most of the mentions, so that trying fewer of the others makes little room."""
+    return 2 * np.count_nonzero(mentions["term"].to_numpy() < terms) > len(mentions)
 
 
-def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> tuple[pa.Table, DataFrame]:
-    """Up to `count` distinct mentions, document by document in the order of a hash, and the documents they cover."""
+def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> pa.Table:
+    """Up to `count` distinct mentions, document by document in the order of `doc`, which is a hash."""
     listed = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(sample.sparkSession, terms)))
-    doc = F.xxhash64("text", "label")
-    mentions = listed.withColumn("doc", doc).select("doc", "label", F.inline(F.array_distinct("mentions")))
-    collected = mentions.orderBy("doc", "word", "signs").limit(count).toArrow()
-    return collected, sample if len(collected) < count else sample.where(doc <= collected["doc"][-1].as_py())
+    mentions = listed.select("doc", "label", F.inline(F.array_distinct("mentions")))
+    alike = mentions.groupBy("doc", "label", "word", "term", "edits", "signs")
+    return alike.agg(F.max("text_words").alias("text_words")).orderBy("doc", "word", "signs").limit(count).toArrow()
 
 
 def _list_mentions(find: MentionFinder, chunk: list[bytes]) -> tuple[pa.ListArray]:
