@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -15,8 +15,20 @@ MAX_TERM_LENGTH = 28
 
 
 def allowed_edits(term: str) -> int:
-    """The edits a word may be from the term. Stems and short terms have too many innocent neighbours to allow any."""
-    return 0 if len(term) < 5 or term.endswith(ANY_ENDING) else 1 if len(term) < 9 else MAX_EDITS
+    """The edits a word may be from the term, or its start from the stem. Short ones have too many innocents nearby."""
+    letters = len(term.removesuffix(ANY_ENDING))
+    return 0 if letters < 5 else 1 if letters < 9 else MAX_EDITS
+
+
+def forms_of_stems(terms: Sequence[str], words: Sequence[str]) -> dict[str, int]:
+    """The words that are no terms and allow more edits than the first stem they begin with, each with its number."""
+    numbers, forms = {term: number for number, term in enumerate(terms)}, {}
+    for word in words:
+        starts = (word[:length] + ANY_ENDING for length in range(1, len(word) + 1))
+        stems = [numbers[start] for start in starts if start in numbers]
+        if stems and word not in numbers and allowed_edits(word) > allowed_edits(terms[min(stems)]):
+            forms[word] = min(stems)
+    return forms
 
 
 @dataclass
@@ -30,12 +42,17 @@ class _Node:
 
 
 class Lexicon:
-    """A trie of distinct terms, each of at most MAX_TERM_LENGTH characters. A term like `fool*` is a stem."""
+    """A trie of distinct terms, each of at most MAX_TERM_LENGTH characters. A term like `fool*` is a stem.
+
+    `forms` are further spellings, each with the number of the term it stands for. They allow their own edits.
+    """
 
-    def __init__(self, terms: Sequence[str]):
-        self.terms = list(terms)
+    def __init__(self, terms: Sequence[str], forms: Mapping[str, int] | None = None):
+        forms = forms or {}
+        self._spellings = [*terms, *forms]
+        self._term_of = np.array([*range(len(terms)), *forms.values(), NO_TERM])
         self._root = _Node()
-        for number, term in enumerate(self.terms):
+        for number, term in enumerate(self._spellings):
             letters = term.removesuffix(ANY_ENDING)
             if not 0 < len(letters) <= MAX_TERM_LENGTH:
                 raise ValueError(f"a term must have 1 to {MAX_TERM_LENGTH} characters: {term!r}")
@@ -61,7 +78,7 @@ class Lexicon:
 
         def offer(term: int, takers: np.ndarray, needed: np.ndarray) -> None:
             nearer = (needed < edits[takers]) | (needed == edits[takers]) & (term < terms[takers])
-            taken = nearer & (needed <= allowed_edits(self.terms[term]))
+            taken = nearer & (needed <= allowed_edits(self._spellings[term]))
             terms[takers[taken]], edits[takers[taken]] = term, needed[taken]
 
         walks = [(self._root, automata.short, start.repeat(len(automata.short), axis=1))]
@@ -76,7 +93,7 @@ class Lexicon:
                 going = np.flatnonzero(following[-1])
                 if len(going):
                     walks.append((child, alive[going], following.take(going, axis=1)))
-        return terms, edits
+        return self._term_of[terms], edits
 
 
 class _Automata:

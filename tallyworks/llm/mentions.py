@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -45,8 +45,8 @@ class Mentions:
 class MentionFinder:
     """Finds the mentions of some terms. Each distinct word meets the lexicon once per worker."""
 
-    def __init__(self, spark: SparkSession, terms: Sequence[str]):
-        self._cache = WordCache(spark, partial(_readings, Lexicon(terms)))
+    def __init__(self, spark: SparkSession, terms: Sequence[str], forms: Mapping[str, int] | None = None):
+        self._cache = WordCache(spark, partial(_readings, Lexicon(terms, forms)))
 
     def __call__(self, chunk: list[bytes]) -> tuple[Mentions, np.ndarray, np.ndarray]:
         """The mentions, and the code points at which each starts and ends in its text."""

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyworks.llm.batches import annotate, chunks_by_label, nest, owners, to_list
-from tallyworks.llm.lexicon import ANY_ENDING, MAX_TERM_LENGTH
+from tallyworks.llm.lexicon import ANY_ENDING, MAX_TERM_LENGTH, forms_of_stems
 from tallyworks.llm.mentions import ADDRESSED, SIGNS, MentionFinder, Mentions, spellings, split_words
 from tallyworks.llm.simhash import near_duplicate_groups
 from tallyworks.llm.training import labelled_sample, most_probable, sigmoid
@@ -56,14 +56,17 @@ class ToxicityModel:
     """A lexicon and what was learned about it, all as log-odds.
 
     For each term, `offence` says that it is offensive and `near_miss` that a word close to it is a misspelling.
-    `words` corrects the latter for the near misses met in training, and `company` for how many other words the
-    text mentions and how long it is. `signs` are the effects of the context, and `unexplained` is that of a text
-    being toxic without any mention.
+    `edited_stem` corrects the latter where a stem is only reached by edits, `words` for the near misses met in
+    training, and `company` for how many other words the text mentions and how long it is. `signs` are the effects
+    of the context, and `unexplained` is that of a text being toxic without any mention. `forms` are attested words
+    that keep their own allowance of edits and share the weights of a stem, given by its number.
     """
 
     terms: list[str]
+    forms: dict[str, int]
     offence: np.ndarray
     near_miss: np.ndarray
+    edited_stem: np.ndarray
     words: dict[str, float]
     company: np.ndarray
     signs: np.ndarray
@@ -98,22 +101,24 @@ def fit_toxicity_model(
         sample = _with_near_copies_joined(texts)
         toxic, clean = _label_counts(sample)
         candidates = _leaning_terms(sample, toxic / (toxic + clean)) if toxic and clean else []
+        attested = [term for term in candidates if not term.endswith(ANY_ENDING)]
 
-        def collect(found: list[str]) -> tuple[dict[str, float], pa.Table]:
+        def collect(found: list[str]) -> tuple[dict[str, float], dict[str, int], pa.Table]:
             offence = given | {term: _FOUND_TERM for term in found if term not in given}
-            return offence, _collect_mentions(sample, list(offence), max_mentions)
+            forms = forms_of_stems(list(offence), attested)
+            return offence, forms, _collect_mentions(sample, list(offence), forms, max_mentions)
 
-        def fit(offence: dict[str, float], mentions: pa.Table) -> ToxicityModel:
+        def fit(offence: dict[str, float], forms: dict[str, int], mentions: pa.Table) -> ToxicityModel:
             if len(mentions) < max_mentions:
-                return _fit_weights(offence, mentions, toxic, clean)
+                return _fit_weights(offence, forms, mentions, toxic, clean)
             covered = sample.where(F.col("doc") <= mentions["doc"][-1].as_py())
-            return _fit_weights(offence, mentions, *_label_counts(covered))
+            return _fit_weights(offence, forms, mentions, *_label_counts(covered))
 
         def trials(batch: list[str]) -> list[list[str]]:
             if len(batch) <= max(max_terms, 1):
-                offence, mentions = collect(batch)
+                offence, forms, mentions = collect(batch)
                 if len(mentions) < max_mentions or len(batch) <= 1 or _mostly_of_first(mentions, len(given)):
-                    return [_confirmed(fit(offence, mentions))]
+                    return [_confirmed(fit(offence, forms, mentions))]
                 del mentions
             return trials(batch[: len(batch) // 2]) + trials(batch[len(batch) // 2 :])
 
@@ -132,7 +137,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     the model's base rate. Each row is judged alone, so repeated rows stay and an empty table stays empty. Other
     columns are kept, except those named like the new ones.
     """
-    return annotate(docs, text, _SCORED, partial(_score, model, MentionFinder(docs.sparkSession, model.terms)))
+    find = MentionFinder(docs.sparkSession, model.terms, model.forms)
+    return annotate(docs, text, _SCORED, partial(_score, model, find))
 
 
 def _with_near_copies_joined(texts: DataFrame) -> DataFrame:
@@ -207,9 +213,10 @@ def _mostly_of_first(mentions: pa.Table, terms: int) -> bool:
     return 2 * np.count_nonzero(mentions["term"].to_numpy() < terms) > len(mentions)
 
 
-def _collect_mentions(sample: DataFrame, terms: list[str], count: int) -> pa.Table:
+def _collect_mentions(sample: DataFrame, terms: list[str], forms: dict[str, int], count: int) -> pa.Table:
     """Up to `count` distinct mentions, document by document in the order of `doc`, which is a hash."""
-    listed = annotate(sample, "text", _MENTIONS, partial(_list_mentions, MentionFinder(sample.sparkSession, terms)))
+    find = MentionFinder(sample.sparkSession, terms, forms)
+    listed = annotate(sample, "text", _MENTIONS, partial(_list_mentions, find))
     mentions = listed.select("doc", "label", F.inline(F.array_distinct("mentions")))
     alike = mentions.groupBy("doc", "label", "word", "term", "edits", "signs")
     return alike.agg(F.max("text_words").alias("text_words")).orderBy("doc", "word", "signs").limit(count).toArrow()
@@ -230,28 +237,42 @@ class _Evidence:
         self.words, self.word_of = to_list(coded.dictionary), coded.indices.to_numpy()
         by_stem = np.array([term.endswith(ANY_ENDING) for term in lexicon], bool)[found.terms]
         self.terms, self.is_exact = found.terms, (found.edits == 0) & ~by_stem
+        self.is_edited_stem = by_stem & (found.edits > 0)
         self.signs = (found.signs[:, None] & np.array(SIGNS) > 0).astype(float)
 
         # A near miss is likelier to be meant if it is long for its edits, hides behind digits, or is aimed at someone.
         lengths = np.array([len(word) for word in self.words])[self.word_of]
         disguised = np.array([any(map(str.isdigit, word)) for word in self.words])[self.word_of]
-        closeness = np.where(by_stem, 1.0, 0.4 * lengths - 3.5 * found.edits)
+        # Any ending may follow a stem, so a long one shows nothing.
+        lengths = np.where(by_stem, np.array([len(term) - 1 for term in lexicon])[found.terms], lengths)
+        closeness = np.where(by_stem & ~self.is_edited_stem, 1.0, 0.4 * lengths - 3.5 * found.edits)
         self.likeness = closeness + 3.0 * disguised + 2.0 * (found.signs & ADDRESSED > 0)
 
         text = owners(found.bounds)
-        mentioned_words = np.bincount(np.unique([text, self.word_of], axis=1)[0])[text]
+        # So many harmless words begin nearly like a stem that they are no company for others.
+        distinct = np.unique(np.array([text, self.word_of])[:, ~self.is_edited_stem], axis=1)
+        mentioned_words = np.bincount(distinct[0], minlength=len(found.bounds))[text] + self.is_edited_stem
         self.company = np.log(np.column_stack([mentioned_words, 1 + found.text_words / _SHORT_TEXT_WORDS]))
 
     def factors(
-        self, offence: np.ndarray, near_miss: np.ndarray, words: np.ndarray, company: np.ndarray, signs: np.ndarray
+        self,
+        offence: np.ndarray,
+        near_miss: np.ndarray,
+        edited_stem: np.ndarray,
+        words: np.ndarray,
+        company: np.ndarray,
+        signs: np.ndarray,
     ) -> np.ndarray:
         """Three rows of probabilities: the term offends, the word is the term, and its use is abuse."""
-        inexact = self.likeness + near_miss[self.terms] + words[self.word_of] + self.company @ company
+        of_term = near_miss[self.terms] + edited_stem[self.terms] * self.is_edited_stem
+        inexact = self.likeness + of_term + words[self.word_of] + self.company @ company
         spelling = np.where(self.is_exact, np.inf, inexact)
         return sigmoid(np.array([offence[self.terms], spelling, _PLAIN_USE + self.signs @ signs]))
 
 
-def _fit_weights(presumed_offence: dict[str, float], mentions: pa.Table, toxic: int, clean: int) -> ToxicityModel:
+def _fit_weights(
+    presumed_offence: dict[str, float], forms: dict[str, int], mentions: pa.Table, toxic: int, clean: int
+) -> ToxicityModel:
     """Maximise the likelihood of the labels of a sample of so many toxic and clean documents."""
     terms, offence = list(presumed_offence), list(presumed_offence.values())
     _, firsts, doc_of = np.unique(mentions["doc"].to_numpy(), return_index=True, return_inverse=True)
@@ -261,7 +282,8 @@ def _fit_weights(presumed_offence: dict[str, float], mentions: pa.Table, toxic:
     labels = mentions["label"].to_numpy()[firsts]
     copies = np.append(np.ones(len(labels)), [toxic - labels.sum(), clean - (~labels).sum()])
     labels = np.append(labels, [True, False])
-    presumed = [offence, np.zeros(len(terms)), np.zeros(len(evidence.words)), [0, 0], _SIGN_EFFECTS, [_UNEXPLAINED]]
+    per_term = np.zeros(len(terms))
+    presumed = [offence, per_term, per_term, np.zeros(len(evidence.words)), [0, 0], _SIGN_EFFECTS, [_UNEXPLAINED]]
     cuts = np.cumsum([len(part) for part in presumed])[:-1]
 
     def loss(parameters: np.ndarray) -> tuple[float, np.ndarray]:
@@ -275,6 +297,7 @@ def _fit_weights(presumed_offence: dict[str, float], mentions: pa.Table, toxic:
         gradient = [
             np.bincount(evidence.terms, by_offence, len(terms)),
             np.bincount(evidence.terms, by_spelling, len(terms)),
+            np.bincount(evidence.terms, by_spelling * evidence.is_edited_stem, len(terms)),
             np.bincount(evidence.word_of, by_spelling, len(evidence.words)),
             by_spelling @ evidence.company,
             by_use @ evidence.signs,
@@ -283,9 +306,9 @@ def _fit_weights(presumed_offence: dict[str, float], mentions: pa.Table, toxic:
         return copies @ np.where(labels, -np.log(scores), hazards), np.concatenate(gradient)
 
     best = most_probable(loss, np.concatenate(presumed), _PRIOR_SPREAD)
-    offence, near_miss, words, company, signs, (unexplained,) = np.split(best, cuts)
+    offence, near_miss, edited_stem, words, company, signs, (unexplained,) = np.split(best, cuts)
     corrections = dict(zip(evidence.words, words.tolist(), strict=True))
-    return ToxicityModel(terms, offence, near_miss, corrections, company, signs, unexplained)
+    return ToxicityModel(terms, forms, offence, near_miss, edited_stem, corrections, company, signs, unexplained)
 
 
 def _chances(factors: np.ndarray) -> np.ndarray:
@@ -296,7 +319,8 @@ def _score(model: ToxicityModel, find: MentionFinder, chunk: list[bytes]) -> tup
     found, starts, ends = find(chunk)
     evidence, text = _Evidence(model.terms, found), owners(found.bounds)
     corrections = np.array([model.words.get(word, 0.0) for word in evidence.words])
-    chances = _chances(evidence.factors(model.offence, model.near_miss, corrections, model.company, model.signs))
+    weights = model.offence, model.near_miss, model.edited_stem, corrections, model.company, model.signs
+    chances = _chances(evidence.factors(*weights))
     _, once = np.unique([text, evidence.word_of, found.signs], axis=1, return_index=True)
     hazards = np.logaddexp(0, model.unexplained) + np.bincount(text[once], -np.log1p(-chances[once]), len(chunk))
     terms = pa.array([model.terms[term] for term in found.terms], pa.string())
