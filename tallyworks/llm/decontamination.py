@@ -3,26 +3,31 @@
 The normalised items go into a generalised suffix automaton. Each task streams its documents' words through it
 and tracks the longest match at every word. A match counts once it reaches the length limit, or covers enough of
 a shorter item. Normalising lower-cases A to Z and splits at every other ASCII character but digits.
+
+Tasks build one automaton for each bounded part of the benchmark and store its arrays in shared scratch space.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyworks.llm.batches import annotate, utf8
+from tallyworks.llm.batches import annotate, bounds_of, to_list, utf8
 from tallyworks.llm.spans import covered_length, replace_spans
 from tallyworks.llm.suffix_automaton import SuffixAutomaton
 from tallyworks.llm.words import Texts, Words
 from tallyworks.operators.joins import lookup_join
-from tallyworks.sources.files import unique_name
-from tallyworks.sources.scratch import materialize
+from tallyworks.sources.files import Location, unique_name
+from tallyworks.sources.scratch import materialize, scratch_path
 
 # What stands where a passage was. The ellipsis is a word, so the text on either side cannot join into a match.
 OMISSION = "[…]"
@@ -33,6 +38,17 @@ _FINDINGS = (
     "n_words bigint, longest_match int, items array<string>, "
     "passages array<struct<start: int, end: int, start_word: int, end_word: int>>"
 )
+_STORED_INDEX = pa.schema(
+    {
+        "part": pa.int64(),
+        "item_ids": pa.list_(pa.string()),
+        "words": pa.list_(pa.binary()),
+        "shortest": pa.int32(),
+        "arrays": pa.map_(pa.string(), pa.binary()),
+    }
+)
+# The running size of the benchmark is summed in this many pieces, so that no task sees all items.
+_SIZE_BUCKETS = 256
 
 
 @dataclass(frozen=True)
@@ -68,11 +84,13 @@ def find_contamination(
     """
     digest, earlier = unique_name("digest"), []
     with_digest = {digest: F.sha2(utf8(text), 256)}
-    for items, is_last in _benchmark_parts(benchmark, limits.automaton_bytes):
-        found = annotate(docs, text, _FINDINGS, _Scanner(items, limits))
-        if not is_last:
-            hits = found.where("longest_match > 0").withColumns(with_digest)
-            earlier.append(materialize(hits.select(digest, "longest_match", "items", "passages").distinct()))
+    parts = _store_indexes(benchmark, limits)
+    for part in parts[:-1]:
+        found = annotate(docs, text, _FINDINGS, _TaskScanner(_index_loader(part)))
+        hits = found.where("longest_match > 0").withColumns(with_digest)
+        earlier.append(materialize(hits.select(digest, "longest_match", "items", "passages").distinct()))
+    load_last = _index_loader(parts[-1]) if parts else partial(_build_index, 0, [], [], limits)
+    found = annotate(docs, text, _FINDINGS, _TaskScanner(load_last))
     if earlier:
         found = _with_earlier_hits(found.withColumns(with_digest), reduce(DataFrame.union, earlier), digest)
     n_hit = covered_length(F.col("passages.start_word"), F.col("passages.end_word"))
@@ -93,16 +111,56 @@ def remove_contamination(
     return kept.select(F.col("row").withField(text, cleaned).alias("row")).select("row.*")
 
 
-def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> Iterator[tuple[list[Row], bool]]:
-    """The items in parts that exceed `max_bytes` by at most one item, each with whether it is the last part."""
-    part, size = [], 0
-    for item in benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).toLocalIterator():
-        if size >= max_bytes:
-            yield part, False
-            part, size = [], 0
-        part.append(item)
-        size += len(item.text) + len(item.item_id or "") + 1
-    yield part, True
+def _benchmark_parts(benchmark: DataFrame, max_bytes: int) -> DataFrame:
+    """The items, each with the number of its `part`. A part exceeds `max_bytes` by at most one item."""
+    size = F.octet_length("text").cast("bigint") + F.coalesce(F.octet_length("item_id"), F.lit(0)) + 1
+    bucket = F.pmod(F.xxhash64("item_id", "text"), F.lit(_SIZE_BUCKETS)).cast("int")
+    items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text"))
+    items = items.withColumns({"size": size, "bucket": bucket})
+    sizes = dict(items.groupBy("bucket").sum("size").collect())
+    starts = F.lit(bounds_of([sizes.get(number, 0) for number in range(_SIZE_BUCKETS)]))
+    so_far = Window.partitionBy("bucket").orderBy("item_id", "text").rowsBetween(Window.unboundedPreceding, 0)
+    start = starts[F.col("bucket")] + F.sum("size").over(so_far) - F.col("size")
+    return items.select(F.floor(start / max(max_bytes, 1)).alias("part"), "item_id", "text")
+
+
+def _store_indexes(benchmark: DataFrame, limits: Limits) -> list[Location]:
+    """Build the index of every part in a task, and give their folders. An empty benchmark has none."""
+
+    def build(items: pa.Table) -> pa.Table:
+        return _build_index(items["part"][0].as_py(), items["item_id"].to_pylist(), to_list(items["text"]), limits)
+
+    folder = Location(benchmark.sparkSession, scratch_path(benchmark.sparkSession, "automata"))
+    parts = _benchmark_parts(benchmark, limits.automaton_bytes)
+    # A part is few bytes but much work, so Spark must not merge the tasks by their size.
+    tasks = benchmark.sparkSession.sparkContext.defaultParallelism
+    indexes = parts.repartition(tasks, "part").groupBy("part").applyInArrow(build, from_arrow_schema(_STORED_INDEX))
+    indexes.write.partitionBy("part").parquet(folder.path)
+    return [folder / name for name in folder.names()]
+
+
+def _build_index(part: int, item_ids: list[str | None], texts: list[bytes], limits: Limits) -> pa.Table:
+    """One row with all that is needed to scan for these items."""
+    _, words = _normalised(texts)
+    sequences = [codes.tolist() for codes in np.split(words.codes, words.bounds[1:])[:-1]]
+    lengths = [limits.words_for(len(sequence)) for sequence in sequences]
+    index = {
+        "part": part,
+        "item_ids": item_ids,
+        "words": words.distinct,
+        "shortest": min((limits.words_for(len(sequence)) for sequence in sequences if sequence), default=1),
+        "arrays": SuffixAutomaton(sequences, lengths).to_arrays(),
+    }
+    return pa.Table.from_pylist([index], _STORED_INDEX)
+
+
+def _index_loader(part: Location) -> Callable[[], pa.Table]:
+    """How a task gets a stored index: from a mounted folder, or by broadcast from a store that needs Spark's reader."""
+    scheme, _, path = part.qualified().partition(":")
+    if scheme == "file":
+        return partial(pq.read_table, path, partitioning=None, use_threads=False)
+    sent = part.spark.sparkContext.broadcast(part.spark.read.parquet(part.path).toArrow())
+    return lambda: sent.value
 
 
 def _with_earlier_hits(found: DataFrame, hits: DataFrame, digest: str) -> DataFrame:
@@ -131,17 +189,27 @@ class _Hits:
         self.longest = max(self.longest, length)
 
 
+class _TaskScanner:
+    """A scanner that is loaded only in the task that uses it."""
+
+    def __init__(self, load: Callable[[], pa.Table]):
+        self._load = load
+        self._scanner: _Scanner | None = None
+
+    def __call__(self, chunk: list[bytes]) -> tuple:
+        if self._scanner is None:
+            self._scanner = _Scanner(self._load())
+        return self._scanner(chunk)
+
+
 class _Scanner:
     """Streams chunks of texts through the automaton of some items."""
 
-    def __init__(self, items: list[Row], limits: Limits):
-        _, words = _normalised([bytes(item.text) for item in items])
-        sequences = [codes.tolist() for codes in np.split(words.codes, words.bounds[1:])[:-1]]
-        lengths = [limits.words_for(len(sequence)) for sequence in sequences]
-        self.item_ids = [item.item_id for item in items]
-        self.vocabulary = {word: number for number, word in enumerate(words.distinct)}
-        self.shortest = min((limits.words_for(len(sequence)) for sequence in sequences if sequence), default=1)
-        self.automaton = SuffixAutomaton(sequences, lengths)
+    def __init__(self, index: pa.Table):
+        self.item_ids = to_list(index["item_ids"][0].values)
+        self.vocabulary = {word: number for number, word in enumerate(to_list(index["words"][0].values))}
+        self.shortest = index["shortest"][0].as_py()
+        self.automaton = SuffixAutomaton.from_arrays(dict(index["arrays"][0].as_py()))
 
     def __call__(self, chunk: list[bytes]) -> tuple:
         texts, words = _normalised(chunk)

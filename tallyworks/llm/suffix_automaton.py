@@ -38,6 +38,17 @@ class SuffixAutomaton:
         for state in sorted(states, key=graph.longest.__getitem__)[1:]:
             self._noted[state] = state if state in windows else self._noted[graph.link[state]]
 
+    def to_arrays(self) -> dict[str, bytes]:
+        """The bytes of each flat array, by name."""
+        return {name: values.tobytes() for name, values in vars(self).items()}
+
+    @classmethod
+    def from_arrays(cls, arrays: dict[str, bytes]) -> SuffixAutomaton:
+        """The automaton that gave these arrays, without building it again."""
+        automaton = cls.__new__(cls)
+        vars(automaton).update({name: array("i", values) for name, values in arrays.items()})
+        return automaton
+
     def matches(self, words: Sequence[int]) -> Iterator[tuple[int, int, int]]:
         """Stream the words. Yield (end, length, state) of the longest match wherever it may end in a window."""
         link, longest, noted = self._link, self._longest, self._noted
