@@ -53,6 +53,6 @@ def run_retail_job(
     # CSV has turned the empty categories of the sales into null, so the corrections follow suit.
     merged = silver.merge(table, corrections.withColumn("category", F.nullif("category", F.lit(""))))
 
-    before = table.read(loaded.version).withColumn("stage", F.lit("loaded"))
-    after = table.read(merged.version).withColumn("stage", F.lit("merged"))
-    return RetailRun(ranked_categories(before.unionByName(after), "stage"), table, folder)
+    stages = "loaded", "merged"
+    items = table.read_both(loaded.version, merged.version, *stages)
+    return RetailRun(ranked_categories(items, stages=stages), table, folder)

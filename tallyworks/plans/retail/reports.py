@@ -6,6 +6,8 @@ the others count what was recorded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tallyworks.functions.money import round_to_cents, rounded_total, rounded_to
 from tallyworks.operators.placement import LARGE_GROUP_ROWS, split_large_groups
 from tallyworks.operators.ranking import descending_rank, rank_across_tasks, top_rows
 from tallyworks.plans.retail.sales import with_day, with_hour
-from tallyworks.sources.catalog import TableName
+from tallyworks.sources.catalog import TableName, quoted
 from tallyworks.sources.daily import DAY
 
 ENRICHED_VIEW = "sales_enriched"
@@ -34,17 +36,34 @@ CATEGORY_REVENUE_SQL = f"""
 _SKETCH_PRECISION = 14
 # A span of revenue that holds at most 10,000 different amounts in cents.
 _REVENUE_BAND = 100.0
+# A sale as two facts: which order bought, and how much was sold. All amounts of a group thus meet under the null order.
+_FACTS = """STACK(2,
+    false, order_id, NULL, NULL,
+    true, NULL, quantity, revenue
+) AS (_is_amount, _order_id, _quantity, _revenue)"""
+
 
+def units_and_revenue(quantity: str = "quantity", revenue: str = "revenue") -> list[Column]:
+    """The two sums that every report has, of columns or SQL expressions. Each is null if it has nothing to add up."""
+    return [F.sum(F.expr(quantity)).alias("units"), rounded_total(revenue).alias("revenue")]
 
-def units_and_revenue() -> list[Column]:
-    """The two sums that every report has. Each is null if it has nothing to add up."""
-    return [F.sum("quantity").alias("units"), rounded_total("revenue").alias("revenue")]
 
+def revenue_by(sales: DataFrame, *groups: str, count_rows: bool = False, stages: Sequence[str] = ()) -> DataFrame:
+    """Distinct orders, units and revenue per group, after its `row_count` if that is asked for.
 
-def revenue_by(sales: DataFrame, *groups: str, count_rows: bool = False) -> DataFrame:
-    """Distinct orders, units and revenue per group, after its `row_count` if that is asked for."""
-    row_count = [F.count("*").alias("row_count")] if count_rows else []
-    return sales.groupBy(*groups).agg(*row_count, F.count_distinct("order_id").alias("orders"), *units_and_revenue())
+    `stages` name boolean columns. Each gets the totals of the sales that it marks, under its name in a first column
+    `stage`. An order that is in several stages is shuffled once for all of them.
+    """
+    if stages:
+        facts = sales.select(*groups, *stages, F.expr(_FACTS)).groupBy(*groups, "_order_id")
+        orders = facts.agg(F.inline(F.array(*map(_stage_sums, stages)))).where("_in_stage").groupBy("stage", *groups)
+        # Only the row of the null order has sums, and they are already those of its whole group.
+        row_count, units, revenue = (F.max(name).alias(name) for name in ("row_count", "units", "revenue"))
+        totals = orders.agg(row_count, F.count("_order_id").alias("orders"), units, revenue)
+    else:
+        counts = F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders")
+        totals = sales.groupBy(*groups).agg(*counts, *units_and_revenue())
+    return totals if count_rows else totals.drop("row_count")
 
 
 def country_totals_in_sql(spark: SparkSession, table: TableName) -> DataFrame:
@@ -62,10 +81,11 @@ def country_totals_in_sql(spark: SparkSession, table: TableName) -> DataFrame:
     )
 
 
-def ranked_categories(sales: DataFrame, *within: str) -> DataFrame:
-    """Each country's categories, ranked by revenue. Columns named in `within` get separate reports."""
-    totals = revenue_by(sales, *within, "country", "category")
-    return totals.withColumn("rev_rank_in_country", descending_rank("revenue", [*within, "country"]))
+def ranked_categories(sales: DataFrame, *within: str, stages: Sequence[str] = ()) -> DataFrame:
+    """Each country's categories, ranked by revenue. Columns named in `within` get separate reports, as do `stages`."""
+    totals = revenue_by(sales, *within, "country", "category", stages=stages)
+    separate = ["stage", *within] if stages else within
+    return totals.withColumn("rev_rank_in_country", descending_rank("revenue", [*separate, "country"]))
 
 
 def highest_revenue_first(report: DataFrame) -> DataFrame:
@@ -180,5 +200,15 @@ def estimated_orders(sales: DataFrame) -> DataFrame:
     return report.select("grain", DAY, "country", "row_count", "orders_approx")
 
 
+def _stage_sums(stage: str) -> Column:
+    marked = quoted(stage)
+    return F.struct(
+        F.lit(stage).alias("stage"),
+        F.bool_or(marked).alias("_in_stage"),
+        F.count_if(F.col(marked) & F.col("_is_amount")).alias("row_count"),
+        *units_and_revenue(f"IF({marked}, _quantity, NULL)", f"IF({marked}, _revenue, NULL)"),
+    )
+
+
 def _ordered_items(sales: DataFrame, *columns: Column | str) -> DataFrame:
     return sales.where(F.col("order_id").isNotNull()).select("item_id", "order_id", *columns)

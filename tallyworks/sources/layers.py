@@ -6,6 +6,7 @@ the last layer that has it, so reading is an anti join and a union.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -23,6 +24,8 @@ from tallyworks.sources.files import Location, unique_name
 
 WRITTEN_IN = "_written_in"
 _ATTEMPT = "_attempt"
+# The table of a hash join cannot spill, so more changed keys than this are shared among more tasks.
+HASHED_KEYS_PER_TASK = 1_000_000
 
 
 class Folder(NamedTuple):
@@ -108,6 +111,14 @@ class Layers:
         matched = self.join(matched, self._newest(later).select(*self.keys, stored.alias("_changed")), "left")
         return matched.withColumn(name, F.coalesce("_changed", name)).drop("_changed")
 
+    def with_unchanged(self, rows: DataFrame, folders: Sequence[Folder], name: str) -> DataFrame:
+        """Add to the rows of a bucketed base whether no later layer has their key. A hash join spares them a sort."""
+        base, *later = folders
+        tasks = math.ceil(sum(folder.rows for folder in later) / HASHED_KEYS_PER_TASK)
+        changed = self._newest(later).select(*self.keys, WRITTEN_IN).hint("shuffle_hash")
+        matched = self.join(rows.repartition(tasks, *self.keys) if base.buckets < tasks else rows, changed, "left")
+        return matched.select(*rows.columns, F.isnull(WRITTEN_IN).alias(name))
+
     def join(self, left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         """Join on the keys. Only plain equality can use buckets, and only tables without them have null keys."""
         return left.join(right, list(self.keys), how) if self.layout else join_on(left, right, self.keys, how)

@@ -128,6 +128,23 @@ class VersionedTable:
         entry = self.describe(version)
         return self._layers(entry.schema).rows(entry.folders)
 
+    def read_both(self, old_version: int, new_version: int, in_old: str, in_new: str) -> DataFrame:
+        """The rows of two versions, with two boolean columns of the given names that say which of them hold a row.
+
+        Where the old version is the bucketed base of the new one, that base is read once for both.
+        """
+        old, new = self.describe(old_version), self.describe(new_version)
+        base, *later = new.folders
+        before = self.read(old_version).withColumn(in_old, F.lit(True))
+        if old.folders == new.folders:
+            return before.withColumn(in_new, F.lit(True))
+        if old.folders == [base] and base.buckets:
+            layers = self._layers(new.schema)
+            before, added = layers.with_unchanged(before, new.folders, in_new), layers.rows(later)
+        else:
+            before, added = before.withColumn(in_new, F.lit(False)), self.read(new_version)
+        return before.unionByName(added.withColumns({in_old: F.lit(False), in_new: F.lit(True)}))
+
     def changes_between(self, old_version: int, new_version: int) -> DataFrame:
         """The keys whose row differs, with both rows as structs `old` and `new`; null where the key is absent."""
         old, new = self.describe(old_version), self.describe(new_version)

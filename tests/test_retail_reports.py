@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from tallyworks.functions.user_defined import label_per_batch, label_per_value
 from tallyworks.plans.retail import departments, expected_sql, price_bands, queries, reports
@@ -26,6 +27,15 @@ def test_large_orders_get_the_same_answers(spark, odd_dir, report, sql, large_or
     assert_matches_sql(report(sales, large_order_rows), sql, odd_dir)
 
 
+def test_each_stage_has_the_totals_of_the_sales_that_it_marks(spark, odd_dir):
+    stages = {"even": F.col("item_id") % 2 == 0, "over 50": F.col("price") > 50, "none": F.lit(False)}
+    sales = with_revenue(load_table(spark, odd_dir, "retail_items")).withColumns(stages)
+    totals = rows_of(reports.revenue_by(sales, "country", "category", count_rows=True, stages=list(stages)))
+    for stage, marked in stages.items():
+        alone = reports.revenue_by(sales.where(marked), "country", "category", count_rows=True)
+        assert_same_rows([row[1:] for row in totals if row[0] == stage], alone)
+
+
 def test_the_sql_report_comes_highest_first_and_leaves_its_view(spark, odd_dir):
     report = rows_of(queries.revenue_sql(spark, odd_dir))
     revenues = [-INF if row[-1] is None else row[-1] for row in report]

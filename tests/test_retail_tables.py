@@ -9,7 +9,7 @@ from tallyworks.errors import ConflictingKeys, LateBatch, VersionSuperseded
 from tallyworks.plans.retail import gold, silver
 from tallyworks.plans.retail.end_to_end import run_retail_job
 from tallyworks.plans.retail.reports import revenue_by
-from tallyworks.sources import bucketed
+from tallyworks.sources import bucketed, layers
 from tallyworks.sources.catalog import TableName
 from tallyworks.sources.layers import Layers
 from tests.support import assert_same_rows, at, correction, rows_of, sale, session_setting, steps_above, table
@@ -119,6 +119,39 @@ def test_the_whole_job_can_be_repeated_and_dropped(spark, tmp_path, corrections)
     assert_same_rows(first.report, expected)
 
 
+def test_the_jobs_report_reads_the_base_once_and_keeps_odd_rows(spark, tmp_path, corrections):
+    sales = [sale(1), sale(1), sale(2), sale(3, category="", order_id=None), sale(4, category="Toys", quantity=None)]
+    changes = [
+        *[correction(1, 1, 1, category="Games")] * 2,
+        correction(2, 1, 4, quantity=2),
+        correction(3, 1, 5, country="CA", order_id=None, quantity=None),
+        correction(4, 1, None),
+    ]
+    report = run_retail_job(table(spark, "retail_items", sales), corrections(*changes), str(tmp_path)).report
+    expected = [
+        ("loaded", "US", "Books", 1, 2, 120.0, 1),
+        ("loaded", "US", None, 0, 1, 60.0, 2),
+        ("loaded", "US", "Toys", 1, None, None, 3),
+        ("merged", "US", "Books", 1, 3, 180.0, 1),
+        ("merged", "US", "Games", 1, 1, 60.0, 2),
+        ("merged", "US", None, 0, 1, 60.0, 2),
+        ("merged", "CA", "Books", 0, None, None, 1),
+    ]
+    assert_same_rows(report, expected)
+    (steps,) = steps_above(report, "tallyworks_buckets")
+    join = next(number for number, step in enumerate(steps) if "Join" in step)
+    assert not any(step.startswith(("Sort", "Exchange")) for step in steps[:join])
+
+
+def test_many_changed_keys_are_hashed_by_more_tasks_than_the_base_has_buckets(items, corrections, monkeypatch):
+    monkeypatch.setattr(layers, "HASHED_KEYS_PER_TASK", 2)
+    silver.merge(items, corrections(*(correction(n, 1, n, quantity=2) for n in range(3, 23))))
+    both = items.read_both(0, 1, "old", "new")
+    (steps,) = steps_above(both, "tallyworks_buckets")
+    assert any(re.match(r"Exchange hashpartitioning\(item_id#\w+, 10\)", step) for step in steps)
+    assert_same_rows(both.where("new").drop("old", "new"), items.read(1))
+
+
 def test_gold_follows_a_load_that_replaces_everything(spark, tmp_path, items):
     daily = gold.DailyRevenue(items, str(tmp_path / "gold"))
     daily.refresh()

@@ -103,6 +103,21 @@ def test_every_version_stays_readable_through_compactions_and_restores(spark, tm
         assert_same_rows(changes, [row for row in both if row[1] != row[2]])
 
 
+@pytest.mark.parametrize("layout", [None, Bucketed()])
+def test_two_versions_read_together_have_the_rows_of_each(spark, tmp_path, pairs, layout):
+    table = VersionedTable(spark, str(tmp_path), ["key"], layout=layout)
+    odd_key = 0 if layout else None
+    table.overwrite(pairs((1, 5), (2, None), (odd_key, 3)))
+    table.merge(pairs())
+    table.merge(pairs((odd_key, None), (9, 1)))
+    table.merge(pairs((odd_key, 3), (9, 2)))
+    table.overwrite(pairs((1, 6)))
+    for old, new in [(0, 1), (0, 2), (0, 3), (2, 3), (3, 0), (0, 4)]:
+        both = rows_of(table.read_both(old, new, "old", "new"))
+        assert_same_rows([(key, value) for key, value, in_old, _ in both if in_old], table.read(old))
+        assert_same_rows([(key, value) for key, value, _, in_new in both if in_new], table.read(new))
+
+
 def test_small_changes_are_compacted_without_rewriting_a_large_earlier_one(spark, tmp_path, pairs, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 3)
     table = VersionedTable(spark, str(tmp_path), ["key"])
