retail_top_orders: shuffle only the items of orders that can place

Symptom: 3.2 million items (32 MB) caused 103 MB of shuffle, written and read, for a result of 180 rows.
Evidence: Dropping copies shuffled 3.1 million items (59 MB) and scattered each order, so totalling shuffled 2.1 million partial sums more (44 MB).
Fix: Add up an upper bound per order before the shuffle and total only the highest exactly; go back for every other order whose bound beats the last place, so the result is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 267 -> 165 s, shuffle 1.11 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.34 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 570 -> 134 MB; at 6 GB of input CPU 969 -> 430 s, shuffle 7.31 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 2.06 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 236 -> 200 s, shuffle 1.04 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.36 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -12,13 +12,17 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyworks.functions.money import round_to_cents, rounded_total, rounded_total_sql
+from tallyworks.operators.joins import join_on, lookup_join
 from tallyworks.operators.placement import LARGE_GROUP_ROWS, split_large_groups
 from tallyworks.operators.ranking import descending_rank, rank_across_tasks, top_rows
 from tallyworks.plans.retail.sales import with_day, with_hour
 from tallyworks.sources.catalog import TableName, quoted
 from tallyworks.sources.daily import DAY
+from tallyworks.sources.scratch import materialize
 
 ENRICHED_VIEW = "sales_enriched"
+# The orders per country that a top list totals first. This decides only how often it has to go back for more.
+SHORTLIST_ORDERS = 100
 
 CATEGORY_REVENUE_SQL = f"""
     SELECT
@@ -41,6 +45,8 @@ _FACTS = """STACK(2,
     false, order_id, NULL, NULL,
     true, NULL, quantity, revenue
 ) AS (_is_amount, _order_id, _quantity, _revenue)"""
+# The revenue, or 0 for a return. Unlike GREATEST, it sums to NaN where the revenue does, and NaN ranks highest.
+_POSITIVE_REVENUE = "((revenue + ABS(revenue)) / 2)"
 
 
 def units_and_revenue(quantity: str = "quantity", revenue: str = "revenue") -> list[Column]:
@@ -147,12 +153,36 @@ def order_totals(sales: DataFrame, large_order_rows: int = LARGE_GROUP_ROWS) ->
 
 
 def top_orders(sales: DataFrame, count: int = 10) -> DataFrame:
-    """Each country's most valuable orders, counting an order's items in that country only."""
+    """Each country's most valuable orders, counting an order's items in that country only.
+
+    Dropping copies takes a shuffle of the items, so only orders that could win a place go through it. No order is
+    worth more than its *ceiling*: its revenue with copies and without returns, which tasks add up before the shuffle.
+    A shortlist of high ceilings is totalled first, then all other orders whose ceiling beats the last place so far.
+    """
+    keys = ["country", "order_id"]
     valued = sales.where(F.col("revenue").isNotNull())
-    items = _ordered_items(valued, "country", "quantity", "revenue").distinct()
-    orders = items.groupBy("country", "order_id").agg(*units_and_revenue())
-    best = top_rows(orders, [F.desc("revenue"), F.asc("order_id")], count, within=["country"])
-    return best.select("country", "sort_position", "order_id", "units", "revenue")
+    items = _ordered_items(valued, "country", "quantity", "revenue")
+
+    def totals(orders: DataFrame) -> DataFrame:
+        their_items = lookup_join(items, orders.select(*keys), keys, "left_semi")
+        return their_items.distinct().groupBy(*keys).agg(*units_and_revenue())
+
+    def highest(orders: DataFrame, value: str, places: int) -> DataFrame:
+        return top_rows(orders, [F.desc(value), F.asc("order_id")], places, within=["country"])
+
+    ceilings = items.groupBy(*keys).agg(rounded_total(_POSITIVE_REVENUE).alias("ceiling"))
+    length = max(count, SHORTLIST_ORDERS)
+    shortlist = materialize(highest(ceilings, "ceiling", length))
+    totalled = materialize(totals(shortlist))
+
+    last_place = highest(totalled, "revenue", count).where(F.col("sort_position") == count)
+    to_beat = last_place.select("country", "revenue", F.col("order_id").alias("rival_id"))
+    could_win = "ceiling > revenue OR (ceiling = revenue AND order_id < rival_id)"
+    last_listed = shortlist.where(F.col("sort_position") == length)
+    if not join_on(last_listed, to_beat, ["country"], "inner").where(could_win).isEmpty():
+        contenders = materialize(lookup_join(ceilings, to_beat, ["country"], "inner").where(could_win))
+        totalled = totalled.union(totals(join_on(contenders, shortlist, keys, "left_anti")))
+    return highest(totalled, "revenue", count).select("country", "sort_position", "order_id", "units", "revenue")
 
 
 def item_ranks_in_order(sales: DataFrame, large_order_rows: int = LARGE_GROUP_ROWS) -> DataFrame:

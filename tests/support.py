@@ -94,6 +94,19 @@ def steps_above(frame: DataFrame, scan: str) -> list[list[str]]:
     return list(paths(frame._jdf.queryExecution().executedPlan().initialPlan(), []))
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run the frame and add up what the shuffles of its plan wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleBytesWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(number)) for number in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def write_files(folder: Path, files: dict[str, str]) -> str:
     for name, text in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)

@@ -5,8 +5,9 @@ from tallyworks.functions.user_defined import label_per_batch, label_per_value
 from tallyworks.plans.retail import departments, expected_sql, price_bands, queries, reports
 from tallyworks.plans.retail.sales import enrich, with_revenue
 from tallyworks.plans.retail.shared import publish_reports
+from tallyworks.sources.scratch import materialize
 from tallyworks.sources.tables import load_table
-from tests.support import INF, NAN, assert_matches_sql, assert_same_rows, rows_of, run_sql, sale, table
+from tests.support import INF, NAN, assert_matches_sql, assert_same_rows, rows_of, run_sql, sale, shuffled_bytes, table
 
 EXACT_ORDERS = """
     SELECT ['day_country', NULL, 'country', 'all'][grouping(ds, country) + 1], ds, country,
@@ -14,6 +15,14 @@ EXACT_ORDERS = """
     FROM (SELECT *, ts::DATE AS ds FROM retail_items) GROUP BY ROLLUP (country, ds)"""
 
 
+@pytest.fixture(scope="module")
+def many_sales(spark):
+    """Enough sales, five to an order, for rows to outweigh the fixed costs of a shuffle."""
+    ids = "id AS item_id", "id DIV 5 AS order_id"
+    values = "'Books' AS category", "'US' AS country", "1 AS quantity", "RAND(1) * 100 AS revenue"
+    return materialize(spark.range(100_000, numPartitions=2).selectExpr(*ids, *values))
+
+
 @pytest.mark.parametrize("large_order_rows", [0, 20])
 @pytest.mark.parametrize(
     ("report", "sql"),
@@ -27,6 +36,45 @@ def test_large_orders_get_the_same_answers(spark, odd_dir, report, sql, large_or
     assert_matches_sql(report(sales, large_order_rows), sql, odd_dir)
 
 
+def test_top_orders_shuffle_far_less_than_all_items_would(spark, many_sales, monkeypatch):
+    stored = []
+    monkeypatch.setattr(reports, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+    best = reports.top_orders(many_sales)
+    assert sum(map(shuffled_bytes, [*stored, best])) < shuffled_bytes(many_sales.distinct()) / 2
+
+
+def test_odd_rows_get_the_same_top_orders_from_the_shortest_shortlist(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(reports, "SHORTLIST_ORDERS", 1)
+    assert_matches_sql(queries.top_orders(spark, odd_dir), expected_sql.TOP_ORDERS, odd_dir)
+
+
+@pytest.mark.parametrize("shortlisted", [1, reports.SHORTLIST_ORDERS])
+def test_copies_and_returns_do_not_crowd_out_a_top_order(spark, monkeypatch, shortlisted):
+    monkeypatch.setattr(reports, "SHORTLIST_ORDERS", shortlisted)
+    copied = [*[sale(1, country=None)] * 3, sale(2, country=None, order_id=2, price=70.0)]
+    returned = [sale(3, quantity=9), sale(4, quantity=-9), sale(5, order_id=2)]
+    tied = [sale(6, country=""), *[sale(7, country="", order_id=2)] * 2]
+    only_returns = [sale(8, country="DE", quantity=-2), sale(9, country="DE", order_id=2, quantity=-1)]
+    same_ids = [sale(item_id, country="FR", price=price) for item_id in (10, None) for price in (1.0, 1.0, 2.0)]
+    unusable = [sale(11, country="JP", order_id=None), sale(12, country="JP", price=NAN)]
+    overflowing = [
+        sale(13, country="CN", price=1e308, quantity=2),
+        sale(14, country="CN", order_id=2, price=1e308, quantity=2),
+        sale(15, country="CN", order_id=3, price=1e308, quantity=2),
+        sale(16, country="CN", order_id=3, price=1e308, quantity=-2),
+    ]
+    rows = [*copied, *returned, *tied, *only_returns, *same_ids, *unusable, *overflowing]
+    expected = [
+        (None, 1, 2, 1, 70.0),
+        ("US", 1, 2, 1, 60.0),
+        ("", 1, 1, 1, 60.0),
+        ("DE", 1, 2, -1, -60.0),
+        ("FR", 1, 1, 4, 6.0),
+        ("CN", 1, 3, 0, NAN),
+    ]
+    assert_same_rows(reports.top_orders(with_revenue(table(spark, "retail_items", rows)), 1), expected)
+
+
 def test_each_stage_has_the_totals_of_the_sales_that_it_marks(spark, odd_dir):
     stages = {"even": F.col("item_id") % 2 == 0, "over 50": F.col("price") > 50, "none": F.lit(False)}
     sales = with_revenue(load_table(spark, odd_dir, "retail_items")).withColumns(stages)
