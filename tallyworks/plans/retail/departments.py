@@ -30,7 +30,7 @@ def with_department(sales: DataFrame, catalogue: DataFrame | Mapping[str, str])
 
 def department_shares(sales: DataFrame, catalogue: DataFrame | Mapping[str, str]) -> DataFrame:
     """Orders, units and revenue per country and department, and that revenue's share of the country's."""
-    totals = revenue_by(with_department(sales, catalogue), "country", "dept")
+    totals = revenue_by(with_department(sales, catalogue), "country", "dept", orders_apart=True)
     # In whole cents, revenues that cancel out add up to exactly zero.
     cents = F.rint(F.col("revenue") * 100)
     country_cents = F.sum(cents).over(Window.partitionBy("country"))

@@ -54,11 +54,16 @@ def units_and_revenue(quantity: str = "quantity", revenue: str = "revenue") -> l
     return [F.sum(F.expr(quantity)).alias("units"), rounded_total(revenue).alias("revenue")]
 
 
-def revenue_by(sales: DataFrame, *groups: str, count_rows: bool = False, stages: Sequence[str] = ()) -> DataFrame:
+def revenue_by(
+    sales: DataFrame, *groups: str, count_rows: bool = False, stages: Sequence[str] = (), orders_apart: bool = False
+) -> DataFrame:
     """Distinct orders, units and revenue per group, after its `row_count` if that is asked for.
 
     `stages` name boolean columns. Each gets the totals of the sales that it marks, under its name in a first column
     `stage`. An order that is in several stages is shuffled once for all of them.
+
+    Without stages, Spark holds and shuffles partial sums beside every distinct order. `orders_apart` spares it that
+    by counting the orders in a scan of their own, which pays where sales are cheap to read and orders span groups.
     """
     if stages:
         facts = sales.select(*groups, *stages, F.expr(_FACTS)).groupBy(*groups, "_order_id")
@@ -66,6 +71,10 @@ def revenue_by(sales: DataFrame, *groups: str, count_rows: bool = False, stages:
         # Only the row of the null order has sums, and they are already those of its whole group.
         row_count, units, revenue = (F.max(name).alias(name) for name in ("row_count", "units", "revenue"))
         totals = orders.agg(row_count, F.count("_order_id").alias("orders"), units, revenue)
+    elif orders_apart:
+        orders = sales.groupBy(*groups).agg(F.count_distinct("order_id").alias("orders"))
+        sums = sales.groupBy(*groups).agg(F.count("*").alias("row_count"), *units_and_revenue())
+        totals = join_on(sums, orders, groups, "inner").select(*groups, "row_count", "orders", "units", "revenue")
     else:
         counts = F.count("*").alias("row_count"), F.count_distinct("order_id").alias("orders")
         totals = sales.groupBy(*groups).agg(*counts, *units_and_revenue())

@@ -141,6 +141,25 @@ def test_department_shares_add_up_within_each_country(spark):
     assert_same_rows(shares, expected)
 
 
+def test_department_shares_shuffle_orders_without_their_sums(many_sales):
+    orders = departments.with_department(many_sales, departments.CORE_DEPARTMENTS).select("country", "dept", "order_id")
+    shares = departments.department_shares(many_sales, departments.CORE_DEPARTMENTS)
+    assert shuffled_bytes(shares) < 1.2 * shuffled_bytes(orders.distinct())
+
+
+def test_department_shares_keep_repeats_and_groups_without_names_orders_or_amounts(spark):
+    sales = [
+        *[sale(1, country=None, category=None)] * 2,
+        sale(2, country=None, category="", order_id=2),
+        sale(3, country="", order_id=None),
+        sale(4, country="", category=None, price=NAN, quantity=None),
+    ]
+    valued = with_revenue(table(spark, "retail_items", sales))
+    expected = [(None, None, 2, 3, 180.0, 1.0), ("", "Media", 0, 1, 60.0, 1.0), ("", None, 1, None, None, None)]
+    assert_same_rows(departments.department_shares(valued, departments.CORE_DEPARTMENTS), expected)
+    assert departments.department_shares(valued.limit(0), departments.CORE_DEPARTMENTS).isEmpty()
+
+
 def test_shared_reports_read_the_sales_once_and_release_them(spark, tmp_path):
     def counted(batches):
         for batch in batches:
